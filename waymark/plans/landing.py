@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -165,6 +166,23 @@ def ingest_landmarks(
     return land_recorded_answers(open_lake(spark, folder, output, [BRONZE_LANDMARKS]), folder, "landmarks").written
 
 
+def fetch_live_feeds(
+    spark: SparkSession,
+    folder: str,
+    services: Sequence[http.Service],
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Ask the services, one after the other, about every pending city, and report how each request went."""
+    lake = open_lake(spark, folder, output, [PAYLOAD_TABLES[service.feed] for service in services])
+    for service in services:
+        fetch_and_land(lake, service, read_input(spark, folder, "city_locations"), run_time)
+    answers = lake.ensure(RESPONSE_LOG).read().where(F.col("answered_at") == wall_clock(run_time))
+    return answers.selectExpr(
+        "feed", "city", "answered_at", "status", "status <=> 200 AS landed", "IF(status <=> 200, NULL, body) AS error"
+    )
+
+
 def pending_locations(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The cities that each service has yet to be asked about on the day of the run."""
     locations = read_input(spark, folder, "city_locations")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators.joins import union_all
-from waymark.plans.layout import QUARANTINE
-from waymark.runtime import run_concurrently, spread
+from waymark.plans.layout import PAYLOAD_TABLES, QUARANTINE
+from waymark.runtime import cached, run_concurrently, spread
 from waymark.sources import listings, payloads
 from waymark.sources.inputs import read_input
 from waymark.sources.merging import insert_missing
@@ -39,6 +41,14 @@ def quarantine_payloads(lake: Lake, block: payloads.Block, decoded: DataFrame) -
     insert_missing(payload_quarantine(lake, block), payloads.rejected(decoded), ["payload_id"])
 
 
+@contextmanager
+def quarantining(lake: Lake, block: payloads.Block, decoded: DataFrame) -> Iterator[DataFrame]:
+    """Quarantine the rejected payloads, and hold all decoded ones for further work so none is parsed twice."""
+    with cached(decoded):
+        quarantine_payloads(lake, block, decoded)
+        yield decoded
+
+
 def quarantine_records(lake: Lake, export: listings.Export, parsed: DataFrame) -> None:
     """Keep the rejected files and records of a parsed export, each once however often it is met."""
     rejects = parsed.where("reason IS NOT NULL").selectExpr(*REJECTED_RECORDS)
@@ -47,8 +57,7 @@ def quarantine_records(lake: Lake, export: listings.Export, parsed: DataFrame) -
 
 def decode_input(spark: SparkSession, folder: str, block: payloads.Block) -> DataFrame:
     """One block of every payload in an input folder, decoded."""
-    table = "bronze_landmarks" if block is payloads.RESULTS else "bronze_weather"
-    return payloads.decode(spread(read_input(spark, folder, table), "id"), block)
+    return payloads.decode(spread(read_input(spark, folder, PAYLOAD_TABLES[block.feed].name), "id"), block)
 
 
 def rejected_payloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

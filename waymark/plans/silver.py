@@ -73,18 +73,15 @@ class SilverTable:
     """A silver table, the payload block that feeds it, the key of a batch's rows and what a batch deletes."""
 
     spec: TableSpec
-    feed: str
     block: payloads.Block
     keys: Sequence[str]
     scope: Callable[[DataFrame, datetime], Scope]
 
 
-DAILY = SilverTable(layout.SILVER_DAILY, "weather", payloads.DAILY, ("city", "date"), forecast_range)
-HOURLY = SilverTable(layout.SILVER_HOURLY, "weather", payloads.HOURLY, ("city", "date"), forecast_range)
-CURRENT = SilverTable(layout.SILVER_CURRENT, "weather", payloads.CURRENT, ("city",), recent_or_same_day)
-LANDMARKS = SilverTable(
-    layout.SILVER_LANDMARKS, "landmarks", payloads.RESULTS, ("city", "landmark_name"), recently_ingested
-)
+DAILY = SilverTable(layout.SILVER_DAILY, payloads.DAILY, ("city", "date"), forecast_range)
+HOURLY = SilverTable(layout.SILVER_HOURLY, payloads.HOURLY, ("city", "date"), forecast_range)
+CURRENT = SilverTable(layout.SILVER_CURRENT, payloads.CURRENT, ("city",), recent_or_same_day)
+LANDMARKS = SilverTable(layout.SILVER_LANDMARKS, payloads.RESULTS, ("city", "landmark_name"), recently_ingested)
 TABLES = (HOURLY, DAILY, CURRENT, LANDMARKS)
 
 
@@ -147,7 +144,7 @@ def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime, strict: b
 
     Unusable payloads are quarantined. With `strict` they also fail the refresh, before the table changes.
     """
-    bronze, table = lake.ensure(layout.PAYLOAD_TABLES[silver.feed]), lake.ensure(silver.spec)
+    bronze, table = lake.ensure(layout.PAYLOAD_TABLES[silver.block.feed]), lake.ensure(silver.spec)
     recent = within_lookback(bronze.read(bronze.days((run_time - LOOKBACK).date())), run_time)
     before = table.read()
     with cached(payloads.decode(spread(recent, "id"), silver.block)) as decoded:
@@ -211,7 +208,7 @@ def preview_daily_deletes(stored: DataFrame, bronze: DataFrame, run_time: dateti
 
 
 def _refreshed(spark: SparkSession, folder: str, output: str | None, silver: SilverTable, at: datetime) -> DataFrame:
-    lake = layout.open_lake(spark, folder, output, [layout.PAYLOAD_TABLES[silver.feed], silver.spec])
+    lake = layout.open_lake(spark, folder, output, [layout.PAYLOAD_TABLES[silver.block.feed], silver.spec])
     return refresh_table(lake, silver, at).after
 
 

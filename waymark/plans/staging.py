@@ -106,13 +106,14 @@ def clean_hourly(source: DataFrame) -> DataFrame:
     )
 
 
+def with_landmark_key(landmarks: DataFrame) -> DataFrame:
+    """Trim the landmark's name, and trim its city and put it in upper case."""
+    return landmarks.withColumns({"city": F.upper(F.trim("city")), "landmark_name": F.trim("landmark_name")})
+
+
 def clean_landmarks(source: DataFrame) -> DataFrame:
-    """Landmarks with a trimmed name and a trimmed, upper-case city."""
-    return (
-        conform(source, schemas.LANDMARKS)
-        .withColumnRenamed("id", "landmark_id")
-        .withColumns({"city": F.upper(F.trim("city")), "landmark_name": F.trim("landmark_name")})
-    )
+    """Landmarks under their cleaned key."""
+    return with_landmark_key(conform(source, schemas.LANDMARKS)).withColumnRenamed("id", "landmark_id")
 
 
 def add_rank_in_category(latest: DataFrame, history: DataFrame) -> DataFrame:
@@ -155,19 +156,26 @@ def recommendation_order() -> list[Column]:
     return [F.desc("weighted_score"), F.asc("hotel_id")]
 
 
+def recommended_ranks(listings: DataFrame) -> DataFrame:
+    """The `recommended_rank` of each `hotel_id` among all cleaned listings."""
+    scores = listings.select("hotel_id", "weighted_score")
+    return number_rows(scores, recommendation_order(), "recommended_rank").drop("weighted_score")
+
+
 def add_recommended_rank(latest: DataFrame, listings: DataFrame) -> DataFrame:
     """Add each hotel's place among all listings. Dropped repeats are counted too, so the ranks have gaps."""
-    ranks = number_rows(listings.select("hotel_id", "weighted_score"), recommendation_order(), "recommended_rank")
-    return latest.join(ranks.drop("weighted_score"), "hotel_id")
+    return latest.join(recommended_ranks(listings), "hotel_id")
+
+
+def tidy_restaurants(listings: DataFrame) -> DataFrame:
+    """Trim the text of restaurant listings and give the export's id its staged name."""
+    trimmed = {name: F.trim(name) for name in ("restaurant_name", "category", "city", "area")}
+    return listings.withColumnRenamed("resturantid", "restaurant_source_id").withColumns(trimmed)
 
 
 def clean_restaurants(source: DataFrame) -> DataFrame:
-    """Restaurant listings with trimmed text."""
-    return (
-        conform(source, schemas.RESTAURANTS)
-        .withColumnsRenamed({"id": "restaurant_row_id", "resturantid": "restaurant_source_id"})
-        .withColumns({name: F.trim(name) for name in ("restaurant_name", "category", "city", "area")})
-    )
+    """Stored restaurant listings, tidied."""
+    return tidy_restaurants(conform(source, schemas.RESTAURANTS)).withColumnRenamed("id", "restaurant_row_id")
 
 
 CURRENT = StagingModel(

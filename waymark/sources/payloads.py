@@ -87,12 +87,13 @@ def _lenient_minute(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Block(ABC):
-    """How one top-level key of a payload becomes rows.
+    """How one top-level key of a feed's payloads becomes rows.
 
     The expressions read the column `block`, parsed as `json_type`, and the variant column `whole`.
     """
 
     name: str
+    feed: str
 
     @abstractmethod
     def json_type(self) -> str:
@@ -219,6 +220,7 @@ class PlacesBlock(Block):
 # The services' JSON keys and the columns they become.
 DAILY = SeriesBlock(
     "daily",
+    "weather",
     parse_iso_date,
     {
         "temperature_2m_max": "temp_max",
@@ -239,6 +241,7 @@ DAILY_IN_FULL = replace(
 )
 HOURLY = SeriesBlock(
     "hourly",
+    "weather",
     parse_iso_minute,
     {
         "temperature_2m": "temp",
@@ -253,6 +256,7 @@ HOURLY = SeriesBlock(
 )
 CURRENT = ObservationBlock(
     "current",
+    "weather",
     {
         "temperature_2m": "temperature",
         "is_day": "is_day",
@@ -265,7 +269,7 @@ CURRENT = ObservationBlock(
         "precipitation": "precipitation",
     },
 )
-RESULTS = PlacesBlock("results")
+RESULTS = PlacesBlock("results", "landmarks")
 
 
 def decode(payloads: DataFrame, block: Block) -> DataFrame:
