@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +61,9 @@ def predict_rain(conditions: DataFrame, test_from: date = DEFAULT_TEST_FROM) ->
     if training.isEmpty():
         return rows.selectExpr(*result, "double(NULL) AS wet_probability")
     model = LogisticRegression(family="binomial", regParam=RIDGE, tol=TOLERANCE).fit(training)
-    return model.transform(rows).select(*result, vector_to_array("probability")[1].alias("wet_probability"))
+    terms = [F.col("signals")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist())]
+    log_odds = sum(terms, F.lit(model.intercept))
+    return rows.select(*result, (1 / (1 + F.exp(-log_odds))).alias("wet_probability"))
 
 
 def rain_errors(predictions: DataFrame) -> DataFrame:

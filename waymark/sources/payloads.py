@@ -50,14 +50,18 @@ def parse_object(text: Column | str, fields: str = "") -> Column:
 
 def key_paths(text: Column | str) -> Column:
     """The distinct keys of a complete JSON object, with 'outer.inner' for the keys one level down; else null."""
-    members = F.map_entries(F.from_json(text, "map<string, variant>", _STRICT_JSON))
 
-    def paths(member: Column) -> Column:
-        inner = F.coalesce(F.map_keys(member["value"].try_cast("map<string, variant>")), F.array())
-        nested = F.transform(inner, lambda key: F.concat_ws(".", member["key"], key))
-        return F.array_append(nested, member["key"])
+    def paths(value_type: str, keys_of: Callable[[Column], Column]) -> Column:
+        def of_member(member: Column) -> Column:
+            inner = F.coalesce(keys_of(member["value"]), F.array())
+            return F.array_append(F.transform(inner, lambda key: F.concat_ws(".", member["key"], key)), member["key"])
 
-    return F.when(parse_object(text).isNotNull(), F.array_distinct(F.flatten(F.transform(members, paths))))
+        members = F.map_entries(F.from_json(text, f"map<string, {value_type}>", _STRICT_JSON))
+        return F.array_distinct(F.flatten(F.transform(members, of_member)))
+
+    # Variants tell an object from text that looks like one, but refuse an object that repeats a key.
+    as_variants = paths("variant", lambda value: F.map_keys(value.try_cast("map<string, variant>")))
+    return F.when(parse_object(text).isNotNull(), F.coalesce(as_variants, paths("string", F.json_object_keys)))
 
 
 # Single values are read as variants, which tell an absent key (SQL null) from a JSON null, and 5 from "5".
