@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tests.support import connect
+from tests.awkward import awkward_tables
+from tests.support import connect, input_folder
 from waymark.runtime import build_session
 from waymark.sources.tables import Lake
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Africa/Cairo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -28,9 +30,19 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_SAMPLES", "sf0.01").split(","))
-def sample(request):
-    """An input folder of sample tables under `TEST_DATA_DIR`. `TEST_SAMPLES` may name several, with commas."""
+def pytest_generate_tests(metafunc):
+    """A test that takes `sample` runs on those in its `samples` mark, or on the ones that `TEST_SAMPLES` lists."""
+    if "sample" in metafunc.fixturenames:
+        mark, listed = metafunc.definition.get_closest_marker("samples"), os.environ.get("TEST_SAMPLES")
+        names = listed.split(",") if listed else mark.args if mark else ["awkward"]
+        metafunc.parametrize("sample", names, indirect=True)
+
+
+@pytest.fixture
+def sample(request, tmp_path_factory):
+    """An input folder: 'awkward' is built by the tests, and any other name lies under `TEST_DATA_DIR`."""
+    if request.param == "awkward":
+        return input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 

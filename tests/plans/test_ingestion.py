@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import april, arrow_table, assert_same_rows, defined, frame, input_folder, rows_of, sample_rows
 from waymark import schemas
 from waymark.plans import landing, layout, snapshots
-from waymark.plans.ingestion import ingest_all, ingestion_run
+from waymark.plans.ingestion import RecordedFeeds, ingest_all, ingestion_run
 from waymark.plans.quarantine import record_quarantine
 from waymark.runtime import StepsFailed
 from waymark.sources import http, listings
@@ -92,7 +92,7 @@ def test_a_failed_reload_leaves_the_old_snapshot(spark, lake):
 
 def test_a_failure_in_one_chain_does_not_stop_the_other(tmp_path, lake):
     with pytest.raises(StepsFailed, match="failed: services; finished: exports"):
-        ingest_all(lake, input_folder(tmp_path, listing_files=FILES), april(22), access_key="")
+        ingest_all(lake, RecordedFeeds(input_folder(tmp_path, listing_files=FILES), access_key=""), april(22))
     assert lake.ensure(layout.BRONZE_HOTELS).read().count() == 1
 
 
@@ -111,5 +111,6 @@ def test_a_whole_run_on_the_sample(spark, sample, duck, lake):
         spec, rows = layout.SNAPSHOT_TABLES[export.feed], brute_force.snapshot(files, export, DEFAULT_RUN_TIME)
         assert_same_rows(lake.ensure(spec).read(), arrow_table(spec.schema, rows))
         _, *rejected = brute_force.read_exports(files, export)
-        expected.append((f"load_{export.feed}_csv", len(sample_rows(sample, spec.name)), len(rows), *rejected, len(rows)))
+        rows_before = len(sample_rows(sample, spec.name))
+        expected.append((f"load_{export.feed}_csv", rows_before, len(rows), *rejected, len(rows)))
     assert_same_rows(report, expected)

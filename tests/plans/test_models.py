@@ -73,7 +73,8 @@ def reload_snapshots(duck, sample):
     for export in (listings.HOTELS, listings.RESTAURANTS):
         rows = brute_force.snapshot(sample_rows(sample, "listing_files"), export, DEFAULT_RUN_TIME)
         duck.register("loaded", arrow_table(export.schema, rows))
-        replace_view(duck, f"bronze_{export.feed}", "SELECT * REPLACE (epoch_ns(ingested_at) AS ingested_at) FROM loaded")
+        in_nanoseconds = "SELECT * REPLACE (epoch_ns(ingested_at) AS ingested_at) FROM loaded"
+        replace_view(duck, f"bronze_{export.feed}", in_nanoseconds)
 
 
 def test_a_full_refresh_equals_its_stages_in_turn_and_can_be_repeated(spark, sample, duck, lake):
@@ -99,9 +100,11 @@ def test_changes_between_the_stored_snapshots_and_the_new_exports(spark, sample,
     moves = """SELECT o.hotel_id, o.hotel_name, o.final_price AS old_price, n.final_price AS new_price,
             new_price / old_price AS price_ratio, o.recommended_rank AS old_rank, n.recommended_rank AS new_rank
         FROM old_hotels o JOIN new_hotels n USING (latitude, longitude)
-        WHERE lower(o.hotel_name) = lower(n.hotel_name) AND least(old_price, new_price) >= 1 AND old_price <> new_price"""
+        WHERE lower(o.hotel_name) = lower(n.hotel_name)
+            AND least(old_price, new_price) >= 1 AND old_price <> new_price"""
     assert_same_rows(audits.hotel_price_changes(spark, sample), duck.sql(moves).to_arrow_table())
-    differing = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in audits.RESTAURANT_DETAILS)
+    details = ("restaurant_name", "category", "area", "longitude", "latitude")
+    differing = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in details)
     changes = f"""SELECT coalesce(o.restaurant_source_id, n.restaurant_source_id) AS restaurant_source_id,
             coalesce(o.city, n.city) AS city,
             if(o.restaurant_row_id IS NULL, 'added', if(n.restaurant_row_id IS NULL, 'removed', 'changed')) AS change,

@@ -5,8 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import april, assert_same_rows, current_block, daily_block, defined, frame, hourly_block, payload
-from tests.support import place, rows_of
+from tests.support import (
+    april,
+    assert_same_rows,
+    current_block,
+    daily_block,
+    defined,
+    frame,
+    hourly_block,
+    payload,
+    place,
+    rows_of,
+)
 from waymark import schemas
 from waymark.plans import layout, recovery, silver
 from waymark.plans.quarantine import payload_quarantine

@@ -24,8 +24,9 @@ def test_columns_bind_by_header_and_text_stays_verbatim(spark):
         '"null", NA,""\n'
         "a\rb"
     )
+    parsed = parse(spark, {"a": content})
     assert_same_rows(
-        parse(spark, {"a": content}).select("record_number", "resturantid", "restaurant_name", "city", "area", "reason"),
+        parsed.select("record_number", "resturantid", "restaurant_name", "city", "area", "reason"),
         [
             (1, 7, 'Say "hi",\r\n\r\nfriend', " Giza ", None, None),
             (2, None, '12" \\ pizza', None, None, None),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import april, assert_same_rows, frame
 from waymark.sources.merging import insert_missing, merge, upsert
-from waymark.sources.tables import TableSpec
+from waymark.sources.tables import TableSpec, days
 
 SPEC = TableSpec("layer", "readings", {"day": "date", "city": "string", "value": "bigint"}, "day")
 FIRST, SECOND, THIRD = (april(day).date() for day in (1, 2, 3))
@@ -32,10 +32,10 @@ def test_an_existing_table_is_never_altered(lake, table):
 
 
 def test_replacing_drops_emptied_partitions_and_leaves_other_files_alone(spark, lake, table):
-    earlier, untouched = table.read(), table.data_folders(["2026-04-01"])
-    table.replace_partitions(table.days(SECOND), frame(spark, SPEC.schema, [(THIRD, "b", 4)]))
+    earlier, untouched = table.read(), table.data_folders(days(FIRST, FIRST))
+    table.replace_partitions(days(SECOND), frame(spark, SPEC.schema, [(THIRD, "b", 4)]))
     assert_same_rows(lake.ensure(SPEC).read(), [ROWS[0], ROWS[2], (THIRD, "b", 4)])
-    assert table.data_folders(["2026-04-01"]) == untouched
+    assert table.data_folders(days(FIRST, FIRST)) == untouched
     assert_same_rows(earlier, ROWS)
 
 
@@ -58,9 +58,9 @@ def test_a_copy_changes_without_its_original(spark, lake, tmp_path):
     frame(spark, SPEC.schema, ROWS).write.parquet(original)
     copy = lake.table(SPEC.layer, SPEC.name).create(SPEC, original)
     assert not list(Path(copy.path).rglob("*.parquet"))
-    copy.replace_partitions(["2026-04-02"], frame(spark, SPEC.schema, [(FIRST, "b", 4)]))
+    copy.replace_partitions(days(SECOND, SECOND), frame(spark, SPEC.schema, [(FIRST, "b", 4)]))
     assert_same_rows(lake.ensure(SPEC).read(), [ROWS[0], ROWS[2], (FIRST, "b", 4)])
-    assert_same_rows(copy.read(["2026-04-01"]), [ROWS[0], (FIRST, "b", 4)])
+    assert_same_rows(copy.read(days(FIRST, FIRST)), [ROWS[0], (FIRST, "b", 4)])
     assert_same_rows(spark.read.parquet(original), ROWS)
 
 
@@ -73,5 +73,5 @@ def test_keyed_changes(spark, table):
     touched = merge(
         table, frame(spark, SPEC.schema, news[:1]), lambda rows: rows.groupBy(keys).agg(F.sum("value").alias("value"))
     )
-    assert touched == ["2026-04-02"]
+    assert touched == days(SECOND, SECOND)
     assert_same_rows(table.read(), [ROWS[0], (SECOND, "a", 40), *news[1:]])

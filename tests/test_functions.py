@@ -38,9 +38,13 @@ CASES = {
             "2026-04-24T00:30": april(24, 0, 30),
             "2026-04-24 00:30:01.000002": datetime(2026, 4, 24, 0, 30, 1, 2),
         }
-        | dict.fromkeys(["2026-02-30 10:00", "2026-04-24", "2026-04-24T24:00", "2026-04-24T00:30Z", "NaT", "", "9" * 20]),
+        | dict.fromkeys(["2026-02-30 10:00", "2026-04-24", "2026-04-24T24:00", "2026-04-24T00:30Z"])
+        | dict.fromkeys(["NaT", "", "-5", "+5", " 5", "9" * 20]),
+    ),
+    "parse_iso_times": (
+        lambda texts: times.parse_iso_times(F.split(texts, ","), "date"),
+        {"2026-04-24,2026-13-01": [april(24).date(), None], "2026-04-24,2026-4-24": None, "2026-04-24 ": None},
     ),
-    "parse_iso_date": (times.parse_iso_date, {"2026-04-24": april(24).date(), "2026-4-24": None, "2026-13-01": None}),
 }
 
 

@@ -8,6 +8,8 @@ from tests.support import assert_same_rows, defined
 from waymark.learning import climates, cuisines, evaluation, hotel_prices, rain
 from waymark.plans import staging
 
+pytestmark = pytest.mark.samples("sf0.01", "awkward")
+
 
 def splits(predictions):
     rows = predictions.toArrow().to_pandas()
@@ -22,7 +24,8 @@ def assert_reported(lake, model, error, baseline):
 def test_hotel_prices(spark, sample, duck, lake):
     predictions = hotel_prices.hotel_price_model(spark, sample, lake.root)
     split = "if(final_price < 1, 'unpriced', if(hotel_id % 5 = 0, 'test', 'train')) AS split"
-    assert_same_rows(predictions.drop("predicted_price"), defined(duck, "stg_hotels", f"hotel_id, {split}, final_price"))
+    labels = defined(duck, "stg_hotels", f"hotel_id, {split}, final_price")
+    assert_same_rows(predictions.drop("predicted_price"), labels)
     rows, train, test = splits(predictions)
     error = np.abs(np.log(test.predicted_price / test.final_price)).mean()
     baseline = np.abs(np.log(train.final_price.median() / test.final_price)).mean()
@@ -41,7 +44,8 @@ def test_cuisines(spark, sample, duck, lake):
     labels = defined(duck, "stg_restaurants", f"restaurant_row_id, {split}, nullif(lower(category), '') AS category")
     assert_same_rows(predictions.drop("predicted_category"), labels)
     rows, train, test = splits(predictions)
-    error, baseline = (test.predicted_category != test.category).mean(), (train.category.mode()[0] != test.category).mean()
+    error = (test.predicted_category != test.category).mean()
+    baseline = (train.category.mode()[0] != test.category).mean()
     assert set(rows.predicted_category) <= set(train.category)
     assert len(train) < 1000 or error <= baseline - 0.35
     assert_reported(lake, cuisines, error, baseline)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, defined, rows_of, sample_rows
+from tests.support import add_file, april, assert_same_rows, defined, input_folder, payload, rows_of, sample_rows
 from waymark import schemas
 from waymark.jobs import JOBS
 from waymark.sources import listings
@@ -77,7 +77,7 @@ def test_silver_tables_end_as_one_refresh_would_leave_them(interrupted, duck, la
 
 def test_one_whole_payload_is_admitted_per_feed_city_and_day(interrupted, duck, lake):
     admitted = interrupted("stream_once_per_day")
-    days = defined(duck, "stored_payloads", "DISTINCT feed, city, day AS ingest_day", "city IS NOT NULL AND day NOTNULL")
+    days = defined(duck, "stored_payloads", "DISTINCT feed, city, day AS ingest_day").drop_null()
     assert_same_rows(admitted.select("feed", "city", "ingest_day"), days)
     columns = ["feed", "id", "city", "ingested_at", "raw_data"]
     stored = lake.ensure(feeds.ADMITTED).read().select(columns)
@@ -93,3 +93,12 @@ def test_the_last_record_of_the_greatest_file_wins(interrupted, duck, sample):
         row = tuple(value.strip(" ") if isinstance(value, str) else value for value in values)
         table[row[:2]] = (*row, record["file_name"])
     assert_same_rows(interrupted("stream_restaurant_upsert"), table.values())
+
+
+def test_bounded_state_survives_a_restart_and_drops_only_very_late_payloads(spark, tmp_path, lake):
+    folder = input_folder(tmp_path, bronze_weather=[payload(1, "A", april(24, 0, 30)), payload(2, None, april(24))])
+    feeds.stream_timely_payloads(spark, folder, lake.root)
+    add_file(folder, "bronze_weather", [payload(day, "A", april(day, 23)) for day in (10, 23, 24)])
+    add_file(folder, "bronze_landmarks", [payload(3, "A", april(24))])
+    admitted = feeds.stream_timely_payloads(spark, folder, lake.root)
+    assert_same_rows(admitted.select("feed", "payload_id"), [("weather", 1), ("weather", 23), ("landmarks", 3)])

@@ -119,7 +119,9 @@ def regions_of_shared_sights(landmarks: DataFrame) -> DataFrame:
     regions = members.groupBy("region").agg(
         F.count("*").alias("region_cities"), F.expr("coalesce(sum(owned_sights), 0) AS region_sights")
     )
-    return lookup(members, regions, ["region"]).select("city", "region", "region_cities", "city_sights", "region_sights")
+    return lookup(members, regions, ["region"]).select(
+        "city", "region", "region_cities", "city_sights", "region_sights"
+    )
 
 
 def city_profile_unified(spark: SparkSession, folder: str) -> DataFrame:

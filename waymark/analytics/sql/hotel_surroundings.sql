@@ -7,14 +7,15 @@ dining AS (
     SELECT hotel_id, count(*) AS n, count(DISTINCT nullif(lower(category), '')) AS cuisines
     FROM hotels AS a JOIN restaurants AS b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
     WHERE 2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 500
+        + cos(radians(a.latitude)) * cos(radians(b.latitude))
+        * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 500
     GROUP BY hotel_id
 ),
 walks AS (
     SELECT hotel_id, landmark_id,
         2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
-            + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))
-            AS metres
+            + cos(radians(a.latitude)) * cos(radians(b.latitude))
+            * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS metres
     FROM hotels AS a JOIN distinct_sights AS b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
 ),
 sights AS (

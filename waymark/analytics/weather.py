@@ -104,7 +104,8 @@ def unusual_highs(daily: DataFrame) -> DataFrame:
     """Each day's high as a z-score against the city's previous two weeks, flagged beyond three deviations."""
     baseline = Window.partitionBy("city").orderBy(F.unix_date("daily_date")).rangeBetween(-BASELINE_DAYS, -1)
     statistics = {"baseline_days": F.count, "baseline_mean": F.avg, "spread": F.stddev, "low": F.min, "high": F.max}
-    z_score = f"IF(baseline_days >= {LEAST_BASELINE_DAYS} AND low < high, try_divide(max_temp - baseline_mean, spread), NULL)"
+    has_baseline = f"baseline_days >= {LEAST_BASELINE_DAYS} AND low < high"
+    z_score = f"IF({has_baseline}, try_divide(max_temp - baseline_mean, spread), NULL)"
     return (
         dated_days(daily)
         .where("max_temp IS NOT NULL")

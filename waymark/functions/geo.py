@@ -32,6 +32,11 @@ def cartesian(latitude: str = "latitude", longitude: str = "longitude") -> dict[
     }
 
 
+def squared_length(per_axis: str) -> str:
+    """SQL for the squared length of a vector, given the SQL of its components with an `{axis}` placeholder."""
+    return " + ".join(f"({per_axis}) * ({per_axis})".format(axis=axis) for axis in "xyz")
+
+
 def chord_m(distance_m: float) -> float:
     """The straight line through the Earth between two points that are `distance_m` apart on its surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / (2 * EARTH_RADIUS_M), math.pi / 2))

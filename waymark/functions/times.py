@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-ISO_DATE = rf"\A{_DAY}\z"
-ISO_MINUTE = rf"\A{_DAY}T[0-9]{{2}}:[0-9]{{2}}\z"
-CLOCK_TEXT = rf"\A{_DAY}[ T][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?\z"
-DIGITS = r"\A[0-9]++\z"
+_MINUTE = "[0-9]{2}:[0-9]{2}"
+_ISO_FORMS = {"date": _DAY, "timestamp_ntz": f"{_DAY}T{_MINUTE}"}
+_CLOCK_TEXT = rf"\A{_DAY}[ T]{_MINUTE}(?::[0-9]{{2}}(?:\.[0-9]{{1,6}})?)?\z"
 
 
 def wall_clock(moment: datetime | date) -> Column:
@@ -25,27 +24,34 @@ def wall_clock(moment: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def _thousands(number: Column) -> Column:
+    return F.call_function("div", number, F.lit(1000))
+
+
+def _from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, wall_clock(EPOCH))
+
+
 def from_epoch_nanos(nanos: Column) -> Column:
     """Nanoseconds since 1970 as a time, rounded down to microseconds."""
-    toward_zero = F.call_function("div", nanos, F.lit(1000))
-    return F.timestamp_add("MICROSECOND", toward_zero - (nanos % 1000 < 0).cast("bigint"), wall_clock(EPOCH))
+    return _from_epoch_micros(_thousands(nanos) - (nanos % 1000 < 0).cast("bigint"))
 
 
 def parse_time_text(text: Column) -> Column:
     """Epoch nanoseconds or 'YYYY-MM-DD HH:MM[:SS[.ffffff]]' (space or T) as a time; anything else is null."""
-    return F.when(text.rlike(DIGITS), from_epoch_nanos(text.try_cast("bigint"))).when(
-        text.rlike(CLOCK_TEXT), text.try_cast("timestamp_ntz")
-    )
-
+    # The hyphen tells the two forms apart, so each value meets only one pattern.
+    clock_time = F.when(text.rlike(_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
+    epoch_time = F.when(text.rlike(r"\A[0-9]+\z"), _from_epoch_micros(_thousands(text.try_cast("bigint"))))
+    return F.when(text.contains("-"), clock_time).otherwise(epoch_time)
 
-def parse_iso_date(text: Column) -> Column:
-    """A real date written exactly as 'YYYY-MM-DD'; anything else is null."""
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
+def parse_iso_times(texts: Column, kind: str) -> Column:
+    """An array of 'YYYY-MM-DD' texts as type `date`, or of 'YYYY-MM-DDTHH:MM' texts as `timestamp_ntz`.
 
-def parse_iso_minute(text: Column) -> Column:
-    """A real time written exactly as 'YYYY-MM-DDTHH:MM'; anything else is null."""
-    return F.when(text.rlike(ISO_MINUTE), text.try_cast("timestamp_ntz"))
+    The whole array is null if any text has another form. An impossible time in the right form is a null element.
+    """
+    joined = F.array_join(F.array_append(texts, ""), ";", null_replacement="null")
+    return F.when(joined.rlike(rf"\A(?:{_ISO_FORMS[kind]};)*+\z"), texts.try_cast(f"array<{kind}>"))
 
 
 def hour_number(time: Column | str) -> Column:

@@ -27,7 +27,8 @@ AREA_PRIOR_HOTELS = 3
 
 def _with_features(hotels: DataFrame) -> DataFrame:
     ratings = {name: f"IF({name} BETWEEN 1 AND 5, {name}, NULL)" for name in ("overall_rating", "location_rating")}
-    flags = ["concat('type=', lower(type))", *[f"IF({value} IS NULL, 'no {name}', NULL)" for name, value in ratings.items()]]
+    flags = ["concat('type=', lower(type))"]
+    flags += [f"IF({value} IS NULL, 'no {name}', NULL)" for name, value in ratings.items()]
     described = hotels.select(
         "hotel_id",
         F.when(F.expr(staging.IS_PRICED), split_by_id("hotel_id")).otherwise("unpriced").alias("split"),

@@ -25,17 +25,15 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """
     if rows.dtypes == list(schema.items()):
         return rows
-    present = {name.lower(): (name, kind) for name, kind in rows.dtypes}
-    columns = []
+    present = {name.lower(): (f"`{name}`", kind) for name, kind in rows.dtypes}
+    selected, converted = [], {}
     for name, wanted in schema.items():
-        source, found = present.get(name.lower(), (None, None))
-        if source is None:
-            columns.append(F.expr(f"CAST(NULL AS {wanted}) AS `{name}`"))
-        elif found == wanted:
-            columns.append(F.expr(f"`{source}` AS `{name}`"))
-        else:
-            columns.append(_convert(F.col(source), found, wanted).alias(name))
-    return rows.select(*columns)
+        source, found = present.get(name.lower(), (f"CAST(NULL AS {wanted})", wanted))
+        selected.append(f"{source} AS `{name}`")
+        if found != wanted:
+            converted[name] = _convert(F.col(name), found, wanted)
+    rows = rows.selectExpr(*selected)
+    return rows.withColumns(converted) if converted else rows
 
 
 def upper_case_columns(rows: DataFrame) -> DataFrame:
@@ -49,10 +47,11 @@ def lower_case_columns(rows: DataFrame) -> DataFrame:
 
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, however many later filters use them.
+    """`withColumns` for values that are computed once per row, however many later filters use them.
 
     Catalyst copies a projected expression into every filter it pushes down, which would parse the same text
-    again for each condition. It does not push filters through a generator.
+    again for each condition. Handing the values on through a one-row generator keeps those filters above it.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumns(columns)
+    others = [f"`{name}`" for name in computed.columns if name not in columns]
+    return computed.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import chord_m
+from waymark.functions.geo import chord_m, squared_length
 from waymark.operators.components import add_component
 from waymark.operators.dedup import top_per_key
 from waymark.operators.joins import lookup, union_all
@@ -123,20 +123,24 @@ def _with_signatures(patches: DataFrame, crowded: DataFrame, max_edits: int) ->
     for _ in range(max_edits):
         rows = rows.withColumn("cut", F.expr("explode(sequence(cut, length(variant) + 1))"))
         rows = rows.withColumn("variant", F.expr("overlay(variant PLACING '' FROM cut FOR 1)"))
-    return rows.select("patch", "name", "cube", F.xxhash64("variant").alias("signature"))
+    return rows.withColumn("signature", F.xxhash64("variant"))
 
 
 def _similar_names_nearby(members: DataFrame, radius_m: float, max_edits: int, compared_names: int) -> DataFrame:
     """Pairs of a `patch` and an `other_name` within `max_edits` of its own that may occur within its reach."""
-    # Each of two linked points may lie a full radius from the point that names its patch.
-    reach = 3 * radius_m
-    patches = located(members.where("id = patch"))
+    # A patch's other points may lie up to a radius from the one that names it.
+    extent = F.expr(f"IF(patch_size > 1, {radius_m}, 0)")
+    patches, reach = located(members.where("id = patch")).withColumn("extent", extent), 3 * radius_m
     homes = patches.withColumn("cube", F.expr(cube_of(2 * reach)))
     crowded = homes.groupBy("cube").agg((F.count("*") > compared_names).alias("crowded")).where("crowded")
     visitors = _with_signatures(patches.withColumn("cube", cubes_in_reach(reach)), crowded, max_edits)
-    residents = _with_signatures(homes, crowded, max_edits).selectExpr("cube", "signature", "name AS other_name")
-    similar = F.levenshtein("name", "other_name", max_edits) >= 0
-    return lookup(visitors, residents, ["cube", "signature"], "inner", similar).select("patch", "other_name").distinct()
+    residents = _with_signatures(homes, crowded, max_edits).selectExpr(
+        "cube", "signature", *[f"{column} AS other_{column}" for column in ("name", "extent", "x", "y", "z")]
+    )
+    apart = f"sqrt({squared_length('{axis} - other_{axis}')}) - extent - other_extent"
+    similar = F.expr(f"{apart} <= {radius_m + SLACK_M} AND levenshtein(name, other_name, {max_edits}) >= 0")
+    matches = lookup(visitors, residents, ["cube", "signature"], "inner", similar)
+    return matches.select("patch", "other_name").distinct()
 
 
 def name_clusters(

@@ -12,13 +12,12 @@ must be equal for a match. Rows without a valid position take no part.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import cartesian, chord_m, has_position, haversine_m
+from waymark.functions.geo import cartesian, chord_m, has_position, haversine_m, squared_length
 from waymark.operators.dedup import top_per_key
 from waymark.operators.joins import lookup, union_all
 from waymark.runtime import checkpoint
@@ -27,7 +26,7 @@ from waymark.runtime import checkpoint
 SLACK_M = 0.001
 
 # The most targets in a cube that is not split. Counting a target costs far less than ranking it.
-RANKING_LEAF_SIZE = 256
+RANKING_LEAF_SIZE = 512
 COUNTING_LEAF_SIZE = 2048
 
 _SPLIT = 4
@@ -53,82 +52,75 @@ def located(rows: DataFrame) -> DataFrame:
     return rows.where(has_position()).withColumns(cartesian())
 
 
-def _squared_length(per_axis: str) -> str:
-    return " + ".join(f"({per_axis}) * ({per_axis})".format(axis=axis) for axis in "xyz")
+_TO_TARGET = squared_length("{axis} - _{axis}")
+_TO_NEAREST_SIDE = squared_length("greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)")
+_TO_FARTHEST_CORNER = squared_length("greatest({axis} - _low_{axis}, _high_{axis} - {axis})")
 
 
-_TO_TARGET = _squared_length("{axis} - _{axis}")
-_TO_NEAREST_SIDE = _squared_length("greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)")
-_TO_FARTHEST_CORNER = _squared_length("greatest({axis} - _low_{axis}, _high_{axis} - {axis})")
+def _boxes(targets: DataFrame, *keys: str) -> DataFrame:
+    """Per key: the number of spots, their total `_weight` and their bounding box."""
+    corners = [F.expr(f"min({axis}) AS _low_{axis}") for axis in "xyz"]
+    corners += [F.expr(f"max({axis}) AS _high_{axis}") for axis in "xyz"]
+    return targets.groupBy(*keys).agg(F.expr("count(*) AS _spots"), F.expr("sum(_weight) AS _weight"), *corners)
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Probes paired with single targets, and for each depth of splitting the parts met and the targets in them."""
+def _distance() -> Column:
+    return haversine_m("latitude", "longitude", "_latitude", "_longitude")
 
-    pairs: DataFrame
-    parts_met: list[DataFrame]
-    parts_content: list[DataFrame]
 
+class _Grid:
+    """Targets, each with a `_weight`, in cubes of at most `leaf_size` spots.
 
-def _search(
-    probes: DataFrame,
-    targets: DataFrame,
-    radius_m: float,
-    on: Sequence[str],
-    leaf_size: int,
-    worth_opening: Callable[[DataFrame], DataFrame],
-) -> _Search:
-    """Pair each probe with the targets in reach that lie in unsplit cubes, or in parts that it chose to open.
-
-    Each target has a `_weight`. `worth_opening` filters rows of a probe and a part, which has its total
-    `_weight` and its least and greatest straight-line distance from the probe, `_near` and `_far`.
+    `leaves` holds every target under its smallest cube. `splits` holds, for each depth, the targets of the cubes
+    that were still crowded, under both their `_cube` and their `_part` of it. Ordinary data needs no split.
     """
-    chord = chord_m(radius_m)
-    reach = chord + SLACK_M
-    side = 2 * reach
-    pending = checkpoint(located(targets).withColumn("_cube", F.expr(cube_of(side, on))))
-    frontiers = [located(probes).withColumn("_cube", cubes_in_reach(reach, on))]
-    probe_columns = frontiers[0].drop("_cube").columns
-    bounds = [
-        F.expr(f"{extreme}({axis}) AS _{end}_{axis}")
-        for axis in "xyz"
-        for extreme, end in (("min", "low"), ("max", "high"))
-    ]
-    leaves, parts_met, parts_content = [], [], []
-    for _ in range(_MAX_DEPTH):
+
+    def __init__(self, targets: DataFrame, radius_m: float, on: Sequence[str], leaf_size: int):
+        self.radius_m, self.on = radius_m, on
+        self.reach, self.surely_within = chord_m(radius_m) + SLACK_M, max(chord_m(radius_m) - SLACK_M, 0)
+        self.splits: list[DataFrame] = []
+        side, settled = 2 * self.reach, []
+        pending = checkpoint(located(targets).withColumn("_cube", F.expr(cube_of(side, on))))
         can_split = "_low_x < _high_x OR _low_y < _high_y OR _low_z < _high_z"
-        cubes = pending.groupBy("_cube").agg(F.count("*").alias("_size"), *bounds)
-        crowded = cubes.where(f"_size > {leaf_size} AND ({can_split})").select("_cube")
-        if crowded.isEmpty():
-            break
-        side /= _SPLIT
-        leaves.append(lookup(pending, crowded, ["_cube"], "left_anti"))
-        split = checkpoint(
-            lookup(pending, crowded, ["_cube"], "left_semi").withColumn("_part", F.expr(cube_of(side, ["_cube"])))
+        while len(self.splits) < _MAX_DEPTH:
+            crowded = _boxes(pending, "_cube").where(f"_spots > {leaf_size} AND ({can_split})").select("_cube")
+            if crowded.isEmpty():
+                break
+            side /= _SPLIT
+            settled.append(lookup(pending, crowded, ["_cube"], "left_anti"))
+            parted = pending.withColumn("_part", F.expr(cube_of(side, ["_cube"])))
+            self.splits.append(checkpoint(lookup(parted, crowded, ["_cube"], "left_semi")))
+            pending = self.splits[-1].drop("_cube").withColumnRenamed("_part", "_cube")
+        self.leaves = union_all([*settled, pending]).withColumnsRenamed(_TARGET_NAMES)
+
+    def descend(
+        self, probes: DataFrame, worth_opening: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """Each probe with every `_cube` that it opens, and, for each depth, with every `_part` in its reach.
+
+        `worth_opening` filters rows of the second kind. They have the part's `_weight` and its least and greatest
+        straight-line distance from the probe, `_near` and `_far`.
+        """
+        probes = checkpoint(located(probes)) if self.splits else located(probes)
+        opened, met = [probes.withColumn("_cube", cubes_in_reach(self.reach, self.on))], []
+        for split in self.splits:
+            parts = lookup(opened[-1], _boxes(split, "_cube", "_part"), ["_cube"], "inner").selectExpr(
+                *probes.columns,
+                "_part",
+                "_weight",
+                f"sqrt({_TO_NEAREST_SIDE}) AS _near",
+                f"sqrt({_TO_FARTHEST_CORNER}) AS _far",
+            )
+            met.append(checkpoint(parts.where(F.col("_near") <= self.reach)))
+            opened.append(worth_opening(met[-1]).selectExpr(*probes.columns, "_part AS _cube"))
+        return union_all(opened), met
+
+    def pairs(self, opened: DataFrame) -> DataFrame:
+        """Each probe with every target within the radius in the unsplit cubes that it opened."""
+        within = F.expr(f"{_TO_TARGET} <= {self.reach**2}D") & (
+            F.expr(f"{_TO_TARGET} < {self.surely_within**2}D") | (_distance() <= self.radius_m)
         )
-        parts = split.groupBy("_cube", "_part").agg(F.sum("_weight").alias("_weight"), *bounds)
-        met = lookup(frontiers[-1], parts, ["_cube"], "inner").selectExpr(
-            *probe_columns,
-            "_part AS _cube",
-            "_weight",
-            f"sqrt({_TO_NEAREST_SIDE}) AS _near",
-            f"sqrt({_TO_FARTHEST_CORNER}) AS _far",
-        )
-        pending = split.drop("_cube").withColumnRenamed("_part", "_cube")
-        parts_met.append(checkpoint(met.where(F.col("_near") <= reach)))
-        parts_content.append(pending)
-        frontiers.append(worth_opening(parts_met[-1]).selectExpr(*probe_columns, "_cube"))
-
-    in_reach = F.expr(f"{_TO_TARGET} <= {reach**2}D") & (
-        F.expr(f"{_TO_TARGET} < {max(chord - SLACK_M, 0) ** 2}D") | (_distance() <= radius_m)
-    )
-    singles = union_all([*leaves, pending]).withColumnsRenamed(_TARGET_NAMES)
-    return _Search(lookup(union_all(frontiers), singles, ["_cube", *on], "inner", in_reach), parts_met, parts_content)
-
-
-def _distance() -> Column:
-    return haversine_m("latitude", "longitude", "_latitude", "_longitude")
+        return lookup(opened, self.leaves, ["_cube", *self.on], "inner", within)
 
 
 def nearest_within(
@@ -153,9 +145,21 @@ def nearest_within(
         return parts.withColumn("_enough", enough_within).where(f"_enough IS NULL OR _near <= _enough + {SLACK_M}")
 
     contenders = top_per_key(targets, [*on, *_POSITION], [target_id], count, "_place").drop("_place")
-    search = _search(probes, contenders.withColumn("_weight", F.lit(1)), radius_m, on, leaf_size, may_hold_a_winner)
+    grid = _Grid(contenders.withColumn("_weight", F.lit(1)), radius_m, on, leaf_size)
+    opened, _ = grid.descend(probes, may_hold_a_winner)
+    pairs = grid.pairs(opened)
+    if grid.splits:
+        # Ranking has to sort its pairs, so a cheap aggregate thins them first: deal the targets into `count` hands,
+        # and no winner lies beyond the farthest of the hands' nearest targets.
+        hands = [
+            f"min(IF(pmod(hash({target_id}), {count}) = {hand}, {_TO_TARGET}, double('Infinity')))"
+            for hand in range(count)
+        ]
+        horizons = pairs.groupBy(*probe_key).agg(F.expr(f"sqrt(greatest(0, {', '.join(hands)})) AS _horizon"))
+        pairs = grid.pairs(lookup(opened, horizons, probe_key, "inner"))
+        pairs = pairs.where(f"sqrt({_TO_TARGET}) <= _horizon + {SLACK_M}")
     kept = [name for name in dict.fromkeys([*probes.columns, *targets.columns]) if name not in _POSITION]
-    measured = search.pairs.select(*kept, _distance().alias("distance_m"))
+    measured = pairs.select(*kept, _distance().alias("distance_m"))
     return top_per_key(measured, probe_key, ["distance_m", target_id], count, "nearness_rank")
 
 
@@ -172,13 +176,15 @@ def count_within(
     Returns the probe's columns without its position, which must tell probes apart, then `by` and `found`. A probe
     with nothing in reach has no row. A part wholly within reach is counted without being opened.
     """
-    wholly_inside = F.col("_far") < chord_m(radius_m) - SLACK_M
     spots = targets.groupBy(*on, *by, *_POSITION).agg(F.count("*").alias("_weight"))
-    search = _search(probes, spots, radius_m, on, leaf_size, lambda parts: parts.where(~wholly_inside))
-    found = [search.pairs]
-    if search.parts_met:
-        weights = union_all(search.parts_content).groupBy("_cube", *by).agg(F.sum("_weight").alias("_weight"))
-        whole_parts = union_all(search.parts_met).where(wholly_inside).drop("_weight")
-        found.append(lookup(whole_parts, weights, ["_cube"], "inner"))
+    grid = _Grid(spots, radius_m, on, leaf_size)
+    wholly_within = F.col("_far") < grid.surely_within
+    opened, met = grid.descend(probes, lambda parts: parts.where(~wholly_within))
+    found = [grid.pairs(opened)]
+    if met:
+        weights = union_all(grid.splits).groupBy("_part", *by).agg(F.sum("_weight").alias("_weight"))
+        found.append(lookup(union_all(met).where(wholly_within).drop("_weight"), weights, ["_part"], "inner"))
     keys = [*(name for name in probes.columns if name not in _POSITION), *by]
-    return union_all(found).groupBy(*keys).agg(F.sum("_weight").alias("found"))
+    # Summing each source by itself keeps the pairs inside the join's generated code.
+    subtotals = [rows.groupBy(*keys).agg(F.sum("_weight").alias("found")) for rows in found]
+    return union_all(subtotals).groupBy(*keys).agg(F.sum("found").alias("found"))

@@ -81,7 +81,8 @@ def most_similar_sets(
     sets = checkpoint(lookup(sets, sizes, ["group"]))
     small, large = sets.where("NOT in_large_group"), sets.where("in_large_group")
 
-    pairs = [sets.selectExpr("set_id", "ids AS other_ids", "1D AS similarity"), _meet(small, small, ["group"], threshold)]
+    equals = sets.selectExpr("set_id", "ids AS other_ids", "1D AS similarity")
+    pairs = [equals, _meet(small, small, ["group"], threshold)]
     if not large.isEmpty():
         blocks = _sorted_blocks(large, block_size)
         pairs.append(_meet(blocks, blocks, ["group", "block"], threshold))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from waymark import schemas
 from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
-from waymark.plans.quarantine import decode_input, quarantine_payloads
-from waymark.runtime import cached, run_concurrently
+from waymark.plans.quarantine import decode_input, with_quarantine
 from waymark.sources import payloads
 from waymark.sources.tables import Lake
 
@@ -64,12 +63,8 @@ def landmark_catalogue(decoded: DataFrame) -> DataFrame:
 def _rebuild(
     lake: Lake, folder: str, name: str, block: payloads.Block, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    with cached(decode_input(lake.spark, folder, block)) as decoded:
-        steps = {
-            "quarantine": lambda: quarantine_payloads(lake, block, decoded),
-            "table": lambda: lake.table(LAYER, name).overwrite(build(decoded)),
-        }
-        return run_concurrently(lake.spark, steps)["table"].read()
+    table, decoded = lake.table(LAYER, name), decode_input(lake.spark, folder, block)
+    return with_quarantine(lake, block, decoded, lambda rows: table.overwrite(build(rows))).read()
 
 
 def backfill_daily_weather(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.plans import layout, mart
-from waymark.plans.ingestion import ingest_all
+from waymark.plans.ingestion import LiveFeeds, RecordedFeeds, ingest_all
 from waymark.plans.landing import REPLAY_KEY
 from waymark.plans.layers import build_layers
 from waymark.plans.publish import publish_all
@@ -19,11 +19,12 @@ from waymark.sources.tables import Lake
 QUALITY_REPORT = ("reports", "quality_report")
 
 
-def refresh_from_bronze(lake: Lake, run_time: datetime) -> DataFrame:
-    """Carry the lake's bronze tables through to the mart, store the check report, and return the stored mart.
+def refresh_everything(lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime) -> DataFrame:
+    """Carry the feeds through every layer to the mart, store the check report, and return the stored mart.
 
     Each stage reads what the one before has committed. A failed check is recorded and stops nothing.
     """
+    ingest_all(lake, feeds, run_time)
     refresh_all(lake, run_time)
     operational = (*layout.SNAPSHOT_TABLES.values(), *layout.SILVER_TABLES)
     published = publish_all(lake, {spec.name: lake.ensure(spec).read() for spec in operational})
@@ -41,5 +42,4 @@ def full_refresh(
 ) -> DataFrame:
     """Run every stage from the recorded answers and CSV exports to the checked city mart, and return the mart."""
     lake = layout.open_lake(spark, folder, output, [*layout.BRONZE_TABLES, *layout.SILVER_TABLES])
-    ingest_all(lake, folder, run_time, access_key)
-    return refresh_from_bronze(lake, run_time)
+    return refresh_everything(lake, RecordedFeeds(folder, access_key), run_time)

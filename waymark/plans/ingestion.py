@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators.joins import align_by_key
-from waymark.plans.landing import REPLAY_KEY, Load, land_recorded_answers
+from waymark.plans.landing import REPLAY_KEY, Load, fetch_and_land, land_recorded_answers
 from waymark.plans.layout import BRONZE_TABLES, open_lake
 from waymark.plans.snapshots import reload_snapshot
 from waymark.runtime import report_frame, run_concurrently
@@ -19,22 +20,54 @@ from waymark.sources.tables import Lake
 _COUNTS = ("rows_written", "rows_failed", "files_rejected")
 
 
-def ingest_all(lake: Lake, folder: str, run_time: datetime, access_key: str = REPLAY_KEY) -> dict[str, Load]:
+@dataclass(frozen=True)
+class RecordedFeeds:
+    """Service answers and CSV exports as recorded in an input folder."""
+
+    folder: str
+    access_key: str = field(default=REPLAY_KEY, repr=False)
+
+    def land(self, lake: Lake, feed: str, run_time: datetime) -> Load:
+        """Land one service's due payloads."""
+        if feed == "landmarks":
+            http.require_key(self.access_key)
+        return land_recorded_answers(lake, self.folder, feed)
+
+    def files(self, spark: SparkSession, export: listings.Export) -> DataFrame:
+        """Files among which are those of the export."""
+        return read_input(spark, self.folder, "listing_files")
+
+
+@dataclass(frozen=True)
+class LiveFeeds:
+    """The cities to ask about, the two remote services, and the paths of the two CSV exports, both by feed."""
+
+    locations: DataFrame
+    services: Mapping[str, http.Service]
+    export_paths: Mapping[str, str]
+
+    def land(self, lake: Lake, feed: str, run_time: datetime) -> Load:
+        """Fetch and land one service's due payloads."""
+        return fetch_and_land(lake, self.services[feed], self.locations, run_time)
+
+    def files(self, spark: SparkSession, export: listings.Export) -> DataFrame:
+        """The files of the export."""
+        return listings.read_export_files(spark, self.export_paths[export.feed], export)
+
+
+def ingest_all(lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime) -> dict[str, Load]:
     """Run two chains side by side: weather then landmarks, and restaurants then hotels.
 
     A failure ends its own chain only, and is raised once the other has finished. Any task may be run again.
     """
 
     def services() -> dict[str, Load]:
-        weather = land_recorded_answers(lake, folder, "weather")
-        http.require_key(access_key)
-        return {"ingest_weather": weather, "ingest_landmarks": land_recorded_answers(lake, folder, "landmarks")}
+        return {f"ingest_{feed}": feeds.land(lake, feed, run_time) for feed in ("weather", "landmarks")}
 
     def exports() -> dict[str, Load]:
-        files = read_input(lake.spark, folder, "listing_files")
         return {
-            "load_restaurants_csv": reload_snapshot(lake, listings.RESTAURANTS, files, run_time),
-            "load_hotels_csv": reload_snapshot(lake, listings.HOTELS, files, run_time),
+            f"load_{export.feed}_csv": reload_snapshot(lake, export, feeds.files(lake.spark, export), run_time)
+            for export in (listings.RESTAURANTS, listings.HOTELS)
         }
 
     chains = run_concurrently(lake.spark, {"services": services, "exports": exports})
@@ -62,4 +95,4 @@ def ingestion_run(
 ) -> DataFrame:
     """Land both services and reload both snapshots, and account for the rows of each task."""
     lake = open_lake(spark, folder, output, BRONZE_TABLES)
-    return ingestion_report(spark, ingest_all(lake, folder, run_time, access_key))
+    return ingestion_report(spark, ingest_all(lake, RecordedFeeds(folder, access_key), run_time))

@@ -13,13 +13,13 @@ from waymark import schemas
 from waymark.functions.times import wall_clock
 from waymark.operators.dedup import first_per_key
 from waymark.operators.joins import lookup, union_all
-from waymark.plans.layout import BRONZE_LANDMARKS, BRONZE_WEATHER, PAYLOAD_TABLES, QUARANTINE, last_id, open_lake
 from waymark.operators.ordering import number_as_stored
+from waymark.plans.layout import BRONZE_LANDMARKS, BRONZE_WEATHER, PAYLOAD_TABLES, QUARANTINE, last_id, open_lake
 from waymark.runtime import checkpoint, run_concurrently
 from waymark.sources import http
 from waymark.sources.inputs import DEFAULT_RUN_TIME, read_input
 from waymark.sources.merging import upsert
-from waymark.sources.tables import Lake, TableSpec
+from waymark.sources.tables import Lake, TableSpec, days
 
 SOURCE_LABELS = {"weather": "forecast-api", "landmarks": "places-api"}
 
@@ -100,8 +100,8 @@ def land_answers(lake: Lake, feed: str, locations: DataFrame, responses: DataFra
     table = lake.ensure(PAYLOAD_TABLES[feed])
     before = table.read()
     answers = responses.where(F.col("feed") == feed).withColumn("ingested_at", F.col("answered_at"))
-    days = table.partitions_of(answers)
-    stored = table.read(days)
+    answered_days = table.partitions_of(answers)
+    stored = table.read(answered_days)
 
     def keep_failures() -> int:
         failures = checkpoint(failed_tries(answers, locations, stored))
@@ -118,7 +118,8 @@ def land_answers(lake: Lake, feed: str, locations: DataFrame, responses: DataFra
     new_rows, count = number_as_stored(chosen, "id", start=old_last_id + 1)
     if count:
         table.append(new_rows, last_id=old_last_id + count)
-    return Load(before, table.read(), table.read(days).where(F.col("id") > old_last_id), count, rows_failed)
+    appended = table.read(answered_days).where(F.col("id") > old_last_id)
+    return Load(before, table.read(), appended, count, rows_failed)
 
 
 def fetch_and_land(lake: Lake, service: http.Service, locations: DataFrame, run_time: datetime) -> Load:
@@ -126,11 +127,11 @@ def fetch_and_land(lake: Lake, service: http.Service, locations: DataFrame, run_
 
     A city whose request fails stays due, so the next run asks again.
     """
-    table = lake.ensure(PAYLOAD_TABLES[service.feed])
-    done = table.read(table.days(run_time.date(), run_time.date())).select("city").distinct()
+    today = days(run_time.date(), run_time.date())
+    done = lake.ensure(PAYLOAD_TABLES[service.feed]).read(today).select("city").distinct()
     answers = http.fetch(locations.join(done, "city", "left_anti"), service, run_time)
     log = lake.ensure(RESPONSE_LOG).append(answers)
-    return land_answers(lake, service.feed, locations, log.read(log.days(run_time.date(), run_time.date())))
+    return land_answers(lake, service.feed, locations, log.read(today))
 
 
 def pending_cities(locations: DataFrame, stored: DataFrame, today: date) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.operators.checks import count_violations, null_values
+from waymark.operators.checks import count_violations, null_values, repeated_keys
 from waymark.operators.joins import union_all
 from waymark.plans import mart, staging
 from waymark.runtime import run_concurrently
@@ -75,3 +75,37 @@ def check_source_grain(spark: SparkSession, folder: str) -> DataFrame:
         repeated_source_keys(model, model.read(spark, folder)).selectExpr(f"'{model.name}' AS model", "*")
         for model in staging.MODELS
     )
+
+
+def _repeats(spark: SparkSession, folder: str, model: staging.StagingModel) -> DataFrame:
+    return repeated_keys(model.clean(model.read(spark, folder)), model.grain)
+
+
+def check_current_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """The cities with more than one stored observation, and how many each has."""
+    return _repeats(spark, folder, staging.CURRENT)
+
+
+def check_daily_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """The cities and dates with more than one stored daily forecast."""
+    return _repeats(spark, folder, staging.DAILY)
+
+
+def check_hourly_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """The cities and hours with more than one stored hourly forecast."""
+    return _repeats(spark, folder, staging.HOURLY)
+
+
+def check_hotel_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """The lower-case hotel names and positions that are listed more than once."""
+    return _repeats(spark, folder, staging.HOTELS)
+
+
+def check_landmark_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """The cities and landmark names that are stored more than once."""
+    return _repeats(spark, folder, staging.LANDMARKS)
+
+
+def check_restaurant_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """The restaurant ids and cities that are listed more than once."""
+    return _repeats(spark, folder, staging.RESTAURANTS)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,8 @@ from waymark.sources.inputs import read_input
 from waymark.sources.merging import insert_missing
 from waymark.sources.tables import Lake, Table, TableSpec
 
+T = TypeVar("T")
+
 REJECTED_PAYLOADS = {
     "payload_id": "bigint",
     "city": "string",
@@ -41,12 +43,11 @@ def quarantine_payloads(lake: Lake, block: payloads.Block, decoded: DataFrame) -
     insert_missing(payload_quarantine(lake, block), payloads.rejected(decoded), ["payload_id"])
 
 
-@contextmanager
-def quarantining(lake: Lake, block: payloads.Block, decoded: DataFrame) -> Iterator[DataFrame]:
-    """Quarantine the rejected payloads, and hold all decoded ones for further work so none is parsed twice."""
+def with_quarantine(lake: Lake, block: payloads.Block, decoded: DataFrame, work: Callable[[DataFrame], T]) -> T:
+    """Run `work` on decoded payloads while the rejected ones are quarantined. Both share one parse."""
     with cached(decoded):
-        quarantine_payloads(lake, block, decoded)
-        yield decoded
+        steps = {"work": lambda: work(decoded), "quarantine": lambda: quarantine_payloads(lake, block, decoded)}
+        return run_concurrently(lake.spark, steps)["work"]
 
 
 def quarantine_records(lake: Lake, export: listings.Export, parsed: DataFrame) -> None:

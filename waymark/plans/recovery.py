@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
 from waymark.operators.joins import lookup, union_all
 from waymark.plans import layout, silver
-from waymark.plans.quarantine import decode_input, quarantine_payloads
-from waymark.runtime import StepsFailed, cached, run_concurrently
+from waymark.plans.quarantine import decode_input, with_quarantine
+from waymark.runtime import StepsFailed
 from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME
-from waymark.sources.tables import Lake, Table, Version
+from waymark.sources.tables import Lake, Table, Version, days
 
 
 def replay_daily(table: Table, decoded: DataFrame) -> None:
@@ -24,33 +24,27 @@ def replay_daily(table: Table, decoded: DataFrame) -> None:
     A row survives exactly if no later day's batch has its city and covers its date. So one anti join and one
     commit do the work of all the refreshes, however long the outage was.
     """
-    batches = silver.with_elements(decoded).withColumn("batch_day", F.to_date("ingested_at"))
-    ranges = batches.groupBy("batch_day").agg(
+    batch = silver.prepare_batch(table, decoded)
+    if batch.is_empty:
+        return
+    by_day = batch.payloads.withColumn("batch_day", F.to_date("ingested_at"))
+    ranges = by_day.groupBy("batch_day").agg(
         F.expr("min(array_min(elements.date)) AS first_date"), F.expr("max(array_max(elements.date)) AS last_date")
     )
-    first, last = ranges.selectExpr("min(first_date)", "max(last_date)").first()
-    if first is None:
-        return
-    days = table.days(first, last)
-    rows, last_id = silver.flatten_with_ids(batches, layout.last_id(table))
+    scopes = lookup(by_day.select("city", "batch_day").distinct(), ranges, ["batch_day"], "inner")
+    touched = days(*(time.date() for time in batch.times))
     # An earlier day's row for the same city and date always lies in the range of the day that repeats it.
-    newest = latest_per_key(conform(rows, layout.SILVER_DAILY.schema), silver.DAILY.keys, ["id"])
-    candidates = union_all([table.read(days), newest.withColumn("appended_on", F.to_date("ingested_at"))])
-    scopes = lookup(batches.select("city", "batch_day").distinct(), ranges, ["batch_day"], "inner")
+    newest = latest_per_key(batch.rows, silver.DAILY.keys, ["id"]).withColumn("appended_on", F.to_date("ingested_at"))
     deletes = F.expr("date BETWEEN first_date AND last_date AND (appended_on IS NULL OR appended_on < batch_day)")
-    table.replace_partitions(days, lookup(candidates, scopes, ["city"], "left_anti", deletes), last_id=last_id)
+    survivors = lookup(union_all([table.read(touched), newest]), scopes, ["city"], "left_anti", deletes)
+    table.replace_partitions(touched, survivors, last_id=batch.last_id)
 
 
 def replay_daily_refreshes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Catch the daily table up with the whole payload log, day by day, and return it without ids."""
     lake = layout.open_lake(spark, folder, output, [layout.SILVER_DAILY])
     table = lake.ensure(layout.SILVER_DAILY)
-    with cached(decode_input(spark, folder, payloads.DAILY)) as decoded:
-        steps = {
-            "quarantine": lambda: quarantine_payloads(lake, payloads.DAILY, decoded),
-            "replay": lambda: replay_daily(table, decoded),
-        }
-        run_concurrently(spark, steps)
+    with_quarantine(lake, payloads.DAILY, decode_input(spark, folder, payloads.DAILY), partial(replay_daily, table))
     return table.read().drop("id")
 
 

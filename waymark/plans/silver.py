@@ -8,64 +8,78 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.times import wall_clock
+from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
 from waymark.operators.joins import align_by_key, lookup, union_all
-from waymark.operators.columns import conform
 from waymark.operators.ordering import number_as_stored
 from waymark.plans import layout
 from waymark.plans.quarantine import quarantine_payloads
 from waymark.runtime import cached, checkpoint, report_frame, run_concurrently, spread
 from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME, read_input
-from waymark.sources.tables import Lake, Table, TableSpec
+from waymark.sources.tables import Lake, Partitions, Table, TableSpec, days
 
 LOOKBACK = timedelta(days=1)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The usable payloads of one refresh and their flattened rows.
+
+    The rows' ids lie above `old_last_id`, up to `last_id`, and rise in order of arrival. `times` is the earliest
+    and latest time that they are about, if they have one.
+    """
+
+    payloads: DataFrame
+    rows: DataFrame
+    old_last_id: int
+    last_id: int
+    times: Sequence[datetime]
+
+    @property
+    def is_empty(self) -> bool:
+        """An empty batch, such as one of empty blocks only, deletes nothing."""
+        return self.last_id == self.old_last_id
+
+
 @dataclass(frozen=True)
 class Scope:
-    """Which stored rows of the batch's cities are deleted, and the days whose partitions can hold them.
+    """Which stored rows of the batch's cities are deleted, and the partitions that can hold them.
 
     `covers` may use the column `newest_payload`, the ingest time of the city's last payload in the batch.
     """
 
     covers: Column
-    first_day: date
-    last_day: date = date.max
+    partitions: Partitions
 
 
-def forecast_range(batch: DataFrame, run_time: datetime) -> Scope:
+def forecast_range(batch: Batch, run_time: datetime) -> Scope:
     """Forecasts from the earliest to the latest time in the whole batch, the same range for every city."""
-    first, last = batch.selectExpr(
-        "CAST(min(array_min(elements.date)) AS timestamp_ntz)", "CAST(max(array_max(elements.date)) AS timestamp_ntz)"
-    ).first()
-    if first is None:
-        return Scope(F.lit(False), run_time.date(), run_time.date())
+    first, last = batch.times
     covers = F.col("date").cast("timestamp_ntz").between(wall_clock(first), wall_clock(last))
-    return Scope(covers, first.date(), last.date())
+    return Scope(covers, days(first.date(), last.date()))
 
 
-def recently_ingested(batch: DataFrame, run_time: datetime) -> Scope:
+def recently_ingested(batch: Batch, run_time: datetime) -> Scope:
     """Rows ingested within the lookback. Older ones stay as history."""
-    cutoff = run_time - LOOKBACK
-    return Scope(F.col("ingested_at").cast("timestamp_ntz") >= wall_clock(cutoff), cutoff.date())
+    return Scope(F.col("ingested_at").cast("timestamp_ntz") >= wall_clock(run_time - LOOKBACK), lookback_days(run_time))
 
 
-def recent_or_same_day(batch: DataFrame, run_time: datetime) -> Scope:
+def recent_or_same_day(batch: Batch, run_time: datetime) -> Scope:
     """For a table that stores only the day of ingestion: recent rows, and those of the day being appended.
 
     Yesterday's midnight lies before the lookback, so without the second rule each run that still finds
     yesterday's payload would append it once more.
     """
     recent = recently_ingested(batch, run_time)
-    return Scope(recent.covers | F.expr("ingested_at = to_date(newest_payload)"), recent.first_day)
+    return Scope(recent.covers | F.expr("ingested_at = to_date(newest_payload)"), recent.partitions)
 
 
 @dataclass(frozen=True)
@@ -75,7 +89,7 @@ class SilverTable:
     spec: TableSpec
     block: payloads.Block
     keys: Sequence[str]
-    scope: Callable[[DataFrame, datetime], Scope]
+    scope: Callable[[Batch, datetime], Scope]
 
 
 DAILY = SilverTable(layout.SILVER_DAILY, payloads.DAILY, ("city", "date"), forecast_range)
@@ -96,47 +110,54 @@ class Refresh:
     after: DataFrame
 
 
+def lookback_days(run_time: datetime) -> Partitions:
+    """The partitions by ingest day that can hold rows within the lookback."""
+    return days((run_time - LOOKBACK).date())
+
+
 def within_lookback(bronze: DataFrame, run_time: datetime) -> DataFrame:
     """The payloads ingested from one day before the run onward. There is no upper bound."""
     return bronze.where(F.col("ingested_at") >= wall_clock(run_time - LOOKBACK))
 
 
-def with_elements(decoded: DataFrame) -> DataFrame:
-    """The usable payloads that give at least one row. An empty block deletes nothing."""
-    return payloads.accepted(decoded).where("size(elements) > 0")
-
-
-def flatten_with_ids(batch: DataFrame, old_last_id: int) -> tuple[DataFrame, int]:
-    """The batch's rows with ids that rise in order of arrival, and the last id used up.
+def prepare_batch(table: Table, decoded: DataFrame, undecoded: DataFrame | None = None) -> Batch:
+    """Flatten decoded payloads into rows with new ids for `table`.
 
     Only the payloads are sorted. Each takes a run of ids as long as the longest block, so its rows, up to
-    hundreds of them, are numbered without a sort of their own.
+    hundreds of them, are numbered without a sort of their own. Given the `undecoded` bronze rows, that sort need
+    not wait for the decoding.
     """
-    in_order = checkpoint(
-        batch.selectExpr("ingested_at", "payload_id", "size(elements) AS size").orderBy("ingested_at", "payload_id")
-    )
-    arrivals, count = number_as_stored(in_order.select("payload_id"), "arrival", start=0)
-    longest = in_order.agg(F.max("size")).first()[0] or 0
-    rows = payloads.flatten(batch.join(arrivals, "payload_id"))
+    usable = payloads.with_elements(decoded)
+    measures = ["max(size(elements))"]
+    if "date" in table.version.schema:
+        measures += [f"CAST({end}(array_{end}(elements.date)) AS timestamp_ntz)" for end in ("min", "max")]
+
+    def number_arrivals() -> tuple[DataFrame, int]:
+        arrived = decoded if undecoded is None else undecoded.withColumnRenamed("id", "payload_id")
+        in_order = arrived.orderBy("ingested_at", "payload_id").select("payload_id")
+        return number_as_stored(checkpoint(in_order), "arrival", start=0)
+
+    steps = {
+        "extent": usable.selectExpr(*measures).first,
+        "order": number_arrivals,
+        "ids": partial(layout.last_id, table),
+    }
+    (longest, *times), (arrivals, count), old_last_id = run_concurrently(table.spark, steps).values()
+    longest = longest or 0
     ids = F.expr(f"{old_last_id + 1}L + arrival * {longest} + position")
-    return rows.withColumn("id", ids), old_last_id + count * longest
-
-
-def apply_payloads(table: Table, silver: SilverTable, decoded: DataFrame, run_time: datetime) -> int:
-    """Replace the rows in scope with the last arrival of each key. Returns the last id before the new ones."""
-    batch = with_elements(decoded)
-    old_last_id = layout.last_id(table)
-    steps = {"rows": lambda: flatten_with_ids(batch, old_last_id), "scope": lambda: silver.scope(batch, run_time)}
-    (rows, new_last_id), scope = run_concurrently(table.spark, steps).values()
-    if new_last_id > old_last_id:
-        days = table.days(scope.first_day, scope.last_day)
-        cities = batch.groupBy("city").agg(F.max("ingested_at").alias("newest_payload"))
-        kept = lookup(table.read(days), cities, ["city"], "left_anti", scope.covers)
-        newest = latest_per_key(conform(rows, silver.spec.schema), silver.keys, ["id"])
-        table.replace_partitions(
-            days, union_all([kept, newest]), last_id=new_last_id, refreshed_for=run_time.isoformat()
-        )
-    return old_last_id
+    rows = payloads.flatten(usable.join(arrivals, "payload_id")).withColumn("id", ids)
+    return Batch(usable, conform(rows, table.version.schema), old_last_id, old_last_id + count * longest, times)
+
+
+def apply_batch(table: Table, silver: SilverTable, batch: Batch, run_time: datetime) -> None:
+    """Replace the stored rows in the batch's scope with its last arrival of each key."""
+    if batch.is_empty:
+        return
+    scope = silver.scope(batch, run_time)
+    cities = batch.payloads.groupBy("city").agg(F.max("ingested_at").alias("newest_payload"))
+    kept = lookup(table.read(scope.partitions), cities, ["city"], "left_anti", scope.covers)
+    rows = union_all([kept, latest_per_key(batch.rows, silver.keys, ["id"])])
+    table.replace_partitions(scope.partitions, rows, last_id=batch.last_id, refreshed_for=run_time.isoformat())
 
 
 def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime, strict: bool = False) -> Refresh:
@@ -145,16 +166,19 @@ def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime, strict: b
     Unusable payloads are quarantined. With `strict` they also fail the refresh, before the table changes.
     """
     bronze, table = lake.ensure(layout.PAYLOAD_TABLES[silver.block.feed]), lake.ensure(silver.spec)
-    recent = within_lookback(bronze.read(bronze.days((run_time - LOOKBACK).date())), run_time)
-    before = table.read()
+    recent = within_lookback(bronze.read(lookback_days(run_time)), run_time)
     with cached(payloads.decode(spread(recent, "id"), silver.block)) as decoded:
-        read, unusable = decoded.selectExpr("count(*)", "count(reason)").first()
-        if unusable:
-            quarantine_payloads(lake, silver.block, decoded)
-            if strict:
-                raise ValueError(f"{unusable} payloads have an unusable '{silver.block.name}' block")
-        old_last_id = apply_payloads(table, silver, decoded, run_time)
-    return Refresh(read, unusable, old_last_id, before, table.read())
+        steps = {
+            "batch": lambda: prepare_batch(table, decoded, recent),
+            "quarantine": lambda: quarantine_payloads(lake, silver.block, decoded),
+            "counts": lambda: decoded.selectExpr("count(*)", "count(reason)").first(),
+            "before": table.read,
+        }
+        batch, _, (read, unusable), before = run_concurrently(lake.spark, steps).values()
+        if strict and unusable:
+            raise ValueError(f"{unusable} payloads have an unusable '{silver.block.name}' block")
+        apply_batch(table, silver, batch, run_time)
+    return Refresh(read, unusable, batch.old_last_id, before, table.read())
 
 
 def refresh_all(lake: Lake, run_time: datetime, resume: bool = False) -> dict[str, Refresh]:

@@ -20,7 +20,9 @@ members AS (
         CASE WHEN block = 'current' THEN [member] ELSE json_extract(member, '$[*]') END AS items
     FROM (SELECT *, unnest(required) AS key FROM blocks WHERE json_type(content) = 'OBJECT')
 ),
-places AS (SELECT block, payload_id, unnest(json_extract(content, '$[*]')) AS place FROM blocks WHERE block = 'results'),
+places AS (
+    SELECT block, payload_id, unnest(json_extract(content, '$[*]')) AS place FROM blocks WHERE block = 'results'
+),
 faults(block, payload_id, missing, short, bad) AS (
     SELECT block, payload_id, member IS NULL,
         block <> 'current' AND json_type(member) = 'ARRAY' AND len(items) < times,

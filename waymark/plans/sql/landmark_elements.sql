@@ -1,7 +1,8 @@
 -- One row per place of each usable results block.
 -- uses: judged_blocks
 WITH places AS (
-    SELECT *, unnest(json_extract(content, '$[*]')) AS result, unnest(range(json_array_length(content)::BIGINT)) AS place
+    SELECT *, unnest(json_extract(content, '$[*]')) AS result,
+        unnest(range(json_array_length(content)::BIGINT)) AS place
     FROM judged_blocks
     WHERE block = 'results' AND reason IS NULL
 )

@@ -8,7 +8,8 @@ WITH batch AS (
 SELECT * FROM silver_daily AS stored
 WHERE NOT EXISTS (
     SELECT 1 FROM batch
-    WHERE batch.city = stored.city AND stored.date BETWEEN (SELECT min(date) FROM batch) AND (SELECT max(date) FROM batch))
+    WHERE batch.city = stored.city
+        AND stored.date BETWEEN (SELECT min(date) FROM batch) AND (SELECT max(date) FROM batch))
 UNION ALL
 SELECT (SELECT coalesce(max(id), 0) FROM silver_daily) + row_number() OVER (ORDER BY arrival),
     city, date, temp_max, temp_min, wind_speed_max, weather_code, ingested_at

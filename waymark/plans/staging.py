@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waymark import schemas
 from waymark.functions.numbers import or_zero, parse_number, parse_price
 from waymark.functions.text import first_segment, hyphenate_list, or_unknown
-from waymark.operators.columns import conform
+from waymark.operators.columns import conform, with_costly_columns
 from waymark.operators.dedup import latest_per_key
 from waymark.operators.joins import lookup
 from waymark.operators.ordering import number_rows
@@ -99,11 +99,8 @@ def clean_daily(source: DataFrame) -> DataFrame:
 
 def clean_hourly(source: DataFrame) -> DataFrame:
     """Hourly forecasts with a trimmed city and both times read; an unreadable time is null."""
-    return (
-        conform(source, {**schemas.HOURLY, "humidity": "double"})
-        .withColumnRenamed("id", "hourly_weather_id")
-        .withColumn("city", F.trim("city"))
-    )
+    typed = conform(source, {**schemas.HOURLY, "humidity": "double"}).withColumnRenamed("id", "hourly_weather_id")
+    return with_costly_columns(typed, date=F.col("date")).withColumn("city", F.trim("city"))
 
 
 def with_landmark_key(landmarks: DataFrame) -> DataFrame:

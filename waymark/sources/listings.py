@@ -107,15 +107,15 @@ def _fields(record: Column) -> Column:
 def _split_files(files: DataFrame, export: Export) -> DataFrame:
     """One row per record, with the `places` of the export's columns in it; one row for a rejected file."""
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    split = with_costly_columns(files, lines=F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    headed = with_costly_columns(split.where("size(lines) > 0"), header=_fields(F.get("lines", 0)))
+    split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
     known = f"array({', '.join(map(repr, export.columns))})"
-    judged = with_costly_columns(
-        headed,
-        places=F.expr(f"transform({known}, name -> int(array_position(header, name)) - 1)"),
-        file_fault=F.when(~F.element_at("lines", -1).rlike(_CLOSED_RECORD), "unclosed_quote")
+    fault = (
+        F.when(~F.expr("try_element_at(lines, -1)").rlike(_CLOSED_RECORD), "unclosed_quote")
         .when(F.expr(f"size(array_except(header, {known})) > 0"), "unknown_header")
-        .when(F.expr("size(array_distinct(header)) < size(header)"), "repeated_header"),
+        .when(F.expr("size(array_distinct(header)) < size(header)"), "repeated_header")
+    )
+    judged = split.withColumn("header", _fields(F.get("lines", 0))).withColumns(
+        {"places": F.expr(f"transform({known}, name -> int(array_position(header, name)) - 1)"), "file_fault": fault}
     )
     records = "IF(file_fault IS NULL, slice(lines, 2, size(lines)), array(content))"
     return judged.selectExpr("file_name", "places", "file_fault", f"posexplode({records}) AS (index, text)")

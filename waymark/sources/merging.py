@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from waymark.operators.joins import lookup, union_all
 from waymark.runtime import cached
-from waymark.sources.tables import Table
+from waymark.sources.tables import Partitions, Table
 
 
-def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> Partitions:
     """Append the rows whose key is not stored yet, so a repeat adds nothing. Returns the rows' partitions."""
-    if not table.partitions:
-        return table.append(rows).partitions
+    if table.is_new:
+        return table.append(rows).written_partitions()
     with cached(rows):
         touched = table.partitions_of(rows)
         if touched:
@@ -23,10 +23,10 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[s
     return touched
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> Partitions:
     """Replace the stored rows that have one of these keys and add the rest. Returns the rows' partitions."""
-    if not table.partitions:
-        return table.append(rows).partitions
+    if table.is_new:
+        return table.append(rows).written_partitions()
     with cached(rows):
         touched = table.partitions_of(rows)
         if touched:
@@ -35,13 +35,13 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return touched
 
 
-def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **properties: Any) -> list[str]:
+def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **properties: Any) -> Partitions:
     """Fold new rows into a table of summaries. Returns the rows' partitions.
 
     `combine` reduces any mix of stored and new rows to one row per key.
     """
-    if not table.partitions:
-        return table.append(combine(rows), **properties).partitions
+    if table.is_new:
+        return table.append(combine(rows), **properties).written_partitions()
     with cached(rows):
         touched = table.partitions_of(rows)
         if touched:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.times import parse_iso_date, parse_iso_minute
+from waymark.functions.times import parse_iso_times
 from waymark.operators.columns import with_costly_columns
 
 ARRIVAL = ("ingested_at", "payload_id", "position")
@@ -86,7 +86,7 @@ def _lenient_measure(value: Column) -> Column:
 
 
 def _lenient_minute(value: Column) -> Column:
-    return parse_iso_minute(value.try_cast("string"))
+    return F.get(parse_iso_times(F.array(value.try_cast("string")), "timestamp_ntz"), 0)
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ class Block(ABC):
 class SeriesBlock(Block):
     """Parallel arrays with one row per element of `time`. Optional arrays give null where they are faulty."""
 
-    parse_time: Callable[[Column], Column]
+    time_type: str
     measures: Mapping[str, str]
     optional: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
@@ -134,7 +134,7 @@ class SeriesBlock(Block):
         return f"struct<time: array<string>, {', '.join(required + optional)}>"
 
     def elements(self) -> Column:
-        arrays = [F.transform("block.time", self.parse_time).alias("date")]
+        arrays = [parse_iso_times(F.col("block.time"), self.time_type).alias("date")]
         arrays += [F.expr(f"block.{key} AS {column}") for key, column in self.measures.items()]
         arrays += [
             F.transform(F.expr(f"coalesce(try_cast(block.{key} AS array<variant>), array())"), parse).alias(key)
@@ -225,7 +225,7 @@ class PlacesBlock(Block):
 DAILY = SeriesBlock(
     "daily",
     "weather",
-    parse_iso_date,
+    "date",
     {
         "temperature_2m_max": "temp_max",
         "temperature_2m_min": "temp_min",
@@ -246,7 +246,7 @@ DAILY_IN_FULL = replace(
 HOURLY = SeriesBlock(
     "hourly",
     "weather",
-    parse_iso_minute,
+    "timestamp_ntz",
     {
         "temperature_2m": "temp",
         "relative_humidity_2m": "humidity",
@@ -284,12 +284,13 @@ def decode(payloads: DataFrame, block: Block) -> DataFrame:
     ingest time), `not_json`, `missing_key`, `short_array` and `bad_value`.
     """
     fields = f"`{block.name}`: {block.json_type()}"
-    parsed = with_costly_columns(payloads, block=parse_object("raw_data", fields)[block.name])
-    typed = with_costly_columns(parsed, elements=block.elements())
-    usable = f"city IS NOT NULL AND ingested_at IS NOT NULL AND coalesce({block.is_sound()}, false)"
-    judged = with_costly_columns(typed, usable=F.expr(usable))
+    parsed = payloads.withColumn("block", parse_object("raw_data", fields)[block.name])
+    usable = f"city IS NOT NULL AND ingested_at IS NOT NULL AND {block.is_sound()}"
+    judged = with_costly_columns(
+        parsed.withColumn("elements", block.elements()), elements=F.expr(f"IF({usable}, elements, NULL)")
+    )
     reason = (
-        F.when(F.col("usable"), None)
+        F.when(F.expr("elements IS NOT NULL"), None)
         .when(F.expr("city IS NULL OR ingested_at IS NULL"), "no_origin")
         .when(parse_object("raw_data").isNull(), "not_json")
         .when(F.expr(f"{_lacks('whole', '$', [block.name])} OR {block.lacks_key()}"), "missing_key")
@@ -297,15 +298,15 @@ def decode(payloads: DataFrame, block: Block) -> DataFrame:
         .otherwise("bad_value")
     )
     return (
-        judged.withColumn("whole", F.expr("IF(usable, NULL, try_parse_json(raw_data))"))
+        judged.withColumn("whole", F.expr("IF(elements IS NULL, try_parse_json(raw_data), NULL)"))
         .withColumn("reason", reason)
         .selectExpr(
             "id AS payload_id",
             "city",
             "ingested_at",
-            "IF(usable, elements, NULL) AS elements",
+            "elements",
             "reason",
-            "IF(usable, NULL, raw_data) AS raw_data",
+            "IF(elements IS NULL, raw_data, NULL) AS raw_data",
         )
     )
 
@@ -315,9 +316,14 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where("elements IS NOT NULL").drop("reason", "raw_data")
 
 
+def with_elements(decoded: DataFrame) -> DataFrame:
+    """The usable payloads that give at least one row."""
+    return accepted(decoded).where("size(elements) > 0")
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The decoded payloads whose block cannot be used, with the reason and the raw text."""
-    return decoded.where("reason IS NOT NULL").drop("elements")
+    return decoded.where("elements IS NULL").drop("elements")
 
 
 def flatten(decoded: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators.columns import conform
@@ -26,7 +26,14 @@ from waymark.sources.files import Folder
 
 NO_PARTITION = "none"
 _LABEL = "part"
-_BASE = "base"
+
+Partitions = Sequence[Sequence[str]]
+"""A choice of partitions, as inclusive ranges of their labels."""
+
+
+def days(first: date, last: date = date.max) -> Partitions:
+    """The partitions from one day to another, inclusive, of a table that is partitioned by day."""
+    return [(first.isoformat(), last.isoformat())]
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,7 @@ class Version:
     properties: Mapping[str, Any] = field(default_factory=dict)
     base_path: str | None = None
     base_schema: Schema | None = None
+    base_replaced: Partitions = ()
 
 
 class Table:
@@ -75,46 +83,50 @@ class Table:
         return self.version.properties
 
     @property
-    def partitions(self) -> list[str]:
-        """The labels of the stored partitions."""
-        return list(self.version.folders)
+    def is_new(self) -> bool:
+        """Whether the table has neither written rows nor a base."""
+        return not (self.version.folders or self.version.base_path)
 
-    def days(self, first: date, last: date = date.max) -> list[str]:
-        """The partitions from one day to another, inclusive, of a table that is partitioned by day."""
-        return [label for label in self.partitions if first.isoformat() <= label <= last.isoformat()]
+    def written_partitions(self) -> Partitions:
+        """The partitions that hold rows written to this table."""
+        return [(label, label) for label in self.version.folders]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that `rows` belong in."""
-        return _labels(rows, self.version.partition_by)
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that `rows` belong in."""
+        labels = rows.selectExpr(self._label).distinct().collect() if self.version.partition_by else [[NO_PARTITION]]
+        return sorted((label, label) for (label,) in labels)
 
     def create(self, spec: TableSpec, base_path: str | None = None, base_schema: Schema | None = None) -> Table:
         """Create the table unless it exists: empty, or as a copy of the Parquet data at `base_path`.
 
         The copy is made on write. A partition is read from `base_path` until it is first replaced, so starting
-        from a long history moves no data, and the original never changes.
+        from a long history moves no data. The original is never changed, and must stay as it is.
         """
         if not self.exists:
-            version = Version(0, spec.schema, spec.partition_by, base_path=base_path, base_schema=base_schema)
-            labels = _labels(self._base_rows(version), spec.partition_by) if base_path else []
-            self.commit(replace(version, folders={label: [_BASE] for label in labels}))
+            self.commit(Version(0, spec.schema, spec.partition_by, base_path=base_path, base_schema=base_schema))
         return self
 
-    def data_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+    def data_folders(self, partitions: Partitions | None = None) -> list[str]:
         """The written folders in use. Any other folder under `data/` may be expired."""
-        labels = self.partitions if partitions is None else partitions
-        folders = [folder for label in labels for folder in self.version.folders.get(label, [])]
-        return [f"{self.path}/{folder}" for folder in folders if folder != _BASE]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return [
+            f"{self.path}/{folder}"
+            for label, folders in self.version.folders.items()
+            if partitions is None or _includes(partitions, label)
+            for folder in folders
+        ]
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later commits do not change the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.path}")
         version, parts = self.version, []
         if folders := self.data_folders(partitions):
             parts.append(self.spark.read.schema(ddl(version.schema)).parquet(*folders))
-        in_base = [label for label, folders in version.folders.items() if _BASE in folders]
-        if wanted := [label for label in in_base if partitions is None or label in partitions]:
-            parts.append(self._base_rows(version).where(_label(version.partition_by).isin(wanted)))
+        if version.base_path:
+            base = self.spark.read.schema(ddl(version.base_schema or version.schema)).parquet(version.base_path)
+            wanted = "true" if partitions is None else self._lies_in(partitions)
+            replaced = self._lies_in(version.base_replaced)
+            parts.append(conform(base, version.schema).where(f"{wanted} AND NOT {replaced}"))
         return union_all(parts) if parts else conform(self.spark.range(1).limit(0), version.schema)
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
@@ -126,10 +138,13 @@ class Table:
         emptied = Version(self.version.number, dict(rows.dtypes), self.version.partition_by)
         return self._write(emptied, rows, properties)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame, **properties: Any) -> Table:
+    def replace_partitions(self, partitions: Partitions, rows: DataFrame, **properties: Any) -> Table:
         """Drop the given partitions and add `rows`, in one commit."""
-        kept = {label: folders for label, folders in self.version.folders.items() if label not in partitions}
-        return self._write(replace(self.version, folders=kept), conform(rows, self.version.schema), properties)
+        version = self.version
+        kept = {label: folders for label, folders in version.folders.items() if not _includes(partitions, label)}
+        replaced = sorted(set(map(tuple, [*version.base_replaced, *partitions]))) if version.base_path else []
+        without = replace(version, folders=kept, base_replaced=replaced)
+        return self._write(without, conform(rows, version.schema), properties)
 
     def commit(self, version: Version) -> None:
         """Make `version` the table's next version."""
@@ -141,7 +156,7 @@ class Table:
         folder = f"data/{uuid.uuid4().hex}"
         if onto.partition_by:
             # Rebalancing gives files of even size: it splits a large partition among tasks and merges small ones.
-            labelled = rows.withColumn(_LABEL, _label(onto.partition_by)).hint("rebalance", _LABEL)
+            labelled = rows.withColumn(_LABEL, F.expr(self._label)).hint("rebalance", _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/{folder}")
             names = self._folder.names(f"{folder}/{_LABEL}=*")
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
@@ -152,19 +167,17 @@ class Table:
         self.commit(replace(onto, folders={**onto.folders, **grown}, properties={**onto.properties, **properties}))
         return self
 
-    def _base_rows(self, version: Version) -> DataFrame:
-        stored = self.spark.read.schema(ddl(version.base_schema or version.schema)).parquet(version.base_path)
-        return conform(stored, version.schema)
-
+    @property
+    def _label(self) -> str:
+        return f"coalesce(CAST({self.version.partition_by or 'NULL'} AS string), '{NO_PARTITION}')"
 
-def _label(partition_by: str | None) -> Column:
-    return F.expr(f"coalesce(CAST({partition_by or 'NULL'} AS string), '{NO_PARTITION}')")
+    def _lies_in(self, partitions: Partitions) -> str:
+        ranges = [f"{self._label} BETWEEN '{first}' AND '{last}'" for first, last in partitions]
+        return f"({' OR '.join(ranges) or 'false'})"
 
 
-def _labels(rows: DataFrame, partition_by: str | None) -> list[str]:
-    if not partition_by:
-        return [NO_PARTITION]
-    return sorted(row[0] for row in rows.select(_label(partition_by)).distinct().collect())
+def _includes(partitions: Partitions, label: str) -> bool:
+    return any(first <= label <= last for first, last in partitions)
 
 
 class Lake:

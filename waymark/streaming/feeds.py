@@ -11,9 +11,11 @@ from waymark.plans.layout import BY_INGEST_DAY
 from waymark.sources.inputs import stream_input
 from waymark.sources.merging import insert_missing, merge
 from waymark.sources.tables import Lake, TableSpec
-from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, run_stream
+from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, run_stream, run_writer
 
 POLLING_WINDOW = "20 minutes"
+ALLOWED_LATENESS = "2 days"
+DAILY_KEY = ["feed", "city", "ingest_day"]
 
 ADMITTED = TableSpec(
     LAYER, "admitted_payloads", {"feed": "string", "ingest_day": "date", **schemas.PAYLOADS}, BY_INGEST_DAY
@@ -61,8 +63,18 @@ def with_ingest_day(payloads: DataFrame) -> DataFrame:
 
 def admit_payloads(lake: Lake, batch: DataFrame) -> None:
     """Append a batch's earliest payload for each feed, city and day that has none yet."""
-    keys = ["feed", "city", "ingest_day"]
-    insert_missing(lake.ensure(ADMITTED), first_per_key(with_ingest_day(batch), keys, ["ingested_at", "id"]), keys)
+    earliest = first_per_key(with_ingest_day(batch), DAILY_KEY, ["ingested_at", "id"])
+    insert_missing(lake.ensure(ADMITTED), earliest, DAILY_KEY)
+
+
+def first_timely_payloads(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """A stream of the first payload per feed, city and day, ignoring days more than `lateness` behind the newest.
+
+    The watermark lets Spark forget a day's keys, so the state stays the size of a few days.
+    """
+    # A watermark needs a zoned time. Counting from the day's number keeps the session's zone out of it.
+    dated = with_ingest_day(stream).withColumn("day_start", F.expr("timestamp_seconds(unix_date(ingest_day) * 86400L)"))
+    return dated.withWatermark("day_start", lateness).dropDuplicates(["feed", "city", "day_start"]).drop("day_start")
 
 
 def pair_feeds(lake: Lake, batch: DataFrame) -> None:
@@ -111,7 +123,17 @@ def stream_once_per_day(
     lake = Lake(spark, output)
     stream = both_payload_streams(spark, folder, options)
     run_stream(lake, ADMITTED.name, stream, lambda batch, _: admit_payloads(lake, batch), options)
-    return lake.ensure(ADMITTED).read().selectExpr("feed", "city", "ingest_day", "id AS payload_id", "ingested_at")
+    return lake.ensure(ADMITTED).read().selectExpr(*DAILY_KEY, "id AS payload_id", "ingested_at")
+
+
+def stream_timely_payloads(
+    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Admit one payload per feed, city and day using bounded state, where payloads over two days late may go."""
+    root, admitted = Lake(spark, output).root, first_timely_payloads(both_payload_streams(spark, folder, options))
+    path = f"{root}/{LAYER}/timely_payloads"
+    run_writer(admitted.writeStream.format("parquet").option("path", path), f"{root}/progress/timely_payloads", options)
+    return spark.read.schema(admitted.schema).parquet(path).selectExpr(*DAILY_KEY, "id AS payload_id", "ingested_at")
 
 
 def stream_feed_pairing(

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.operators.joins import union_all
 from waymark.plans.layout import PAYLOAD_TABLES
@@ -44,19 +45,23 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
-def run_stream(
-    lake: Lake, name: str, stream: DataFrame, fold: Callable[[DataFrame, int], object], options: StreamOptions
-) -> None:
-    """Pass each micro-batch and its number to `fold`, going on from the progress saved in the lake under `name`."""
+def run_writer(writer: DataStreamWriter, progress_path: str, options: StreamOptions) -> None:
+    """Run a stream until it ends or is interrupted, going on from the progress saved at `progress_path`."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{lake.root}/progress/{name}")
-    query = writer.trigger(**trigger).start()
+    query = writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_stream(
+    lake: Lake, name: str, stream: DataFrame, fold: Callable[[DataFrame, int], object], options: StreamOptions
+) -> None:
+    """Pass each micro-batch and its number to `fold`, saving the progress in the lake under `name`."""
+    run_writer(stream.writeStream.foreachBatch(fold), f"{lake.root}/progress/{name}", options)
+
+
 def both_payload_streams(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
     """The weather and landmark payloads of an input folder as one stream, told apart by `feed`."""
     return union_all(

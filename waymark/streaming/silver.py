@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.plans import layout, silver
-from waymark.plans.quarantine import quarantining
+from waymark.plans.quarantine import with_quarantine
 from waymark.runtime import run_concurrently
+from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.merging import insert_missing
 from waymark.sources.tables import Lake, TableSpec
@@ -23,15 +24,16 @@ def fold_into_table(lake: Lake, table: silver.SilverTable, batch: DataFrame, run
     Refreshing from the batch alone would let a late, older payload win, and would delete too short a range.
     Each payload is still parsed only once.
     """
-    recent = silver.within_lookback(batch, run_time)
-    with quarantining(lake, table.block, decode_batch(recent, table.block)) as decoded:
-        usable = silver.with_elements(decoded)
-        if usable.isEmpty():
-            return
-        accepted = lake.ensure(TableSpec(LAYER, f"accepted_{table.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY))
-        insert_missing(accepted, usable, ["payload_id"])
-    so_far = accepted.read(accepted.days((run_time - silver.LOOKBACK).date()))
-    silver.apply_payloads(lake.ensure(table.spec), table, silver.within_lookback(so_far, run_time), run_time)
+
+    def refresh(decoded: DataFrame) -> None:
+        usable = payloads.with_elements(decoded)
+        spec = TableSpec(LAYER, f"accepted_{table.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY)
+        accepted, stored = lake.ensure(spec), lake.ensure(table.spec)
+        if insert_missing(accepted, usable, ["payload_id"]):
+            so_far = silver.within_lookback(accepted.read(silver.lookback_days(run_time)), run_time)
+            silver.apply_batch(stored, table, silver.prepare_batch(stored, so_far), run_time)
+
+    with_quarantine(lake, table.block, decode_batch(silver.within_lookback(batch, run_time), table.block), refresh)
 
 
 def refresh_from_stream(

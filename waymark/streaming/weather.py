@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waymark.functions.text import has_text
 from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
-from waymark.plans.quarantine import quarantining
+from waymark.plans.quarantine import with_quarantine
 from waymark.sources import payloads
 from waymark.sources.inputs import stream_input
 from waymark.sources.merging import merge
@@ -64,10 +64,13 @@ def _trimmed_rows(decoded: DataFrame) -> DataFrame:
 
 def keep_newest_conditions(lake: Lake, table: Table, batch: DataFrame) -> None:
     """Fold a batch's observations into a table of one row per city. An older payload never replaces a newer."""
-    with quarantining(lake, payloads.CURRENT, decode_batch(batch, payloads.CURRENT)) as decoded:
+
+    def keep(decoded: DataFrame) -> None:
         observed = conform(_trimmed_rows(decoded).withColumnRenamed("date", "observed_at"), CONDITIONS)
         merge(table, observed, lambda rows: latest_per_key(rows, ["city"], ["ingested_at", "payload_id"]))
 
+    with_quarantine(lake, payloads.CURRENT, decode_batch(batch, payloads.CURRENT), keep)
+
 
 def update_alerts(lake: Lake, batch: DataFrame) -> None:
     """Fold a batch's daily forecasts into the forecast state, and derive the alerts of the weeks it touched."""
