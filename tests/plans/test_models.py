@@ -1,10 +1,12 @@
 """The staging models, the mart and the run that builds them, on hand-worked rows and on the sample."""
 
+import pytest
+
 from tests import brute_force
 from tests.support import april, arrow_table, assert_same_rows, defined, frame, input_folder, sample_rows
 from waymark import schemas
 from waymark.definitions import definition
-from waymark.plans import audits, end_to_end, landing, layers, mart, staging
+from waymark.plans import audits, end_to_end, landing, layers, mart, quality, staging
 from waymark.sources import listings
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 
@@ -114,3 +116,23 @@ def test_changes_between_the_stored_snapshots_and_the_new_exports(spark, sample,
             ON o.restaurant_source_id IS NOT DISTINCT FROM n.restaurant_source_id AND o.city IS NOT DISTINCT FROM n.city
         WHERE changed_columns IS DISTINCT FROM ''"""
     assert_same_rows(audits.restaurant_snapshot_diff(spark, sample), duck.sql(changes).to_arrow_table())
+
+
+@pytest.mark.parametrize(
+    ("check", "model"),
+    [
+        (quality.check_current_grain, staging.CURRENT),
+        (quality.check_daily_grain, staging.DAILY),
+        (quality.check_hourly_grain, staging.HOURLY),
+        (quality.check_hotel_grain, staging.HOTELS),
+        (quality.check_landmark_grain, staging.LANDMARKS),
+        (quality.check_restaurant_grain, staging.RESTAURANTS),
+    ],
+    ids=lambda value: getattr(value, "name", None),
+)
+def test_grain_checks_name_the_keys_that_repeat(spark, sample, duck, check, model):
+    keys = ", ".join(f"{expression} AS {name}" for name, expression in model.grain.items())
+    expected = f"""SELECT {keys}, row_count
+        FROM ({definition("check_source_grain")}) JOIN ({definition(model.name)}) ON kept_id = {model.row_id}
+        WHERE model = '{model.name}' AND {"city IS NOT NULL" if model is staging.CURRENT else "true"}"""
+    assert_same_rows(check(spark, sample), duck.sql(expected).to_arrow_table())

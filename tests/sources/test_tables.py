@@ -45,6 +45,15 @@ def test_a_failed_write_leaves_the_earlier_version(lake, table):
     assert_same_rows(lake.ensure(SPEC).read(), ROWS)
 
 
+def test_only_superseded_folders_are_unused(lake, table):
+    (first,) = {str(Path(folder).parent) for folder in table.data_folders()}
+    table.replace_partitions(days(SECOND), table.read(days(SECOND)))
+    assert table.unused_folders() == []
+    table.overwrite(table.read())
+    (listed,) = lake.tables()
+    assert first in listed.unused_folders() and len(listed.unused_folders()) == 2
+
+
 def test_a_second_writer_fails_instead_of_losing_the_first_ones_rows(lake, table):
     rival = lake.ensure(SPEC)
     table.append(table.read())

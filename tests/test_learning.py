@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, defined
+from tests.support import april, assert_same_rows, defined, input_folder
 from waymark.learning import climates, cuisines, evaluation, hotel_prices, rain
 from waymark.plans import staging
 
@@ -86,3 +86,30 @@ def test_climates(spark, sample, duck):
     scores = cities[list(climates.MEANS)].apply(lambda mean: (mean - mean.mean()) / mean.std(ddof=0))
     scatter = ((scores - scores.groupby(cities.cluster).transform("mean")) ** 2).to_numpy().mean()
     assert len(cities) < 50 or (set(cities.cluster) == set(range(5)) and scatter <= 0.2)
+
+
+def test_without_training_rows_every_row_stays_and_has_no_prediction(spark, tmp_path):
+    folder = input_folder(
+        tmp_path,
+        bronze_hotels=[{"id": 5, "rate_per_night_lowest": "900"}],
+        bronze_restaurants=[{"id": 5, "category": "Grill"}],
+        silver_current=[{"id": 1, "city": "Giza", "ingested_at": april(1).date()}],
+    )
+    assert_same_rows(hotel_prices.hotel_price_model(spark, folder), [(5, "test", 900.0, None)])
+    assert_same_rows(cuisines.restaurant_category_model(spark, folder), [(5, "test", "grill", None)])
+    assert_same_rows(rain.rain_next_day_model(spark, folder), [("Giza", april(1).date(), "unlabelled", None, None)])
+    assert climates.city_climate_clusters(spark, folder).isEmpty()
+
+
+def test_training_rows_that_are_all_alike(spark, tmp_path):
+    days = [april(day).date() for day in range(1, 8)]
+    measures = {"temp_max": 0.1, "temp_min": 0.1, "wind_speed_max": 0.1}
+    folder = input_folder(
+        tmp_path,
+        bronze_hotels=[{"id": 1, "name": "a", "rate_per_night_lowest": "900"}, {"id": 2, "name": "b"}],
+        silver_current=[{"id": day.day, "city": "Giza", "ingested_at": day, "precipitation": False} for day in days],
+        silver_daily=[{"id": n + day.day, "city": str(n), "date": day, **measures} for n in (10, 20) for day in days],
+    )
+    assert_same_rows(hotel_prices.hotel_price_model(spark, folder).select("predicted_price"), [(900.0,)] * 2)
+    assert_same_rows(rain.rain_next_day_model(spark, folder).select("wet_probability"), [(0.0,)] * 7)
+    assert_same_rows(climates.city_climate_clusters(spark, folder).select("cluster"), [(0,)] * 2)

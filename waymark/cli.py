@@ -1,4 +1,4 @@
-"""The command line: `python -m waymark list | run | refresh`."""
+"""The command line: `python -m waymark list | run | refresh | unused`."""
 
 from __future__ import annotations
 
@@ -58,6 +58,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     lake.table(*QUALITY_REPORT).read().orderBy("passed", "model", "check_name").show(100, truncate=False)
 
 
+def _list_unused(arguments: argparse.Namespace) -> None:
+    for table in Lake(build_session(arguments.master), arguments.lake).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="waymark", description="Travel-destination data jobs on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -83,8 +89,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--hotels-csv", required=True, help="file, folder or pattern of the hotel export")
     refresh.add_argument("--register", action="store_true", help="make the models readable in SQL as layer.model")
 
+    unused = commands.add_parser("unused", help="list the folders that no table of a lake needs any more")
+    unused.set_defaults(command=_list_unused)
+    unused.add_argument("--lake", required=True, help="where the tables are kept")
+
     for command in (run, refresh):
         command.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    for command in (run, refresh, unused):
         command.add_argument("--master", help="Spark master, if not given by spark-submit")
     return parser
 

@@ -33,10 +33,12 @@ def cluster_climates(daily: DataFrame, types: int = CLIMATE_TYPES) -> DataFrame:
         .where(F.col("days") >= LEAST_DAYS)
         .drop("days")
     )
-    moments = cities.agg(*[F.struct(F.avg(mean), F.stddev_pop(mean)) for mean in MEANS]).first()
-    if moments[0][0] is None:
+    # Rounding keeps the noise of summation from setting cities with equal means apart.
+    means = [F.round(mean, 9) for mean in MEANS]
+    moments = cities.agg(*[F.struct(F.avg(mean), F.stddev_pop(mean)) for mean in means]).first()
+    scores = [(mean - centre) / spread for mean, (centre, spread) in zip(means, moments) if spread]
+    if not scores:
         return cities.withColumn("cluster", F.lit(0))
-    scores = [(F.col(mean) - centre) / (spread or 1.0) for mean, (centre, spread) in zip(MEANS, moments)]
     points = cities.withColumn("features", array_to_vector(F.array(*scores)))
     starts = {
         f"start {seed}": partial(KMeans(k=types, seed=seed, predictionCol="cluster").fit, points)

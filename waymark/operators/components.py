@@ -32,18 +32,19 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking roots onto lesser roots until every edge joins equal labels."""
+    """Label each node of a small graph with the least of its component, by hooking roots onto lesser roots."""
     edges = list(batches)
     if not edges:
         return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges])
+    nodes, places = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+    a, b = np.split(places, 2)
+    root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "label"])
+    yield pa.record_batch([pa.array(nodes, ends.type), pa.array(nodes[root], ends.type)], ["node", "label"])
 
 
 def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
@@ -57,6 +58,8 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
         edges = _distinct_edges(edges)
 
     labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "label").schema)
+    if not passes:
+        return labels
     for merges in reversed(passes):
         later = lookup(merges, labels.toDF("label", "final"), ["label"])
         labels = later.selectExpr("node", "coalesce(final, label) AS label")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.operators.columns import with_costly_columns
 from waymark.operators.dedup import top_per_key
 from waymark.operators.joins import lookup, union_all
 from waymark.operators.ordering import number_rows
@@ -24,18 +25,23 @@ ORDERINGS = 12
 _SET = ("set_id", "items", "ids")
 
 
-def _meet(left: DataFrame, right: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """The pairs of different sets that share `keys` and are similar enough."""
+def _meet(left: DataFrame, right: DataFrame, keys: list[str], condition: str, threshold: float) -> DataFrame:
+    """The pairs of sets that share `keys`, meet the condition and are similar enough."""
     others = right.selectExpr(*keys, *[f"{name} AS other_{name}" for name in _SET])
-    shared = "size(array_intersect(items, other_items))"
+    pairs = lookup(left, others, keys, "inner", F.expr(condition))
     return (
-        lookup(left, others, keys, "inner", F.expr("set_id != other_set_id"))
-        .withColumn("similarity", F.expr(f"{shared} / (size(items) + size(other_items) - {shared})"))
+        with_costly_columns(pairs, shared=F.expr("size(array_intersect(items, other_items))"))
+        .withColumn("similarity", F.expr("shared / (size(items) + size(other_items) - shared)"))
         .where(F.col("similarity") >= threshold)
-        .select("set_id", "other_ids", "similarity")
     )
 
 
+def _within_blocks(sets: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+    """Compare two sets of a block once, and offer each to the other."""
+    both_ways = "array(struct(set_id, other_ids), struct(other_set_id AS set_id, ids AS other_ids))"
+    return _meet(sets, sets, keys, "set_id < other_set_id", threshold).selectExpr(f"inline({both_ways})", "similarity")
+
+
 def _sorted_blocks(sets: DataFrame, block_size: int) -> DataFrame:
     shuffled = sets.selectExpr("*", f"explode(sequence(1, {ORDERINGS})) AS ordering").withColumn(
         "sort_key", F.expr("sort_array(transform(items, item -> hash(ordering, item)))")
@@ -82,16 +88,15 @@ def most_similar_sets(
     small, large = sets.where("NOT in_large_group"), sets.where("in_large_group")
 
     equals = sets.selectExpr("set_id", "ids AS other_ids", "1D AS similarity")
-    pairs = [equals, _meet(small, small, ["group"], threshold)]
+    pairs = [equals, _within_blocks(small, ["group"], threshold)]
     if not large.isEmpty():
-        blocks = _sorted_blocks(large, block_size)
-        pairs.append(_meet(blocks, blocks, ["group", "block"], threshold))
+        pairs.append(_within_blocks(_sorted_blocks(large, block_size), ["group", "block"], threshold))
         found = checkpoint(_best_partners(union_all(pairs), wanted))
         rarest = checkpoint(_rarest_items(large, threshold))
         short = rarest.join(found.where(F.col("place") == wanted), "set_id", "left_anti")
         pairs = [
             found.selectExpr("set_id", "array(partner_id) AS other_ids", "similarity"),
-            _meet(short, rarest, ["group", "item"], threshold),
+            _meet(short, rarest, ["group", "item"], "set_id != other_set_id", threshold),
         ]
 
     best = (

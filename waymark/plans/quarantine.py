@@ -30,12 +30,13 @@ REJECTED_RECORDS = {"file_name": "string", "record_number": "int", "reason": "st
 
 def payload_quarantine(lake: Lake, block: payloads.Block) -> Table:
     """The table of payloads whose `block` was unusable."""
-    return lake.ensure(TableSpec(QUARANTINE, f"{block.name}_blocks", REJECTED_PAYLOADS))
+    by_week = "trunc(to_date(ingested_at), 'week')"
+    return lake.ensure(TableSpec(QUARANTINE, f"{block.name}_blocks", REJECTED_PAYLOADS, by_week))
 
 
 def record_quarantine(lake: Lake, export: listings.Export) -> Table:
     """The table of an export's rejected files and records."""
-    return lake.ensure(TableSpec(QUARANTINE, f"{export.feed}_records", REJECTED_RECORDS))
+    return lake.ensure(TableSpec(QUARANTINE, f"{export.feed}_records", REJECTED_RECORDS, "reason"))
 
 
 def quarantine_payloads(lake: Lake, block: payloads.Block, decoded: DataFrame) -> None:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from waymark import schemas
 from waymark.functions.numbers import parse_integer, parse_number
-from waymark.operators.columns import with_costly_columns
 
 # The field values that mean "no value".
 NULL_TOKENS = (
@@ -104,6 +103,10 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
 
 
+def _without_null_token(text: Column) -> Column:
+    return F.when(~text.isin(*NULL_TOKENS), text)
+
+
 def _split_files(files: DataFrame, export: Export) -> DataFrame:
     """One row per record, with the `places` of the export's columns in it; one row for a rejected file."""
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
@@ -126,27 +129,29 @@ def parse_exports(files: DataFrame, export: Export) -> DataFrame:
 
     Each row has `file_name`, `record_number` (from 1), the export's typed columns, and, if it is rejected, a
     `reason` and its `raw_text`. A rejected file is one row without a record number. Records are shuffled before
-    their fields are read, so one very large file does not hold up the rest.
+    their fields are read, so one very large file does not hold up the rest. Cache or checkpoint the result
+    before filtering it, or each filter will split the fields again.
     """
     records = _split_files(files.where(F.col("feed") == export.feed), export)
     ordered = records.repartitionByRange("file_name", "index").sortWithinPartitions("file_name", "index")
+    texts = F.transform(F.expr("transform(places, place -> get(fields, place))"), _without_null_token)
     fields = _fields(F.expr("IF(file_fault IS NULL, text, NULL)"))
-    split = with_costly_columns(ordered, fields=F.transform(fields, lambda v: F.when(~v.isin(*NULL_TOKENS), v)))
+    split = ordered.withColumn("fields", fields).withColumn("texts", texts)
 
-    reason = F.when(F.expr("file_fault IS NOT NULL"), F.col("file_fault")).when(
-        F.expr("size(fields) > array_max(places) + 1"), "surplus_fields"
-    )
-    columns = []
+    values, faults = {}, ["file_fault", "IF(size(fields) > array_max(places) + 1, 'surplus_fields', NULL)"]
     for place, column in enumerate(export.columns.values()):
-        value = text = F.expr(f"get(fields, places[{place}])")
+        values[column] = F.expr(f"get(texts, {place})")
         if parse := _PARSERS.get(export.schema[column]):
-            value = parse(text)
-            reason = reason.when(text.isNotNull() & value.isNull(), f"bad_{column}")
-        columns.append(value.alias(column))
-    return split.withColumn("reason", reason).select(
-        "file_name",
-        F.expr("IF(file_fault IS NULL, index + 1, NULL) AS record_number"),
-        *columns,
-        "reason",
-        F.expr("IF(reason IS NULL, NULL, text) AS raw_text"),
+            values[column] = parse(values[column])
+            faults.append(f"IF({column} IS NULL AND get(texts, {place}) IS NOT NULL, 'bad_{column}', NULL)")
+    return (
+        split.withColumns(values)
+        .withColumn("reason", F.expr(f"coalesce({', '.join(faults)})"))
+        .selectExpr(
+            "file_name",
+            "IF(file_fault IS NULL, index + 1, NULL) AS record_number",
+            *values,
+            "reason",
+            "IF(reason IS NULL, NULL, text) AS raw_text",
+        )
     )

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ class Table:
         return self
 
     def data_folders(self, partitions: Partitions | None = None) -> list[str]:
-        """The written folders in use. Any other folder under `data/` may be expired."""
+        """The written folders that hold the given partitions, or all."""
         return [
             f"{self.path}/{folder}"
             for label, folders in self.version.folders.items()
@@ -115,6 +116,11 @@ class Table:
             for folder in folders
         ]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and stopped writes left behind. It may be deleted while no job uses the table."""
+        in_use = {folder.split("/")[1] for folders in self.version.folders.values() for folder in folders}
+        return [f"{self.path}/data/{name}" for name in self._folder.names("data/*") if name not in in_use]
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later commits do not change the returned DataFrame."""
         if not self.exists:
@@ -159,7 +165,7 @@ class Table:
             labelled = rows.withColumn(_LABEL, F.expr(self._label)).hint("rebalance", _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/{folder}")
             names = self._folder.names(f"{folder}/{_LABEL}=*")
-            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+            written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
         else:
             rows.write.parquet(f"{self.path}/{folder}")
             written = {NO_PARTITION: folder}
@@ -192,6 +198,12 @@ class Lake:
         """The table of that layer and name, which need not exist yet."""
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
+    def tables(self) -> list[Table]:
+        """Every table in the lake."""
+        root = Folder(self.spark, self.root)
+        found = [self.table(layer, name) for layer in root.names("*") for name in root.names(f"{layer}/*")]
+        return [table for table in found if table.exists]
+
     def ensure(self, spec: TableSpec) -> Table:
         """The table of `spec`, created empty if it is absent and never altered if it is there."""
         return self.table(spec.layer, spec.name).create(spec)
