@@ -25,6 +25,11 @@ def test_latest_row_wins_and_null_times_lose(spark):
     assert_same_rows(latest_per_key(rows, ["city"], ["time", "id"]), [(2, "a", 5), (4, None, 1), (6, "b", None)])
 
 
+def test_both_zeros_are_one_key(spark):
+    rows = frame(spark, {"id": "bigint", "latitude": "double"}, [(1, 0.0), (2, -0.0), (3, 0.0)])
+    assert_same_rows(latest_per_key(rows, ["latitude"], ["id"]), [(3, 0.0)])
+
+
 def test_lookup_matches_null_keys(spark):
     rows = frame(spark, KEYED, [(1, "a", 5), (2, None, 6), (3, "b", 7)])
     summary = frame(spark, {"city": "string", "limit": "int"}, [("a", 9), (None, 0)])

@@ -10,8 +10,9 @@ import pytest
 
 from tests.support import april, assert_same_rows, frame
 from waymark import schemas
-from waymark.plans.publish import publish_database_table
+from waymark.plans.publish import PUBLISHED_NAMES, for_warehouse, publish_database_table, publish_to_database
 from waymark.sources import http
+from waymark.sources.inputs import read_input
 from waymark.sources.jdbc import Database
 
 
@@ -74,6 +75,14 @@ def test_a_database_table_is_published_value_for_value(spark, lake, database):
     assert_same_rows(copy, [(*rows[0][:-1], april(24)), *rows[1:]])
 
 
+def test_publishing_to_a_database_twice_leaves_one_copy(spark, sample, database):
+    sources = {source: read_input(spark, sample, source) for source in PUBLISHED_NAMES}
+    for _ in range(2):
+        publish_to_database(database, sources)
+    for source, name in PUBLISHED_NAMES.items():
+        assert_same_rows(database.read_table(spark, name), for_warehouse(sources[source]))
+
+
 def test_connections_share_the_rows_evenly_despite_gaps_in_the_ids(spark, database):
     ids = [(number,) for number in [*range(399), 10**15]]
     database.write_table(frame(spark, {"ID": "bigint"}, []), "numbers")

@@ -22,15 +22,15 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Possessive quantifiers keep matching linear in time and flat on the stack, whatever a field's length.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# Possessive groups keep matching linear in time and flat on the stack, whatever a field's length.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_BARE = r"(?:[^,\r\n]+|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_BARE}'
 _CLOSED_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!")){_BARE}'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
 
@@ -109,7 +109,8 @@ def _without_null_token(text: Column) -> Column:
 
 def _split_files(files: DataFrame, export: Export) -> DataFrame:
     """One row per record, with the `places` of the export's columns in it; one row for a rejected file."""
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
+    content = F.col("content")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
     known = f"array({', '.join(map(repr, export.columns))})"
     fault = (

@@ -19,7 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.operators.columns import conform
+from waymark.operators.columns import conform, with_costly_columns
 from waymark.operators.joins import union_all
 from waymark.runtime import scratch_folder
 from waymark.schemas import Schema, ddl
@@ -129,10 +129,7 @@ class Table:
         if folders := self.data_folders(partitions):
             parts.append(self.spark.read.schema(ddl(version.schema)).parquet(*folders))
         if version.base_path:
-            base = self.spark.read.schema(ddl(version.base_schema or version.schema)).parquet(version.base_path)
-            wanted = "true" if partitions is None else self._lies_in(partitions)
-            replaced = self._lies_in(version.base_replaced)
-            parts.append(conform(base, version.schema).where(f"{wanted} AND NOT {replaced}"))
+            parts.append(self._read_base(partitions))
         return union_all(parts) if parts else conform(self.spark.range(1).limit(0), version.schema)
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
@@ -177,9 +174,22 @@ class Table:
     def _label(self) -> str:
         return f"coalesce(CAST({self.version.partition_by or 'NULL'} AS string), '{NO_PARTITION}')"
 
-    def _lies_in(self, partitions: Partitions) -> str:
-        ranges = [f"{self._label} BETWEEN '{first}' AND '{last}'" for first, last in partitions]
-        return f"({' OR '.join(ranges) or 'false'})"
+    def _read_base(self, partitions: Partitions | None) -> DataFrame:
+        version = self.version
+        stored = self.spark.read.schema(ddl(version.base_schema or version.schema)).parquet(version.base_path)
+        rows = conform(stored, version.schema)
+        if partitions is None and not version.base_replaced:
+            return rows
+        value = {_LABEL: F.expr(version.partition_by or "NULL")}
+        # A filter on stored columns reaches the scan; one on converted columns would convert them again.
+        labelled = rows.withColumns(value) if rows is stored else with_costly_columns(rows, **value)
+        wanted = "true" if partitions is None else _lies_in(partitions)
+        return labelled.where(f"{wanted} AND {_lies_in(version.base_replaced)} IS NOT TRUE").drop(_LABEL)
+
+
+def _lies_in(partitions: Partitions) -> str:
+    tests = ["IS NULL" if first == NO_PARTITION else f"BETWEEN '{first}' AND '{last}'" for first, last in partitions]
+    return f"({' OR '.join(f'{_LABEL} {test}' for test in tests) or 'false'})"
 
 
 def _includes(partitions: Partitions, label: str) -> bool:
