@@ -55,6 +55,13 @@ def test_name_clusters(spark, witnesses, compared_names):
 
     named = [(rng.uniform(30, 30.008), rng.uniform(31, 31.008), name()) for _ in range(250)]
     named += [(0.0, 0.0, f"{name()} grand hotel") for _ in range(60)] + [(None, 0.0, "nowhere")]
+    for length in [*range(36, 46), 150] * 3:
+        letters = rng.choices("abcdefghنé", k=length)
+        named.append((0.0, 0.0, "".join(letters)))
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(letters))
+            letters[place : place + rng.randint(0, 1)] = rng.choice(["", "x"])
+        named.append((0.0, 0.0, "".join(letters)))
     for latitude in range(40, 48):
         named += [(latitude + north * METRE, 5.0, "nile view") for north in [0] * 8 + [4]]
         named += [(latitude + north * METRE, 5.0, "nil veew") for north in [152] + [156] * 8]

@@ -20,6 +20,7 @@ from tests.support import (
 from waymark import schemas
 from waymark.plans import layout, recovery, silver
 from waymark.plans.quarantine import payload_quarantine
+from waymark.runtime import StepsFailed
 from waymark.sources import payloads
 
 
@@ -83,13 +84,22 @@ def test_old_landmarks_stay_and_empty_results_delete_nothing(lake):
 
 def test_unusable_payloads_are_quarantined_once_and_fail_only_a_strict_refresh(lake):
     stock(lake, silver.DAILY, [payload(1, "A", april(22))], [{"id": 1, "city": "A", "date": april(22).date()}])
-    with pytest.raises(ValueError, match="unusable 'daily' block"):
-        silver.refresh_table(lake, silver.DAILY, april(22, 6), strict=True)
+    with pytest.raises(StepsFailed, match="silver_daily: ValueError: 1 payloads have an unusable 'daily' block"):
+        silver.refresh_tables(lake, [silver.DAILY], april(22, 6), strict=True)
     refresh = silver.refresh_table(lake, silver.DAILY, april(22, 6))
     assert_same_rows(refresh.after, refresh.before)
     assert_same_rows(payload_quarantine(lake, payloads.DAILY).read(), [(1, "A", april(22), "missing_key", "{}")])
 
 
+def test_a_failure_in_one_table_does_not_stop_the_others(lake):
+    blocks = {"daily": daily_block({22: 20.0}), "hourly": "not an object", "current": current_block()}
+    stock(lake, silver.DAILY, [payload(1, "A", april(22), **blocks)])
+    with pytest.raises(StepsFailed) as failure:
+        silver.refresh_all(recovery.StoppingLake(lake, "silver_daily"), april(22, 6))
+    assert list(failure.value.errors) == ["weather/silver_daily"]
+    assert [lake.ensure(spec).read().count() for spec in layout.SILVER_TABLES] == [0, 0, 1, 0]
+
+
 def test_a_stopped_and_resumed_run_ends_like_an_undisturbed_one(spark, sample, duck, lake):
     recovery.resume_stopped_refresh(spark, sample, lake.root, stop_in="silver_hourly")
     assert len(list(Path(lake.ensure(layout.SILVER_HOURLY).path, "data").iterdir())) == 2

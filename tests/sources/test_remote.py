@@ -69,7 +69,7 @@ def test_a_database_table_is_published_value_for_value(spark, lake, database):
         (7, "", *[None] * 11),
         (2**63 - 1, *[None] * 12),
     ]
-    database.write_table(frame(spark, schemas.CURRENT, rows).withColumnRenamed("id", "ID"), "conditions")
+    database.write_table(frame(spark, schemas.CURRENT, rows), "conditions")
     copy = publish_database_table(lake, database, "conditions", "Conditions")
     assert copy.columns == [name.upper() for name in schemas.CURRENT]
     assert_same_rows(copy, [(*rows[0][:-1], april(24)), *rows[1:]])

@@ -28,6 +28,8 @@ WITNESSES = 16
 
 # With more patches than this in one cube, names are matched by signature instead of being compared.
 COMPARED_NAMES = 512
+# The number of deletion signatures grows with the square of a name's length, so longer names are cut into pieces.
+LONG_NAME = 40
 
 
 def _into_patches(points: DataFrame, radius_m: float, on: Sequence[str]) -> DataFrame:
@@ -112,27 +114,55 @@ def density_clusters(
     )
 
 
-def _with_signatures(patches: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
-    """One row per `signature`: in a crowded cube, every way to delete up to `max_edits` letters of the name.
-
-    Two names within that many edits always share one. Outside crowded cubes all names have the same signature.
-    """
-    rows = lookup(patches, crowded, ["cube"]).withColumns(
-        {"variant": F.expr("IF(crowded, name, '')"), "cut": F.lit(1)}
-    )
+def _deletions(names: DataFrame, max_edits: int) -> DataFrame:
+    """One `signature` for every way to delete up to `max_edits` letters."""
+    rows = names.selectExpr("*", "name AS variant", "1 AS cut")
     for _ in range(max_edits):
         rows = rows.withColumn("cut", F.expr("explode(sequence(cut, length(variant) + 1))"))
         rows = rows.withColumn("variant", F.expr("overlay(variant PLACING '' FROM cut FOR 1)"))
-    return rows.withColumn("signature", F.xxhash64("variant"))
+    return rows.selectExpr(*names.columns, "xxhash64(variant) AS signature")
+
+
+def _pieces(names: DataFrame, max_edits: int) -> DataFrame:
+    """Signatures from cutting the shorter of two names into one piece more than there are edits.
+
+    One piece then escapes every edit, and stands in the other name shifted by at most `max_edits` letters.
+    """
+    signature = "xxhash64(shorter, piece, substr(name, 1 + piece * width + shift, width))"
+    return (
+        names.withColumn("shorter", F.expr(f"explode(sequence(length(name) - {max_edits}, length(name)))"))
+        .withColumn("width", F.expr(f"shorter DIV {max_edits + 1}"))
+        .withColumn("piece", F.expr(f"explode(sequence(0, {max_edits}))"))
+        .withColumn("shift", F.expr(f"explode(sequence(-{max_edits}, {max_edits}))"))
+        .selectExpr(*names.columns, f"{signature} AS signature")
+    )
+
+
+def _with_signatures(patches: DataFrame, crowded: DataFrame | None, max_edits: int) -> DataFrame:
+    """One row per `signature`, such that two names within `max_edits` of each other in one cube always share one.
+
+    Outside the crowded cubes all names have the same signature.
+    """
+    if crowded is None:
+        return patches.selectExpr("*", "0L AS signature")
+    names = lookup(patches, crowded, ["cube"], "left_semi")
+    return union_all(
+        [
+            _with_signatures(lookup(patches, crowded, ["cube"], "left_anti"), None, max_edits),
+            _deletions(names.where(F.length("name") <= LONG_NAME + max_edits), max_edits),
+            _pieces(names.where(F.length("name") > LONG_NAME), max_edits),
+        ]
+    )
 
 
 def _similar_names_nearby(members: DataFrame, radius_m: float, max_edits: int, compared_names: int) -> DataFrame:
     """Pairs of a `patch` and an `other_name` within `max_edits` of its own that may occur within its reach."""
     # A patch's other points may lie up to a radius from the one that names it.
     extent = F.expr(f"IF(patch_size > 1, {radius_m}, 0)")
-    patches, reach = located(members.where("id = patch")).withColumn("extent", extent), 3 * radius_m
+    patches, reach = located(members.where("id = patch")).withColumn("extent", extent), 3 * radius_m + SLACK_M
     homes = patches.withColumn("cube", F.expr(cube_of(2 * reach)))
-    crowded = homes.groupBy("cube").agg((F.count("*") > compared_names).alias("crowded")).where("crowded")
+    crowded = homes.groupBy("cube").count().where(F.col("count") > compared_names)
+    crowded = None if crowded.isEmpty() else crowded
     visitors = _with_signatures(patches.withColumn("cube", cubes_in_reach(reach)), crowded, max_edits)
     residents = _with_signatures(homes, crowded, max_edits).selectExpr(
         "cube", "signature", *[f"{column} AS other_{column}" for column in ("name", "extent", "x", "y", "z")]

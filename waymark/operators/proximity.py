@@ -34,6 +34,11 @@ _MAX_DEPTH = 16
 _POSITION = ("latitude", "longitude")
 _TARGET_NAMES = {"latitude": "_latitude", "longitude": "_longitude", "x": "_x", "y": "_y", "z": "_z"}
 
+# Squared straight-line distances from a probe.
+_TO_TARGET = squared_length("{axis} - _{axis}")
+_TO_NEAREST_SIDE = squared_length("greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)")
+_TO_FARTHEST_CORNER = squared_length("greatest({axis} - _low_{axis}, _high_{axis} - {axis})")
+
 
 def cube_of(side: float, seed: Sequence[str] = (), shift: Sequence[float] = (0, 0, 0)) -> str:
     """SQL for the id of the cube that holds a row's `x`, `y` and `z`. Other `seed` values give other cubes."""
@@ -42,8 +47,10 @@ def cube_of(side: float, seed: Sequence[str] = (), shift: Sequence[float] = (0,
 
 
 def cubes_in_reach(reach: float, seed: Sequence[str] = ()) -> Column:
-    """One row for each cube of side `2 * reach` that a ball of that radius around the row can touch."""
-    corners = [cube_of(2 * reach, seed, shift) for shift in product((-reach, reach), repeat=3)]
+    """One row for each cube of side `2 * reach` that a ball around the row touches. `reach` includes the slack."""
+    # Corners a full side apart could, once rounded, fall on either side of the row's own cube.
+    step = reach - SLACK_M / 2
+    corners = [cube_of(2 * reach, seed, shift) for shift in product((-step, step), repeat=3)]
     return F.expr(f"explode(array_distinct(array({', '.join(corners)})))")
 
 
@@ -52,11 +59,6 @@ def located(rows: DataFrame) -> DataFrame:
     return rows.where(has_position()).withColumns(cartesian())
 
 
-_TO_TARGET = squared_length("{axis} - _{axis}")
-_TO_NEAREST_SIDE = squared_length("greatest(_low_{axis} - {axis}, {axis} - _high_{axis}, 0)")
-_TO_FARTHEST_CORNER = squared_length("greatest({axis} - _low_{axis}, _high_{axis} - {axis})")
-
-
 def _boxes(targets: DataFrame, *keys: str) -> DataFrame:
     """Per key: the number of spots, their total `_weight` and their bounding box."""
     corners = [F.expr(f"min({axis}) AS _low_{axis}") for axis in "xyz"]

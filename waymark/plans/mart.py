@@ -18,8 +18,18 @@ INPUTS = (staging.DAILY, staging.CURRENT, staging.LANDMARKS, staging.RESTAURANTS
 
 
 def staged_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The four staged inputs of `destination_profiles` for an input folder, in the order it takes them."""
-    return [model.latest(spark, folder) for model in INPUTS]
+    """As much of the four staging models as `destination_profiles` needs, straight from an input folder.
+
+    The furthest forecast is the same with or without repeats, and counts need only the distinct keys, so this
+    spares most of the models' sorting and shuffling.
+    """
+    daily, current, landmarks, restaurants = (model.clean(model.read(spark, folder)) for model in INPUTS)
+    return [
+        daily,
+        staging.CURRENT.deduplicate(current),
+        landmarks.select(*staging.LANDMARKS.grain).distinct(),
+        restaurants.select(*staging.RESTAURANTS.grain).distinct(),
+    ]
 
 
 def furthest_forecasts(daily: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def quarantine_payloads(lake: Lake, block: payloads.Block, decoded: DataFrame) -
 
 def with_quarantine(lake: Lake, block: payloads.Block, decoded: DataFrame, work: Callable[[DataFrame], T]) -> T:
     """Run `work` on decoded payloads while the rejected ones are quarantined. Both share one parse."""
-    with cached(decoded):
+    with cached(decoded, eager=True):
         steps = {"work": lambda: work(decoded), "quarantine": lambda: quarantine_payloads(lake, block, decoded)}
         return run_concurrently(lake.spark, steps)["work"]
 
@@ -57,19 +57,30 @@ def quarantine_records(lake: Lake, export: listings.Export, parsed: DataFrame) -
     insert_missing(record_quarantine(lake, export), rejects, ["file_name", "record_number", "raw_text"])
 
 
+def _stored_payloads(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    return spread(read_input(spark, folder, PAYLOAD_TABLES[feed].name), "id")
+
+
 def decode_input(spark: SparkSession, folder: str, block: payloads.Block) -> DataFrame:
     """One block of every payload in an input folder, decoded."""
-    return payloads.decode(spread(read_input(spark, folder, PAYLOAD_TABLES[block.feed].name), "id"), block)
+    return payloads.decode(_stored_payloads(spark, folder, block.feed), block)
 
 
 def rejected_payloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate every block of every stored payload, quarantine the unusable ones and list them with the reason."""
     lake = Lake(spark, output)
 
-    def validate(block: payloads.Block) -> DataFrame:
-        quarantine_payloads(lake, block, decode_input(spark, folder, block))
+    def keep(decoded: DataFrame, block: payloads.Block) -> DataFrame:
+        quarantine_payloads(lake, block, payloads.of_block(decoded, block))
         kept = payload_quarantine(lake, block).read()
         return kept.selectExpr(f"'{block.name}' AS block", "payload_id", "city", "reason")
 
-    blocks = (payloads.DAILY, payloads.HOURLY, payloads.CURRENT, payloads.RESULTS)
-    return union_all(run_concurrently(spark, {block.name: partial(validate, block) for block in blocks}).values())
+    def validate(feed: str) -> DataFrame:
+        blocks = payloads.BLOCKS_BY_FEED[feed]
+        decoded = payloads.decode_together(_stored_payloads(spark, folder, feed), blocks)
+        any_unusable = " OR ".join(f"{block.name} IS NULL" for block in blocks)
+        with cached(decoded.where(any_unusable), eager=True) as faulty:
+            steps = {block.name: partial(keep, faulty, block) for block in blocks}
+            return union_all(run_concurrently(spark, steps).values())
+
+    return union_all(run_concurrently(spark, {feed: partial(validate, feed) for feed in PAYLOAD_TABLES}).values())

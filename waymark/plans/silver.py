@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME, read_input
 from waymark.sources.tables import Lake, Partitions, Table, TableSpec, days
 
+T = TypeVar("T")
+
 LOOKBACK = timedelta(days=1)
 
 
@@ -120,12 +123,11 @@ def within_lookback(bronze: DataFrame, run_time: datetime) -> DataFrame:
     return bronze.where(F.col("ingested_at") >= wall_clock(run_time - LOOKBACK))
 
 
-def prepare_batch(table: Table, decoded: DataFrame, undecoded: DataFrame | None = None) -> Batch:
+def prepare_batch(table: Table, decoded: DataFrame) -> Batch:
     """Flatten decoded payloads into rows with new ids for `table`.
 
     Only the payloads are sorted. Each takes a run of ids as long as the longest block, so its rows, up to
-    hundreds of them, are numbered without a sort of their own. Given the `undecoded` bronze rows, that sort need
-    not wait for the decoding.
+    hundreds of them, are numbered without a sort of their own.
     """
     usable = payloads.with_elements(decoded)
     measures = ["max(size(elements))"]
@@ -133,8 +135,7 @@ def prepare_batch(table: Table, decoded: DataFrame, undecoded: DataFrame | None
         measures += [f"CAST({end}(array_{end}(elements.date)) AS timestamp_ntz)" for end in ("min", "max")]
 
     def number_arrivals() -> tuple[DataFrame, int]:
-        arrived = decoded if undecoded is None else undecoded.withColumnRenamed("id", "payload_id")
-        in_order = arrived.orderBy("ingested_at", "payload_id").select("payload_id")
+        in_order = usable.orderBy("ingested_at", "payload_id").select("payload_id")
         return number_as_stored(checkpoint(in_order), "arrival", start=0)
 
     steps = {
@@ -160,16 +161,43 @@ def apply_batch(table: Table, silver: SilverTable, batch: Batch, run_time: datet
     table.replace_partitions(scope.partitions, rows, last_id=batch.last_id, refreshed_for=run_time.isoformat())
 
 
-def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime, strict: bool = False) -> Refresh:
-    """Refresh one silver table from the lake's bronze payloads; running it again changes only ids.
+def for_each_table(
+    spark: SparkSession,
+    tables: Sequence[SilverTable],
+    bronze_of: Callable[[str], DataFrame],
+    work: Callable[[SilverTable, DataFrame], T],
+) -> dict[str, T]:
+    """Run `work` on each table and its decoded block, side by side, reading and parsing each feed only once.
+
+    A failure is raised when the other tables have finished.
+    """
+
+    def for_feed(feed: str) -> dict[str, T]:
+        fed = [silver for silver in tables if silver.block.feed == feed]
+        blocks = [silver.block for silver in fed]
+        with cached(payloads.decode_together(spread(bronze_of(feed), "id"), blocks), eager=True) as decoded:
+            steps = {each.spec.name: partial(work, each, payloads.of_block(decoded, each.block)) for each in fed}
+            return run_concurrently(spark, steps)
+
+    feeds = run_concurrently(spark, {silver.block.feed: partial(for_feed, silver.block.feed) for silver in tables})
+    return {name: result for results in feeds.values() for name, result in results.items()}
+
+
+def refresh_tables(
+    lake: Lake, tables: Sequence[SilverTable], run_time: datetime, strict: bool = False
+) -> dict[str, Refresh]:
+    """Refresh silver tables from the lake's bronze payloads; doing so again changes only ids.
 
-    Unusable payloads are quarantined. With `strict` they also fail the refresh, before the table changes.
+    Unusable payloads are quarantined. With `strict` they also fail their table's refresh, before it changes.
     """
-    bronze, table = lake.ensure(layout.PAYLOAD_TABLES[silver.block.feed]), lake.ensure(silver.spec)
-    recent = within_lookback(bronze.read(lookback_days(run_time)), run_time)
-    with cached(payloads.decode(spread(recent, "id"), silver.block)) as decoded:
+
+    def recent(feed: str) -> DataFrame:
+        return within_lookback(lake.ensure(layout.PAYLOAD_TABLES[feed]).read(lookback_days(run_time)), run_time)
+
+    def refresh(silver: SilverTable, decoded: DataFrame) -> Refresh:
+        table = lake.ensure(silver.spec)
         steps = {
-            "batch": lambda: prepare_batch(table, decoded, recent),
+            "batch": lambda: prepare_batch(table, decoded),
             "quarantine": lambda: quarantine_payloads(lake, silver.block, decoded),
             "counts": lambda: decoded.selectExpr("count(*)", "count(reason)").first(),
             "before": table.read,
@@ -178,21 +206,23 @@ def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime, strict: b
         if strict and unusable:
             raise ValueError(f"{unusable} payloads have an unusable '{silver.block.name}' block")
         apply_batch(table, silver, batch, run_time)
-    return Refresh(read, unusable, batch.old_last_id, before, table.read())
+        return Refresh(read, unusable, batch.old_last_id, before, table.read())
 
+    return for_each_table(lake.spark, tables, recent, refresh)
 
-def refresh_all(lake: Lake, run_time: datetime, resume: bool = False) -> dict[str, Refresh]:
-    """Refresh the four silver tables side by side. A failure is raised once the other tables have finished.
 
-    With `resume`, tables that a stopped run already refreshed for this run time are left alone.
-    """
+def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime) -> Refresh:
+    """Refresh a single silver table."""
+    return refresh_tables(lake, [silver], run_time)[silver.spec.name]
+
+
+def refresh_all(lake: Lake, run_time: datetime, resume: bool = False) -> dict[str, Refresh]:
+    """Refresh the four silver tables. With `resume`, skip those that a stopped run with this run time finished."""
 
     def finished(silver: SilverTable) -> bool:
         return lake.ensure(silver.spec).properties.get("refreshed_for") == run_time.isoformat()
 
-    due = [silver for silver in TABLES if not (resume and finished(silver))]
-    steps = {silver.spec.name: partial(refresh_table, lake, silver, run_time) for silver in due}
-    return run_concurrently(lake.spark, steps)
+    return refresh_tables(lake, [silver for silver in TABLES if not (resume and finished(silver))], run_time)
 
 
 def refresh_report(spark: SparkSession, refreshes: Mapping[str, Refresh]) -> DataFrame:

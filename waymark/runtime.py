@@ -70,10 +70,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while a block of several actions reads them."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors while a block of several actions reads them.
+
+    Actions that start side by side need `eager`, or each might compute the same partition on another executor.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()
@@ -95,12 +100,21 @@ def report_frame(spark: SparkSession, lines: Sequence[Mapping[str, Any]], schema
 
 
 class StepsFailed(RuntimeError):
-    """Some of several independent steps failed. The others ran to their end."""
+    """Some of several independent steps failed. The others ran to their end.
+
+    `errors` holds the original exceptions; one from a step within a step goes by 'outer/inner'.
+    """
 
     def __init__(self, errors: Mapping[str, BaseException], finished: Sequence[str]):
-        super().__init__(f"failed: {', '.join(errors)}; finished: {', '.join(finished) or 'none'}")
-        self.errors = dict(errors)
         self.finished = list(finished)
+        self.errors: dict[str, BaseException] = {}
+        for name, error in errors.items():
+            if isinstance(error, StepsFailed):
+                self.errors.update({f"{name}/{inner}": cause for inner, cause in error.errors.items()})
+            else:
+                self.errors[name] = error
+        details = "".join(f"\n{name}: {type(error).__name__}: {error}" for name, error in self.errors.items())
+        super().__init__(f"failed: {', '.join(errors)}; finished: {', '.join(finished) or 'none'}{details}")
 
 
 def run_concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -109,6 +123,6 @@ def run_concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]])
         futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     errors = {name: error for name, future in futures.items() if (error := future.exception()) is not None}
     if errors:
-        finished = [name for name in steps if name not in errors]
-        raise StepsFailed(errors, finished) from next(iter(errors.values()))
+        failure = StepsFailed(errors, [name for name in steps if name not in errors])
+        raise failure from next(iter(failure.errors.values()))
     return {name: future.result() for name, future in futures.items()}

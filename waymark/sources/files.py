@@ -18,6 +18,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
+    def full_path(self) -> str:
+        """The folder's path with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or []]

@@ -1,7 +1,7 @@
 """Decoding of stored JSON payloads into typed rows.
 
 A weather payload has the blocks `daily`, `hourly` and `current`; a place search has the block `results`. Each
-block is parsed and judged alone, so a fault in one does not cost the others. A usable block is parsed once, by
+block is judged alone, so a fault in one does not cost the others. A usable block is parsed once, by
 `from_json` against a declared schema. Only a rejected one is parsed again, to name the reason.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -274,43 +274,80 @@ CURRENT = ObservationBlock(
     },
 )
 RESULTS = PlacesBlock("results", "landmarks")
+BLOCKS_BY_FEED = {"weather": (DAILY, HOURLY, CURRENT), "landmarks": (RESULTS,)}
+
+
+def _elements_if_usable(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Add one column per block, under its name: its rows, or null if it cannot be used."""
+
+    def parse(*chosen: Block) -> Column:
+        return parse_object("raw_data", ", ".join(f"`{block.name}`: {block.json_type()}" for block in chosen))
+
+    rows = payloads.withColumn("parsed", parse(*blocks))
+    for block in blocks:
+        value = F.col("parsed")[block.name]
+        if len(blocks) > 1:
+            # A wrong type in one block fails the joint parse, and must not cost the others.
+            value = F.when(F.isnull("parsed"), parse(block)[block.name]).otherwise(value)
+        usable = f"city IS NOT NULL AND ingested_at IS NOT NULL AND {block.is_sound()}"
+        rows = (
+            rows.withColumn("block", value)
+            .withColumn("elements", block.elements())
+            .withColumn(block.name, F.expr(f"IF({usable}, elements, NULL)"))
+        )
+    return with_costly_columns(rows, **{block.name: F.col(block.name) for block in blocks})
 
 
-def decode(payloads: DataFrame, block: Block) -> DataFrame:
-    """Judge one block of each bronze payload.
-
-    Returns one row per payload: `payload_id`, `city` and `ingested_at`, and then either the block's rows in
-    `elements`, or a `reason` and the `raw_data`. The reason is the first that applies of `no_origin` (no city or
-    ingest time), `not_json`, `missing_key`, `short_array` and `bad_value`.
-    """
-    fields = f"`{block.name}`: {block.json_type()}"
-    parsed = payloads.withColumn("block", parse_object("raw_data", fields)[block.name])
-    usable = f"city IS NOT NULL AND ingested_at IS NOT NULL AND {block.is_sound()}"
-    judged = with_costly_columns(
-        parsed.withColumn("elements", block.elements()), elements=F.expr(f"IF({usable}, elements, NULL)")
-    )
-    reason = (
-        F.when(F.expr("elements IS NOT NULL"), None)
+def _reason(block: Block) -> Column:
+    return (
+        F.when(F.isnotnull(block.name), None)
         .when(F.expr("city IS NULL OR ingested_at IS NULL"), "no_origin")
         .when(parse_object("raw_data").isNull(), "not_json")
         .when(F.expr(f"{_lacks('whole', '$', [block.name])} OR {block.lacks_key()}"), "missing_key")
         .when(F.expr(block.has_short_array()), "short_array")
         .otherwise("bad_value")
     )
+
+
+def decode_together(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Judge several blocks of each bronze payload from one read and one parse.
+
+    Each block's rows are in a column of its name, and `raw_data` is kept only if a block is unusable. `of_block`
+    takes the result apart.
+    """
+    unusable = " OR ".join(f"{block.name} IS NULL" for block in blocks)
     return (
-        judged.withColumn("whole", F.expr("IF(elements IS NULL, try_parse_json(raw_data), NULL)"))
-        .withColumn("reason", reason)
-        .selectExpr(
-            "id AS payload_id",
+        _elements_if_usable(payloads, blocks)
+        .withColumn("raw_data", F.expr(f"IF({unusable}, raw_data, NULL)"))
+        .withColumn("whole", F.try_parse_json("raw_data"))
+        .select(
+            F.expr("id AS payload_id"),
             "city",
             "ingested_at",
-            "elements",
-            "reason",
-            "IF(elements IS NULL, raw_data, NULL) AS raw_data",
+            "raw_data",
+            *[block.name for block in blocks],
+            *[_reason(block).alias(f"{block.name}_reason") for block in blocks],
         )
     )
 
 
+def of_block(decoded_together: DataFrame, block: Block) -> DataFrame:
+    """One block of jointly decoded payloads, as `decode` returns it."""
+    return decoded_together.selectExpr(
+        "payload_id", "city", "ingested_at", f"{block.name} AS elements", f"{block.name}_reason AS reason", "raw_data"
+    )
+
+
+def decode(payloads: DataFrame, block: Block) -> DataFrame:
+    """Judge one block of each bronze payload.
+
+    Returns one row per payload: `payload_id`, `city` and `ingested_at`, and then either the block's rows in
+    `elements`, or a `reason` and the `raw_data`. The reason is the first that applies of `no_origin` (no city or
+    ingest time), `not_json`, `missing_key`, `short_array` and `bad_value`.
+    """
+    return of_block(decode_together(payloads, [block]), block)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The decoded payloads whose block can be used."""
     return decoded.where("elements IS NOT NULL").drop("reason", "raw_data")

@@ -49,7 +49,10 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one commit."""
+    """What a table consists of after one commit.
+
+    That is the written `folders` of each partition, and the rows at `base_path` outside `base_replaced`.
+    """
 
     number: int
     schema: Schema
@@ -69,9 +72,7 @@ class Table:
         self.path = path
         self._folder = Folder(spark, path)
         latest = self._folder.last_name("versions/*.json")
-        self.version = (
-            Version(**json.loads(self._folder.read_text(f"versions/{latest}"))) if latest else Version(0, {})
-        )
+        self.version = Version(**json.loads(self._folder.read_text(f"versions/{latest}"))) if latest else Version(0, {})
 
     @property
     def exists(self) -> bool:
@@ -104,6 +105,7 @@ class Table:
         from a long history moves no data. The original is never changed, and must stay as it is.
         """
         if not self.exists:
+            base_path = base_path and Folder(self.spark, base_path).full_path()
             self.commit(Version(0, spec.schema, spec.partition_by, base_path=base_path, base_schema=base_schema))
         return self
 
@@ -145,7 +147,7 @@ class Table:
         """Drop the given partitions and add `rows`, in one commit."""
         version = self.version
         kept = {label: folders for label, folders in version.folders.items() if not _includes(partitions, label)}
-        replaced = sorted(set(map(tuple, [*version.base_replaced, *partitions]))) if version.base_path else []
+        replaced = _joined([*version.base_replaced, *partitions]) if version.base_path else []
         without = replace(version, folders=kept, base_replaced=replaced)
         return self._write(without, conform(rows, version.schema), properties)
 
@@ -192,6 +194,16 @@ def _lies_in(partitions: Partitions) -> str:
     return f"({' OR '.join(f'{_LABEL} {test}' for test in tests) or 'false'})"
 
 
+def _joined(partitions: Partitions) -> Partitions:
+    ranges: list[list[str]] = []
+    for first, last in sorted(map(tuple, partitions)):
+        if ranges and first <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], last)
+        else:
+            ranges.append([first, last])
+    return ranges
+
+
 def _includes(partitions: Partitions, label: str) -> bool:
     return any(first <= label <= last for first, last in partitions)
 

@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.functions.text import has_text
 from waymark.operators.joins import align_by_key, union_all
 from waymark.plans import mart, staging
+from waymark.runtime import spread
 from waymark.sources import payloads
 from waymark.sources.merging import insert_missing, merge
 from waymark.sources.tables import Lake, Table, TableSpec
-from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, decode_batch, run_stream
+from waymark.streaming.runner import (
+    CATCH_UP,
+    LAYER,
+    StreamOptions,
+    both_payload_streams,
+    decode_batch,
+    of_feed,
+    run_stream,
+)
 
 LANDMARK_NAMES = {"city": "string", "landmark_name": "string"}
 PROFILES = {
@@ -32,23 +41,20 @@ PROFILES = {
 
 def update_profiles(profiles: Table, names: Table, batch: DataFrame) -> None:
     """Fold a batch of both feeds into the profiles. `names` holds every landmark name seen, bucketed by city."""
-
-    def rows_of(block: payloads.Block) -> DataFrame:
-        return payloads.flatten(decode_batch(batch, block))
-
-    seen = staging.with_landmark_key(rows_of(payloads.RESULTS)).select(*LANDMARK_NAMES).distinct()
+    places = payloads.flatten(decode_batch(of_feed(batch, "landmarks"), payloads.RESULTS))
+    seen = staging.with_landmark_key(places).select(*LANDMARK_NAMES).distinct()
     buckets = insert_missing(names, seen, list(LANDMARK_NAMES))
-    news = [
-        rows_of(payloads.DAILY).selectExpr(
-            "trim(city) AS city",
-            "struct(date, ingested_at, payload_id, position, temp_max, temp_min, wind_speed_max) AS forecast",
-        ),
-        rows_of(payloads.CURRENT).selectExpr(
-            "trim(city) AS city", "struct(ingested_at, payload_id, temperature, humidity) AS conditions"
-        ),
-        mart.count_by_city(names.read(buckets), "landmark_count"),
-    ]
-    merge(profiles, union_all(news).where(has_text("city")), lambda rows: align_by_key("city", [rows]))
+
+    forecast = "struct(day.date, ingested_at, payload_id, position, day.temp_max, day.temp_min, day.wind_speed_max)"
+    conditions = "struct(ingested_at, payload_id, now.temperature, now.humidity)"
+    decoded = payloads.decode_together(spread(of_feed(batch, "weather"), "id"), [payloads.DAILY, payloads.CURRENT])
+    weather = decoded.selectExpr(
+        "trim(city) AS city",
+        f"CAST(array_max(transform(daily, (day, position) -> {forecast})) AS {PROFILES['forecast']}) AS forecast",
+        f"CAST(array_max(transform(current, now -> {conditions})) AS {PROFILES['conditions']}) AS conditions",
+    )
+    news = union_all([weather, mart.count_by_city(names.read(buckets), "landmark_count")])
+    merge(profiles, news.where(has_text("city")), lambda rows: align_by_key("city", [rows]))
 
 
 def read_profiles(profiles: Table) -> DataFrame:

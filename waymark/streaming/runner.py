@@ -70,7 +70,11 @@ def both_payload_streams(spark: SparkSession, folder: str, options: StreamOption
     )
 
 
+def of_feed(batch: DataFrame, feed: str) -> DataFrame:
+    """One feed's payloads in a micro-batch of both."""
+    return batch.where(F.col("feed") == feed)
+
+
 def decode_batch(batch: DataFrame, block: payloads.Block) -> DataFrame:
-    """One block of a micro-batch's payloads, decoded. In a batch of both feeds, the other feed is skipped."""
-    own = batch.where(F.col("feed") == block.feed) if "feed" in batch.columns else batch
-    return payloads.decode(spread(own, "id"), block)
+    """One block of a micro-batch's payloads, decoded."""
+    return payloads.decode(spread(batch, "id"), block)

@@ -9,31 +9,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.plans import layout, silver
-from waymark.plans.quarantine import with_quarantine
+from waymark.plans.quarantine import quarantine_payloads
 from waymark.runtime import run_concurrently
 from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.merging import insert_missing
 from waymark.sources.tables import Lake, TableSpec
-from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, decode_batch, run_stream
+from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, of_feed, run_stream
 
 
-def fold_into_table(lake: Lake, table: silver.SilverTable, batch: DataFrame, run_time: datetime) -> None:
+def fold_into_table(lake: Lake, run_time: datetime, table: silver.SilverTable, decoded: DataFrame) -> None:
     """Add a batch's decoded payloads to those accepted so far, and refresh the table from all in the lookback.
 
     Refreshing from the batch alone would let a late, older payload win, and would delete too short a range.
     Each payload is still parsed only once.
     """
-
-    def refresh(decoded: DataFrame) -> None:
-        usable = payloads.with_elements(decoded)
-        spec = TableSpec(LAYER, f"accepted_{table.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY)
-        accepted, stored = lake.ensure(spec), lake.ensure(table.spec)
-        if insert_missing(accepted, usable, ["payload_id"]):
-            so_far = silver.within_lookback(accepted.read(silver.lookback_days(run_time)), run_time)
-            silver.apply_batch(stored, table, silver.prepare_batch(stored, so_far), run_time)
-
-    with_quarantine(lake, table.block, decode_batch(silver.within_lookback(batch, run_time), table.block), refresh)
+    usable = payloads.with_elements(decoded)
+    spec = TableSpec(LAYER, f"accepted_{table.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY)
+    accepted, stored = lake.ensure(spec), lake.ensure(table.spec)
+    steps = {
+        "accept": lambda: insert_missing(accepted, usable, ["payload_id"]),
+        "quarantine": lambda: quarantine_payloads(lake, table.block, decoded),
+    }
+    if run_concurrently(lake.spark, steps)["accept"]:
+        so_far = silver.within_lookback(accepted.read(silver.lookback_days(run_time)), run_time)
+        silver.apply_batch(stored, table, silver.prepare_batch(stored, so_far), run_time)
 
 
 def refresh_from_stream(
@@ -43,8 +43,8 @@ def refresh_from_stream(
 
     def fold(batch: DataFrame, _: int) -> None:
         run_time = clock()
-        steps = {table.spec.name: partial(fold_into_table, lake, table, batch, run_time) for table in silver.TABLES}
-        run_concurrently(lake.spark, steps)
+        recent = partial(of_feed, silver.within_lookback(batch, run_time))
+        silver.for_each_table(lake.spark, silver.TABLES, recent, partial(fold_into_table, lake, run_time))
 
     run_stream(lake, "silver_refresh", stream, fold, options)
 
