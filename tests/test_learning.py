@@ -71,7 +71,7 @@ def test_rain(spark, sample, duck, lake):
     assert len(train) < 2000 or error <= 0.92 * baseline
     assert_reported(lake, rain, error, baseline)
 
-    blind = rain.predict_rain(staging.CURRENT.read(spark, sample).where("ingested_at <= '2026-04-10'"))
+    blind = rain.predict_rain(staging.CURRENT.read(spark, sample).where("ingested_at <= '2026-04-10'"), april(5).date())
     seeing = predictions.where("day <= '2026-04-10'")
     assert_same_rows(blind.drop("split", "wet_next_day"), seeing.drop("split", "wet_next_day"))
 

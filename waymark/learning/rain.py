@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -14,11 +14,13 @@ from waymark.learning.evaluation import LAYER, held_out_errors, keep_evaluation
 from waymark.operators.dedup import latest_per_key
 from waymark.plans import staging
 from waymark.runtime import checkpoint
+from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.tables import Lake
 
 NAME = "rain_next_day_model"
 
-DEFAULT_TEST_FROM = date(2026, 4, 5)
+# The days just before the run are held out, so the model is judged on the future of its training days.
+HELD_OUT = timedelta(days=17)
 RIDGE = 0.001
 TOLERANCE = 0.001
 
@@ -49,7 +51,7 @@ def _city_days(conditions: DataFrame, test_from: date) -> DataFrame:
     return history.select("city", "day", split.alias("split"), "wet_next_day", F.expr(signals).alias("signals"))
 
 
-def predict_rain(conditions: DataFrame, test_from: date = DEFAULT_TEST_FROM) -> DataFrame:
+def predict_rain(conditions: DataFrame, test_from: date) -> DataFrame:
     """Per city and day of the silver conditions: the `wet_probability` of the next day.
 
     A logistic regression weighs today's weather and the city's share of wet days so far. It is trained on the
@@ -75,9 +77,12 @@ def rain_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def rain_next_day_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def rain_next_day_model(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The chance that tomorrow is wet, for every city and observed day."""
     lake = Lake(spark, output)
-    predictions = lake.table(LAYER, NAME).overwrite(predict_rain(staging.CURRENT.read(spark, folder))).read()
+    predicted = predict_rain(staging.CURRENT.read(spark, folder), run_time.date() - HELD_OUT)
+    predictions = lake.table(LAYER, NAME).overwrite(predicted).read()
     keep_evaluation(lake, NAME, rain_errors(predictions))
     return predictions

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schemas
-from waymark.runtime import run_concurrently
 from waymark.sources.inputs import input_path
 from waymark.sources.tables import Lake, Table, TableSpec
 
@@ -39,11 +37,8 @@ SILVER_TABLES = (SILVER_DAILY, SILVER_HOURLY, SILVER_CURRENT, SILVER_LANDMARKS)
 def open_lake(spark: SparkSession, folder: str, output: str | None, specs: Iterable[TableSpec]) -> Lake:
     """The lake at `output`, where each of `specs` that is still absent starts as a copy of its input table."""
     lake = Lake(spark, output)
-
-    def copy(spec: TableSpec) -> None:
+    for spec in specs:
         lake.table(spec.layer, spec.name).create(spec, input_path(folder, spec.name), schemas.INPUTS[spec.name])
-
-    run_concurrently(spark, {spec.name: partial(copy, spec) for spec in specs})
     return lake
 
 

@@ -42,6 +42,8 @@ class Batch:
 
     payloads: DataFrame
     rows: DataFrame
+    payloads_read: int
+    payloads_rejected: int
     old_last_id: int
     last_id: int
     times: Sequence[datetime]
@@ -130,7 +132,7 @@ def prepare_batch(table: Table, decoded: DataFrame) -> Batch:
     hundreds of them, are numbered without a sort of their own.
     """
     usable = payloads.with_elements(decoded)
-    measures = ["max(size(elements))"]
+    measures = ["count(*)", "count_if(elements IS NULL)", "coalesce(max(array_size(elements)), 0)"]
     if "date" in table.version.schema:
         measures += [f"CAST({end}(array_{end}(elements.date)) AS timestamp_ntz)" for end in ("min", "max")]
 
@@ -139,15 +141,14 @@ def prepare_batch(table: Table, decoded: DataFrame) -> Batch:
         return number_as_stored(checkpoint(in_order), "arrival", start=0)
 
     steps = {
-        "extent": usable.selectExpr(*measures).first,
+        "extent": decoded.selectExpr(*measures).first,
         "order": number_arrivals,
         "ids": partial(layout.last_id, table),
     }
-    (longest, *times), (arrivals, count), old_last_id = run_concurrently(table.spark, steps).values()
-    longest = longest or 0
+    (read, unusable, longest, *times), (arrivals, count), old_last_id = run_concurrently(table.spark, steps).values()
     ids = F.expr(f"{old_last_id + 1}L + arrival * {longest} + position")
-    rows = payloads.flatten(usable.join(arrivals, "payload_id")).withColumn("id", ids)
-    return Batch(usable, conform(rows, table.version.schema), old_last_id, old_last_id + count * longest, times)
+    rows = conform(payloads.flatten(usable.join(arrivals, "payload_id")).withColumn("id", ids), table.version.schema)
+    return Batch(usable, rows, read, unusable, old_last_id, old_last_id + count * longest, times)
 
 
 def apply_batch(table: Table, silver: SilverTable, batch: Batch, run_time: datetime) -> None:
@@ -199,14 +200,13 @@ def refresh_tables(
         steps = {
             "batch": lambda: prepare_batch(table, decoded),
             "quarantine": lambda: quarantine_payloads(lake, silver.block, decoded),
-            "counts": lambda: decoded.selectExpr("count(*)", "count(reason)").first(),
             "before": table.read,
         }
-        batch, _, (read, unusable), before = run_concurrently(lake.spark, steps).values()
-        if strict and unusable:
-            raise ValueError(f"{unusable} payloads have an unusable '{silver.block.name}' block")
+        batch, _, before = run_concurrently(lake.spark, steps).values()
+        if strict and batch.payloads_rejected:
+            raise ValueError(f"{batch.payloads_rejected} payloads have an unusable '{silver.block.name}' block")
         apply_batch(table, silver, batch, run_time)
-        return Refresh(read, unusable, batch.old_last_id, before, table.read())
+        return Refresh(batch.payloads_read, batch.payloads_rejected, batch.old_last_id, before, table.read())
 
     return for_each_table(lake.spark, tables, recent, refresh)
 

@@ -90,6 +90,7 @@ def forecast_service(endpoint: str, time_zone: str = "Africa/Cairo", **options)
 
 def place_service(endpoint: str, access_key: str | None, language: str = "ar", **options) -> Service:
     """The place search for attractions within 40 km. `endpoint` includes the search term."""
+    # The service's own parameters; 'Unified' selects its international view of borders.
     search = {"radius": SEARCH_RADIUS_M, "language": language, "view": "Unified"}
     return Service("landmarks", endpoint, ("lat", "lon"), search, require_key(access_key), **options)
 
