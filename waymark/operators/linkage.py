@@ -168,8 +168,9 @@ def _similar_names_nearby(members: DataFrame, radius_m: float, max_edits: int, c
         "cube", "signature", *[f"{column} AS other_{column}" for column in ("name", "extent", "x", "y", "z")]
     )
     apart = f"sqrt({squared_length('{axis} - other_{axis}')}) - extent - other_extent"
-    similar = F.expr(f"{apart} <= {radius_m + SLACK_M} AND levenshtein(name, other_name, {max_edits}) >= 0")
-    matches = lookup(visitors, residents, ["cube", "signature"], "inner", similar)
+    near = F.expr(f"{apart} <= {radius_m + SLACK_M}")
+    similar = F.expr(f"name = other_name OR levenshtein(name, other_name, {max_edits}) >= 0")
+    matches = lookup(visitors, residents, ["signature", "cube"], "inner", near & similar)
     return matches.select("patch", "other_name").distinct()
 
 

@@ -66,6 +66,11 @@ def _boxes(targets: DataFrame, *keys: str) -> DataFrame:
     return targets.groupBy(*keys).agg(F.expr("count(*) AS _spots"), F.expr("sum(_weight) AS _weight"), *corners)
 
 
+def _shuffled_by_cube(targets: DataFrame) -> DataFrame:
+    """Rule out broadcasting the probes, which would leave all pairs of a crowded cube to its targets' one task."""
+    return targets.hint("merge")
+
+
 def _distance() -> Column:
     return haversine_m("latitude", "longitude", "_latitude", "_longitude")
 
@@ -93,7 +98,8 @@ class _Grid:
             parted = pending.withColumn("_part", F.expr(cube_of(side, ["_cube"])))
             self.splits.append(checkpoint(lookup(parted, crowded, ["_cube"], "left_semi")))
             pending = self.splits[-1].drop("_cube").withColumnRenamed("_part", "_cube")
-        self.leaves = union_all([*settled, pending]).withColumnsRenamed(_TARGET_NAMES)
+        leaves = union_all([*settled, pending]).withColumnsRenamed(_TARGET_NAMES)
+        self.leaves = _shuffled_by_cube(leaves) if self.splits else leaves
 
     def descend(
         self, probes: DataFrame, worth_opening: Callable[[DataFrame], DataFrame]
@@ -106,7 +112,8 @@ class _Grid:
         probes = checkpoint(located(probes)) if self.splits else located(probes)
         opened, met = [probes.withColumn("_cube", cubes_in_reach(self.reach, self.on))], []
         for split in self.splits:
-            parts = lookup(opened[-1], _boxes(split, "_cube", "_part"), ["_cube"], "inner").selectExpr(
+            boxes = _shuffled_by_cube(_boxes(split, "_cube", "_part"))
+            parts = lookup(opened[-1], boxes, ["_cube"], "inner").selectExpr(
                 *probes.columns,
                 "_part",
                 "_weight",
