@@ -14,8 +14,8 @@ POINTS = {"id": "bigint", "latitude": "double", "longitude": "double"}
 METRE = 1 / 111_194.93
 
 
-@pytest.mark.parametrize(("kind", "single_task_edges"), [("bigint", 0), ("string", 100), ("bigint", 10_000)])
-def test_components_of_a_chain_a_star_and_random_edges(spark, kind, single_task_edges):
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_components_of_a_chain_a_star_and_random_edges(spark, kind):
     rng = random.Random(3)
     chain = rng.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200)), (999, 999)]
@@ -26,7 +26,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, kind, single_task_
         if a != b:
             links[a].add(b)
             links[b].add(a)
-    found = connected_components(frame(spark, {"from": kind, "to": kind}, edges), single_task_edges)
+    found = connected_components(frame(spark, {"from": kind, "to": kind}, edges))
     assert_same_rows(found, brute_force.components(links).items())
 
 

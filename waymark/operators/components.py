@@ -1,69 +1,51 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the member of its neighbourhood with the least hash. That shrinks any graph,
-long chains included, by a constant share on average, and needs only aggregations and lookups, so a node with
-very many neighbours is no bottleneck. Once the remaining edges are known to be few, one task finishes them.
+In each pass every node follows the neighbour with the least hash for two steps and merges into the lesser of the
+two nodes it meets. A star or a clique collapses at once, and any other graph, long chains included, shrinks by a
+constant share on average. A pass needs only aggregations and lookups, so a node with very many neighbours is no
+bottleneck.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import lookup
-from waymark.runtime import checkpoint
-
-SINGLE_TASK_EDGES = 250_000
+from waymark.runtime import stored
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return stored(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `label` it merges into: itself or a neighbour."""
-    preferred = f"least(struct(xxhash64({seed}, a), a AS label), struct(xxhash64({seed}, b), b AS label))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{preferred} AS offer")
-    return checkpoint(offers.groupBy("node").agg(F.expr("min(offer).label AS label")))
-
+    """For each `node`, the `label` it merges into: a node at most two edges away."""
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, next)")
+    steps = neighbours.groupBy("node").agg(F.expr(f"min_by(next, xxhash64({seed}, next)) AS next"))
+    walks = lookup(steps, steps.toDF("next", "beyond"), ["next"], "inner")
+    lesser = f"IF(xxhash64({seed}, next) < xxhash64({seed}, beyond), next, beyond)"
+    return stored(walks.selectExpr("node", f"{lesser} AS label"))
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of a small graph with the least of its component, by hooking roots onto lesser roots."""
-    edges = list(batches)
-    if not edges:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in edges])
-    nodes, places = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
-    a, b = np.split(places, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch([pa.array(nodes, ends.type), pa.array(nodes[root], ends.type)], ["node", "label"])
 
-
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For a DataFrame of two node columns: each `node` linked to another, and its `component`'s least node."""
     edges = _distinct_edges(edges.toDF("a", "b"))
     passes = []
-    while edges.count() > single_task_edges:
+    while edges.count():
         passes.append(_choose_merges(edges, seed=len(passes)))
         for end in ("a", "b"):
             edges = lookup(edges, passes[-1].toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)
         edges = _distinct_edges(edges)
-
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "label").schema)
     if not passes:
-        return labels
+        return edges.toDF("node", "component")
+
+    labels = passes.pop()
     for merges in reversed(passes):
         later = lookup(merges, labels.toDF("label", "final"), ["label"])
         labels = later.selectExpr("node", "coalesce(final, label) AS label")
-    labels = checkpoint(labels)
+    if passes:
+        labels = stored(labels)
     least = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, least, ["label"]).drop("label")
 

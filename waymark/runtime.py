@@ -70,6 +70,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, the result is compressed, can be read by column, and tells the optimizer its true size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block of several actions reads them.
