@@ -53,3 +53,17 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not in `unwanted`."""
     ids = stored(unwanted.select("doc_id").where("doc_id IS NOT NULL").distinct())
     return sieved_join(boxed(one_per_id(docs)), ids, "doc_id", "left_anti").select("row.*")
+
+
+def with_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each `boxed` document with its row of `changes`, or with nulls. Most unchanged documents are not shuffled."""
+    return sieved_join(boxed(one_per_id(docs)), stored(changes), "doc_id", "left")
+
+
+def unboxed(rows: DataFrame) -> DataFrame:
+    """`boxed` documents in their own columns again, with the present `text` and an `n_chars`, if any, to match."""
+    fields, row = rows.schema["row"].dataType, F.col("row").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        length = F.when(F.expr("text <=> row.text"), F.col("row.n_chars")).otherwise(F.length("text"))
+        row = row.withField("n_chars", length.cast(fields["n_chars"].dataType))
+    return rows.select(row.alias("row")).select("row.*")

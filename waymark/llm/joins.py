@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import lookup
+from waymark.runtime import stored
 
 MAX_SIEVE_WORDS = 2**22
 TILE_ROWS = 512
@@ -53,3 +54,18 @@ def number_islands(rows: DataFrame, keys: Sequence[str], position: str, gap: Col
     along = Window.partitionBy(*keys).orderBy(position)
     starts = F.coalesce(F.col(position) - F.lag(position).over(along) > gap, F.lit(True))
     return rows.withColumn(name, starts).withColumn(name, F.count_if(name).over(along))
+
+
+def sharing_a_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` another row has too, stored, with the number of such rows as `size`.
+
+    Where most keys are unique, only the keys themselves are shuffled.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size")).where("size > 1")
+    return stored(sieved_join(rows, stored(sizes), key))
+
+
+def followers(rows: DataFrame, key: str, place: str) -> DataFrame:
+    """The rows that are not at the least `place` of their `key`, with that place as `leader`."""
+    leaders = rows.groupBy(key).agg(F.min(place).alias("leader"), F.count("*").alias("_rows")).where("_rows > 1")
+    return lookup(rows, leaders.drop("_rows"), [key], "inner").where(F.col(place) != F.col("leader"))
