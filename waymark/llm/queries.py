@@ -9,9 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm import contamination, exact_duplicates, languages, licenses, packing, token_counts, urls
+from waymark.llm import (
+    contamination,
+    exact_duplicates,
+    languages,
+    licenses,
+    lines,
+    near_duplicates,
+    packing,
+    passages,
+    token_counts,
+    urls,
+)
 from waymark.llm.corpus import named_texts, read_table
 from waymark.llm.license_texts import BASE_PHRASES
+from waymark.llm.shingles import Similarity
 from waymark.llm.vocabulary import tokenizer_path
 from waymark.runtime import report_frame
 
@@ -35,11 +47,21 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the least id of its group of texts whose five-word shingles are at least 85% alike."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(0.85))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the largest id with exactly its text, and how many documents have that text."""
     return exact_duplicates.exact_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or within two edits."""
+    return lines.line_report(read_table(spark, folder, "documents"))
+
+
 def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the licenses that it names or quotes.
 
@@ -125,3 +147,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
             "concat_ws(',', CAST(items AS array<string>)) AS items",
         )
     )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that repeat an earlier one."""
+    return passages.passage_report(read_table(spark, folder, "documents"))
