@@ -17,8 +17,8 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 _LETTERS = _byte_set(string.ascii_letters.encode())
-# The bytes with which a white-space character can begin in UTF-8.
-_MAYBE_SPACE = _byte_set(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
+# The bytes with which a white-space character or a special token can begin in UTF-8.
+_MAYBE_NO_WORD = _byte_set(b"\t\n\v\f\r\x1c\x1d\x1e\x1f <[\xc2\xe1\xe2\xe3")
 
 _PROBE = "It's 2024,  don't STOP.. a.b,c\n\nNext \n line\t tab ́e café.  x 世界 ,. end \n"
 
@@ -45,10 +45,10 @@ def strings_between(data: np.ndarray, edges: np.ndarray) -> pa.Array:
 
 
 def space_cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed that a visible character of the same text follows. No token runs into it."""
+    """Mark each space or line feed that a word of the same text follows. No token runs into it."""
     cuts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    cuts[spaces] = ~_MAYBE_SPACE[data[spaces + 1]]
+    cuts[spaces] = ~_MAYBE_NO_WORD[data[spaces + 1]]
     cuts[edges[edges > 0] - 1] = False
     return cuts
 
@@ -82,7 +82,8 @@ class Vocabulary:
         """Read a tokenizer file, and refuse it unless it is a BPE whose tokens stay within words."""
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = cls(definition, frozenset()).tokenizer()
-        probe = _PROBE + "".join(f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values())
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = _PROBE + "".join(f"a {special} b\n\n{special}" for special in specials)
         words = cut_words(pa.array([probe]))[0].to_pylist()
         by_word = [token for word in words for token in tokenizer.encode(word, add_special_tokens=False).ids]
         model = tokenizer.model
