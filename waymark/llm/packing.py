@@ -74,7 +74,7 @@ def _slots(runs: Sequence[Run], histogram: Mapping[int, int]) -> Iterator[dict[s
         sequence += run.sequences
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 64) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each piece (doc_id, piece, length, and any other columns) a `sequence_id` and its `offset` there.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of one length take their slots in
@@ -83,7 +83,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 64) -> D
     """
     boxed = stored(pieces).select("length", F.struct("*").alias("row"))
     histogram = dict(boxed.groupBy("length").count().collect())
-    lines = list(_slots(plan_sequences(histogram, capacity, groups), histogram))
+    lines = list(_slots(plan_sequences(histogram, capacity), histogram))
     slots = report_frame(pieces.sparkSession, lines, dict.fromkeys(_SLOT_COLUMNS, "bigint"))
     placed = (
         number_rows(boxed, ["length", "row.doc_id", "row.piece"], "rank")

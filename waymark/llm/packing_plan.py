@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
+SCHEMES = ((1 / 4, 128), (1 / 8, 64))
+"""Above what share of the capacity a piece is large, and into how many groups the large ones are cut."""
+
 _TOLERANCE = 1e-6
 _PIVOTS_PER_SIZE = 40
 
@@ -34,7 +37,12 @@ class Run(NamedTuple):
 
 
 def round_up_in_groups(histogram: Mapping[int, int], groups: int) -> Counter[int]:
-    """Cut the sorted pieces into `groups` of equally many, and give each piece its group's greatest length."""
+    """Cut the sorted pieces into `groups` of equally many, and give each piece its group's greatest length.
+
+    Pieces that have no more lengths than that stay as they are.
+    """
+    if len(histogram) <= groups:
+        return Counter(histogram)
     lengths = sorted(histogram, reverse=True)
     ends = list(accumulate(histogram[length] for length in lengths))
     group_size = -(-ends[-1] // groups)
@@ -122,18 +130,24 @@ def _best_fit(runs: list[Run], histogram: Mapping[int, int], capacity: int) -> l
     return [run for run in runs if run.lengths]
 
 
+def _plan(histogram: Mapping[int, int], capacity: int, small_share: float, groups: int) -> list[Run]:
+    large = +Counter({length: n for length, n in histogram.items() if capacity * small_share < length < capacity})
+    others = Counter(histogram) - large
+    configurations = optimise_configurations(round_up_in_groups(large, groups), capacity) if large else []
+    runs = _substitute(configurations, large, capacity)
+    return _best_fit(runs, large + others, capacity)
+
+
 def plan_sequences(
-    histogram: Mapping[int, int], capacity: int, groups: int = 64, small_share: float = 1 / 8
+    histogram: Mapping[int, int], capacity: int, schemes: Sequence[tuple[float, int]] = SCHEMES
 ) -> list[Run]:
     """Pack `histogram[length]` pieces of each length into few sequences of `capacity`.
 
-    Pieces longer than `small_share` of the capacity are rounded up to at most `groups` sizes, packed by a linear
-    program and replaced by the actual ones. The small pieces then fill the gaps.
+    Large pieces are rounded up to a few sizes, packed by a linear program and replaced by the actual ones. The
+    small pieces then fill the gaps. More large pieces give the program more choices and leave fewer to fill gaps
+    with, so each of the `schemes` is tried and the shortest plan is returned.
     """
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    large = +Counter({length: n for length, n in histogram.items() if capacity * small_share < length < capacity})
-    others = Counter(histogram) - large
-    configurations = optimise_configurations(round_up_in_groups(large, groups), capacity) if large else []
-    runs = _substitute(configurations, large, capacity)
-    return _best_fit(runs, large + others, capacity)
+    plans = [_plan(histogram, capacity, *scheme) for scheme in schemes]
+    return min(plans, key=lambda runs: sum(run.sequences for run in runs))
