@@ -113,11 +113,11 @@ def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
 
 
 def address_tokens(urls: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """Each distinct `host` and `path` of the column `url`, with the sorted words of both as `tokens`."""
+    """Each distinct `host` and `path` of the column `url`, with the distinct words of both as `tokens`."""
     addresses = urls.select(*address_columns("url")).distinct().withColumn("address", _address_key())
     names = addresses.selectExpr("address", f"explode(regexp_extract_all(lower(host || path), r'{_NAME}', 0)) AS name")
     split = lookup(names, stored(segment_names(names, unigrams)), ["name"], "inner")
-    tokens = split.groupBy("address").agg(F.expr("sort_array(flatten(collect_list(words))) AS tokens"))
+    tokens = split.groupBy("address").agg(F.expr("sort_array(array_distinct(flatten(collect_set(words)))) AS tokens"))
     found = addresses.join(tokens, "address", "left")
     return stored(found.selectExpr("host", "path", "coalesce(tokens, array()) AS tokens"))
 
