@@ -2,8 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
+
 from tests import brute_force
-from tests.support import assert_same_rows, defined, rows_of
+from tests.support import assert_same_rows, defined, input_folder, rows_of
 from waymark.analytics.cities import travel_regions
 from waymark.analytics.hotels import hotel_duplicate_clusters, similar_hotels
 from waymark.analytics.places import dining_districts
@@ -54,3 +57,16 @@ def test_similar_hotels(spark, sample, duck):
         assert similarity == brute_force.jaccard(items[own], items[other]) >= 0.5
     assert Counter(own for own, _, _ in set(found)) == Counter({own: len(scores) for own, scores in best.items()})
     assert sum(similarity for _, _, similarity in found) >= 0.98 * sum(map(sum, best.values()))
+
+
+@pytest.mark.parametrize(("amenities", "each"), [(25, 9), (60, 10)])
+def test_similar_hotels_among_thousands_in_one_city(spark, tmp_path, amenities, each):
+    has = (np.random.default_rng(13).random((4000, amenities)).argsort(axis=1) < each).astype(np.float32)
+    lists = [",".join(map(str, np.flatnonzero(own))) for own in has]
+    at_the_centre = {"latitude": 30.0, "longitude": 31.0}
+    hotels = [{"id": n, "name": str(n), "amenities": own, **at_the_centre} for n, own in enumerate(lists)]
+    found = similar_hotels(spark, input_folder(tmp_path, bronze_hotels=hotels, city_locations=[("A", 30.0, 31.0)]))
+    shared = has @ has.T
+    np.fill_diagonal(shared, 0)
+    best = np.sort(shared / (2 * each - shared), axis=1)[:, -5:]
+    assert sum(similarity for _, _, similarity in rows_of(found)) >= 0.9 * best[best >= 0.5].sum() > 0

@@ -43,6 +43,8 @@ def sample(request, tmp_path_factory):
     """An input folder: 'awkward' is built by the tests, and any other name lies under `TEST_DATA_DIR`."""
     if request.param == "awkward":
         return input_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 

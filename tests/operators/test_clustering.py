@@ -1,9 +1,11 @@
 """Connected components and the clusterings built on them, against breadth-first search over all pairs."""
 
 import random
+import string
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame
@@ -46,8 +48,8 @@ def test_density_clusters(spark, witnesses):
     assert_same_rows(density_clusters(frame(spark, POINTS, points), 200, 4, witnesses), expected)
 
 
-@pytest.mark.parametrize(("witnesses", "compared_names"), [(1, 5), (1000, 1000)])
-def test_name_clusters(spark, witnesses, compared_names):
+@pytest.mark.parametrize("witnesses", [1, 1000])
+def test_name_clusters(spark, witnesses):
     rng = random.Random(5)
 
     def name():
@@ -67,5 +69,26 @@ def test_name_clusters(spark, witnesses, compared_names):
         named += [(latitude + north * METRE, 5.0, "nil veew") for north in [152] + [156] * 8]
     rng.shuffle(named)
     points = [(number, *point) for number, point in enumerate(named)]
-    found = name_clusters(frame(spark, {**POINTS, "name": "string"}, points), 150, 2, witnesses, compared_names)
+    found = name_clusters(frame(spark, {**POINTS, "name": "string"}, points), 150, 2, witnesses)
     assert_same_rows(found, brute_force.name_clusters(points, 150, 2).items())
+
+
+def chain_names(count):
+    """Long names at one position that differ only in their last letters, every tenth with a typo of another's."""
+    rng, names = random.Random(count), []
+    for number in range(count):
+        name = "grand international resort and residences, " + "".join(rng.choices(string.ascii_lowercase, k=9))
+        names.append(f"{names[-1][:-2]}é" if number % 10 == 9 else name)
+    return [(number, 30.0, 31.0, name) for number, name in enumerate(names)]
+
+
+@pytest.mark.parametrize("count", [513, 5000])
+def test_a_shared_prefix_does_not_defeat_the_signatures(spark, count):
+    points = frame(spark, {**POINTS, "name": "string"}, chain_names(count))
+    pairs = points.alias("a").join(points.alias("b"), F.expr("levenshtein(a.name, b.name, 2) >= 0"))
+    links = defaultdict(set)
+    for a, b in pairs.where("a.id < 513").select("a.id", "b.id").collect():
+        links[a].add(b)
+        links[b].add(a)
+    found = dict(name_clusters(points, 150, 2).collect())
+    assert len(found) == count and brute_force.components(links).items() <= found.items()

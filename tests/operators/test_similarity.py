@@ -31,15 +31,14 @@ def similarities_found(spark, rows, **options):
     return found
 
 
-def test_small_groups_are_exact(spark):
+def test_a_group_within_one_block_is_exact(spark):
     rows = offers()
-    found, best = similarities_found(spark, rows, small_group=1000), brute_force.best_similarities(rows, 5, 0.5)
+    found = similarities_found(spark, rows, block_size=1000, orderings=1)
+    best = brute_force.best_similarities(rows, 5, 0.5)
     assert {own: sorted(found[own], reverse=True) for own in best} == best
 
 
-def test_large_groups_give_every_row_its_full_number_of_nearly_best_partners(spark):
+def test_larger_groups_get_nearly_the_best_partners(spark):
     rows = offers()
-    found = similarities_found(spark, rows, small_group=20, block_size=8)
-    best = brute_force.best_similarities(rows, 5, 0.5)
-    assert {own: len(found[own]) for own in best} == {own: len(scores) for own, scores in best.items()}
-    assert sum(map(sum, found.values())) == pytest.approx(sum(map(sum, best.values())), rel=0.05)
+    found, best = similarities_found(spark, rows), brute_force.best_similarities(rows, 5, 0.5)
+    assert sum(map(sum, found.values())) == pytest.approx(sum(map(sum, best.values())), rel=0.01)

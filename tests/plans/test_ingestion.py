@@ -78,6 +78,16 @@ def test_a_live_fetch_asks_only_for_pending_cities(spark, lake):
     )
 
 
+def test_a_retry_under_the_same_run_time_recovers_a_failure(spark, lake):
+    locations = frame(spark, schemas.LOCATIONS, LOCATIONS[:1])
+    for answer in [(429, "slow down"), (200, "{}")]:
+        service = http.forecast_service("https://forecast.invalid", transport=lambda *_, own=answer: own, tasks=1)
+        landing.fetch_and_land(lake, service, locations, april(22, 6))
+    assert_same_rows(lake.ensure(landing.RESPONSE_LOG).read().select("response_id", "status"), [(1, 429), (2, 200)])
+    failures = lake.ensure(landing.failures_table("weather")).read()
+    assert_same_rows(failures.select("failed_tries", "recovered"), [(1, True)])
+
+
 def test_a_failed_reload_leaves_the_old_snapshot(spark, lake):
     files = frame(spark, schemas.LISTING_FILES, FILES)
     for _ in range(2):

@@ -1,9 +1,11 @@
 """The staging models, the mart and the run that builds them, on hand-worked rows and on the sample."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import april, arrow_table, assert_same_rows, defined, frame, input_folder, sample_rows
+from tests.support import april, arrow_table, assert_same_rows, defined, frame, input_folder, rows_of, sample_rows
 from waymark import schemas
 from waymark.definitions import definition
 from waymark.plans import audits, end_to_end, landing, layers, mart, quality, staging
@@ -60,12 +62,61 @@ def test_models_are_readable_by_layer_and_name(spark, tmp_path, lake):
     folder = input_folder(tmp_path, bronze_restaurants=[{"id": 1, "city": "Giza"}])
     named = layers.Layers(staging=" cleaned ", marts=None, default="fallback")
     layers.build_layers(lake, {model.source: model.read(spark, folder) for model in staging.MODELS}, april(22), named)
-    layers.register_layers(lake, named)
     assert lake.table("cleaned", "stg_restaurants").read().count() == 1
     assert spark.table("cleaned.stg_hotels").isEmpty()
     assert spark.sql("SELECT city FROM fallback.city_destination_profile").first().city == "Giza"
 
 
+def test_a_sql_name_shows_the_newest_build_that_succeeded(spark, lake):
+    def listings_in(*cities):
+        return frame(spark, schemas.INPUTS["bronze_restaurants"], [{"id": 1, "city": city} for city in cities])
+
+    for cities in (["Giza"], ["Giza", "Luxor"]):
+        layers.store_model(lake, staging.RESTAURANTS, listings_in(*cities))
+        assert spark.table("silver_layer.stg_restaurants").count() == len(cities)
+    with pytest.raises(PySparkException, match="unreadable"):
+        broken = listings_in("Aswan").withColumn("area", F.raise_error("unreadable").cast("string"))
+        layers.store_model(lake, staging.RESTAURANTS, broken)
+    assert rows_of(spark.sql("SELECT city FROM silver_layer.stg_restaurants")) == [("Giza",), ("Luxor",)]
+
+
+def test_the_catalog_is_measured_after_each_build(spark, tmp_path):
+    export = {"file_name": "a.csv", "feed": "restaurants", "content": "City\nGiza\nLuxor"}
+    folder = input_folder(tmp_path, bronze_restaurants=[{"id": 1, "city": "Giza"}], listing_files=[export])
+    report = end_to_end.rebuild_catalog_models(spark, folder)
+    assert report.count() == 14
+    assert report.where("sql_name LIKE '%hotels'").first().column_names == ",".join(staging.HOTELS.columns)
+    assert_same_rows(
+        report.where("row_count > 0").drop("column_names"),
+        [
+            (1, "silver_layer.stg_restaurants", 1, None, None),
+            (1, "gold_layer.city_destination_profile", 1, None, 1),
+            (2, "silver_layer.stg_restaurants", 2, DEFAULT_RUN_TIME, None),
+            (2, "gold_layer.city_destination_profile", 2, None, 2),
+        ],
+    )
+
+
+def test_repeated_keys_of_stored_models_are_listed(spark, tmp_path, lake):
+    hotels, days = [{"id": 1, "name": "Nile", "latitude": 1.5}], [{"id": 1, "city": "", "date": april(2).date()}]
+    folder = input_folder(tmp_path, bronze_hotels=hotels, silver_daily=days, silver_current=[{"id": 1}])
+    layers.build_model_layers(spark, folder, lake.root)
+    assert quality.key_violations(quality.stored_models(lake)).isEmpty()
+    for table in lake.tables():
+        table.append(table.read())
+    assert_same_rows(
+        quality.key_violations(quality.stored_models(lake)),
+        [("stg_hotels", None, None, "nile", 1.5, None, None, 2), ("stg_daily_weather", "", april(2), *[None] * 4, 2)],
+    )
+
+
+def test_observations_may_repeat_a_city_but_not_on_one_day(spark, tmp_path):
+    seen = [("A", 1), ("A ", 1), ("A", 2), ("B", 1), ("B", 2)]
+    rows = [{"id": n, "city": city, "ingested_at": april(day).date()} for n, (city, day) in enumerate(seen)]
+    repeats = quality.check_current_grain(spark, input_folder(tmp_path, silver_current=rows))
+    assert_same_rows(repeats, [("A", april(1).date(), 2)])
+
+
 def replace_view(duck, name, query):
     duck.execute(f"CREATE TABLE next_{name} AS {query}")
     duck.execute(f"CREATE OR REPLACE VIEW {name} AS FROM next_{name}")
@@ -90,7 +141,7 @@ def test_a_full_refresh_equals_its_stages_in_turn_and_can_be_repeated(spark, sam
         replace_view(duck, f"silver_{table}", f"SELECT * {as_text} FROM ({definition(f'refreshed_{table}')})")
     for _ in range(2):
         assert_same_rows(end_to_end.full_refresh(spark, sample, lake.root), defined(duck, mart.NAME))
-        assert_same_rows(lake.table(*end_to_end.QUALITY_REPORT).read(), defined(duck, "quality_report"))
+        assert_same_rows(lake.table(*quality.QUALITY_REPORT).read(), defined(duck, "quality_report"))
 
 
 def test_changes_between_the_stored_snapshots_and_the_new_exports(spark, sample, duck):
@@ -121,7 +172,6 @@ def test_changes_between_the_stored_snapshots_and_the_new_exports(spark, sample,
 @pytest.mark.parametrize(
     ("check", "model"),
     [
-        (quality.check_current_grain, staging.CURRENT),
         (quality.check_daily_grain, staging.DAILY),
         (quality.check_hourly_grain, staging.HOURLY),
         (quality.check_hotel_grain, staging.HOTELS),
@@ -134,5 +184,5 @@ def test_grain_checks_name_the_keys_that_repeat(spark, sample, duck, check, mode
     keys = ", ".join(f"{expression} AS {name}" for name, expression in model.grain.items())
     expected = f"""SELECT {keys}, row_count
         FROM ({definition("check_source_grain")}) JOIN ({definition(model.name)}) ON kept_id = {model.row_id}
-        WHERE model = '{model.name}' AND {"city IS NOT NULL" if model is staging.CURRENT else "true"}"""
+        WHERE model = '{model.name}'"""
     assert_same_rows(check(spark, sample), duck.sql(expected).to_arrow_table())

@@ -84,7 +84,7 @@ def test_old_landmarks_stay_and_empty_results_delete_nothing(lake):
 
 def test_unusable_payloads_are_quarantined_once_and_fail_only_a_strict_refresh(lake):
     stock(lake, silver.DAILY, [payload(1, "A", april(22))], [{"id": 1, "city": "A", "date": april(22).date()}])
-    with pytest.raises(StepsFailed, match="silver_daily: ValueError: 1 payloads have an unusable 'daily' block"):
+    with pytest.raises(StepsFailed, match="BadData: refresh_silver_daily: 1 payloads have an unusable 'daily' block"):
         silver.refresh_tables(lake, [silver.DAILY], april(22, 6), strict=True)
     refresh = silver.refresh_table(lake, silver.DAILY, april(22, 6))
     assert_same_rows(refresh.after, refresh.before)

@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 from waymark import schemas
 from waymark.sources.listings import RESTAURANTS, parse_exports, read_export_files
 
@@ -84,3 +86,23 @@ def test_files_on_disk(spark, tmp_path):
     (tmp_path / "b.csv").write_text("Area,City\nx,Giza\n", encoding="utf-8")
     parsed = parse_exports(read_export_files(spark, str(tmp_path), RESTAURANTS), RESTAURANTS)
     assert [row.city for row in parsed.collect()] == ["القاهرة", "Giza"]
+
+
+def test_files_read_in_splits_and_pieces_equal_those_read_whole(spark, tmp_path, configure):
+    rng = random.Random(12)
+    pieces = ['"', '""', ",", ",", "\n", "\n", "\r\n", "a", "7", "م"]
+    bodies = ["".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(60)]
+    bodies += ['"two\nlines",x\n' * 3000, '12" pizza\n' * 500, '"open\n' + "x\n" * 500]
+    texts = ["\n" * 9 + f"City,Area,Latitude\n{body}\n" for body in bodies] + ["", "Notes\n" + "x\n" * 50]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
+    files = read_export_files(spark, str(tmp_path), RESTAURANTS, piece_lines=4)
+    assert files.selectExpr("max(length(content))").first()[0] < 1000
+
+    def outcome(parsed):
+        named = parsed.withColumn("file_name", F.substring_index("file_name", "/", -1))
+        return set(rows_of(named.withColumn("raw_text", F.expr("IF(record_number IS NULL, NULL, raw_text)"))))
+
+    whole = parse(spark, {f"{number}.csv": text for number, text in enumerate(texts)})
+    assert outcome(parse_exports(files, RESTAURANTS)) == outcome(whole)

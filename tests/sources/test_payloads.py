@@ -37,8 +37,9 @@ def test_only_one_complete_object_is_json(spark):
             "", "null", "7", "<html></html>", sound[:-1], f"[{sound}]", f"{sound} x", sound * 2, f"{sound},{sound}",
             f"{sound}]", f'{sound}],"x":[1', "{'results': []}", '{"results": [],}', '{"results": [], "x": NaN}',
             '{"results": [], "x": [1,,2]}', '{"results": [], "x": 01}',
+            sound + ',{"waymark_end_of_payload":true}]} junk',
         ],
-        "missing_key": ["{}", '{"Results": []}'],
+        "missing_key": ["{}", '{"Results": []}', '{"x": 1, "x": 2}', '{"results": [5, {"x": 1, "x": 2}]}'],
     }
     assert_reasons(spark, payloads.RESULTS, cases)
 
@@ -57,6 +58,20 @@ def test_daily_blocks(spark):
     assert_reasons(spark, payloads.DAILY_IN_FULL, cases)
 
 
+def test_a_repeated_extra_key_changes_no_reason(spark):
+    def with_repeats(block):
+        return '{"u": {"a": 1, "a": 2}, "daily": {"v": 1, "v": 2, ' + json.dumps(block)[1:] + "}"
+
+    sound = daily_block({22: 20, 23: 21})
+    cases = {
+        None: [with_repeats(sound)],
+        "missing_key": [with_repeats(without(sound, "time"))],
+        "short_array": [with_repeats(sound | {"temperature_2m_max": {"a": [1]}, "weather_code": [1]})],
+        "bad_value": [with_repeats(sound | {"weather_code": "[1]"}), '{"daily": "{}"}'],
+    }
+    assert_reasons(spark, payloads.DAILY, cases)
+
+
 def test_hourly_blocks(spark):
     cases = {
         None: [hourly_block(["2026-04-24T00:00"])],

@@ -7,12 +7,20 @@ import uuid
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import april, assert_same_rows, frame
+from tests.support import april, assert_same_rows, frame, input_folder, rows_of
 from waymark import schemas
-from waymark.plans.publish import PUBLISHED_NAMES, for_warehouse, publish_database_table, publish_to_database
+from waymark.plans.publish import (
+    PUBLISHED_NAMES,
+    compare_copy,
+    for_warehouse,
+    operational_inputs,
+    publish_database_table,
+    publish_to_database,
+)
+from waymark.runtime import StepsFailed
 from waymark.sources import http
-from waymark.sources.inputs import read_input
 from waymark.sources.jdbc import Database
 
 
@@ -69,25 +77,59 @@ def test_a_database_table_is_published_value_for_value(spark, lake, database):
         (7, "", *[None] * 11),
         (2**63 - 1, *[None] * 12),
     ]
-    database.write_table(frame(spark, schemas.CURRENT, rows), "conditions")
+    database.append_rows(frame(spark, schemas.CURRENT, rows), "conditions")
     copy = publish_database_table(lake, database, "conditions", "Conditions")
     assert copy.columns == [name.upper() for name in schemas.CURRENT]
     assert_same_rows(copy, [(*rows[0][:-1], april(24)), *rows[1:]])
 
 
 def test_publishing_to_a_database_twice_leaves_one_copy(spark, sample, database):
-    sources = {source: read_input(spark, sample, source) for source in PUBLISHED_NAMES}
+    sources = operational_inputs(spark, sample)
     for _ in range(2):
         publish_to_database(database, sources)
     for source, name in PUBLISHED_NAMES.items():
         assert_same_rows(database.read_table(spark, name), for_warehouse(sources[source]))
 
 
+def test_a_failed_or_differing_copy_keeps_the_earlier_rows_and_stops_no_other(spark, tmp_path, database, monkeypatch):
+    sources = operational_inputs(spark, input_folder(tmp_path, **dict.fromkeys(PUBLISHED_NAMES, [{"id": 1}])))
+    for source, name in PUBLISHED_NAMES.items():
+        database.append_rows(for_warehouse(sources[source].withColumn("id", F.col("id") - 1)), name)
+
+    def faulty_append(self, rows, table, append=Database.append_rows):
+        if "hotel" in table:
+            raise ConnectionError("connection lost")
+        append(self, rows.union(rows) if "daily" in table else rows, table)
+
+    monkeypatch.setattr(Database, "append_rows", faulty_append)
+    with pytest.raises(StepsFailed) as failure:
+        publish_to_database(database, sources)
+    assert list(failure.value.errors) == ["Bronze_hotel_data", "Bronze_daily_weather_data"]
+    for name in PUBLISHED_NAMES.values():
+        assert rows_of(database.read_query(spark, f"SELECT ID FROM {name}")) == [(name not in failure.value.errors,)]
+    assert database.read_query(spark, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").count() == 6
+
+
+def test_a_copy_is_measured_and_compared_column_by_column(spark):
+    schema = {"ID": "bigint", "CITY": "string", "RAIN": "boolean", "DAY": "date"}
+    source = frame(spark, schema, [(1, "مصر", True, april(2).date()), (2, "", False, None), (3, None, None, None)])
+    copy = frame(spark, schema, [(1, "مصر", True, april(2).date()), (2, None, False, None)])
+    assert_same_rows(
+        compare_copy(copy, source),
+        [
+            ("ID", 2, 0, None, None, 1.0, 2.0, None, None, 1),
+            ("CITY", 2, 1, 6, None, None, None, None, None, 2),
+            ("RAIN", 2, 0, None, 1, None, None, None, None, 1),
+            ("DAY", 2, 1, None, None, None, None, april(2), april(2), 1),
+        ],
+    )
+
+
 def test_connections_share_the_rows_evenly_despite_gaps_in_the_ids(spark, database):
     ids = [(number,) for number in [*range(399), 10**15]]
-    database.write_table(frame(spark, {"ID": "bigint"}, []), "numbers")
+    database.append_rows(frame(spark, {"ID": "bigint"}, []), "numbers")
     assert database.read_table(spark, "numbers").isEmpty()
-    database.write_table(frame(spark, {"ID": "bigint"}, ids), "numbers", mode="append")
+    database.append_rows(frame(spark, {"ID": "bigint"}, ids), "numbers")
     stored = database.read_table(spark, "numbers")
     assert_same_rows(stored, ids)
     assert_same_rows(stored.selectExpr("spark_partition_id() AS part").groupBy("part").count(), enumerate([100] * 4))

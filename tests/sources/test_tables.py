@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import april, assert_same_rows, frame
-from waymark.sources.merging import insert_missing, merge, upsert
+from waymark.sources.merging import Summary, insert_missing, merge, upsert
 from waymark.sources.tables import TableSpec, days
 
 SPEC = TableSpec("layer", "readings", {"day": "date", "city": "string", "value": "bigint"}, "day")
@@ -52,6 +52,7 @@ def test_only_superseded_folders_are_unused(lake, table):
     table.overwrite(table.read())
     (listed,) = lake.tables()
     assert first in listed.unused_folders() and len(listed.unused_folders()) == 2
+    assert len(listed.unused_versions()) == listed.version.number - 1
 
 
 def test_a_second_writer_fails_instead_of_losing_the_first_ones_rows(lake, table):
@@ -84,3 +85,26 @@ def test_keyed_changes(spark, table):
     )
     assert touched == days(SECOND, SECOND)
     assert_same_rows(table.read(), [ROWS[0], (SECOND, "a", 40), *news[1:]])
+
+
+def test_an_amendment_hides_rows_until_their_partition_is_rewritten(spark, lake):
+    spec = TableSpec("layer", "numbered", {"id": "bigint", "day": "date"}, "day")
+    table = lake.ensure(spec).append(frame(spark, spec.schema, [(1, FIRST), (2, FIRST), (3, SECOND)]))
+    table.amend(table.read().where("id > 1"), frame(spark, spec.schema, [(4, FIRST)]))
+    assert_same_rows(lake.ensure(spec).read(), [(1, FIRST), (4, FIRST)])
+    assert table.unused_folders() == []
+    table.replace_partitions(days(FIRST, FIRST), table.read(days(FIRST, FIRST)))
+    assert_same_rows(table.read(), [(1, FIRST), (4, FIRST)])
+    assert list(table.version.withdrawn) == [SECOND.isoformat()]
+
+
+def test_a_summary_folds_small_segments_and_leaves_a_large_one_alone(spark, lake):
+    spec = TableSpec("layer", "totals", {"key": "bigint", "total": "bigint"})
+    totals = Summary(spec, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+    totals.add(lake, spark.range(100).selectExpr("id AS key", "1L AS total"))
+    large = totals.table(lake).data_folders()
+    for _ in range(8):
+        totals.add(lake, frame(spark, spec.schema, [(0, 1), (1, 2)]))
+    folders = totals.table(lake).data_folders()
+    assert len(folders) <= 4 and set(large) <= set(folders)
+    assert_same_rows(totals.read(lake), [(0, 9), (1, 17), *((key, 1) for key in range(2, 100))])

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, current_block, daily_block, hourly_b
 from waymark import cli
 from waymark.jobs import JOBS
 from waymark.sources import http
+from waymark.sources.jdbc import Database
 
 
 def test_list_describes_every_job(capsys):
@@ -49,3 +50,18 @@ def test_refresh_builds_a_lake_from_nothing(spark, tmp_path, lake, monkeypatch):
         mart.select("city", "daily_max_temp_c", "current_temp_c", "landmark_count", "restaurant_count"),
         [("الأقصر", 31.5, 25.0, 2, 1)],
     )
+    with pytest.raises(SystemExit, match="quality_report: 3 checks failed"):
+        cli.main(["check", "--lake", lake.root, "--strict"])
+    cli.main(["compact", "--lake", lake.root])
+
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    monkeypatch.setenv(cli.WAREHOUSE_VARIABLE, url := "jdbc:derby:memory:command_line;create=true")
+    cli.main(["publish", "--lake", lake.root, "--connections", "1"])
+    assert_same_rows(Database(url).read_table(spark, "Bronze_hotel_data").select("NAME"), [("Nile",)])
+
+
+def test_only_a_strict_run_fails_on_bad_data(spark, tmp_path):
+    command = ["run", "stg_hotels", "--inputs", input_folder(tmp_path, bronze_hotels=[{"id": 1, "reviews": "many"}])]
+    cli.main(command)
+    with pytest.raises(SystemExit, match="stg_hotels: 1 source rows have unreadable values"):
+        cli.main([*command, "--strict"])

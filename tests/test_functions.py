@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import april, frame
@@ -74,15 +73,6 @@ def test_hours_ignore_the_daylight_saving_gap(spark):
     assert following == expected
 
 
-def test_strict_numbers_fail_on_unreadable_but_not_on_missing_text(spark):
-    def strict(price):
-        return numbers.or_zero(numbers.parse_price(price), price, strict=True)
-
-    assert evaluate(spark, strict, [None, "$80"]) == {None: 0.0, "$80": 80.0}
-    with pytest.raises(PySparkException, match="Not a number: free"):
-        evaluate(spark, strict, ["free"])
-
-
 def test_distance_holds_across_the_180th_meridian(spark):
     metres = spark.range(1).select(geo.haversine_m("0D", "179.5D", "0D", "-179.5D")).first()[0]
     assert metres == pytest.approx(111_194.93, abs=0.01)

@@ -1,17 +1,32 @@
 """Streams end as their definitions say, however payloads are batched, and across a stop with a replayed batch."""
 
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import add_file, april, assert_same_rows, defined, input_folder, payload, rows_of, sample_rows
+from tests.support import (
+    add_file,
+    april,
+    assert_same_rows,
+    current_block,
+    daily_block,
+    defined,
+    hourly_block,
+    input_folder,
+    payload,
+    place,
+    rows_of,
+    sample_rows,
+)
 from waymark import schemas
 from waymark.jobs import JOBS
 from waymark.sources import listings
-from waymark.streaming import feeds, places, runner
+from waymark.streaming import feeds, places, runner, silver
 
 STREAMED = ("bronze_weather", "bronze_landmarks", "api_responses", "listing_files")
 
@@ -96,9 +111,56 @@ def test_the_last_record_of_the_greatest_file_wins(interrupted, duck, sample):
 
 
 def test_bounded_state_survives_a_restart_and_drops_only_very_late_payloads(spark, tmp_path, lake):
-    folder = input_folder(tmp_path, bronze_weather=[payload(1, "A", april(24, 0, 30)), payload(2, None, april(24))])
+    first = [payload(1, "A", april(24, 0, 30)), payload(2, None, april(24)), payload(3, "A", datetime(2062, 4, 24))]
+    folder = input_folder(tmp_path, bronze_weather=first)
     feeds.stream_timely_payloads(spark, folder, lake.root)
-    add_file(folder, "bronze_weather", [payload(day, "A", april(day, 23)) for day in (10, 23, 24)])
-    add_file(folder, "bronze_landmarks", [payload(3, "A", april(24))])
+    late = [payload(hours, f"{hours} late", april(24, 0, 30) - timedelta(hours=hours)) for hours in (25, 47, 48)]
+    add_file(folder, "bronze_weather", late + [payload(day, "A", april(day, 23)) for day in (10, 23, 24)])
+    add_file(folder, "bronze_landmarks", [payload(4, "A", april(25))])
     admitted = feeds.stream_timely_payloads(spark, folder, lake.root)
-    assert_same_rows(admitted.select("feed", "payload_id"), [("weather", 1), ("weather", 23), ("landmarks", 3)])
+    assert_same_rows(admitted.select("payload_id"), [(1,), (4,), (23,), (25,), (47,), (48,)])
+    assert_same_rows(lake.ensure(feeds.POSTDATED).read().select("id"), [(3,)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_silver_refresh",
+        "stream_latest_conditions",
+        "stream_city_profile",
+        "stream_new_landmarks",
+        "stream_restaurant_upsert",
+    ],
+)
+def test_a_small_batch_writes_few_rows_to_large_tables(spark, tmp_path, lake, name):
+    blocks = {
+        "daily": daily_block({22: 20.0, 23: 21.0}),
+        "hourly": hourly_block(["2026-04-22T07:00"]),
+        "current": current_block(),
+        "results": [place("Gate")],
+    }
+
+    def rows_written(cities, hour):
+        for table in ("bronze_weather", "bronze_landmarks"):
+            add_file(folder, table, [payload(hour * 10_000 + n, str(n), april(22, hour), **blocks) for n in cities])
+        add_file(folder, "listing_files", [(f"{hour}.csv", "restaurants", "\n".join(["City", *map(str, cities)]))])
+        before = set(Path(lake.root).rglob("part-*.parquet"))
+        assert JOBS[name](spark, folder, lake.root).select("city").distinct().count() == 500
+        return sum(pq.read_metadata(path).num_rows for path in set(Path(lake.root).rglob("part-*.parquet")) - before)
+
+    folder = input_folder(tmp_path)
+    assert rows_written(range(500), hour=1) >= 500
+    assert 0 < rows_written(range(2), hour=2) <= 30
+
+
+def test_other_cities_lose_only_the_days_by_which_the_range_grew(spark, tmp_path, lake, monkeypatch):
+    monkeypatch.setattr(silver, "AMENDMENTS_PER_REWRITE", 2)
+    keys = [(city, april(day).date()) for city in "AB" for day in (22, 23, 24)]
+    stored = [(number, *key) for number, key in enumerate(keys)]
+    folder = input_folder(tmp_path, silver_daily=stored)
+    for number, (city, highs) in enumerate([("A", {22: 1.0}), ("B", {23: 2.0})]):
+        add_file(folder, "bronze_weather", [payload(number, city, april(22), daily=daily_block(highs))])
+        table = silver.stream_silver_refresh(spark, folder, lake.root)
+    expected = [("A", 22, 1.0), ("A", 24, None), ("B", 23, 2.0), ("B", 24, None)]
+    assert_same_rows(table.selectExpr("city", "day(date)", "temp_max"), expected)
+    assert not lake.table("silver", "silver_daily").version.withdrawn

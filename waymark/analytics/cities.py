@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,13 +35,10 @@ def nearest_city(places: DataFrame, place_id: str, locations: DataFrame) -> Data
     return nearest_within(places, cities, SEARCH_RADIUS_M, place_id, "city").drop("nearness_rank")
 
 
-def unified_profiles(
-    daily: DataFrame, current: DataFrame, landmarks: DataFrame, restaurants: DataFrame, aliases: DataFrame
-) -> DataFrame:
-    """The city mart with one row for all spellings of a city.
+def with_city_key(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Replace `city` by the key that all its spellings share.
 
     A name is folded and then looked up once in the alias list; an alias with several targets takes the least.
-    A landmark or restaurant listed under several spellings counts once.
     """
     targets = (
         aliases.select(fold("alias").alias("city"), fold("city").alias("target"))
@@ -48,11 +46,15 @@ def unified_profiles(
         .groupBy("city")
         .agg(F.min("target").alias("target"))
     )
+    folded = rows.withColumn("city", fold("city"))
+    return lookup(folded, targets, ["city"]).withColumn("city", F.coalesce("target", "city")).drop("target")
 
-    def unify(rows: DataFrame) -> DataFrame:
-        folded = rows.withColumn("city", fold("city"))
-        return lookup(folded, targets, ["city"]).withColumn("city", F.coalesce("target", "city"))
 
+def unified_profiles(
+    daily: DataFrame, current: DataFrame, landmarks: DataFrame, restaurants: DataFrame, aliases: DataFrame
+) -> DataFrame:
+    """The city mart with one row for all spellings of a city. A place listed under several spellings counts once."""
+    unify = partial(with_city_key, aliases=aliases)
     profiles = mart.destination_profiles(
         unify(daily),
         latest_per_key(unify(current), ["city"], ["ingested_at", "current_weather_id"]),

@@ -87,20 +87,36 @@ def value_frontier(hotels: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def amenity_prices(hotels: DataFrame) -> DataFrame:
-    """Per amenity: how many hotels have it, and the mean nightly price of those with and those without it."""
+    """Per amenity: how many hotels have it, and the mean nightly price of those with and those without it.
+
+    The prices without it are all prices less those with it. That is worked out for each order of magnitude, of
+    which a double has about 300, so that one huge price cannot swallow the others.
+    """
     offers = hotels.select(item_set("listed_amenities").alias("items"), F.expr(f"{_PRICE} AS price"))
+    offers = offers.withColumn("magnitude", F.expr("coalesce(int(log10(price)), 0)"))
     sums = [F.expr("count(*) AS hotels"), F.expr("count(price) AS priced"), F.expr("coalesce(sum(price), 0) AS total")]
-    everyone = offers.agg(*sums).first()
+    everyone = offers.groupBy("magnitude").agg(*sums).collect()
+    total_without = F.lit(0.0)
+    for band in everyone:
+        own = F.try_element_at("bands", F.lit(band.magnitude))
+        some_lack_it = F.zeroifnull(own["priced"]) < band.priced
+        total_without += F.when(some_lack_it, band.total - F.zeroifnull(own["total"])).otherwise(0)
+    priced_without = sum(band.priced for band in everyone) - F.col("priced")
     return (
-        offers.selectExpr("explode(items) AS amenity", "price")
-        .groupBy("amenity")
+        offers.selectExpr("explode(items) AS amenity", "magnitude", "price")
+        .groupBy("amenity", "magnitude")
         .agg(*sums)
+        .groupBy("amenity")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(magnitude, struct(priced, total)))) AS bands"),
+            *[F.sum(name).alias(name) for name in ("hotels", "priced", "total")],
+        )
         .select(
             "amenity",
             "hotels",
-            F.try_divide("hotels", F.lit(everyone.hotels)).alias("share"),
+            F.try_divide("hotels", F.lit(sum(band.hotels for band in everyone))).alias("share"),
             F.try_divide("total", "priced").alias("avg_price_with"),
-            F.try_divide(everyone.total - F.col("total"), everyone.priced - F.col("priced")).alias("avg_price_without"),
+            F.try_divide(total_without, priced_without).alias("avg_price_without"),
         )
     )
 

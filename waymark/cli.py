@@ -1,4 +1,4 @@
-"""The command line: `python -m waymark list | run | refresh | unused`."""
+"""The command line: `python -m waymark list | run | refresh | check | publish | compact | unused`."""
 
 from __future__ import annotations
 
@@ -11,15 +11,19 @@ from datetime import datetime
 
 from waymark import schemas
 from waymark.jobs import GROUPS, JOBS, jobs_in
-from waymark.plans.end_to_end import QUALITY_REPORT, refresh_everything
+from waymark.operators.checks import BadData
+from waymark.plans import compaction, publish, quality
+from waymark.plans.end_to_end import refresh_everything
 from waymark.plans.ingestion import LiveFeeds
-from waymark.plans.layers import register_layers
-from waymark.runtime import build_session
+from waymark.plans.strictness import bad_data_in
+from waymark.runtime import StepsFailed, build_session
 from waymark.sources import http
+from waymark.sources.jdbc import Database
 from waymark.sources.tables import Lake
-from waymark.streaming.runner import CATCH_UP, StreamOptions
+from waymark.streaming.runner import StreamOptions
 
 KEY_VARIABLE = "WAYMARK_PLACES_KEY"
+WAREHOUSE_VARIABLE = "WAYMARK_WAREHOUSE_URL"
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
@@ -34,9 +38,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
     offered = {
         "output": arguments.lake,
         "run_time": arguments.run_time,
-        "options": StreamOptions(arguments.interval, arguments.files_per_batch, arguments.buckets),
+        "strict": arguments.strict,
+        "options": StreamOptions(arguments.interval, arguments.files_per_batch),
     }
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    if arguments.strict and "strict" not in taken:
+        raise SystemExit(f"{arguments.job} has no strict form")
     result = job(build_session(arguments.master), arguments.inputs, **taken)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -52,16 +59,33 @@ def _refresh(arguments: argparse.Namespace) -> None:
     lake = Lake(build_session(arguments.master), arguments.lake)
     locations = lake.spark.read.schema(schemas.ddl(schemas.LOCATIONS)).parquet(arguments.locations)
     exports = {"restaurants": arguments.restaurants_csv, "hotels": arguments.hotels_csv}
-    refresh_everything(lake, LiveFeeds(locations, services, exports), arguments.run_time)
-    if arguments.register:
-        register_layers(lake)
-    lake.table(*QUALITY_REPORT).read().orderBy("passed", "model", "check_name").show(100, truncate=False)
+    refresh_everything(lake, LiveFeeds(locations, services, exports), arguments.run_time, arguments.strict)
+    lake.table(*quality.QUALITY_REPORT).read().orderBy("passed", "model", "check_name").show(100, truncate=False)
+
+
+def _check(arguments: argparse.Namespace) -> None:
+    lake = Lake(build_session(arguments.master), arguments.lake)
+    models = quality.stored_models(lake)
+    quality.key_violations(models).show(100, truncate=False)
+    quality.keep_report(lake, models, arguments.strict).orderBy("passed", "model").show(100, truncate=False)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    if not (url := os.environ.get(WAREHOUSE_VARIABLE)):
+        raise SystemExit(f"Set {WAREHOUSE_VARIABLE} to the warehouse's JDBC URL")
+    sources = publish.operational_tables(Lake(build_session(arguments.master), arguments.lake))
+    publish.publish_to_database(Database(url, connections=arguments.connections), sources).show(100, truncate=False)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    lake = Lake(build_session(arguments.master), arguments.lake)
+    compaction.compact_logs(lake, arguments.run_time, arguments.file_mb * 2**20).show(100)
 
 
 def _list_unused(arguments: argparse.Namespace) -> None:
     for table in Lake(build_session(arguments.master), arguments.lake).tables():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in [*table.unused_folders(), *table.unused_versions()]:
+            print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,25 +101,37 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     run.add_argument("--interval", help="streams: keep running at this interval, such as '20 minutes'")
     run.add_argument("--files-per-batch", type=int, help="streams: the most files in one micro-batch")
-    run.add_argument("--buckets", type=int, default=CATCH_UP.buckets, help="streams: partitions of a new keyed table")
 
     refresh = commands.add_parser("refresh", help="fetch the live feeds and carry them through to the checked mart")
     refresh.set_defaults(command=_refresh)
-    refresh.add_argument("--lake", required=True, help="where all tables are kept")
     refresh.add_argument("--locations", required=True, help="Parquet data with city, lat and lon")
     refresh.add_argument("--forecast-url", required=True, help="endpoint of the forecast service")
     refresh.add_argument("--places-url", required=True, help=f"endpoint of the place search; key in ${KEY_VARIABLE}")
     refresh.add_argument("--restaurants-csv", required=True, help="file, folder or pattern of the restaurant export")
     refresh.add_argument("--hotels-csv", required=True, help="file, folder or pattern of the hotel export")
-    refresh.add_argument("--register", action="store_true", help="make the models readable in SQL as layer.model")
 
-    unused = commands.add_parser("unused", help="list the folders that no table of a lake needs any more")
+    check = commands.add_parser("check", help="check the models as they are stored, and list their repeated keys")
+    check.set_defaults(command=_check)
+
+    copy = commands.add_parser("publish", help=f"copy the operational tables to the database at ${WAREHOUSE_VARIABLE}")
+    copy.set_defaults(command=_publish)
+    copy.add_argument("--connections", type=int, default=Database.connections, help="the most to open at a time")
+
+    compact = commands.add_parser("compact", help="merge the small files of the payload logs' closed days")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--file-mb", type=int, default=compaction.FILE_BYTES // 2**20, help="size of a merged file")
+
+    unused = commands.add_parser("unused", help="list the folders and files that no table of a lake needs any more")
     unused.set_defaults(command=_list_unused)
-    unused.add_argument("--lake", required=True, help="where the tables are kept")
 
-    for command in (run, refresh):
+    on_a_lake = (refresh, check, copy, compact, unused)
+    for command in on_a_lake:
+        command.add_argument("--lake", required=True, help="where the tables are kept")
+    for command in (run, refresh, check):
+        command.add_argument("--strict", action="store_true", help="fail on bad input or a failed check")
+    for command in (run, refresh, compact):
         command.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    for command in (run, refresh, unused):
+    for command in (run, *on_a_lake):
         command.add_argument("--master", help="Spark master, if not given by spark-submit")
     return parser
 
@@ -105,4 +141,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("waymark").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (BadData, StepsFailed) as failure:
+        if causes := bad_data_in(failure):
+            raise SystemExit("\n".join(map(str, causes))) from None
+        raise

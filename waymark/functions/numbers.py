@@ -35,11 +35,3 @@ def price_digits(text: Column) -> Column:
 def parse_price(text: Column) -> Column:
     """The number in a price such as 'EGP 1,250.50', or null if it has no digit or several dots."""
     return _finite_double(price_digits(text))
-
-
-def or_zero(value: Column, text: Column, strict: bool = False) -> Column:
-    """A value parsed from `text`, with 0 for null. If `strict`, unreadable text fails the job instead."""
-    if strict:
-        complaint = F.raise_error(F.concat(F.lit("Not a number: "), text))
-        value = F.coalesce(value, F.when(text.isNotNull(), complaint))
-    return F.coalesce(value, F.lit(0.0))

@@ -8,12 +8,13 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from waymark.analytics import catalogue, cities, forecasts, hotels, places, sketches, weather
+from waymark.analytics import catalogue, cities, forecasts, hotels, places, positions, sketches, weather
 from waymark.learning import climates, cuisines, hotel_prices, rain
 from waymark.plans import (
     audits,
     backfill,
     end_to_end,
+    freshness,
     ingestion,
     landing,
     layers,
@@ -23,6 +24,7 @@ from waymark.plans import (
     recovery,
     silver,
     snapshots,
+    strictness,
 )
 from waymark.streaming import feeds, profiles
 from waymark.streaming import places as live_places
@@ -35,7 +37,7 @@ GROUPS = {
     "Ingestion": (landing, snapshots, ingestion),
     "Silver tables": (silver, quarantine, backfill, recovery),
     "Warehouse and models": (publish, layers, end_to_end),
-    "Checks and audits": (quality, audits),
+    "Checks and audits": (quality, strictness, freshness, audits, positions),
     "Streams": (live_silver, feeds, live_weather, live_places, profiles),
     "Reports": (cities, hotels, places, catalogue, weather, forecasts, sketches),
     "Learned models": (hotel_prices, cuisines, rain, climates),

@@ -19,10 +19,15 @@ NAME = "hotel_price_model"
 
 TRAIT_SLOTS = 512
 RIDGE = 0.005
-# Prices beyond these quantiles are mostly misread text, such as a range whose digits ran together.
+# Training prices beyond these quantiles are mostly misread text, such as a range whose digits ran together.
 TRUSTED_QUANTILES = (0.01, 0.99)
 # An area's own price level counts half once it has this many priced hotels.
 AREA_PRIOR_HOTELS = 3
+FINITE_EXPONENT = 700
+
+
+def _within(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {low}D), {high}D)"
 
 
 def _with_features(hotels: DataFrame) -> DataFrame:
@@ -54,18 +59,16 @@ def predict_prices(hotels: DataFrame) -> DataFrame:
     if bounds is None:
         return rows.selectExpr(*result, "double(NULL) AS predicted_price")
 
-    def trusted(log_price: str) -> str:
-        return f"least(greatest({log_price}, {bounds[0]}D), {bounds[1]}D)"
-
-    training = rows.where(is_training).withColumn("label", F.expr(trusted("ln(final_price)")))
+    training = rows.where(is_training).withColumn("label", F.expr(_within("ln(final_price)", *bounds)))
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(training)
     levels = (
         model.transform(training)
         .groupBy("area")
         .agg(F.expr(f"sum(label - prediction) / (count(*) + {AREA_PRIOR_HOTELS}) AS level"))
     )
+    log_price = _within("prediction + coalesce(level, 0)", -FINITE_EXPONENT, FINITE_EXPONENT)
     return lookup(model.transform(rows).select(*result, "area", "prediction"), levels, ["area"]).selectExpr(
-        *result, f"exp({trusted('prediction + coalesce(level, 0)')}) AS predicted_price"
+        *result, f"exp({log_price}) AS predicted_price"
     )
 
 

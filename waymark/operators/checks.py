@@ -8,6 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class BadData(ValueError):
+    """A strict task met input that breaks its rules, and left its table as it was."""
+
+    def __init__(self, task: str, offenders: int, reason: str):
+        super().__init__(f"{task}: {offenders} {reason}")
+        self.offenders = offenders
+
+
+def require_none(task: str, offenders: int, reason: str) -> None:
+    """Fail a strict task if it has any offenders."""
+    if offenders:
+        raise BadData(task, offenders, reason)
+
+
 def null_values(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """One row of `column_name` and `row_id` for every null in the given columns."""
     null_columns = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in columns)

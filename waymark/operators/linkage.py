@@ -13,24 +13,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.geo import chord_m, squared_length
+from waymark.functions.geo import chord_m, haversine_m, squared_length
 from waymark.operators.components import add_component
 from waymark.operators.dedup import top_per_key
 from waymark.operators.joins import lookup, union_all
 from waymark.operators.proximity import SLACK_M, count_within, cube_of, cubes_in_reach, located, nearest_within
-from waymark.runtime import checkpoint
+from waymark.runtime import checkpoint, spread, stored
 
 WITNESSES = 16
 
-# With more patches than this in one cube, names are matched by signature instead of being compared.
-COMPARED_NAMES = 512
-# The number of deletion signatures grows with the square of a name's length, so longer names are cut into pieces.
-LONG_NAME = 40
-
 
 def _into_patches(points: DataFrame, radius_m: float, on: Sequence[str]) -> DataFrame:
     """Add each point's `patch`, named after its least id, and `patch_size`. A patch's points agree in `on`."""
@@ -114,79 +110,57 @@ def density_clusters(
     )
 
 
-def _deletions(names: DataFrame, max_edits: int) -> DataFrame:
-    """One `signature` for every way to delete up to `max_edits` letters."""
-    rows = names.selectExpr("*", "name AS variant", "1 AS cut")
-    for _ in range(max_edits):
-        rows = rows.withColumn("cut", F.expr("explode(sequence(cut, length(variant) + 1))"))
-        rows = rows.withColumn("variant", F.expr("overlay(variant PLACING '' FROM cut FOR 1)"))
-    return rows.selectExpr(*names.columns, "xxhash64(variant) AS signature")
-
+def _with_signatures(patches: DataFrame, max_edits: int) -> DataFrame:
+    """One row for each distinct choice of up to `max_edits` letters `dropped` from a name.
 
-def _pieces(names: DataFrame, max_edits: int) -> DataFrame:
-    """Signatures from cutting the shorter of two names into one piece more than there are edits.
-
-    One piece then escapes every edit, and stands in the other name shifted by at most `max_edits` letters.
+    Its `signature` stands for all the letters that are left, in any order. Two names within `max_edits` share
+    exactly one signature for which they dropped no letter in common. What they have alike cancels out, so a shared
+    prefix brings no names together, and the number of signatures depends on the alphabet and not on the length.
     """
-    signature = "xxhash64(shorter, piece, substr(name, 1 + piece * width + shift, width))"
-    return (
-        names.withColumn("shorter", F.expr(f"explode(sequence(length(name) - {max_edits}, length(name)))"))
-        .withColumn("width", F.expr(f"shorter DIV {max_edits + 1}"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, {max_edits}))"))
-        .withColumn("shift", F.expr(f"explode(sequence(-{max_edits}, {max_edits}))"))
-        .selectExpr(*names.columns, f"{signature} AS signature")
-    )
+    letters = "sort_array(transform(split(name, ''), letter -> shiftright(xxhash64(letter), 24)))"
+    rows = patches.selectExpr("*", f"{letters} AS spare", "CAST(array() AS array<bigint>) AS dropped")
+    rows = rows.withColumn("signature", F.expr("aggregate(spare, 0L, (total, letter) -> total + letter)"))
+    for _ in range(max_edits):
+        rows = rows.withColumn("letter", F.expr("explode(array_append(array_distinct(spare), NULL))")).selectExpr(
+            *patches.columns,
+            "coalesce(slice(spare, int(array_position(spare, letter)) + 1, size(spare)), array()) AS spare",
+            "IF(letter IS NULL, dropped, array_append(dropped, letter)) AS dropped",
+            "signature - coalesce(letter, 0) AS signature",
+        )
+    return rows.drop("spare")
 
 
-def _with_signatures(patches: DataFrame, crowded: DataFrame | None, max_edits: int) -> DataFrame:
-    """One row per `signature`, such that two names within `max_edits` of each other in one cube always share one.
+def _similar_names_nearby(members: DataFrame, radius_m: float, max_edits: int) -> DataFrame:
+    """Each pair of patches with similar names that may hold two points within the radius, once.
 
-    Outside the crowded cubes all names have the same signature.
+    A pair is `proven` if the two points that name the patches are that close.
     """
-    if crowded is None:
-        return patches.selectExpr("*", "0L AS signature")
-    names = lookup(patches, crowded, ["cube"], "left_semi")
-    return union_all(
-        [
-            _with_signatures(lookup(patches, crowded, ["cube"], "left_anti"), None, max_edits),
-            _deletions(names.where(F.length("name") <= LONG_NAME + max_edits), max_edits),
-            _pieces(names.where(F.length("name") > LONG_NAME), max_edits),
-        ]
-    )
-
-
-def _similar_names_nearby(members: DataFrame, radius_m: float, max_edits: int, compared_names: int) -> DataFrame:
-    """Pairs of a `patch` and an `other_name` within `max_edits` of its own that may occur within its reach."""
     # A patch's other points may lie up to a radius from the one that names it.
-    extent = F.expr(f"IF(patch_size > 1, {radius_m}, 0)")
-    patches, reach = located(members.where("id = patch")).withColumn("extent", extent), 3 * radius_m + SLACK_M
-    homes = patches.withColumn("cube", F.expr(cube_of(2 * reach)))
-    crowded = homes.groupBy("cube").count().where(F.col("count") > compared_names)
-    crowded = None if crowded.isEmpty() else crowded
-    visitors = _with_signatures(patches.withColumn("cube", cubes_in_reach(reach)), crowded, max_edits)
-    residents = _with_signatures(homes, crowded, max_edits).selectExpr(
-        "cube", "signature", *[f"{column} AS other_{column}" for column in ("name", "extent", "x", "y", "z")]
-    )
+    extent, reach = f"IF(patch_size > 1, {radius_m}, 0) AS extent", 3 * radius_m + SLACK_M
+    patches = located(members.where("id = patch").selectExpr("patch", "name", "latitude", "longitude", extent))
+    signed = _with_signatures(spread(patches, "patch"), max_edits)
+    corners = [cube_of(4 * reach, shift=corner) for corner in product((-reach, reach), repeat=3)]
+    visitors = signed.selectExpr("*", f"explode(array_distinct(array({', '.join(corners)}))) AS cube")
+    others = [f"{column} AS other_{column}" for column in (*patches.columns, "dropped")]
+    residents = signed.selectExpr("signature", f"{cube_of(4 * reach)} AS cube", *others)
     apart = f"sqrt({squared_length('{axis} - other_{axis}')}) - extent - other_extent"
-    near = F.expr(f"{apart} <= {radius_m + SLACK_M}")
-    similar = F.expr(f"name = other_name OR levenshtein(name, other_name, {max_edits}) >= 0")
-    matches = lookup(visitors, residents, ["signature", "cube"], "inner", near & similar)
-    return matches.select("patch", "other_name").distinct()
-
-
-def name_clusters(
-    points: DataFrame,
-    radius_m: float,
-    max_edits: int,
-    witnesses: int = WITNESSES,
-    compared_names: int = COMPARED_NAMES,
-) -> DataFrame:
+    condition = f"""patch < other_patch AND NOT arrays_overlap(dropped, other_dropped)
+        AND {apart} <= {radius_m + SLACK_M} AND levenshtein(name, other_name, {max_edits}) >= 0"""
+    proven = haversine_m("latitude", "longitude", "other_latitude", "other_longitude") <= radius_m
+    pairs = lookup(visitors, residents.hint("merge"), ["signature", "cube"], "inner", F.expr(condition))
+    return pairs.select("patch", "name", "other_patch", "other_name", proven.alias("proven"))
+
+
+def name_clusters(points: DataFrame, radius_m: float, max_edits: int, witnesses: int = WITNESSES) -> DataFrame:
     """Each point's `id` and `cluster`, where points within the radius link if `name` differs by few edits."""
     members = _into_patches(points, radius_m, ["name"])
-    similar = checkpoint(_similar_names_nearby(members, radius_m, max_edits, compared_names))
+    pairs = stored(_similar_names_nearby(members, radius_m, max_edits))
+    open_pairs = pairs.where("NOT proven")
+    sought = open_pairs.select("patch", "other_name").union(open_pairs.select("other_patch", "name")).distinct()
 
     def seek(probes: DataFrame) -> DataFrame:
-        return lookup(probes.drop("name"), similar, ["patch"], "inner").withColumnRenamed("other_name", "name")
+        return lookup(probes.drop("name"), sought, ["patch"], "inner").withColumnRenamed("other_name", "name")
 
-    linker = _Linker(members, radius_m, witnesses, ["name"], seek)
-    return linker.clusters(members, linker.contacts().select("patch", "other_patch")).select("id", "cluster")
+    linker, ends = _Linker(members, radius_m, witnesses, ["name"], seek), ["patch", "other_patch"]
+    links = pairs.where("proven").select(ends).union(linker.contacts().select(ends))
+    return linker.clusters(members, links).select("id", "cluster")

@@ -1,10 +1,9 @@
 """For each row, the rows of its group with the most similar set of items, by Jaccard similarity.
 
-Equal sets are searched for once. A small group is one block, in which the result is exact. A large group is
-sorted several times, each time by another random order of the items, so that similar sets tend to fall side by
-side, and is cut into blocks of bounded size. A set that is still short of partners afterwards is searched for
-exactly, by prefix filtering (Bayardo, Ma and Srikant, WWW 2007). So every row gets as many partners as it can
-have, each with its exact similarity; only in a large group may a partner fall short of the very best.
+Equal sets are searched for once. A group's sets are sorted several times, each time by another random order of the
+items, so that similar sets tend to fall side by side, and each is compared with the others in its block of the
+sorted list. Every set therefore costs a fixed number of comparisons, whatever the size of its group. Similarities
+are exact; the search is approximate, in that a set may miss a partner with which it never shared a block.
 """
 
 from __future__ import annotations
@@ -18,57 +17,36 @@ from waymark.operators.joins import lookup, union_all
 from waymark.operators.ordering import number_rows
 from waymark.runtime import checkpoint
 
-SMALL_GROUP = 256
-BLOCK_SIZE = 48
-ORDERINGS = 12
+BLOCK_SIZE = 64
+ORDERINGS = 16
 
 _SET = ("set_id", "items", "ids")
+_BLOCK = ("group", "ordering", "block")
 
 
-def _meet(left: DataFrame, right: DataFrame, keys: list[str], condition: str, threshold: float) -> DataFrame:
-    """The pairs of sets that share `keys`, meet the condition and are similar enough."""
-    others = right.selectExpr(*keys, *[f"{name} AS other_{name}" for name in _SET])
-    pairs = lookup(left, others, keys, "inner", F.expr(condition))
-    return (
-        with_costly_columns(pairs, shared=F.expr("size(array_intersect(items, other_items))"))
-        .withColumn("similarity", F.expr("shared / (size(items) + size(other_items) - shared)"))
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _within_blocks(sets: DataFrame, keys: list[str], threshold: float) -> DataFrame:
-    """Compare two sets of a block once, and offer each to the other."""
-    both_ways = "array(struct(set_id, other_ids), struct(other_set_id AS set_id, ids AS other_ids))"
-    return _meet(sets, sets, keys, "set_id < other_set_id", threshold).selectExpr(f"inline({both_ways})", "similarity")
-
-
-def _sorted_blocks(sets: DataFrame, block_size: int) -> DataFrame:
-    shuffled = sets.selectExpr("*", f"explode(sequence(1, {ORDERINGS})) AS ordering").withColumn(
+def _sorted_blocks(sets: DataFrame, block_size: int, orderings: int) -> DataFrame:
+    shuffled = sets.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").withColumn(
         "sort_key", F.expr("sort_array(transform(items, item -> hash(ordering, item)))")
     )
-    numbered = number_rows(shuffled, ["group", "ordering", "sort_key", "set_id"], "place")
-    return numbered.selectExpr("group", *_SET, f"place DIV {block_size} AS block")
+    numbered = number_rows(shuffled, ["sort_key", "set_id"], "place", keys=["group", "ordering"])
+    return numbered.selectExpr("group", "ordering", *_SET, f"(place - 1) DIV {block_size} AS block")
 
 
-def _rarest_items(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row per set and `item` among its rarest: enough of them that two similar sets must share one."""
-    held = sets.selectExpr("group", "set_id", "explode(items) AS item")
-    ranked = (
-        lookup(held, held.groupBy("group", "item").count(), ["group", "item"])
-        .groupBy("set_id")
-        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS by_rarity"))
+def _within_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Compare two sets of a block once, and if they are similar enough, offer each to the other."""
+    others = blocks.selectExpr(*_BLOCK, *[f"{name} AS other_{name}" for name in _SET])
+    pairs = lookup(blocks, others, _BLOCK, "inner", F.expr("set_id < other_set_id"))
+    both_ways = "array(struct(set_id, other_ids), struct(other_set_id AS set_id, ids AS other_ids))"
+    return (
+        with_costly_columns(pairs, shared=F.expr("size(array_intersect(items, other_items))"))
+        .withColumn("similarity", F.expr("shared / (size(items) + size(other_items) - shared)"))
+        .where(F.col("similarity") >= threshold)
+        .selectExpr(f"inline({both_ways})", "similarity")
     )
-    needed = f"size(items) - int(floor({threshold}D * size(items) - 1e-9))"
-    return sets.join(ranked, "set_id").selectExpr("group", *_SET, f"explode(slice(by_rarity, 1, {needed})) AS item")
-
-
-def _best_partners(pairs: DataFrame, count: int) -> DataFrame:
-    partners = pairs.selectExpr("set_id", "explode(other_ids) AS partner_id", "similarity").distinct()
-    return top_per_key(partners, ["set_id"], [F.desc("similarity"), "partner_id"], count, "place")
 
 
 def most_similar_sets(
-    rows: DataFrame, count: int, threshold: float, small_group: int = SMALL_GROUP, block_size: int = BLOCK_SIZE
+    rows: DataFrame, count: int, threshold: float, block_size: int = BLOCK_SIZE, orderings: int = ORDERINGS
 ) -> DataFrame:
     """For rows of `id`, `group` and distinct `items`: up to `count` rows of `id`, `partner_id` and `similarity`.
 
@@ -78,29 +56,16 @@ def most_similar_sets(
     rows = checkpoint(rows.where("size(items) > 0").selectExpr("id", "group", hashed))
     # A row cannot be its own partner, so each set needs one partner more than a row does.
     wanted = count + 1
-    sets = (
+    sets = checkpoint(
         top_per_key(rows, ["group", "items"], ["id"], wanted, "place")
         .groupBy("group", "items")
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("ids"))
     )
-    sizes = sets.groupBy("group").agg((F.count("*") > small_group).alias("in_large_group"))
-    sets = checkpoint(lookup(sets, sizes, ["group"]))
-    small, large = sets.where("NOT in_large_group"), sets.where("in_large_group")
-
     equals = sets.selectExpr("set_id", "ids AS other_ids", "1D AS similarity")
-    pairs = [equals, _within_blocks(small, ["group"], threshold)]
-    if not large.isEmpty():
-        pairs.append(_within_blocks(_sorted_blocks(large, block_size), ["group", "block"], threshold))
-        found = checkpoint(_best_partners(union_all(pairs), wanted))
-        rarest = checkpoint(_rarest_items(large, threshold))
-        short = rarest.join(found.where(F.col("place") == wanted), "set_id", "left_anti")
-        pairs = [
-            found.selectExpr("set_id", "array(partner_id) AS other_ids", "similarity"),
-            _meet(short, rarest, ["group", "item"], "set_id != other_set_id", threshold),
-        ]
-
+    pairs = union_all([equals, _within_blocks(_sorted_blocks(sets, block_size, orderings), threshold)])
+    partners = pairs.selectExpr("set_id", "explode(other_ids) AS partner_id", "similarity").distinct()
     best = (
-        _best_partners(union_all(pairs), wanted)
+        top_per_key(partners, ["set_id"], [F.desc("similarity"), "partner_id"], wanted, "place")
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(place, partner_id, similarity))) AS partners"))
     )

@@ -6,30 +6,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.operators.joins import union_all
 from waymark.plans import layout, mart
 from waymark.plans.ingestion import LiveFeeds, RecordedFeeds, ingest_all
 from waymark.plans.landing import REPLAY_KEY
-from waymark.plans.layers import build_layers
-from waymark.plans.publish import publish_all
-from waymark.plans.quality import check_models
+from waymark.plans.layers import build_layers, build_model_layers, catalog_report
+from waymark.plans.publish import operational_tables, publish_all
+from waymark.plans.quality import keep_report
 from waymark.plans.silver import refresh_all
+from waymark.runtime import checkpoint
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.tables import Lake
 
-QUALITY_REPORT = ("reports", "quality_report")
 
-
-def refresh_everything(lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime) -> DataFrame:
+def refresh_everything(
+    lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime, strict: bool = False
+) -> DataFrame:
     """Carry the feeds through every layer to the mart, store the check report, and return the stored mart.
 
-    Each stage reads what the one before has committed. A failed check is recorded and stops nothing.
+    Each stage reads what the one before has committed. Bad input and failed checks are recorded, and stop the run
+    only if it is `strict`.
     """
-    ingest_all(lake, feeds, run_time)
-    refresh_all(lake, run_time)
-    operational = (*layout.SNAPSHOT_TABLES.values(), *layout.SILVER_TABLES)
-    published = publish_all(lake, {spec.name: lake.ensure(spec).read() for spec in operational})
-    models = build_layers(lake, published, run_time)
-    lake.table(*QUALITY_REPORT).overwrite(check_models(models))
+    ingest_all(lake, feeds, run_time, strict)
+    refresh_all(lake, run_time, strict=strict)
+    models = build_layers(lake, publish_all(lake, operational_tables(lake)), run_time, strict=strict)
+    keep_report(lake, models, strict)
     return models[mart.NAME]
 
 
@@ -39,7 +40,19 @@ def full_refresh(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     access_key: str = REPLAY_KEY,
+    strict: bool = False,
 ) -> DataFrame:
     """Run every stage from the recorded answers and CSV exports to the checked city mart, and return the mart."""
     lake = layout.open_lake(spark, folder, output, [*layout.BRONZE_TABLES, *layout.SILVER_TABLES])
-    return refresh_everything(lake, RecordedFeeds(folder, access_key), run_time)
+    return refresh_everything(lake, RecordedFeeds(folder, access_key), run_time, strict)
+
+
+def rebuild_catalog_models(
+    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Build the models from the stored tables, then by a full refresh, and show what SQL finds after each build."""
+    root, reports = Lake(spark, output).root, []
+    for number, build in enumerate((build_model_layers, full_refresh), start=1):
+        build(spark, folder, root, run_time)
+        reports.append(checkpoint(catalog_report(spark).selectExpr(f"{number} AS build", "*")))
+    return union_all(reports)

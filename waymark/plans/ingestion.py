@@ -55,7 +55,9 @@ class LiveFeeds:
         return listings.read_export_files(spark, self.export_paths[export.feed], export)
 
 
-def ingest_all(lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime) -> dict[str, Load]:
+def ingest_all(
+    lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime, strict: bool = False
+) -> dict[str, Load]:
     """Run two chains side by side: weather then landmarks, and restaurants then hotels.
 
     A failure ends its own chain only, and is raised once the other has finished. Any task may be run again.
@@ -66,7 +68,7 @@ def ingest_all(lake: Lake, feeds: RecordedFeeds | LiveFeeds, run_time: datetime)
 
     def exports() -> dict[str, Load]:
         return {
-            f"load_{export.feed}_csv": reload_snapshot(lake, export, feeds.files(lake.spark, export), run_time)
+            f"load_{export.feed}_csv": reload_snapshot(lake, export, feeds.files(lake.spark, export), run_time, strict)
             for export in (listings.RESTAURANTS, listings.HOTELS)
         }
 
@@ -92,7 +94,8 @@ def ingestion_run(
     output: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     access_key: str = REPLAY_KEY,
+    strict: bool = False,
 ) -> DataFrame:
     """Land both services and reload both snapshots, and account for the rows of each task."""
     lake = open_lake(spark, folder, output, BRONZE_TABLES)
-    return ingestion_report(spark, ingest_all(lake, RecordedFeeds(folder, access_key), run_time))
+    return ingestion_report(spark, ingest_all(lake, RecordedFeeds(folder, access_key), run_time, strict))

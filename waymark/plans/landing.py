@@ -125,12 +125,16 @@ def land_answers(lake: Lake, feed: str, locations: DataFrame, responses: DataFra
 def fetch_and_land(lake: Lake, service: http.Service, locations: DataFrame, run_time: datetime) -> Load:
     """Ask a service about every listed city that has no payload yet today, log the answers and land them.
 
-    A city whose request fails stays due, so the next run asks again.
+    A city whose request fails stays due, so the next run asks again. Its answer then gets a higher id, and so
+    counts as the later one even under the same run time.
     """
     today = days(run_time.date(), run_time.date())
     done = lake.ensure(PAYLOAD_TABLES[service.feed]).read(today).select("city").distinct()
-    answers = http.fetch(locations.join(done, "city", "left_anti"), service, run_time)
-    log = lake.ensure(RESPONSE_LOG).append(answers)
+    log = lake.ensure(RESPONSE_LOG)
+    logged = last_id(log, "response_id")
+    fetched = checkpoint(http.fetch(locations.join(done, "city", "left_anti"), service, run_time))
+    answers, count = number_as_stored(fetched, "response_id", start=logged + 1)
+    log.append(answers, last_id=logged + count)
     return land_answers(lake, service.feed, locations, log.read(today))
 
 

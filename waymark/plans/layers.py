@@ -1,4 +1,4 @@
-"""Storing the staging models and the mart as tables, by layer and name."""
+"""Storing the staging models and the mart as tables, which SQL finds by layer and name."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.operators.checks import require_none
 from waymark.operators.joins import union_all
 from waymark.plans import mart, staging
 from waymark.runtime import run_concurrently
+from waymark.sources.files import Folder
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.tables import Lake, Table
 
@@ -35,31 +37,53 @@ class Layers:
         """The table of the model with this name."""
         return lake.table(self.of(model), model)
 
+    def store(self, lake: Lake, model: str, rows: DataFrame) -> DataFrame:
+        """Replace a model's table, point the SQL name `<layer>.<model>` at it, and return the stored rows."""
+        layer, table = self.of(model), self.table(lake, model).overwrite(rows)
+        (folder,) = table.data_folders()
+        source = Folder(lake.spark, folder).full_path()
+        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        lake.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{model}` AS SELECT * FROM parquet.`{source}`")
+        return table.read()
+
 
 LAYERS = Layers()
 
 
-def store_model(lake: Lake, model: staging.StagingModel, source: DataFrame, layers: Layers = LAYERS) -> DataFrame:
-    """Build a staging model, replace its table, and return the stored rows."""
-    return layers.table(lake, model.name).overwrite(model.build(source)).read()
+def store_model(
+    lake: Lake, model: staging.StagingModel, source: DataFrame, layers: Layers = LAYERS, strict: bool = False
+) -> DataFrame:
+    """Build a staging model and store it. With `strict`, any source row that offends the model fails the build."""
+    if strict and model.offends:
+        require_none(model.name, source.where(model.offends()).count(), "source rows have unreadable values")
+    return layers.store(lake, model.name, model.build(source))
 
 
 def build_layers(
-    lake: Lake, sources: Mapping[str, DataFrame], run_time: datetime, layers: Layers = LAYERS
+    lake: Lake, sources: Mapping[str, DataFrame], run_time: datetime, layers: Layers = LAYERS, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Store the six staging models side by side, then the mart built from them. Returns the stored rows by name."""
-    steps = {model.name: partial(store_model, lake, model, sources[model.source], layers) for model in staging.MODELS}
+    store = partial(store_model, lake, layers=layers, strict=strict)
+    steps = {model.name: partial(store, model, sources[model.source]) for model in staging.MODELS}
     stored = run_concurrently(lake.spark, steps)
     profiles = mart.build_mart([stored[model.name] for model in mart.INPUTS], run_time)
-    return {**stored, mart.NAME: layers.table(lake, mart.NAME).overwrite(profiles).read()}
+    return {**stored, mart.NAME: layers.store(lake, mart.NAME, profiles)}
 
 
-def register_layers(lake: Lake, layers: Layers = LAYERS) -> None:
-    """Make the stored models readable in SQL as `<layer>.<model>`, creating each layer's database if absent."""
-    for name in MODEL_NAMES:
-        layer, (folder,) = layers.of(name), layers.table(lake, name).data_folders()
-        lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        lake.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{folder}`")
+def catalog_report(spark: SparkSession, layers: Layers = LAYERS) -> DataFrame:
+    """One row per model as SQL finds it by name: its size, its columns, its newest row and the mart's places."""
+
+    def describe(model: str) -> DataFrame:
+        rows, is_mart = spark.table(f"`{layers.of(model)}`.`{model}`"), model == mart.NAME
+        return rows.selectExpr(
+            f"'{layers.of(model)}.{model}' AS sql_name",
+            "count(*) AS row_count",
+            f"'{','.join(rows.columns)}' AS column_names",
+            f"{'CAST(NULL AS timestamp_ntz)' if is_mart else 'max(ingested_at)'} AS last_ingested_at",
+            f"{'coalesce(sum(landmark_count + restaurant_count), 0)' if is_mart else 'bigint(NULL)'} AS place_count",
+        )
+
+    return union_all(map(describe, MODEL_NAMES))
 
 
 def layers_report(models: Mapping[str, DataFrame], layers: Layers = LAYERS) -> DataFrame:
@@ -100,9 +124,9 @@ def stg_landmarks(spark: SparkSession, folder: str, output: str | None = None) -
     return _stored(spark, folder, output, staging.LANDMARKS)
 
 
-def stg_hotels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stg_hotels(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Store one priced, scored and ranked row per hotel name and position."""
-    return _stored(spark, folder, output, staging.HOTELS)
+    return store_model(Lake(spark, output), staging.HOTELS, staging.HOTELS.read(spark, folder), strict=strict)
 
 
 def stg_restaurants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -115,12 +139,16 @@ def city_destination_profile(
 ) -> DataFrame:
     """Store the city mart: forecast, current conditions, and landmark and restaurant counts per city."""
     profiles = mart.build_mart(mart.staged_inputs(spark, folder), run_time)
-    return LAYERS.table(Lake(spark, output), mart.NAME).overwrite(profiles).read()
+    return LAYERS.store(Lake(spark, output), mart.NAME, profiles)
 
 
 def build_model_layers(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Store all staging models and the mart in dependency order, and describe the stored tables."""
     sources = {model.source: model.read(spark, folder) for model in staging.MODELS}
-    return layers_report(build_layers(Lake(spark, output), sources, run_time))
+    return layers_report(build_layers(Lake(spark, output), sources, run_time, strict=strict))

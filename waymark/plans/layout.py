@@ -42,8 +42,8 @@ def open_lake(spark: SparkSession, folder: str, output: str | None, specs: Itera
     return lake
 
 
-def last_id(table: Table) -> int:
+def last_id(table: Table, column: str = "id") -> int:
     """A number that no stored id exceeds. Jobs commit it with their rows, so a table is scanned for it only once."""
     if "last_id" in table.properties:
         return table.properties["last_id"]
-    return table.read().agg(F.max("id")).first()[0] or 0
+    return table.read().agg(F.max(column)).first()[0] or 0

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.operators.checks import count_violations, null_values, repeated_keys
+from waymark.operators.checks import count_violations, null_values, repeated_keys, require_none
+from waymark.operators.columns import conform
 from waymark.operators.joins import union_all
 from waymark.plans import mart, staging
-from waymark.runtime import run_concurrently
+from waymark.plans.layers import LAYERS, Layers
+from waymark.sources.tables import Lake
+
+QUALITY_REPORT = ("reports", "quality_report")
 
 # Per model: the columns that must be filled, and the key that must be unique.
 RULES = {
@@ -19,6 +22,18 @@ RULES = {
     mart.NAME: (("city",), {"city": "city"}),
 }
 
+VIOLATIONS = {
+    "model": "string",
+    "city": "string",
+    "key_time": "timestamp_ntz",
+    "name": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "restaurant_source_id": "bigint",
+    "row_count": "bigint",
+}
+_VIOLATION_COLUMNS = {"daily_date": "key_time", "date": "key_time", "landmark_name": "name", "hotel_key": "name"}
+
 
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared check. The model's size stands beside it, since an empty table passes everything."""
@@ -28,6 +43,29 @@ def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def keep_report(lake: Lake, models: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
+    """Run every check and store the report. With `strict`, fail afterwards if a check has."""
+    report = lake.table(*QUALITY_REPORT).overwrite(check_models(models)).read()
+    if strict:
+        failed = sorted(f"{check.model}.{check.check_name}" for check in report.where("NOT passed").collect())
+        require_none("quality_report", len(failed), f"checks failed ({', '.join(failed)})")
+    return report
+
+
+def stored_models(lake: Lake, layers: Layers = LAYERS) -> dict[str, DataFrame]:
+    """The seven models as they are stored now."""
+    return {name: layers.table(lake, name).read() for name in RULES}
+
+
+def key_violations(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Every key that several rows of a model hold. Columns outside the model's key are null."""
+    repeats = {name: repeated_keys(models[name], key) for name, (_, key) in RULES.items()}
+    return union_all(
+        conform(keys.withColumnsRenamed(_VIOLATION_COLUMNS).withColumn("model", F.lit(name)), VIOLATIONS)
+        for name, keys in repeats.items()
+    )
+
+
 def repeated_source_keys(model: staging.StagingModel, source: DataFrame) -> DataFrame:
     """The keys that several source rows hold, with the row that the model keeps.
 
@@ -51,12 +89,14 @@ def repeated_source_keys(model: staging.StagingModel, source: DataFrame) -> Data
     )
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the seven models and report the outcome of all 29 checks, failed or not."""
-    steps = {model.name: partial(model.build, model.read(spark, folder)) for model in staging.MODELS}
-    models = run_concurrently(spark, steps)
-    profiles = mart.destination_profiles(*[models[model.name] for model in mart.INPUTS])
-    return check_models({**models, mart.NAME: profiles})
+def quality_report(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Keep and return the outcome of all 29 checks on the seven models. With `strict`, then fail if any has failed.
+
+    No check reads a rank or an average, so those are not worked out.
+    """
+    models = {model.name: model.latest(spark, folder) for model in staging.MODELS}
+    profiles = mart.destination_profiles(*mart.staged_inputs(spark, folder))
+    return keep_report(Lake(spark, output), {**models, mart.NAME: profiles}, strict)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +122,9 @@ def _repeats(spark: SparkSession, folder: str, model: staging.StagingModel) -> D
 
 
 def check_current_grain(spark: SparkSession, folder: str) -> DataFrame:
-    """The cities with more than one stored observation, and how many each has."""
-    return _repeats(spark, folder, staging.CURRENT)
+    """The cities and days of ingestion with more than one stored observation."""
+    history = staging.CURRENT.clean(staging.CURRENT.read(spark, folder))
+    return repeated_keys(history, {"city": "city", "ingest_day": "to_date(ingested_at)"})
 
 
 def check_daily_grain(spark: SparkSession, folder: str) -> DataFrame:

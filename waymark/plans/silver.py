@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.times import wall_clock
+from waymark.operators.checks import require_none
 from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
 from waymark.operators.joins import align_by_key, lookup, union_all
@@ -31,6 +32,9 @@ T = TypeVar("T")
 
 LOOKBACK = timedelta(days=1)
 
+TIME_RANGE = tuple(f"CAST({end}(array_{end}(elements.date)) AS timestamp_ntz)" for end in ("min", "max"))
+"""Aggregates for the earliest and the latest time that decoded payloads are about."""
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -134,7 +138,7 @@ def prepare_batch(table: Table, decoded: DataFrame) -> Batch:
     usable = payloads.with_elements(decoded)
     measures = ["count(*)", "count_if(elements IS NULL)", "coalesce(max(array_size(elements)), 0)"]
     if "date" in table.version.schema:
-        measures += [f"CAST({end}(array_{end}(elements.date)) AS timestamp_ntz)" for end in ("min", "max")]
+        measures += TIME_RANGE
 
     def number_arrivals() -> tuple[DataFrame, int]:
         in_order = usable.orderBy("ingested_at", "payload_id").select("payload_id")
@@ -185,15 +189,17 @@ def for_each_table(
 
 
 def refresh_tables(
-    lake: Lake, tables: Sequence[SilverTable], run_time: datetime, strict: bool = False
+    lake: Lake, tables: Sequence[SilverTable], run_time: datetime, strict: bool = False, skip: DataFrame | None = None
 ) -> dict[str, Refresh]:
     """Refresh silver tables from the lake's bronze payloads; doing so again changes only ids.
 
     Unusable payloads are quarantined. With `strict` they also fail their table's refresh, before it changes.
+    Payloads whose `id` is in `skip` are not read.
     """
 
     def recent(feed: str) -> DataFrame:
-        return within_lookback(lake.ensure(layout.PAYLOAD_TABLES[feed]).read(lookback_days(run_time)), run_time)
+        bronze = within_lookback(lake.ensure(layout.PAYLOAD_TABLES[feed]).read(lookback_days(run_time)), run_time)
+        return bronze if skip is None else bronze.join(skip, "id", "left_anti")
 
     def refresh(silver: SilverTable, decoded: DataFrame) -> Refresh:
         table = lake.ensure(silver.spec)
@@ -203,26 +209,27 @@ def refresh_tables(
             "before": table.read,
         }
         batch, _, before = run_concurrently(lake.spark, steps).values()
-        if strict and batch.payloads_rejected:
-            raise ValueError(f"{batch.payloads_rejected} payloads have an unusable '{silver.block.name}' block")
+        if strict:
+            reason = f"payloads have an unusable '{silver.block.name}' block"
+            require_none(f"refresh_{silver.spec.name}", batch.payloads_rejected, reason)
         apply_batch(table, silver, batch, run_time)
         return Refresh(batch.payloads_read, batch.payloads_rejected, batch.old_last_id, before, table.read())
 
     return for_each_table(lake.spark, tables, recent, refresh)
 
 
-def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime) -> Refresh:
+def refresh_table(lake: Lake, silver: SilverTable, run_time: datetime, strict: bool = False) -> Refresh:
     """Refresh a single silver table."""
-    return refresh_tables(lake, [silver], run_time)[silver.spec.name]
+    return refresh_tables(lake, [silver], run_time, strict)[silver.spec.name]
 
 
-def refresh_all(lake: Lake, run_time: datetime, resume: bool = False) -> dict[str, Refresh]:
+def refresh_all(lake: Lake, run_time: datetime, resume: bool = False, strict: bool = False) -> dict[str, Refresh]:
     """Refresh the four silver tables. With `resume`, skip those that a stopped run with this run time finished."""
 
     def finished(silver: SilverTable) -> bool:
         return lake.ensure(silver.spec).properties.get("refreshed_for") == run_time.isoformat()
 
-    return refresh_tables(lake, [silver for silver in TABLES if not (resume and finished(silver))], run_time)
+    return refresh_tables(lake, [silver for silver in TABLES if not (resume and finished(silver))], run_time, strict)
 
 
 def refresh_report(spark: SparkSession, refreshes: Mapping[str, Refresh]) -> DataFrame:
@@ -261,45 +268,67 @@ def preview_daily_deletes(stored: DataFrame, bronze: DataFrame, run_time: dateti
     )
 
 
-def _refreshed(spark: SparkSession, folder: str, output: str | None, silver: SilverTable, at: datetime) -> DataFrame:
+def _refreshed(
+    spark: SparkSession, folder: str, output: str | None, silver: SilverTable, at: datetime, strict: bool
+) -> DataFrame:
     lake = layout.open_lake(spark, folder, output, [layout.PAYLOAD_TABLES[silver.block.feed], silver.spec])
-    return refresh_table(lake, silver, at).after
+    return refresh_table(lake, silver, at, strict).after
 
 
 def refresh_silver_daily(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the date range that the last day's forecasts cover in the daily table, and return the table."""
-    return _refreshed(spark, folder, output, DAILY, run_time)
+    return _refreshed(spark, folder, output, DAILY, run_time, strict)
 
 
 def refresh_silver_hourly(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the time range that the last day's forecasts cover in the hourly table, and return the table."""
-    return _refreshed(spark, folder, output, HOURLY, run_time)
+    return _refreshed(spark, folder, output, HOURLY, run_time, strict)
 
 
 def refresh_silver_current(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Store each city's newest observation as that day's row of the conditions history, and return the table."""
-    return _refreshed(spark, folder, output, CURRENT, run_time)
+    return _refreshed(spark, folder, output, CURRENT, run_time, strict)
 
 
 def refresh_silver_landmarks(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the recent landmarks of the cities searched in the last day, and return the table."""
-    return _refreshed(spark, folder, output, LANDMARKS, run_time)
+    return _refreshed(spark, folder, output, LANDMARKS, run_time, strict)
 
 
 def transformation_run(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Refresh all four silver tables and account for every payload and row."""
     lake = layout.open_lake(spark, folder, output, [*layout.PAYLOAD_TABLES.values(), *layout.SILVER_TABLES])
-    return refresh_report(spark, refresh_all(lake, run_time))
+    return refresh_report(spark, refresh_all(lake, run_time, strict=strict))
 
 
 def refresh_delete_preview(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.times import wall_clock
+from waymark.operators.checks import require_none
 from waymark.operators.columns import conform
 from waymark.operators.ordering import number_as_stored
 from waymark.plans.landing import Load
@@ -30,11 +31,13 @@ def preview_snapshot(files: DataFrame, export: listings.Export, run_time: dateti
     return rows
 
 
-def reload_snapshot(lake: Lake, export: listings.Export, files: DataFrame, run_time: datetime) -> Load:
+def reload_snapshot(
+    lake: Lake, export: listings.Export, files: DataFrame, run_time: datetime, strict: bool = False
+) -> Load:
     """Replace a bronze snapshot with the accepted records of its export, and quarantine the rest.
 
     Ids number the records from 1 by file name and place in the file. Everything is read and validated before
-    the table changes, so a failed load leaves the old snapshot in place.
+    the table changes, so a failed load leaves the old snapshot in place. With `strict`, any reject fails it.
     """
     table = lake.ensure(SNAPSHOT_TABLES[export.feed])
     before = table.read()
@@ -43,25 +46,36 @@ def reload_snapshot(lake: Lake, export: listings.Export, files: DataFrame, run_t
     def keep_rejects() -> tuple[int, int]:
         quarantine_records(lake, export, parsed)
         rejects = parsed.where("reason IS NOT NULL")
-        return tuple(rejects.agg(F.count("record_number"), F.expr("count_if(record_number IS NULL)")).first())
+        whole_files = F.expr("count(DISTINCT IF(record_number IS NULL, file_name, NULL))")
+        return tuple(rejects.agg(F.count("record_number"), whole_files).first())
 
     steps = {"rejects": keep_rejects, "snapshot": lambda: _snapshot_of(parsed, export, run_time)}
     (records_rejected, files_rejected), (rows, count) = run_concurrently(lake.spark, steps).values()
+    if strict:
+        require_none(f"load_{export.feed}_csv", records_rejected + files_rejected, "records or files are rejected")
     after = table.overwrite(rows).read()
     return Load(before, after, after, count, records_rejected, files_rejected)
 
 
 def load_restaurants_csv(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Reload the restaurant snapshot from the CSV exports and return the new table."""
-    lake = open_lake(spark, folder, output, [BRONZE_RESTAURANTS])
-    return reload_snapshot(lake, listings.RESTAURANTS, read_input(spark, folder, "listing_files"), run_time).after
+    lake, files = open_lake(spark, folder, output, [BRONZE_RESTAURANTS]), read_input(spark, folder, "listing_files")
+    return reload_snapshot(lake, listings.RESTAURANTS, files, run_time, strict).after
 
 
 def load_hotels_csv(
-    spark: SparkSession, folder: str, output: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Reload the hotel snapshot from the CSV exports and return the new table. Prices and reviews stay text."""
-    lake = open_lake(spark, folder, output, [BRONZE_HOTELS])
-    return reload_snapshot(lake, listings.HOTELS, read_input(spark, folder, "listing_files"), run_time).after
+    lake, files = open_lake(spark, folder, output, [BRONZE_HOTELS]), read_input(spark, folder, "listing_files")
+    return reload_snapshot(lake, listings.HOTELS, files, run_time, strict).after

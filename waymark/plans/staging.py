@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schemas
-from waymark.functions.numbers import or_zero, parse_number, parse_price
+from waymark.functions.numbers import parse_number, parse_price
 from waymark.functions.text import first_segment, hyphenate_list, or_unknown
 from waymark.operators.columns import conform, with_costly_columns
 from waymark.operators.dedup import latest_per_key
@@ -32,6 +32,7 @@ class StagingModel:
 
     `clean` keeps source columns that the stored model leaves out, for the reports that need them; Spark prunes
     whichever go unused. `grain` names the key's SQL expressions, and `required` the columns that must be filled.
+    `offends` tells the source rows that fail a strict build.
     """
 
     name: str
@@ -42,6 +43,7 @@ class StagingModel:
     required: Sequence[str]
     enrich: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     parses_text: bool = False
+    offends: Callable[[], Column] | None = None
 
     @property
     def row_id(self) -> str:
@@ -119,11 +121,11 @@ def add_rank_in_category(latest: DataFrame, history: DataFrame) -> DataFrame:
     return number_rows(grouped, ["landmark_id"], "rank_in_category", keys=["city", "category_group"])
 
 
-def clean_hotels(source: DataFrame, strict: bool = False) -> DataFrame:
+def clean_hotels(source: DataFrame) -> DataFrame:
     """Hotel listings with tidy text, nightly prices as numbers, and a score of reviews times rating.
 
-    A missing or unreadable number counts as 0, so taxes can be negative. With `strict`, unreadable text fails
-    the job. `listed_amenities` is the amenity list with its commas intact.
+    A missing or unreadable number counts as 0, so taxes can be negative. `listed_amenities` is the amenity list
+    with its commas intact.
     """
     reviews = F.col("reviews")
     final, base = F.col("rate_per_night_lowest"), F.col("rate_per_night_before_taxes_and_fees")
@@ -133,12 +135,12 @@ def clean_hotels(source: DataFrame, strict: bool = False) -> DataFrame:
         "link_for_the_hotel": or_unknown("link"),
         "check_in_time": or_unknown("check_in_time"),
         "check_out_time": or_unknown("check_out_time"),
-        "weighted_score": or_zero(parse_number(reviews), reviews, strict) * F.zeroifnull("overall_rating"),
+        "weighted_score": F.zeroifnull(parse_number(reviews)) * F.zeroifnull("overall_rating"),
         "amenities": hyphenate_list("listed_amenities"),
         "excluded_amenities": hyphenate_list("excluded_amenities"),
         "nearby_places": first_segment("nearby_places"),
-        "final_price": or_zero(parse_price(final), final, strict),
-        "base_price": or_zero(parse_price(base), base, strict),
+        "final_price": F.zeroifnull(parse_price(final)),
+        "base_price": F.zeroifnull(parse_price(base)),
     }
     return (
         conform(source, schemas.HOTELS)
@@ -148,6 +150,16 @@ def clean_hotels(source: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def has_unreadable_number() -> Column:
+    """Holds for a bronze hotel listing with a price or review count that is filled but would count as 0."""
+    parsers = {
+        "reviews": parse_number,
+        "rate_per_night_lowest": parse_price,
+        "rate_per_night_before_taxes_and_fees": parse_price,
+    }
+    return F.greatest(*[F.isnotnull(name) & parse(F.col(name)).isNull() for name, parse in parsers.items()])
+
+
 def recommendation_order() -> list[Column]:
     """The order in which hotels are recommended. It leaves no ties."""
     return [F.desc("weighted_score"), F.asc("hotel_id")]
@@ -221,6 +233,7 @@ HOTELS = StagingModel(
     source="bronze_hotels",
     clean=clean_hotels,
     enrich=add_recommended_rank,
+    offends=has_unreadable_number,
     grain={"hotel_key": "lower(hotel_name)", "latitude": "latitude", "longitude": "longitude"},
     columns=(
         "hotel_id", "type", "hotel_name", "link_for_the_hotel", "latitude", "longitude", "check_in_time",

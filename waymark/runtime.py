@@ -128,9 +128,11 @@ class StepsFailed(RuntimeError):
         super().__init__(f"failed: {', '.join(errors)}; finished: {', '.join(finished) or 'none'}{details}")
 
 
-def run_concurrently(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Submit independent Spark jobs side by side and wait for all of them, even if one fails."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+def run_concurrently(
+    spark: SparkSession, steps: Mapping[str, Callable[[], T]], at_once: int | None = None
+) -> dict[str, T]:
+    """Submit independent Spark jobs side by side, all or `at_once` of them, and wait for all, even if one fails."""
+    with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
     errors = {name: error for name, future in futures.items() if (error := future.exception()) is not None}
     if errors:

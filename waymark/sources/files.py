@@ -26,6 +26,10 @@ class Folder:
         """The last path element of everything that matches a glob pattern."""
         return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or []]
 
+    def sizes(self, pattern: str) -> list[int]:
+        """The size in bytes of every file that matches a glob pattern."""
+        return [match.getLen() for match in self._files.globStatus(self._child(pattern)) or []]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does."""
         matches = self._files.globStatus(self._child(pattern))

@@ -96,7 +96,7 @@ def place_service(endpoint: str, access_key: str | None, language: str = "ar", *
 
 
 def fetch(locations: DataFrame, service: Service, run_time: datetime) -> DataFrame:
-    """One answer per location, in the columns of `schemas.RESPONSES`.
+    """One answer per location, in the columns of `schemas.RESPONSES` but for the id.
 
     Every action on the result sends the requests again, so write it out once and work on the stored rows.
     """
@@ -111,7 +111,6 @@ def fetch(locations: DataFrame, service: Service, run_time: datetime) -> DataFra
 
     requests = locations.select("city", "lat", "lon").repartition(service.tasks, "city")
     return requests.mapInArrow(ask_all, "city string, status int, body string").select(
-        F.xxhash64(F.lit(service.feed), "city", wall_clock(run_time)).alias("response_id"),
         F.lit(service.feed).alias("feed"),
         "city",
         wall_clock(run_time).alias("answered_at"),

@@ -2,7 +2,8 @@
 
 Every export has its own header, in any order and with any columns left out, and a faulty file must be rejected
 whole. Spark's CSV reader binds all files to one column order and cannot report an unclosed quote, so files are
-read as text and split into records and fields by column expressions.
+read as text and split into records and fields by column expressions. A file on disk is never held whole: its lines
+are read in parallel and gathered into pieces of a few thousand.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waymark import schemas
 from waymark.functions.numbers import parse_integer, parse_number
+from waymark.runtime import stored
 
 # The field values that mean "no value".
 NULL_TOKENS = (
@@ -32,6 +34,9 @@ _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+PIECE_LINES = 2048
+_RECORDS_PER_SHUFFLED_ROW = 128
+
 _PARSERS = {"bigint": parse_integer, "double": parse_number}
 
 
@@ -85,12 +90,74 @@ HOTELS = Export(
 )
 
 
-def read_export_files(spark: SparkSession, path: str, export: Export) -> DataFrame:
-    """The UTF-8 files at a path or pattern as rows of `file_name`, `feed` and `content`."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(export.feed).alias("feed"),
-        F.col("value").alias("content"),
+def _records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def _ends_in_quotes(records: Column | str) -> Column:
+    return F.coalesce(~F.try_element_at(records, F.lit(-1)).rlike(_CLOSED_RECORD), F.lit(False))
+
+
+def _read_chunks(spark: SparkSession, path: str, lines_each: int) -> DataFrame:
+    """The files' lines, joined into the `text` of a `chunk` of about `lines_each`.
+
+    The sizes vary, so that records of several lines cannot straddle every border.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS n", "value"
+    )
+    number = f"(n + pmod(hash(n DIV {lines_each}), {lines_each})) DIV {lines_each}"
+    text = F.expr(r"array_join(sort_array(collect_list(struct(n, value))).value, '\n') || '\n' AS text")
+    return stored(lines.groupBy("file_name", F.expr(f"struct(file_block_start, {number}) AS chunk")).agg(text))
+
+
+def _plan_pieces(chunks: DataFrame) -> DataFrame:
+    """For each chunk: its `piece`, the `records_before` it, its file's `header`, and whether that is `unclosed`.
+
+    A chunk cannot know if it starts inside quotes, so it is read both ways. If both end alike, that settles the
+    state after it; otherwise it keeps or flips the state before it. One that starts inside quotes joins the piece
+    before it.
+    """
+    read = chunks.withColumns({"a": _records(F.col("text")), "b": _records(F.concat(F.lit('"'), "text"))})
+    opens, stays_open = _ends_in_quotes("a").alias("opens"), _ends_in_quotes("b").alias("stays_open")
+    counts = [F.expr("size(a) AS if_outside"), F.expr("size(b) - 1 AS if_inside"), F.expr("get(a, 0) AS first")]
+    in_order = Window.partitionBy("file_name").orderBy("chunk")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = F.last(F.expr("IF(opens = stays_open, int(opens) + flips, NULL)"), True).over(in_order)
+    return (
+        read.select("file_name", "chunk", opens, stays_open, *counts)
+        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(in_order))
+        .withColumn("ends_inside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
+        .withColumn("inside", F.lag("ends_inside", 1, False).over(in_order))
+        .withColumn("unclosed", F.last("ends_inside").over(whole_file))
+        .withColumn("records", F.expr("IF(inside, if_inside, if_outside)"))
+        .select(
+            "file_name",
+            "chunk",
+            F.count_if(F.expr("unclosed OR NOT inside")).over(in_order).alias("piece"),
+            (F.sum("records").over(in_order) - F.col("records")).alias("records_before"),
+            F.first("first", True).over(whole_file).alias("header"),
+            "unclosed",
+        )
+    )
+
+
+def read_export_files(spark: SparkSession, path: str, export: Export, piece_lines: int = PIECE_LINES) -> DataFrame:
+    """The UTF-8 files at a path or pattern, of any size, as rows of `file_name`, `feed` and `content`.
+
+    Each row is a piece of whole records under the file's header. `records_before` counts the file's data records
+    in earlier pieces, and `unclosed` says that the file ends inside quotes.
+    """
+    chunks = _read_chunks(spark, path, piece_lines)
+    planned = chunks.join(_plan_pieces(chunks), ["file_name", "chunk"])
+    pieces = planned.groupBy("file_name", "piece", "header", "unclosed")
+    text = F.expr("array_join(sort_array(collect_list(struct(chunk, text))).text, '') AS text")
+    return pieces.agg(text, F.min("records_before").alias("before")).selectExpr(
+        "file_name",
+        f"'{export.feed}' AS feed",
+        r"IF(before > 0, header || '\r\n' || text, text) AS content",
+        "int(greatest(before - 1, 0)) AS records_before",
+        "unclosed",
     )
 
 
@@ -109,28 +176,38 @@ def _without_null_token(text: Column) -> Column:
 
 def _split_files(files: DataFrame, export: Export) -> DataFrame:
     """One row per record, with the `places` of the export's columns in it; one row for a rejected file."""
+    if "records_before" not in files.columns:
+        files = files.withColumns({"records_before": F.lit(0), "unclosed": F.lit(False)})
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    split = files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    split = files.withColumn("lines", _records(text))
     known = f"array({', '.join(map(repr, export.columns))})"
     fault = (
-        F.when(~F.expr("try_element_at(lines, -1)").rlike(_CLOSED_RECORD), "unclosed_quote")
+        F.when(F.col("unclosed") | _ends_in_quotes("lines"), "unclosed_quote")
         .when(F.expr(f"size(array_except(header, {known})) > 0"), "unknown_header")
         .when(F.expr("size(array_distinct(header)) < size(header)"), "repeated_header")
     )
     judged = split.withColumn("header", _fields(F.get("lines", 0))).withColumns(
         {"places": F.expr(f"transform({known}, name -> int(array_position(header, name)) - 1)"), "file_fault": fault}
     )
-    records = "IF(file_fault IS NULL, slice(lines, 2, size(lines)), array(content))"
-    return judged.selectExpr("file_name", "places", "file_fault", f"posexplode({records}) AS (index, text)")
+    # Sorting samples its input first. Behind this shuffle, that does not read and split the files a second time.
+    size = _RECORDS_PER_SHUFFLED_ROW
+    batches = f"transform(sequence(0, size(lines), {size}), skipped -> slice(lines, skipped + 2, {size}))"
+    batches = f"posexplode(IF(file_fault IS NULL, {batches}, array(array(content)))) AS (batch, texts)"
+    return (
+        judged.selectExpr("file_name", "places", "file_fault", "records_before", batches)
+        .repartition("file_name", "records_before", "batch")
+        .selectExpr("*", "posexplode(texts) AS (place, text)")
+        .selectExpr("file_name", "places", "file_fault", f"records_before + batch * {size} + place AS index", "text")
+    )
 
 
 def parse_exports(files: DataFrame, export: Export) -> DataFrame:
     """The records of the export's files, in the order of file name and place in the file.
 
     Each row has `file_name`, `record_number` (from 1), the export's typed columns, and, if it is rejected, a
-    `reason` and its `raw_text`. A rejected file is one row without a record number. Records are shuffled before
-    their fields are read, so one very large file does not hold up the rest. Cache or checkpoint the result
+    `reason` and its `raw_text`. A rejected file is one row per piece, without a record number. Records are shuffled
+    before their fields are read, so one very large file does not hold up the rest. Cache or checkpoint the result
     before filtering it, or each filter will split the fields again.
     """
     records = _split_files(files.where(F.col("feed") == export.feed), export)

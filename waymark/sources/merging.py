@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from waymark.operators.columns import conform
 from waymark.operators.joins import lookup, union_all
 from waymark.runtime import cached
-from waymark.sources.tables import Partitions, Table
+from waymark.sources.tables import Lake, Partitions, Table, TableSpec
 
 
 def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> Partitions:
@@ -47,3 +50,35 @@ def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFram
         if touched:
             table.replace_partitions(touched, combine(union_all([table.read(touched), rows])), **properties)
     return touched
+
+
+@dataclass(frozen=True)
+class Summary:
+    """One row per key, for keys that have no day in them and so would spread any batch over all partitions.
+
+    Each batch is reduced and appended as a segment of its own, and segments are combined on reading. A segment is
+    folded together with the later ones once they hold as many rows as it does, so there are only ever a few, and a
+    large one is seldom rewritten. `combine` reduces any mix of stored and new rows to one row per key.
+    """
+
+    spec: TableSpec
+    combine: Callable[[DataFrame], DataFrame]
+
+    def table(self, lake: Lake) -> Table:
+        """The stored segments."""
+        return lake.ensure(replace(self.spec, schema={**self.spec.schema, "segment": "int"}, partition_by="segment"))
+
+    def read(self, lake: Lake) -> DataFrame:
+        """The current row of every key."""
+        return conform(self.combine(self.table(lake).read()), self.spec.schema)
+
+    def add(self, lake: Lake, rows: DataFrame, **properties: Any) -> None:
+        """Fold new rows in, in one commit."""
+        table = self.table(lake)
+        counted = table.properties.get("segment_rows", {})
+        labels = sorted(table.version.folders, key=int)
+        sizes = [counted.get(label) or table.read([(label, label)]).count() for label in labels]
+        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        folded = [(label, label) for label in labels[kept:]]
+        segment = self.combine(union_all([table.read(folded), rows])).withColumn("segment", F.lit(table.version.number))
+        table.replace_partitions(folded, segment, segment_rows=dict(zip(labels[:kept], sizes)), **properties)

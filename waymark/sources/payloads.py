@@ -35,15 +35,18 @@ def parse_object(text: Column | str, fields: str = "") -> Column:
     """`text` as a struct of `fields`; null unless it is one complete JSON object whose fields have those types.
 
     `from_json` ignores whatever follows the first value, so the text is parsed inside an envelope: it is
-    complete if exactly one object stands before the envelope's end mark.
+    complete if exactly one object stands before the envelope's end mark. The mark is the text's own hash, which
+    the text therefore cannot forge.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
-    members = ", ".join(filter(None, [fields, f"{_END_MARK}: boolean"]))
+    mark = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"body":['), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]}'))
+    members = ", ".join(filter(None, [fields, f"{_END_MARK}: string"]))
     parsed = F.from_json(envelope, f"body array<struct<{members}>>, error string", _STRICT_JSON)
 
     def content(whole: Column) -> Column:
         body = whole["body"]
-        return F.when(whole["error"].isNull() & (F.size(body) == 2) & F.get(body, 1)[_END_MARK], F.get(body, 0))
+        complete = whole["error"].isNull() & (F.size(body) == 2) & (F.get(body, 1)[_END_MARK] == mark)
+        return F.when(complete, F.get(body, 0))
 
     return F.get(F.transform(F.array(parsed), content), 0)
 
@@ -74,9 +77,15 @@ def _text_or_null(value: str) -> str:
     return f"schema_of_variant({value}) IN ('STRING', 'VOID')"
 
 
-def _lacks(value: str, path: str, keys: Iterable[str]) -> str:
-    """SQL that holds if there is an object at `path` and one of `keys` is absent from it."""
-    present = f"map_keys(try_variant_get({value}, '{path}', 'map<string, variant>'))"
+# Reasons are read from the text and not from a variant, which would refuse any payload that repeats a key.
+def _member(text: str, key: str, kind: str) -> str:
+    """SQL for one member of the JSON object in `text`; null if it is absent or not of that kind."""
+    return f"from_json({text}, '`{key}` {kind}').`{key}`"
+
+
+def _lacks(text: str, keys: Iterable[str], within: str | None = None) -> str:
+    """SQL that holds if `text`, or its member `within`, is an object from which one of `keys` is absent."""
+    present = f"map_keys({_member(text, within, 'map<string, string>')})" if within else f"json_object_keys({text})"
     return f"array_size(array_except(array({', '.join(map(repr, keys))}), {present})) > 0"
 
 
@@ -93,7 +102,7 @@ def _lenient_minute(value: Column) -> Column:
 class Block(ABC):
     """How one top-level key of a feed's payloads becomes rows.
 
-    The expressions read the column `block`, parsed as `json_type`, and the variant column `whole`.
+    The expressions read the column `block`, parsed as `json_type`, and the text `raw_data`.
     """
 
     name: str
@@ -150,13 +159,12 @@ class SeriesBlock(Block):
         return " AND ".join(conditions)
 
     def lacks_key(self) -> str:
-        return _lacks("whole", f"$.{self.name}", ["time", *self.measures])
+        return _lacks("raw_data", ["time", *self.measures], self.name)
 
     def has_short_array(self) -> str:
-        def length(key: str) -> str:
-            return f"array_size(try_variant_get(whole, '$.{self.name}.{key}', 'array<variant>'))"
-
-        return f"array_min(array({', '.join(map(length, self.measures))})) < {length('time')}"
+        arrays = f"struct<{', '.join(f'{key}: array<string>' for key in ['time', *self.measures])}>"
+        shorter = " OR ".join(f"array_size(series.{key}) < array_size(series.time)" for key in self.measures)
+        return f"exists(array({_member('raw_data', self.name, arrays)}), series -> {shorter})"
 
 
 @dataclass(frozen=True)
@@ -177,7 +185,7 @@ class ObservationBlock(Block):
         return " AND ".join(["elements[0].date IS NOT NULL", *numbers])
 
     def lacks_key(self) -> str:
-        return _lacks("whole", f"$.{self.name}", ["time", *self.measures])
+        return _lacks("raw_data", ["time", *self.measures], self.name)
 
 
 @dataclass(frozen=True)
@@ -215,10 +223,10 @@ class PlacesBlock(Block):
             AND greatest(abs(place.dist), abs(place.score), 0) < double('Infinity'))"""
 
     def lacks_key(self) -> str:
-        return f"""exists(try_variant_get(whole, '$.{self.name}', 'array<variant>'), place ->
-            {_lacks("place", "$", ["poi", "address", "position"])}
-            OR {_lacks("place", "$.poi", ["name"])}
-            OR {_lacks("place", "$.position", ["lat", "lon"])})"""
+        return f"""exists({_member("raw_data", self.name, "array<string>")}, place ->
+            {_lacks("place", ["poi", "address", "position"])}
+            OR {_lacks("place", ["name"], "poi")}
+            OR {_lacks("place", ["lat", "lon"], "position")})"""
 
 
 # The services' JSON keys and the columns they become.
@@ -303,7 +311,7 @@ def _reason(block: Block) -> Column:
         F.when(F.isnotnull(block.name), None)
         .when(F.expr("city IS NULL OR ingested_at IS NULL"), "no_origin")
         .when(parse_object("raw_data").isNull(), "not_json")
-        .when(F.expr(f"{_lacks('whole', '$', [block.name])} OR {block.lacks_key()}"), "missing_key")
+        .when(F.expr(f"{_lacks('raw_data', [block.name])} OR {block.lacks_key()}"), "missing_key")
         .when(F.expr(block.has_short_array()), "short_array")
         .otherwise("bad_value")
     )
@@ -319,7 +327,6 @@ def decode_together(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     return (
         _elements_if_usable(payloads, blocks)
         .withColumn("raw_data", F.expr(f"IF({unusable}, raw_data, NULL)"))
-        .withColumn("whole", F.try_parse_json("raw_data"))
         .select(
             F.expr("id AS payload_id"),
             "city",

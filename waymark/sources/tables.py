@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators.columns import conform, with_costly_columns
-from waymark.operators.joins import union_all
+from waymark.operators.joins import lookup, union_all
 from waymark.runtime import scratch_folder
 from waymark.schemas import Schema, ddl
 from waymark.sources.files import Folder
@@ -51,7 +51,8 @@ class TableSpec:
 class Version:
     """What a table consists of after one commit.
 
-    That is the written `folders` of each partition, and the rows at `base_path` outside `base_replaced`.
+    That is the written `folders` of each partition and the rows at `base_path` outside `base_replaced`, less the
+    rows whose id is in one of the partition's `withdrawn` folders.
     """
 
     number: int
@@ -62,6 +63,7 @@ class Version:
     base_path: str | None = None
     base_schema: Schema | None = None
     base_replaced: Partitions = ()
+    withdrawn: Mapping[str, list[str]] = field(default_factory=dict)
 
 
 class Table:
@@ -102,7 +104,8 @@ class Table:
         """Create the table unless it exists: empty, or as a copy of the Parquet data at `base_path`.
 
         The copy is made on write. A partition is read from `base_path` until it is first replaced, so starting
-        from a long history moves no data. The original is never changed, and must stay as it is.
+        from a long history moves no data. Only data whose columns need converting is copied whole, by the first
+        write, since no filter could reach its scan. The original is never changed, and must stay as it is.
         """
         if not self.exists:
             base_path = base_path and Folder(self.spark, base_path).full_path()
@@ -111,18 +114,18 @@ class Table:
 
     def data_folders(self, partitions: Partitions | None = None) -> list[str]:
         """The written folders that hold the given partitions, or all."""
-        return [
-            f"{self.path}/{folder}"
-            for label, folders in self.version.folders.items()
-            if partitions is None or _includes(partitions, label)
-            for folder in folders
-        ]
+        return self._paths(self.version.folders, partitions)
 
     def unused_folders(self) -> list[str]:
         """What earlier versions and stopped writes left behind. It may be deleted while no job uses the table."""
-        in_use = {folder.split("/")[1] for folders in self.version.folders.values() for folder in folders}
+        listed = [*self.version.folders.values(), *self.version.withdrawn.values()]
+        in_use = {folder.split("/")[1] for folders in listed for folder in folders}
         return [f"{self.path}/data/{name}" for name in self._folder.names("data/*") if name not in in_use]
 
+    def unused_versions(self) -> list[str]:
+        """The files of earlier versions. Opening a table lists them, so deleting them keeps that quick."""
+        return [f"{self.path}/versions/{name}" for name in sorted(self._folder.names("versions/*.json"))[:-1]]
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later commits do not change the returned DataFrame."""
         if not self.exists:
@@ -131,8 +134,11 @@ class Table:
         if folders := self.data_folders(partitions):
             parts.append(self.spark.read.schema(ddl(version.schema)).parquet(*folders))
         if version.base_path:
-            parts.append(self._read_base(partitions))
-        return union_all(parts) if parts else conform(self.spark.range(1).limit(0), version.schema)
+            parts.append(self._read_base(version, partitions))
+        rows = union_all(parts) if parts else conform(self.spark.range(1).limit(0), version.schema)
+        if withdrawn := self._paths(version.withdrawn, partitions):
+            return lookup(rows, self.spark.read.schema("id bigint").parquet(*withdrawn), ["id"], "left_anti")
+        return rows
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
         """Add rows, matched to the table's columns by name."""
@@ -145,11 +151,12 @@ class Table:
 
     def replace_partitions(self, partitions: Partitions, rows: DataFrame, **properties: Any) -> Table:
         """Drop the given partitions and add `rows`, in one commit."""
-        version = self.version
-        kept = {label: folders for label, folders in version.folders.items() if not _includes(partitions, label)}
-        replaced = _joined([*version.base_replaced, *partitions]) if version.base_path else []
-        without = replace(version, folders=kept, base_replaced=replaced)
-        return self._write(without, conform(rows, version.schema), properties)
+        return self._write(_without(self.version, partitions), conform(rows, self.version.schema), properties)
+
+    def amend(self, outdated: DataFrame, rows: DataFrame, **properties: Any) -> Table:
+        """Withdraw the stored rows `outdated` by their unique `id` and add `rows`, rewriting no partition."""
+        version = replace(self.version, withdrawn=self._add_folders(self.version.withdrawn, outdated))
+        return self._write(version, conform(rows, version.schema), properties)
 
     def commit(self, version: Version) -> None:
         """Make `version` the table's next version."""
@@ -158,26 +165,39 @@ class Table:
         self.version = version
 
     def _write(self, onto: Version, rows: DataFrame, properties: Mapping[str, Any]) -> Table:
+        if onto.base_path and onto.base_schema not in (None, onto.schema):
+            rows = union_all([rows, self._read_base(onto, None)])
+            onto = replace(onto, base_path=None, base_schema=None, base_replaced=())
+        folders = self._add_folders(onto.folders, rows)
+        self.commit(replace(onto, folders=folders, properties={**onto.properties, **properties}))
+        return self
+
+    def _add_folders(self, folders: Mapping[str, list[str]], rows: DataFrame) -> dict[str, list[str]]:
+        """Write rows, and return `folders` with the new folder of each of their partitions."""
         folder = f"data/{uuid.uuid4().hex}"
-        if onto.partition_by:
-            # Rebalancing gives files of even size: it splits a large partition among tasks and merges small ones.
-            labelled = rows.withColumn(_LABEL, F.expr(self._label)).hint("rebalance", _LABEL)
+        if self.version.partition_by:
+            labelled = self._deal_into_files(rows.withColumn(_LABEL, F.expr(self._label)), _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/{folder}")
             names = self._folder.names(f"{folder}/{_LABEL}=*")
             written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
         else:
             rows.write.parquet(f"{self.path}/{folder}")
             written = {NO_PARTITION: folder}
-        grown = {label: [*onto.folders.get(label, []), added] for label, added in written.items()}
-        self.commit(replace(onto, folders={**onto.folders, **grown}, properties={**onto.properties, **properties}))
-        return self
+        return {**folders, **{label: [*folders.get(label, []), added] for label, added in written.items()}}
+
+    def _deal_into_files(self, rows: DataFrame, label: str) -> DataFrame:
+        """Rebalancing gives files of even size: it splits a large partition among tasks and merges small ones."""
+        return rows.hint("rebalance", label)
+
+    def _paths(self, folders: Mapping[str, list[str]], partitions: Partitions | None) -> list[str]:
+        labels = [label for label in folders if partitions is None or _includes(partitions, label)]
+        return [f"{self.path}/{folder}" for label in labels for folder in folders[label]]
 
     @property
     def _label(self) -> str:
         return f"coalesce(CAST({self.version.partition_by or 'NULL'} AS string), '{NO_PARTITION}')"
 
-    def _read_base(self, partitions: Partitions | None) -> DataFrame:
-        version = self.version
+    def _read_base(self, version: Version, partitions: Partitions | None) -> DataFrame:
         stored = self.spark.read.schema(ddl(version.base_schema or version.schema)).parquet(version.base_path)
         rows = conform(stored, version.schema)
         if partitions is None and not version.base_replaced:
@@ -189,6 +209,14 @@ class Table:
         return labelled.where(f"{wanted} AND {_lies_in(version.base_replaced)} IS NOT TRUE").drop(_LABEL)
 
 
+def _without(version: Version, partitions: Partitions) -> Version:
+    def others(folders: Mapping[str, list[str]]) -> dict[str, list[str]]:
+        return {label: own for label, own in folders.items() if not _includes(partitions, label)}
+
+    gone = _joined([*version.base_replaced, *partitions]) if version.base_path else []
+    return replace(version, folders=others(version.folders), withdrawn=others(version.withdrawn), base_replaced=gone)
+
+
 def _lies_in(partitions: Partitions) -> str:
     tests = ["IS NULL" if first == NO_PARTITION else f"BETWEEN '{first}' AND '{last}'" for first, last in partitions]
     return f"({' OR '.join(f'{_LABEL} {test}' for test in tests) or 'false'})"

@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schemas
+from waymark.functions.times import wall_clock
 from waymark.operators.dedup import first_per_key
-from waymark.plans.layout import BY_INGEST_DAY
-from waymark.sources.inputs import stream_input
+from waymark.plans.layout import BY_INGEST_DAY, QUARANTINE
+from waymark.runtime import cached
+from waymark.sources.inputs import DEFAULT_RUN_TIME, stream_input
 from waymark.sources.merging import insert_missing, merge
 from waymark.sources.tables import Lake, TableSpec
-from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, run_stream, run_writer
+from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, run_stream
 
 POLLING_WINDOW = "20 minutes"
-ALLOWED_LATENESS = "2 days"
+ALLOWED_LATENESS = timedelta(days=2)
+ALLOWED_LEAD = timedelta(days=3)
 DAILY_KEY = ["feed", "city", "ingest_day"]
 
 ADMITTED = TableSpec(
     LAYER, "admitted_payloads", {"feed": "string", "ingest_day": "date", **schemas.PAYLOADS}, BY_INGEST_DAY
 )
+TIMELY = replace(ADMITTED, name="timely_payloads")
+POSTDATED = TableSpec(QUARANTINE, "postdated_payloads", ADMITTED.schema, "feed")
 PAIRING = TableSpec(
     LAYER,
     "feed_pairing",
@@ -67,14 +75,27 @@ def admit_payloads(lake: Lake, batch: DataFrame) -> None:
     insert_missing(lake.ensure(ADMITTED), earliest, DAILY_KEY)
 
 
-def first_timely_payloads(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """A stream of the first payload per feed, city and day, ignoring days more than `lateness` behind the newest.
+def first_timely_payloads(stream: DataFrame, now: Column) -> DataFrame:
+    """A stream of the first payload per feed, city and day, and of all that are `postdated` by over `ALLOWED_LEAD`.
 
-    The watermark lets Spark forget a day's keys, so the state stays the size of a few days.
+    A watermark lets Spark forget a day's keys, so the state stays the size of a few days. Postdated payloads pass
+    it by, or one wrong year would make all others late. It trails the newest day by the lead and the lateness
+    allowed, and by one day more, because it counts from midnights and also drops a time equal to it.
     """
+    dated = with_ingest_day(stream).withColumn("postdated", F.col("ingested_at") > now + F.lit(ALLOWED_LEAD))
     # A watermark needs a zoned time. Counting from the day's number keeps the session's zone out of it.
-    dated = with_ingest_day(stream).withColumn("day_start", F.expr("timestamp_seconds(unix_date(ingest_day) * 86400L)"))
-    return dated.withWatermark("day_start", lateness).dropDuplicates(["feed", "city", "day_start"]).drop("day_start")
+    timely = dated.where("NOT postdated").withColumn("day", F.expr("timestamp_seconds(unix_date(ingest_day) * 86400L)"))
+    watched = timely.withWatermark("day", f"{(ALLOWED_LEAD + ALLOWED_LATENESS).days + 1} days")
+    return watched.dropDuplicates(["feed", "city", "day"]).drop("day").union(dated.where("postdated"))
+
+
+def keep_timely_payloads(lake: Lake, batch: DataFrame, batch_number: int) -> None:
+    """Append a batch of `first_timely_payloads`, the postdated ones to the quarantine. A replay adds nothing."""
+    with cached(batch, eager=True):
+        for spec, rows in ((TIMELY, batch.where("NOT postdated")), (POSTDATED, batch.where("postdated"))):
+            table = lake.ensure(spec)
+            if table.properties.get("last_batch") != batch_number and not rows.isEmpty():
+                table.append(rows, last_batch=batch_number)
 
 
 def pair_feeds(lake: Lake, batch: DataFrame) -> None:
@@ -127,13 +148,23 @@ def stream_once_per_day(
 
 
 def stream_timely_payloads(
-    spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Admit one payload per feed, city and day using bounded state, where payloads over two days late may go."""
-    root, admitted = Lake(spark, output).root, first_timely_payloads(both_payload_streams(spark, folder, options))
-    path = f"{root}/{LAYER}/timely_payloads"
-    run_writer(admitted.writeStream.format("parquet").option("path", path), f"{root}/progress/timely_payloads", options)
-    return spark.read.schema(admitted.schema).parquet(path).selectExpr(*DAILY_KEY, "id AS payload_id", "ingested_at")
+    """Admit one payload per feed, city and day using bounded state, where payloads over two days late may go.
+
+    Payloads dated over three days after the run time are quarantined. A job that runs at an interval moves its run
+    time on with the clock.
+    """
+    lake, now = Lake(spark, output), wall_clock(run_time)
+    if options.interval:
+        now += F.current_timestamp() - F.timestamp_seconds(F.lit(datetime.now().timestamp()))
+    stream = first_timely_payloads(both_payload_streams(spark, folder, options), now)
+    run_stream(lake, TIMELY.name, stream, lambda batch, number: keep_timely_payloads(lake, batch, number), options)
+    return lake.ensure(TIMELY).read().selectExpr(*DAILY_KEY, "id AS payload_id", "ingested_at")
 
 
 def stream_feed_pairing(

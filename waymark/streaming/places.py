@@ -15,8 +15,8 @@ from waymark.plans.quarantine import quarantine_records
 from waymark.runtime import cached
 from waymark.sources import listings, payloads
 from waymark.sources.inputs import stream_input
-from waymark.sources.merging import merge
-from waymark.sources.tables import Lake, Table, TableSpec
+from waymark.sources.merging import Summary
+from waymark.sources.tables import Lake, TableSpec
 from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, decode_batch, run_stream
 
 REGISTER = {
@@ -41,12 +41,28 @@ RESTAURANTS = {
 }
 
 
-def register_sightings(register: Table, batch: DataFrame, batch_number: int) -> None:
+def _add_up_sightings(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy("city", "landmark_name").agg(
+        F.expr("min(struct(first_seen, first_payload_id, first_category)) AS first"),
+        F.expr("max(last_seen) AS last_seen"),
+        F.expr("sum(sightings) AS sightings"),
+    )
+    return totals.select("city", "landmark_name", "first.*", "last_seen", "sightings")
+
+
+LANDMARK_REGISTER = Summary(TableSpec(LAYER, "landmark_register", REGISTER), _add_up_sightings)
+LIVE_RESTAURANTS = Summary(
+    TableSpec(LAYER, "restaurants", RESTAURANTS),
+    lambda rows: latest_per_key(rows, list(staging.RESTAURANTS.grain), ["file_name", "record_number"]),
+)
+
+
+def register_sightings(lake: Lake, batch: DataFrame, batch_number: int) -> None:
     """Add a batch's sightings to the register.
 
     Sums would double if a batch were replayed, so its number is committed together with its rows.
     """
-    if batch_number == register.properties.get("last_batch"):
+    if batch_number == LANDMARK_REGISTER.table(lake).properties.get("last_batch"):
         return
     keys = ["city", "landmark_name"]
     listed = staging.with_landmark_key(payloads.flatten(decode_batch(batch, payloads.RESULTS)))
@@ -59,25 +75,15 @@ def register_sightings(register: Table, batch: DataFrame, batch_number: int) ->
         "category AS first_category",
         "payload_id AS first_payload_id",
     )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(
-            F.expr("min(struct(first_seen, first_payload_id, first_category)) AS first"),
-            F.expr("max(last_seen) AS last_seen"),
-            F.expr("sum(sightings) AS sightings"),
-        )
-        return totals.select(*keys, "first.*", "last_seen", "sightings")
-
-    merge(register, sightings, combine, last_batch=batch_number)
+    LANDMARK_REGISTER.add(lake, sightings, last_batch=batch_number)
 
 
-def merge_restaurant_files(lake: Lake, table: Table, batch: DataFrame) -> None:
+def merge_restaurant_files(lake: Lake, batch: DataFrame) -> None:
     """Merge a batch of CSV files by key. The last record of the greatest file name wins, whenever it arrived."""
-    keys = list(staging.RESTAURANTS.grain)
     with cached(listings.parse_exports(batch, listings.RESTAURANTS)) as parsed:
         quarantine_records(lake, listings.RESTAURANTS, parsed)
         records = conform(staging.tidy_restaurants(parsed.where("reason IS NULL")), RESTAURANTS)
-        merge(table, records, lambda rows: latest_per_key(rows, keys, ["file_name", "record_number"]))
+        LIVE_RESTAURANTS.add(lake, records)
 
 
 def stream_new_landmarks(
@@ -85,11 +91,9 @@ def stream_new_landmarks(
 ) -> DataFrame:
     """Keep a register of when, and how often, each landmark was seen in each city."""
     lake = Lake(spark, output)
-    spec = TableSpec(LAYER, "landmark_register", REGISTER, options.bucketed_by("city", "landmark_name"))
-    register = lake.ensure(spec)
     stream = stream_input(spark, folder, "bronze_landmarks", options.files_per_batch)
-    run_stream(lake, spec.name, stream, partial(register_sightings, register), options)
-    return register.read().drop("first_payload_id")
+    run_stream(lake, LANDMARK_REGISTER.spec.name, stream, partial(register_sightings, lake), options)
+    return LANDMARK_REGISTER.read(lake).drop("first_payload_id")
 
 
 def stream_restaurant_upsert(
@@ -97,10 +101,8 @@ def stream_restaurant_upsert(
 ) -> DataFrame:
     """Start from the staged restaurants and merge CSV files in as they arrive, instead of reloading everything."""
     lake = Lake(spark, output)
-    spec = TableSpec(LAYER, "restaurants", RESTAURANTS, options.bucketed_by(*staging.RESTAURANTS.grain))
-    table = lake.ensure(spec)
-    if not table.properties.get("seeded"):
-        table.append(staging.RESTAURANTS.latest(spark, folder), seeded=True)
+    if not LIVE_RESTAURANTS.table(lake).properties.get("seeded"):
+        LIVE_RESTAURANTS.add(lake, staging.RESTAURANTS.latest(spark, folder), seeded=True)
     stream = stream_input(spark, folder, "listing_files", options.files_per_batch)
-    run_stream(lake, spec.name, stream, lambda batch, _: merge_restaurant_files(lake, table, batch), options)
-    return table.read().drop("record_number")
+    run_stream(lake, LIVE_RESTAURANTS.spec.name, stream, lambda batch, _: merge_restaurant_files(lake, batch), options)
+    return LIVE_RESTAURANTS.read(lake).drop("record_number")

@@ -1,8 +1,8 @@
 """The city mart, kept current straight from the payload streams.
 
-Everything a profile holds only moves one way: the forecast and the conditions toward later arrivals, the counts
-upward. So a stored row and any news about its city combine by taking the greatest of each column, in whatever
-order batches arrive and however often one is replayed.
+Everything a profile holds only moves one way: the forecast and the conditions toward later arrivals, the landmark
+names toward more. So stored rows and any news combine by taking the greatest of each column and the distinct names,
+in whatever order batches arrive and however often one is replayed.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.functions.text import has_text
-from waymark.operators.joins import align_by_key, union_all
+from waymark.operators.joins import align_by_key
 from waymark.plans import mart, staging
 from waymark.runtime import spread
 from waymark.sources import payloads
-from waymark.sources.merging import insert_missing, merge
-from waymark.sources.tables import Lake, Table, TableSpec
+from waymark.sources.merging import Summary
+from waymark.sources.tables import Lake, TableSpec
 from waymark.streaming.runner import (
     CATCH_UP,
     LAYER,
@@ -34,16 +34,18 @@ PROFILES = {
         "temp_max:double,temp_min:double,wind_speed_max:double>"
     ),
     "conditions": "struct<ingested_at:timestamp_ntz,payload_id:bigint,temperature:double,humidity:double>",
-    "landmark_count": "bigint",
     "restaurant_count": "bigint",
 }
+SEEN_NAMES = Summary(
+    TableSpec(LAYER, "landmark_names", LANDMARK_NAMES), lambda rows: rows.select(*LANDMARK_NAMES).distinct()
+)
+CITY_PROFILES = Summary(TableSpec(LAYER, "city_profiles", PROFILES), lambda rows: align_by_key("city", [rows]))
 
 
-def update_profiles(profiles: Table, names: Table, batch: DataFrame) -> None:
-    """Fold a batch of both feeds into the profiles. `names` holds every landmark name seen, bucketed by city."""
+def update_profiles(lake: Lake, batch: DataFrame) -> None:
+    """Fold a batch of both feeds into the profiles and the landmark names seen."""
     places = payloads.flatten(decode_batch(of_feed(batch, "landmarks"), payloads.RESULTS))
-    seen = staging.with_landmark_key(places).select(*LANDMARK_NAMES).distinct()
-    buckets = insert_missing(names, seen, list(LANDMARK_NAMES))
+    SEEN_NAMES.add(lake, staging.with_landmark_key(places).where(has_text("city")))
 
     forecast = "struct(day.date, ingested_at, payload_id, position, day.temp_max, day.temp_min, day.wind_speed_max)"
     conditions = "struct(ingested_at, payload_id, now.temperature, now.humidity)"
@@ -53,14 +55,13 @@ def update_profiles(profiles: Table, names: Table, batch: DataFrame) -> None:
         f"CAST(array_max(transform(daily, (day, position) -> {forecast})) AS {PROFILES['forecast']}) AS forecast",
         f"CAST(array_max(transform(current, now -> {conditions})) AS {PROFILES['conditions']}) AS conditions",
     )
-    news = union_all([weather, mart.count_by_city(names.read(buckets), "landmark_count")])
-    merge(profiles, news.where(has_text("city")), lambda rows: align_by_key("city", [rows]))
+    CITY_PROFILES.add(lake, weather.where(has_text("city")))
 
 
-def read_profiles(profiles: Table) -> DataFrame:
+def read_profiles(lake: Lake) -> DataFrame:
     """The stored profiles in the mart's columns. Current conditions alone do not list a city."""
     return (
-        profiles.read()
+        align_by_key("city", [CITY_PROFILES.read(lake), mart.count_by_city(SEEN_NAMES.read(lake), "landmark_count")])
         .dropna("all", subset=["forecast", "landmark_count", "restaurant_count"])
         .selectExpr(
             "city",
@@ -80,13 +81,10 @@ def stream_city_profile(
     spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Maintain the city mart from both payload streams and the staged restaurants."""
-    lake, by_city = Lake(spark, output), options.bucketed_by("city")
-    names = lake.ensure(TableSpec(LAYER, "landmark_names", LANDMARK_NAMES, by_city))
-    spec = TableSpec(LAYER, "city_profiles", PROFILES, by_city)
-    profiles = lake.ensure(spec)
-    if not profiles.properties.get("seeded"):
+    lake = Lake(spark, output)
+    if not CITY_PROFILES.table(lake).properties.get("seeded"):
         restaurants = staging.RESTAURANTS.latest(spark, folder).where(has_text("city"))
-        profiles.append(mart.count_by_city(restaurants, "restaurant_count"), seeded=True)
+        CITY_PROFILES.add(lake, mart.count_by_city(restaurants, "restaurant_count"), seeded=True)
     stream = both_payload_streams(spark, folder, options)
-    run_stream(lake, spec.name, stream, lambda batch, _: update_profiles(profiles, names, batch), options)
-    return read_profiles(profiles)
+    run_stream(lake, CITY_PROFILES.spec.name, stream, lambda batch, _: update_profiles(lake, batch), options)
+    return read_profiles(lake)

@@ -1,9 +1,9 @@
 """Running a stream into stored tables.
 
 A payload counts however late it arrives, so no watermark could ever expire these jobs' state, and in Spark's state
-store it would grow without end. They keep it in their own partitioned tables instead: each micro-batch is folded
-into just the partitions it touches, in a way that makes a replayed batch harmless. Together with Spark's saved
-offsets, a job that is stopped and started again therefore loses nothing and doubles nothing.
+store it would grow without end. They keep it in their own tables instead: each micro-batch is appended, or folded
+into just the days it touches, in a way that makes a replayed batch harmless. Together with Spark's saved offsets, a
+job that is stopped and started again therefore loses nothing and doubles nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from waymark.operators.joins import union_all
 from waymark.plans.layout import PAYLOAD_TABLES
@@ -29,39 +28,29 @@ LAYER = "live"
 class StreamOptions:
     """How a streaming job runs.
 
-    Without an `interval` such as '20 minutes' it works off the files that are there and ends. `buckets` is the
-    number of partitions given to a new table whose key has no day in it.
+    Without an `interval` such as '20 minutes' it works off the files that are there and ends.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    buckets: int = 8
-
-    def bucketed_by(self, *keys: str) -> str:
-        """The partition expression that spreads these keys evenly over the buckets."""
-        return f"pmod(xxhash64({', '.join(keys)}), {self.buckets})"
 
 
 CATCH_UP = StreamOptions()
 
 
-def run_writer(writer: DataStreamWriter, progress_path: str, options: StreamOptions) -> None:
-    """Run a stream until it ends or is interrupted, going on from the progress saved at `progress_path`."""
+def run_stream(
+    lake: Lake, name: str, stream: DataFrame, fold: Callable[[DataFrame, int], object], options: StreamOptions
+) -> None:
+    """Pass each micro-batch and its number to `fold`, going on from the progress saved in the lake under `name`."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress_path).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{lake.root}/progress/{name}")
+    query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_stream(
-    lake: Lake, name: str, stream: DataFrame, fold: Callable[[DataFrame, int], object], options: StreamOptions
-) -> None:
-    """Pass each micro-batch and its number to `fold`, saving the progress in the lake under `name`."""
-    run_writer(stream.writeStream.foreachBatch(fold), f"{lake.root}/progress/{name}", options)
-
-
 def both_payload_streams(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
     """The weather and landmark payloads of an input folder as one stream, told apart by `feed`."""
     return union_all(

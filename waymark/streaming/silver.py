@@ -3,37 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from waymark.functions.times import wall_clock
+from waymark.operators.dedup import latest_per_key
+from waymark.operators.joins import align_by_key, lookup
 from waymark.plans import layout, silver
 from waymark.plans.quarantine import quarantine_payloads
-from waymark.runtime import run_concurrently
+from waymark.runtime import checkpoint, run_concurrently
 from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.merging import insert_missing
 from waymark.sources.tables import Lake, TableSpec
 from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payload_streams, of_feed, run_stream
 
+AMENDMENTS_PER_REWRITE = 24
 
-def fold_into_table(lake: Lake, run_time: datetime, table: silver.SilverTable, decoded: DataFrame) -> None:
-    """Add a batch's decoded payloads to those accepted so far, and refresh the table from all in the lookback.
 
-    Refreshing from the batch alone would let a late, older payload win, and would delete too short a range.
-    Each payload is still parsed only once.
+def _amend(table: Table, model: silver.SilverTable, so_far: DataFrame, arrived: DataFrame, run_time: datetime) -> None:
+    """Bring a table to where a refresh from all payloads `so_far` would, by redoing the cities that `arrived`.
+
+    The other cities lose only their stored rows at the times by which the forecast range has grown.
+    """
+    batch = silver.prepare_batch(table, checkpoint(lookup(so_far, arrived, ["city"], "left_semi")))
+    grown, notes = F.lit(False), {"last_id": batch.last_id}
+    if model.scope is silver.forecast_range:
+        batch = replace(batch, times=so_far.selectExpr(*silver.TIME_RANGE).first())
+        notes["streamed_range"] = [time.isoformat() for time in batch.times]
+        earlier = [wall_clock(datetime.fromisoformat(time)) for time in table.properties.get("streamed_range", ())]
+        grown = ~F.col("date").cast("timestamp_ntz").between(*earlier) if earlier else F.lit(True)
+    scope = model.scope(batch, run_time)
+    newest = so_far.groupBy("city").agg(F.max("ingested_at").alias("newest_payload"))
+    cities = align_by_key("city", [newest], [arrived.withColumn("redone", F.lit(True))])
+    is_outdated = scope.covers & (F.col("redone") | grown)
+    outdated = lookup(table.read(scope.partitions), cities, ["city"], "left_semi", is_outdated)
+    table.amend(outdated, latest_per_key(batch.rows, model.keys, ["id"]), **notes)
+
+
+def fold_into_table(lake: Lake, run_time: datetime, model: silver.SilverTable, decoded: DataFrame) -> None:
+    """Add a batch's decoded payloads to those accepted so far, and refresh the rows of the batch's cities.
+
+    A city is refreshed from all its payloads in the lookback, so that a late, older one never wins. The batch
+    writes only those rows and the ones they replace. Now and then the amended days are rewritten whole.
     """
     usable = payloads.with_elements(decoded)
-    spec = TableSpec(LAYER, f"accepted_{table.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY)
-    accepted, stored = lake.ensure(spec), lake.ensure(table.spec)
+    spec = TableSpec(LAYER, f"accepted_{model.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY)
+    accepted, table = lake.ensure(spec), lake.ensure(model.spec)
     steps = {
         "accept": lambda: insert_missing(accepted, usable, ["payload_id"]),
-        "quarantine": lambda: quarantine_payloads(lake, table.block, decoded),
+        "quarantine": lambda: quarantine_payloads(lake, model.block, decoded),
     }
     if run_concurrently(lake.spark, steps)["accept"]:
         so_far = silver.within_lookback(accepted.read(silver.lookback_days(run_time)), run_time)
-        silver.apply_batch(stored, table, silver.prepare_batch(stored, so_far), run_time)
+        _amend(table, model, so_far, usable.select("city").distinct(), run_time)
+    if any(len(folders) >= AMENDMENTS_PER_REWRITE for folders in table.version.withdrawn.values()):
+        amended = [(day, day) for day in table.version.withdrawn]
+        table.replace_partitions(amended, table.read(amended))
 
 
 def refresh_from_stream(

@@ -11,8 +11,8 @@ from waymark.operators.dedup import latest_per_key
 from waymark.plans.quarantine import with_quarantine
 from waymark.sources import payloads
 from waymark.sources.inputs import stream_input
-from waymark.sources.merging import merge
-from waymark.sources.tables import Lake, Table, TableSpec
+from waymark.sources.merging import Summary, merge
+from waymark.sources.tables import Lake, TableSpec
 from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, decode_batch, run_stream
 
 CONDITIONS = {
@@ -27,6 +27,10 @@ CONDITIONS = {
     "is_day": "boolean",
     "precipitation": "boolean",
 }
+LATEST_CONDITIONS = Summary(
+    TableSpec(LAYER, "latest_conditions", CONDITIONS),
+    lambda rows: latest_per_key(rows, ["city"], ["ingested_at", "payload_id"]),
+)
 
 # What a daily forecast must say to raise each alert.
 ALERT_RULES = {"heat": "temp_max >= 38", "frost": "temp_min <= 0", "storm": "weather_code >= 95"}
@@ -62,12 +66,12 @@ def _trimmed_rows(decoded: DataFrame) -> DataFrame:
     return payloads.flatten(decoded).withColumn("city", F.trim("city"))
 
 
-def keep_newest_conditions(lake: Lake, table: Table, batch: DataFrame) -> None:
-    """Fold a batch's observations into a table of one row per city. An older payload never replaces a newer."""
+def keep_newest_conditions(lake: Lake, batch: DataFrame) -> None:
+    """Fold a batch's observations into the one row of each city. An older payload never replaces a newer."""
 
     def keep(decoded: DataFrame) -> None:
         observed = conform(_trimmed_rows(decoded).withColumnRenamed("date", "observed_at"), CONDITIONS)
-        merge(table, observed, lambda rows: latest_per_key(rows, ["city"], ["ingested_at", "payload_id"]))
+        LATEST_CONDITIONS.add(lake, observed)
 
     with_quarantine(lake, payloads.CURRENT, decode_batch(batch, payloads.CURRENT), keep)
 
@@ -107,11 +111,10 @@ def stream_latest_conditions(
     spark: SparkSession, folder: str, output: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep each city's newest observed conditions up to date."""
-    lake, spec = Lake(spark, output), TableSpec(LAYER, "latest_conditions", CONDITIONS, options.bucketed_by("city"))
-    table = lake.ensure(spec)
+    lake = Lake(spark, output)
     stream = stream_input(spark, folder, "bronze_weather", options.files_per_batch)
-    run_stream(lake, spec.name, stream, lambda batch, _: keep_newest_conditions(lake, table, batch), options)
-    return table.read()
+    run_stream(lake, LATEST_CONDITIONS.spec.name, stream, lambda batch, _: keep_newest_conditions(lake, batch), options)
+    return LATEST_CONDITIONS.read(lake)
 
 
 def stream_weather_alerts(
