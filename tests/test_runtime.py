@@ -4,7 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from waymark.runtime import StepsFailed, run_concurrently, scratch_folder, shared_folder, spread
+from waymark.runtime import (
+    StepsFailed,
+    run_concurrently,
+    scratch_folder,
+    shared_folder,
+    spread,
+    stored,
+    stores_only_result,
+)
+from waymark.sources.files import Folder
 
 
 def session_like(master, settings):
@@ -24,6 +33,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(session_like(master, {}))
 
 
+def test_an_operator_leaves_only_its_result_and_after_a_failure_nothing(spark):
+    @stores_only_result
+    def divided(rows, *divisors):
+        quotients = stored(rows.selectExpr(f"id DIV {divisors[0]} AS id"))
+        return divided(quotients, *divisors[1:]) if divisors[1:] else quotients
+
+    given, shared = stored(spark.range(60, 61)), Folder(spark, shared_folder(spark))
+    before = set(shared.names("*"))
+    result = divided(given, 2, 3)
+    with pytest.raises(IndexError):
+        stores_only_result(lambda rows: divided(stored(rows)))(rows=given)
+    assert len(set(shared.names("*")) - before) == 1
+    assert (given.first().id, result.first().id) == (60, 10)
+
+
 def test_a_failed_step_lets_the_others_finish(spark):
     with pytest.raises(StepsFailed) as failure:
         run_concurrently(spark, {"broken": lambda: 1 / 0, "sound": spark.range(3).count})

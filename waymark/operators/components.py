@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.joins import lookup
-from waymark.runtime import stored
+from waymark.runtime import stored, stores_only_result
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -28,6 +28,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return stored(walks.selectExpr("node", f"{lesser} AS label"))
 
 
+@stores_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a DataFrame of two node columns: each `node` linked to another, and its `component`'s least node."""
     edges = _distinct_edges(edges.toDF("a", "b"))

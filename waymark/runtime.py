@@ -9,6 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.schemas import Schema, ddl
+from waymark.sources.files import Folder
 
 T = TypeVar("T")
 
@@ -34,6 +37,7 @@ SESSION_DEFAULTS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/waymark-{uuid.uuid4().hex}"
+    return f"{_workspace.get() or shared_folder(spark)}/waymark-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,16 +74,33 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder as Parquet and read them back.
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` as Parquet to a new folder, by default in the shared one, and read them back.
 
     Unlike a checkpoint, the result is compressed, can be read by column, and tells the optimizer its true size.
     """
-    path = scratch_folder(rows.sparkSession)
+    path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and delete the tables that it stored on the way there."""
+
+    @wraps(operator)
+    def run(*args: Any, **kwargs: Any) -> DataFrame:
+        spark = next(each for each in (*args, *kwargs.values()) if isinstance(each, DataFrame)).sparkSession
+        result = scratch_folder(spark)
+        with Folder(spark, shared_folder(spark)).temporary_child() as workspace:
+            outer = _workspace.set(workspace)
+            try:
+                return stored(operator(*args, **kwargs), result)
+            finally:
+                _workspace.reset(outer)
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block of several actions reads them.

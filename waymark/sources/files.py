@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,12 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """The path of a new folder inside this one, which is deleted with all that it holds when the block ends."""
+        child = self._child(f"waymark-{uuid.uuid4().hex}")
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
