@@ -47,6 +47,12 @@ def test_ids_equal_the_librarys():
     assert [len(ids) for ids in encoder.encode(pa.array(["", ""]))] == [0, 0]
 
 
+def test_ids_of_very_long_runs_of_one_character():
+    texts = [f"before{character * 1_100_000}after" for character in " \na"]
+    encoder = Encoder(Vocabulary.load(tokenizer_path(PACKING_TOKENIZER)))
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == ids_of(PACKING_TOKENIZER, texts)
+
+
 def small_tokenizer(path, splitter):
     """'abc' is in its vocabulary, but the merges turn it into 'a' and 'bc'."""
     entries = ["a", "b", "c", " ", "bc", "ab", "abc", "a "]

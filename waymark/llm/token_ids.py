@@ -44,17 +44,24 @@ class Encoder:
             for token, number in definition["model"]["vocab"].items()
             if token not in specials
         }
+        self._vocabulary = vocabulary
         self._encoding = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
         self._token_bytes = np.zeros(self._encoding.n_vocab, np.int32)
         for token, number in (*ranks.items(), *((text.encode(), number) for text, number in specials.items())):
             self._token_bytes[number] = len(token)
 
+    def _encode_run(self, run: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(run, allowed_special="all")
+        except ValueError:
+            # The pattern matcher of tiktoken gives up at about a million white-space characters in a row.
+            return np.array(self._vocabulary.tokenizer().encode(run, add_special_tokens=False).ids, np.uint32)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words and where each word's start. Words that cannot run together share one call."""
         data, edges = utf8_bytes(words)
         runs = strings_between(data, np.union1d([0], edges[~space_cuts(data, edges)[edges]]))
-        encoded = [self._encoding.encode_to_numpy(run, allowed_special="all") for run in runs.to_pylist()]
-        ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(self._encode_run, runs.to_pylist())])
         return ids, np.searchsorted(bounds(self._token_bytes[ids]), edges)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
