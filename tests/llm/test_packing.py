@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -50,24 +51,50 @@ def test_a_corpus_of_any_size_is_packed_within_a_thousandth_of_the_bound(copies)
     assert sequences_in(histogram, 2048) <= 1.001 * sum(length * count for length, count in histogram.items()) / 2048
 
 
-def test_sequences_hold_every_documents_ids(spark, many_partitions):
+def mixed_rows():
+    """Short texts, many of one length, texts that end around a multiple of 64 tokens, and odd rows."""
     boundaries = [(1000 + count, " the" * count) for count in (62, 63, 64, 127, 128)]
     rows = [*((n, prose(n, n % 23)) for n in range(300)), *((n, "hot") for n in range(300, 500)), *boundaries]
-    rows += [row for row in odd_rows() if row != (None, None)]
-    path = tokenizer_path(PACKING_TOKENIZER)
-    placed = place_pieces(token_pieces(documents(spark, rows), path, capacity=64), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    return rows + [row for row in odd_rows() if row != (None, None)]
+
+
+def library_ids(rows):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER)), {**by_id(rows), None: prose("twice", 60)}
+    return {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in texts.items()}
+
+
+def ids_in(sequence):
+    return np.frombuffer(sequence.ids, "<u4").tolist()
+
+
+def test_sequences_hold_every_documents_ids(spark, many_partitions):
+    pieces = token_pieces(documents(spark, mixed_rows()), tokenizer_path(PACKING_TOKENIZER), capacity=64)
+    placed = place_pieces(pieces, capacity=64)
+    sequences = {row.sequence_id: ids_in(row) for row in assemble_sequences(placed).collect()}
     restored = defaultdict(list)
     for piece in sorted(placed.collect(), key=lambda piece: piece.piece):
         assert piece.start == len(restored[piece.doc_id]) and (piece.piece == 0 or piece.length == 64)
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
 
-    tokenizer, texts = Tokenizer.from_file(path), {**by_id(rows), None: prose("twice", 60)}
-    assert restored == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in texts.items()}
+    assert restored == library_ids(mixed_rows())
     total = sum(map(len, restored.values()))
     assert sum(map(len, sequences.values())) == total and max(map(len, sequences.values())) == 64
     assert sorted(sequences) == list(range(len(sequences))) and len(sequences) <= 1.01 * total / 64
 
 
+def test_packed_documents_fall_apart_into_their_pieces_again(spark, many_partitions):
+    sequences = pack_documents(documents(spark, mixed_rows()), tokenizer_path(PACKING_TOKENIZER), 64).collect()
+    found = Counter(
+        (doc_id, *ids_in(row)[start:stop])
+        for row in sequences
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise([*row.offsets, None]))
+    )
+    expected = library_ids(mixed_rows())
+    ends = [(doc_id, end) for doc_id, ids in expected.items() for end in range(len(ids), 0, -64)]
+    assert found == Counter((doc_id, *expected[doc_id][max(end - 64, 0) : end]) for doc_id, end in ends)
+    assert len({row.sequence_id for row in sequences}) == len(sequences) <= 1.01 * sum(map(len, expected.values())) / 64
+    assert max(len(ids_in(row)) for row in sequences) == 64
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER)).count() == 0

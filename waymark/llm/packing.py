@@ -112,5 +112,16 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenize and pack documents, and return the sequences as `assemble_sequences` does."""
-    return assemble_sequences(place_pieces(token_pieces(docs, tokenizer_file, capacity, end_id), capacity))
+    """The training sequences of the `token_pieces` of all documents, in the columns of `assemble_sequences`.
+
+    A piece of the whole capacity is a sequence as it lies, and is never shuffled; the numbers of those have gaps.
+    The other pieces are placed without their ids. An empty table gives no rows.
+    """
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id)
+    pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()))
+    short = pieces.where(F.col("length") < capacity)
+    places = place_pieces(short.drop("ids"), capacity).select("key", "sequence_id", "offset")
+    whole = pieces.where(F.col("length") == capacity).selectExpr(
+        f"{short.count()} + key AS sequence_id", "ids", "array(doc_id) AS doc_ids", "array(0L) AS offsets"
+    )
+    return assemble_sequences(short.join(places, "key")).union(whole)
