@@ -14,8 +14,10 @@ from waymark.llm.corpus import read_table
 from waymark.llm.languages import keep_languages, train_language_model
 from waymark.llm.lines import remove_repeated_lines
 from waymark.llm.near_duplicates import drop_near_duplicates
-from waymark.llm.queries import packing_layout
-from waymark.runtime import stored
+from waymark.llm.packing import pack_documents
+from waymark.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS
+from waymark.llm.vocabulary import tokenizer_path
+from waymark.runtime import scratch_folder, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +29,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one within two edits, and documents that this leaves blank."""
+    """Remove lines that repeat an earlier one within two edits, and documents that this leaves blank.
+
+    Of equal lines, the first in the least id stays. Null and empty texts pass unchanged.
+    """
     return remove_repeated_lines(docs)
 
 
@@ -37,13 +42,19 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark` table, with up to a fifth of it edited."""
+    """Drop the documents that hold an item of the folder's `benchmark` table, with up to a fifth of it edited.
+
+    Texts and items that are null or have no words match nothing, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, one row per piece. A null text is the end token alone."""
-    return packing_layout(docs)
+    """One row per training sequence of up to 2,048 tokens: its `ids`, and the `doc_ids` and `offsets` of its pieces.
+
+    Only longer documents are cut. A null or empty text is the end token alone.
+    """
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -55,9 +66,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the packed sequences.
+
+    Each stage's result is written to `<output>/<name>` and read again. The default is a new place in the shared folder.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
