@@ -1,9 +1,13 @@
 """The stages from raw documents to packed sequences."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.support import documents, odd_rows, prose, words
 from tests.support import frame, rows_of
-from waymark.runtime import stored
+from waymark.llm.queries import PACKING_TOKENIZER
+from waymark.llm.vocabulary import tokenizer_path
 
 
 def write_inputs(spark, folder, rows):
@@ -23,9 +27,10 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
         6: f"{prose(6, 50)} {prose('item', 30)}",
     }
     docs = write_inputs(spark, tmp_path, [*((doc_id, text, "xx") for doc_id, text in texts.items()), *odd_rows()])
+    sequences = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
     columns, dropped = docs.dtypes, {}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = docs, stored(stage(spark, docs, str(tmp_path)))
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, spark.read.parquet(str(tmp_path / "stages" / name))
         dropped[name] = {doc_id for (doc_id,) in before.select("doc_id").subtract(docs.select("doc_id")).collect()}
         assert docs.dtypes == columns
     assert dropped == {
@@ -35,8 +40,10 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
         "decontamination": {6},
     }
     assert docs.where("doc_id = 2").first().text == prose(2, 100)
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert rows_of(pieces.where("piece = 0").select("doc_id")) == rows_of(docs.select("doc_id"))
+    assert rows_of(sequences.selectExpr("explode(doc_ids)").distinct()) == rows_of(docs.select("doc_id"))
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    packed = np.frombuffer(b"".join(row.ids for row in sequences.collect()), "<u4")
+    assert sorted(packed) == sorted(token for doc in docs.collect() for token in [*tokenizer.encode(doc.text).ids, 0])
 
 
 def test_empty_table(spark, tmp_path):

@@ -92,15 +92,11 @@ def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.token_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens, one row per piece."""
-    return packing_layout(read_table(spark, folder, "documents"), tokenizer_folder)
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_folder)
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_file, SEQUENCE_TOKENS)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
