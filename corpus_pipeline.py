@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.llm.contamination import drop_contaminated
-from waymark.llm.corpus import read_table
+from waymark.llm.corpus import read_table, use_small_batches
 from waymark.llm.languages import keep_languages, train_language_model
 from waymark.llm.lines import remove_repeated_lines
 from waymark.llm.near_duplicates import drop_near_duplicates
@@ -25,6 +25,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null texts and texts without a letter go. If no row has a `lang`, all others stay.
     """
+    use_small_batches(spark)
     return keep_languages(docs, train_language_model(docs))
 
 
@@ -38,6 +39,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose five-word shingles are 80% alike. Texts without words all stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -46,6 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Texts and items that are null or have no words match nothing, and an empty benchmark drops nothing.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -54,6 +57,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Only longer documents are cut. A null or empty text is the end token alone.
     """
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS)
 
 

@@ -2,13 +2,11 @@
 
 import hashlib
 
-import duckdb
 import pytest
 
 from tests.llm.support import by_id, documents, odd_rows, prose, runs_python
 from tests.support import assert_same_rows, rows_of
 from waymark.llm.exact_duplicates import build_chunk_store, cut_chunks, drop_exact_duplicates, exact_duplicate_groups
-from waymark.llm.queries import EXACT_COPIES_SQL, exact_copies
 
 SENTENCES = [f"{prose(number, 8)}. " for number in range(400)]
 ROWS = [
@@ -53,9 +51,3 @@ def test_bytes_that_are_not_utf8_are_compared_as_they_are(spark):
 
 def test_empty_table(spark):
     assert exact_duplicate_groups(documents(spark, [])).count() == 0
-
-
-@pytest.mark.samples("sf0.01")
-def test_the_job_matches_its_sql(spark, sample):
-    table = f"WITH documents AS (FROM '{sample}/documents.parquet')"
-    assert_same_rows(exact_copies(spark, sample), duckdb.sql(table + EXACT_COPIES_SQL).to_arrow_table())

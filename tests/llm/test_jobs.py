@@ -1,10 +1,17 @@
-"""The corpus jobs on sample tables, against plain SQL, and from the command line."""
+"""The corpus jobs on sample tables, against plain SQL or Python, and from the command line."""
 
+import re
+import zlib
+from collections import Counter
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, sample_rows
 from waymark.llm import queries
 from waymark.llm.__main__ import JOBS, main
+from waymark.llm.vocabulary import tokenizer_path
 
 
 @pytest.fixture
@@ -26,6 +33,36 @@ def test_the_license_summary_has_every_base_phrase(spark, sample, corpus):
     assert_same_rows(summary, defined(corpus, "license_base_phrases"))
 
 
+@pytest.mark.samples("sf0.01")
+def test_packed_pieces_have_the_librarys_ids_and_leave_no_gaps(spark, sample):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_path(queries.PACKING_TOKENIZER)), []
+    for doc in sample_rows(sample, "documents"):
+        ids = np.array([*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, stop in enumerate(reversed(range(len(ids), 0, -2048))):
+            start = max(stop - 2048, 0)
+            expected.append((doc["doc_id"], piece, start, stop - start, zlib.crc32(ids[start:stop])))
+    pieces, filled = queries.packed_pieces(spark, sample), Counter()
+    assert_same_rows(pieces.drop("sequence_id", "offset"), expected)
+    for piece in pieces.orderBy("offset").collect():
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == 2048 and len(filled) <= 1.005 * filled.total() / 2048 + 1
+
+
+@pytest.mark.samples("sf0.01")
+def test_the_overlap_report_names_the_items_pasted_into_the_sample(spark, sample):
+    def plain(text):
+        return " ".join(["", *re.findall(r"\w+", (text or "").lower()), ""])
+
+    items, expected = sorted((item["item_id"], plain(item["text"])) for item in sample_rows(sample, "benchmark")), []
+    for doc in sample_rows(sample, "documents"):
+        text = plain(doc["text"])
+        held = [str(item_id) for item_id, item in items if item in text]
+        expected.append((doc["doc_id"], bool(held), len(held), ",".join(held)))
+    assert_same_rows(queries.benchmark_overlap(spark, sample), expected)
+    assert any(contaminated for _, contaminated, *_ in expected)
+
+
 @pytest.mark.samples("sf0.001")
 def test_the_command_line_saves_a_result(spark, sample, corpus, tmp_path):
     main(["exact_copies", "--inputs", sample, "--save", str(tmp_path / "copies")])

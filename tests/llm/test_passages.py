@@ -22,10 +22,11 @@ def hard_corpus():
         loop = (words(f"loop{period}", period) * 200)[n : n + chance.choice([50, 55, 130])]
         texts.append(" ".join([prose(f"e{n}", n), *loop]))
     chance.shuffle(texts)
+    texts += ["echo " * length for length in (51, 50, 50, 50, 49, 300)]
     return [*enumerate(texts), *odd_rows()]
 
 
-def test_only_repeats_are_cut_and_none_is_left(spark):
+def test_exactly_the_repeats_are_cut_and_none_is_left(spark):
     texts = by_id(hard_corpus())
     cuts = rows_of(repeated_passages(documents(spark, hard_corpus())))
     cut = {(doc_id, word) for doc_id, start, stop, _ in cuts for word in range(start, stop)}
@@ -45,7 +46,7 @@ def test_only_repeats_are_cut_and_none_is_left(spark):
             left[window] += cut.isdisjoint(places)
     later = [span for span, first in components(paragraphs, 80).items() if span != first]
     similar = {(doc_id, word) for doc_id, start, stop in later for word in range(start, stop)}
-    assert similar - verbatim and similar <= cut <= similar | verbatim
+    assert similar - verbatim and cut == similar | verbatim
     assert max(left.values()) == 1
 
 

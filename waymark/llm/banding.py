@@ -61,12 +61,10 @@ def _small_bucket_pairs(members: DataFrame) -> DataFrame:
     return groups.selectExpr("ids", "posexplode(ids) AS (i, b)").selectExpr("explode(slice(ids, 1, i)) AS a", "b")
 
 
-def _verified(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
-    pairs = stored(pairs)
-    texts = stored(texts_of(pairs.selectExpr("explode(array(a, b)) AS id").distinct()))
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     # The first member of a crowd is joined last: by then its rows are large enough for Spark to split them.
     for end in ("b", "a"):
-        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), [end], "inner")
+        pairs = lookup(pairs, texts.select("id", "text").toDF(end, f"text_{end}"), [end], "inner")
     return pairs.where(similarity.holds("text_a", "text_b")).select("a", "b")
 
 
@@ -78,7 +76,7 @@ def _unsettled(crowds: DataFrame, labels: DataFrame) -> DataFrame:
     """The `id` and `component` of all followers in buckets whose followers lie in several components."""
     placed = _with_component(crowds.select("bucket", "id"), labels)
     mixed = placed.groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    return stored(lookup(placed, mixed, ["bucket"], "left_semi").select("id", "component").distinct())
+    return lookup(placed, mixed, ["bucket"], "left_semi").select("id", "component").distinct()
 
 
 def similar_components(
@@ -90,19 +88,21 @@ def similar_components(
     """Each `id` that is not the least of its component of similar texts, with that least id as `component`.
 
     `items` is a stored table of `id`, `digest` (equal only for copies) and `buckets`. `texts_of` turns distinct
-    ids into (id, text). `plausible` may drop pairs (a, b) that cannot be similar before their texts are fetched.
+    ids into (id, text), and is called once. `plausible` may drop pairs (a, b) that cannot be similar before that.
     """
     copies = stored(followers(items.select("id", "digest"), "digest", "id").select("id", "leader"))
     originals = sieved_join(items.select("id", "buckets"), copies, "id", "left_anti")
     members = sharing_a_key(originals.selectExpr("id", "explode(buckets) AS bucket"), "bucket")
     is_small = F.col("size") <= SMALL_BUCKET
-    crowds = followers(members.where(~is_small), "bucket", "id")
-    pairs = _small_bucket_pairs(members.where(is_small)).union(crowds.select("leader", "id")).distinct()
-    labels = stored(connected_components(_verified(plausible(pairs), texts_of, similarity)))
+    crowds = stored(followers(members.where(~is_small), "bucket", "id"))
+    pairs = _small_bucket_pairs(members.where(is_small)).union(crowds.select("leader", "id"))
+    pairs = stored(plausible(pairs.distinct()))
+    texts = stored(texts_of(pairs.selectExpr("explode(array(a, b)) AS id").union(crowds.select("id")).distinct()))
+    labels = connected_components(_verified(pairs, texts, similarity))
 
-    unsettled = _unsettled(crowds, labels)
+    unsettled = stored(texts.join(_unsettled(crowds, labels), "id"))
     if unsettled.count():
-        pairs = pairs_across_components(texts_of(unsettled.select("id")).join(unsettled, "id"), similarity)
-        labels = stored(connected_components(labels.union(_verified(plausible(pairs), texts_of, similarity))))
+        pairs = plausible(pairs_across_components(unsettled, similarity))
+        labels = connected_components(labels.union(_verified(pairs, unsettled, similarity)))
     linked = labels.where("node != component").toDF("id", "component")
     return linked.union(_with_component(copies, labels, "leader").select("id", "component"))

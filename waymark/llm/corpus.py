@@ -12,6 +12,14 @@ from waymark.operators.dedup import first_per_key
 from waymark.runtime import stored
 from waymark.sources.inputs import input_path
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session sets a size. A task holds each batch several times."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of an input folder, with all its columns."""

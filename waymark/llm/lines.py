@@ -15,7 +15,7 @@ from waymark.llm.edit_distance import within_edits
 from waymark.llm.joins import followers, sieved_join, tiled_join
 from waymark.operators.dedup import top_per_key
 from waymark.operators.joins import lookup
-from waymark.runtime import stored
+from waymark.runtime import stored, stores_only_result
 
 SMALL_BUCKET = 16
 
@@ -147,6 +147,7 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> Data
     return found.union(late.select("place")).distinct()
 
 
+@stores_only_result
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 36) -> DataFrame:
     """The `doc_id` and `line_no` (from 0) of each line that repeats an earlier one, and whether it is `exact`.
 

@@ -19,7 +19,7 @@ from waymark.llm.joins import sieved_join
 from waymark.llm.setsketch import REGISTER, REGISTERS, JointLikelihood, sketch_sets
 from waymark.llm.shingles import Similarity
 from waymark.operators.joins import lookup
-from waymark.runtime import stored
+from waymark.runtime import stored, stores_only_result
 
 MISS_CHANCE = 1e-6
 """How likely the bands, or the likelihood test, are to lose a pair that lies exactly at the threshold."""
@@ -59,6 +59,7 @@ def _may_be_similar(threshold: float) -> Column:
     return may_reach("sketch_a", "sketch_b")
 
 
+@stores_only_result
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: `n_shingles`, `component_id`, the least id that links of similar texts lead to, and `kept`.
 

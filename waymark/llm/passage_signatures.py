@@ -1,4 +1,4 @@
-"""What one pass over the texts records for finding repeated passages: paragraph bands and anchors."""
+"""What one pass over the texts records for finding repeated passages: paragraphs and stretches of windows."""
 
 from __future__ import annotations
 
@@ -20,15 +20,10 @@ MISS_CHANCE = 1e-5
 _SLICE_BYTES = 2**20
 _SCHEMA = """
     paragraphs array<struct<start: long, stop: long, digest: binary, buckets: array<long>>>,
-    anchors array<struct<word: long, anchor: long>>
+    stretches array<struct<start: long, stop: long, anchor: long, digest: long>>
 """
 
 
-def anchor_words(min_words: int) -> int:
-    """The length of an anchor: just over half a passage, so that the anchors of a longer one overlap."""
-    return min_words // 2 + 1
-
-
 def min_hashes(elements: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     """For each non-empty set of 64-bit hashes, its least element under each of `count` permutations."""
     short, starts = elements.astype(np.uint32), bounds(sizes)[:-1]
@@ -36,61 +31,67 @@ def min_hashes(elements: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarra
     return np.stack([np.minimum.reduceat(short * multiplier, starts) for multiplier in multipliers], axis=1)
 
 
-def window_minima(hashes: np.ndarray, positions: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:
-    """The indexes of the least of the `width` hashes that start at each of the `windows`.
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each position, the index of the first of the `width` hashes from there on whose upper half is least."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(covered, width - covered):
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least.astype(np.uint32).astype(np.int64)
 
-    In text that repeats itself, a window has its least hash several times. Two of those are chosen, by their
-    `positions` in the text, so that neighbouring windows agree and such text does not yield an anchor per word.
-    """
-    chosen, phases = np.zeros(len(hashes), bool), positions % width
-    tie_bits = np.uint64(2 ** width.bit_length() - 1)
-    for flip in (np.uint64(0), tie_bits):
-        least, covered = hashes & ~tie_bits | (phases.astype(np.uint64) ^ flip), 1
-        while step := min(covered, width - covered):
-            least[:-step] = np.minimum(least[:-step], least[step:])
-            covered += step
-        phase = (least[windows] & tie_bits ^ flip).astype(np.int64)
-        chosen[windows + (phase - phases[windows]) % width] = True
-    return np.flatnonzero(chosen)
+
+def _spans_per_text(text_sizes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, **fields) -> pa.Array:
+    """Spans of the words of all texts as one list per text, counted from that text's first word."""
+    edges = bounds(text_sizes)
+    text = np.searchsorted(edges, starts, side="right") - 1
+    spans = pa.record_batch({"start": starts - edges[text], "stop": starts - edges[text] + sizes, **fields})
+    return as_lists(spans.to_struct_array(), np.bincount(text, minlength=len(text_sizes)))
+
+
+def _paragraphs(
+    words: np.ndarray, text_sizes: np.ndarray, line_sizes: np.ndarray, similarity: Similarity, min_words: int
+) -> pa.Array:
+    banding = Banding.tuned(similarity.threshold, MINHASHES, MISS_CHANCE)
+    starts, sizes = (each[line_sizes >= min_words] for each in (bounds(line_sizes)[:-1], line_sizes))
+    shingles = rolling_hashes(words, similarity.width)[ranges(starts, sizes - similarity.width + 1)]
+    signatures = min_hashes(shingles, sizes - similarity.width + 1, banding.bands * banding.rows)
+    digests = [xxhash.xxh3_128_digest(words[start : start + size]) for start, size in zip(starts, sizes)]
+    return _spans_per_text(
+        text_sizes, starts, sizes, digest=pa.array(digests, pa.binary()), buckets=banding.buckets(signatures)
+    )
+
+
+def _stretches(words: np.ndarray, text_sizes: np.ndarray, min_words: int) -> pa.Array:
+    counts, gram_words = np.maximum(text_sizes - min_words + 1, 0), min_words // 2 + 1
+    windows, grams = ranges(bounds(text_sizes)[:-1], counts), rolling_hashes(words, gram_words)
+    anchors = window_minima(grams, min_words - gram_words + 1)[windows]
+    firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
+    digests = np.add.reduceat(rolling_hashes(words, min_words)[windows], firsts).view(np.int64)
+    # Text that loops has one stretch again and again. Its second turn is made to reach to the end of the last.
+    again = np.zeros(len(firsts), bool)
+    again[1:] = (digests[1:] == digests[:-1]) & (np.diff(owners(counts)[firsts]) == 0)
+    firsts, digests = (each[~(again & np.roll(again, 1))] for each in (firsts, digests))
+    sizes = np.diff(firsts, append=len(windows)) + min_words - 1
+    return _spans_per_text(
+        text_sizes, windows[firsts], sizes, anchor=grams[anchors[firsts]].view(np.int64), digest=digests
+    )
 
 
 def sign_passages(texts: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
-    """Per document, with all places in words from its start:
+    """Per document, as spans of words from `start` up to `stop`:
 
     - `paragraphs`: each line of at least `min_words` words, with the buckets of its MinHash bands.
-    - `anchors`: one MinHash, over long shingles, of every window of `min_words` words. Neighbouring windows
-      mostly have the same one, which is listed once.
+    - `stretches`: every window of `min_words` words has one MinHash over long shingles, its `anchor`. About a dozen
+      neighbouring windows have the same one, and are listed as one stretch with a `digest` of them all.
     """
-    banding = Banding.tuned(similarity.threshold, MINHASHES, MISS_CHANCE)
-
-    def per_text(text: np.ndarray, count: int, **fields) -> pa.Array:
-        return as_lists(pa.record_batch(fields).to_struct_array(), np.bincount(text, minlength=count))
 
     def sign_slice(part: pa.Array) -> pa.Array:
         lines = pc.split_pattern(part, "\n")
         words, line_sizes = word_hashes(lines.flatten())
-        text_starts = bounds(line_sizes)[bounds(lines.value_lengths().to_numpy())]
-        text_sizes = np.diff(text_starts)
-        text, position = owners(text_sizes), ranges(0, text_sizes)
-
-        starts, sizes = (each[line_sizes >= min_words] for each in (bounds(line_sizes)[:-1], line_sizes))
-        shingles = rolling_hashes(words, similarity.width)[ranges(starts, sizes - similarity.width + 1)]
-        signatures = min_hashes(shingles, sizes - similarity.width + 1, banding.bands * banding.rows)
-        digests = [xxhash.xxh3_128_digest(words[start : start + size]) for start, size in zip(starts, sizes)]
-        paragraphs = per_text(
-            text[starts],
-            len(part),
-            start=position[starts],
-            stop=position[starts] + sizes,
-            digest=pa.array(digests, pa.binary()),
-            buckets=banding.buckets(signatures),
-        )
-
-        grams = rolling_hashes(words, anchor_words(min_words))
-        windows = ranges(text_starts[:-1], np.maximum(text_sizes - min_words + 1, 0))
-        least = window_minima(grams, position, windows, min_words - anchor_words(min_words) + 1)
-        anchors = per_text(text[least], len(part), word=position[least], anchor=grams[least].view(np.int64))
-        return pa.StructArray.from_arrays([paragraphs, anchors], ["paragraphs", "anchors"])
+        text_sizes = np.diff(bounds(line_sizes)[bounds(lines.value_lengths().to_numpy())])
+        paragraphs = _paragraphs(words, text_sizes, line_sizes, similarity, min_words)
+        stretches = _stretches(words, text_sizes, min_words)
+        return pa.StructArray.from_arrays([paragraphs, stretches], ["paragraphs", "stretches"])
 
     @F.arrow_udf(_SCHEMA)
     def sign(batch: pa.Array) -> pa.Array:

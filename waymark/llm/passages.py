@@ -3,7 +3,7 @@
 Paragraphs whose bands collide are verified on their shingles and joined into components, of which the first
 paragraph stays. A passage pasted into the middle of a paragraph, or spread over short ones, makes no two paragraphs
 similar. So every window of words is also treated as a paragraph, with a single band that verbatim copies always
-share: its anchor. Those collisions are verified word by word.
+share: its anchor. Windows that collide are equal if a second 64-bit hash, of all their words, agrees too.
 
 A span is a struct of `doc_id` and the words from `start` up to, but not including, `stop`.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
-from operator import eq
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +20,11 @@ from pyspark.sql import functions as F
 
 from waymark.llm.banding import similar_components
 from waymark.llm.corpus import named_texts, readable, unboxed, with_changes
-from waymark.llm.joins import followers, number_islands, sharing_a_key, sieved_join
-from waymark.llm.passage_signatures import anchor_words, sign_passages
+from waymark.llm.joins import followers, sharing_a_key, sieved_join
+from waymark.llm.passage_signatures import sign_passages
 from waymark.llm.shingles import Similarity
 from waymark.operators.joins import lookup
-from waymark.runtime import stored
+from waymark.runtime import stored, stores_only_result
 
 _WORD = re.compile(r"([^ \t-\r]+)")
 _BATCH_WORDS = 2**19
@@ -55,6 +54,7 @@ def excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return requests.mapInArrow(pick, f"id {spans.schema['id'].dataType.simpleString()}, text string")
 
 
+@stores_only_result
 def _similar_paragraphs(texts: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
     """The `span` of each paragraph that is not the first of its component, and that one's document as `source_id`."""
     paragraphs = signatures.selectExpr("doc_id", "inline(paragraphs)")
@@ -63,78 +63,34 @@ def _similar_paragraphs(texts: DataFrame, signatures: DataFrame, similarity: Sim
     return linked.selectExpr("id AS span", "component.doc_id AS source_id")
 
 
-def _anchor_runs(signatures: DataFrame, min_words: int) -> DataFrame:
-    """Each stretch `own` whose anchors first occur, equally far apart, in the stretch `source`, `shift` words on.
-
-    Both reach as far beyond their anchors as a window does. `contested` says that an anchor has a third place.
-    """
-    gram = anchor_words(min_words)
-    anchors = signatures.selectExpr("doc_id", "inline(anchors)").selectExpr("anchor", "struct(doc_id, word) AS place")
-    echoes = followers(sharing_a_key(anchors, "anchor"), "anchor", "place").selectExpr(
-        "place.*", "leader.doc_id AS source_id", "leader.word - place.word AS shift", "size"
-    )
-    diagonal = ["doc_id", "source_id", "shift"]
-    runs = number_islands(echoes, diagonal, "word", gram, "run").groupBy(*diagonal, "run")
-    runs = runs.agg(
-        F.expr(f"min(word) - {min_words - gram} AS start"),
-        F.expr(f"max(word) + {min_words} AS stop"),
-        F.expr("max(size) > 2 AS contested"),
-    )
-    own = _span("doc_id", "greatest(start, 0)", "stop", "own")
-    source = _span("source_id", "greatest(start + shift, 0)", "stop + shift", "source")
-    return stored(runs.select(own, source, "shift", "contested"))
-
-
-def _equal_stretches(min_words: int) -> Column:
-    """Where, in words of `own_text`, at least `min_words` in a row equal those of `source_text`."""
-    long_run = re.compile(b"\x01{%d,}" % min_words)
-
-    def stretches(own: str, source: str, lead: int) -> list[tuple[int, int]]:
-        skipped = max(-lead, 0)
-        same = bytes(skipped) + bytes(map(eq, own.split(" ")[skipped:], source.split(" ")[max(lead, 0) :]))
-        return [run.span() for run in long_run.finditer(same)]
-
-    @F.arrow_udf("array<array<long>>")
-    def compare(own: pa.Array, source: pa.Array, leads: pa.Array) -> pa.Array:
-        found = [stretches(*(value.as_py() for value in row)) for row in zip(own, source, leads)]
-        return pa.array(found, pa.list_(pa.list_(pa.int64())))
-
-    return compare("own_text", "source_text", F.expr("own.start + shift - source.start"))
-
-
 def _repeated_windows(stretches: DataFrame, min_words: int) -> DataFrame:
-    """Among all windows of the excerpts (id, text), the `span` and `source_id` of those that occur earlier too."""
-    digest = f"unhex(left(sha2(array_join(slice(words, i + 1, {min_words}), ' '), 256), 32))"
-    digests = f"transform(sequence(0, size(words) - {min_words}), i -> {digest})"
-    windows = (
-        stretches.selectExpr("id", "split(text, ' ') AS words")
-        .where(F.size("words") >= min_words)
-        .selectExpr("id", f"posexplode({digests}) AS (i, digest)")
-        .select(_span("id.doc_id", "id.start + i", f"id.start + i + {min_words}", "span"), "digest")
+    """Among all windows of the excerpts (id, text), the `span` and `leader` of those that occur earlier too."""
+    words = stretches.selectExpr("id.*", "split(text, ' ') AS words")
+    windows = words.selectExpr("*", f"explode(sequence(0, size(words) - {min_words})) AS i").select(
+        _span("doc_id", "start + i", f"start + i + {min_words}", "span"),
+        F.expr(f"struct(anchor, xxhash64(slice(words, i + 1, {min_words})) AS digest) AS content"),
     )
-    return followers(stored(windows), "digest", "span").selectExpr("span", "leader.doc_id AS source_id")
+    return followers(stored(windows), "content", "span").select("span", "leader")
 
 
 def _verbatim_repeats(texts: DataFrame, signatures: DataFrame, min_words: int) -> DataFrame:
-    """The `span` and `source_id` of stretches of at least `min_words` words that occur earlier too.
+    """Spans that cover exactly the windows of `min_words` words that occur earlier too, each with a `source_id`.
 
-    A stretch is compared with the first place of its anchors only. If it shares too little with that one and the
-    anchors have further places, its windows are matched against theirs.
+    A stretch that equals an earlier one repeats in all its windows. Different stretches with one anchor lie at the
+    edges of a repeat, and only those are read again and matched window by window.
     """
-    runs = _anchor_runs(signatures, min_words)
-    words = stored(excerpts(texts, runs.selectExpr("explode(array(own, source)) AS id").distinct()))
-    for end in ("own", "source"):
-        runs = lookup(runs, words.toDF(end, f"{end}_text"), [end], "inner")
-    runs = stored(runs.select("own", "source", "contested", _equal_stretches(min_words).alias("equal")))
-    confirmed = runs.selectExpr("own", "source.doc_id AS source_id", "explode(equal) AS equal").select(
-        _span("own.doc_id", "own.start + equal[0]", "own.start + equal[1]", "span"), "source_id"
-    )
-    doubtful = runs.where("contested AND size(equal) = 0").selectExpr("explode(array(own, source)) AS id").distinct()
-    return confirmed.union(_repeated_windows(words.join(doubtful, "id"), min_words))
+    stretches = signatures.selectExpr("doc_id", "inline(stretches)")
+    shared = sharing_a_key(stretches.select(_span("doc_id", "start", "stop", "span"), "anchor", "digest"), "anchor")
+    firsts = stored(shared.groupBy("anchor", "digest").agg(F.min("span").alias("leader")))
+    copies = lookup(shared, firsts, ["anchor", "digest"], "inner").where("span != leader").select("span", "leader")
+    edges = lookup(firsts, firsts.groupBy("anchor").count().where("count > 1"), ["anchor"], "left_semi")
+    windows = _repeated_windows(excerpts(texts, edges.selectExpr("struct(leader.*, anchor) AS id")), min_words)
+    return copies.union(windows).selectExpr("span", "leader.doc_id AS source_id")
 
 
+@stores_only_result
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: Similarity = Similarity()) -> DataFrame:
-    """The passages to cut: doc_id, the words from `start` up to `stop`, and the least `source_id` that has them too.
+    """The passages to cut: doc_id, the words from `start` up to `stop`, and a `source_id` that had some earlier.
 
     A line of at least `min_words` words is cut if links of similar lines lead to an earlier one. A run of that many
     words is cut wherever it repeats an earlier one, also in the same document, so that none is left twice. Earlier

@@ -15,7 +15,7 @@ from waymark.llm.arrays import as_lists, by_slices, owners
 from waymark.llm.joins import tiled_join
 from waymark.llm.shingles import Similarity
 from waymark.operators.joins import lookup
-from waymark.runtime import stored
+from waymark.runtime import stored, stores_only_result
 
 _PARITY_WORDS = 16
 _SLICE_BYTES = 2**20
@@ -61,6 +61,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(contested.withColumn("major", F.col("major") == F.col("component")))
 
 
+@stores_only_result
 def pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For (id, text, component): pairs (a, b) that include all similar texts of different components.
 

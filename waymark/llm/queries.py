@@ -1,7 +1,7 @@
 """Each corpus operator as a job: a function of a session and an input folder, with production settings.
 
 The folder holds `documents.parquet` (doc_id, text, lang), `pages.parquet` (page_id, url, html) and
-`benchmark.parquet` (item_id, text). The SQL constants state results for DuckDB, and only the tests run them.
+`benchmark.parquet` (item_id, text). The files in `sql/` state results for DuckDB; only the tests run them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from waymark.llm import (
     token_counts,
     urls,
 )
-from waymark.llm.corpus import named_texts, read_table
+from waymark.llm.corpus import named_texts, read_table, use_small_batches
 from waymark.llm.license_texts import BASE_PHRASES
 from waymark.llm.shingles import Similarity
 from waymark.llm.vocabulary import tokenizer_path
@@ -39,27 +39,25 @@ URL_RULES = (
     {"verdict": "block", "host": "com", "path": "/de/"},
 )
 
-EXACT_COPIES_SQL = """
-SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
-       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
-FROM documents
-WINDOW copies AS (PARTITION BY coalesce(text, ''))
-"""
+
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, folder, "documents")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the least id of its group of texts whose five-word shingles are at least 85% alike."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(0.85))
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder), Similarity(0.85))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the largest id with exactly its text, and how many documents have that text."""
-    return exact_duplicates.exact_duplicate_groups(read_table(spark, folder, "documents"))
+    return exact_duplicates.exact_duplicate_groups(_documents(spark, folder))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, exactly or within two edits."""
-    return lines.line_report(read_table(spark, folder, "documents"))
+    return lines.line_report(_documents(spark, folder))
 
 
 def license_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +66,7 @@ def license_summary(spark: SparkSession, folder: str) -> DataFrame:
     `n_base`, `first_word`, `last_word` and `base_labels` describe where the three base names start. `labels` has
     those of all templates, and `score` is the best span's; they are empty and 0 without any.
     """
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     base = f"FILTER (WHERE template < {len(BASE_PHRASES)})"
     found = licenses.find_licenses(docs).groupBy("doc_id")
     found = found.agg(
@@ -95,13 +93,13 @@ def license_summary(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     tokenizer_file = tokenizer_path(PACKING_TOKENIZER, tokenizer_folder)
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_file, SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(_documents(spark, folder), tokenizer_file, SEQUENCE_TOKENS)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that has not seen the `held_out` quarter of them."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
     guesses = languages.identify_languages(docs, languages.train_language_model(docs.where(~held_out)))
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -117,7 +115,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it is longer than a training sequence."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     return token_counts.add_token_counts(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_folder)).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
@@ -128,7 +126,7 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds benchmark items, and which."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     matches = contamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
     found = matches.groupBy("doc_id").agg(
         F.count("*").alias("n_items"), F.expr("sort_array(collect_list(item_id)) AS items")
@@ -147,4 +145,4 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 50 words or more that repeat an earlier one."""
-    return passages.passage_report(read_table(spark, folder, "documents"))
+    return passages.passage_report(_documents(spark, folder))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from waymark.llm.arrays import GOLDEN, bounds, mix, owners, ranges
 
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word of every text, and each text's number of words."""
@@ -31,12 +33,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """For each position, the hash of the `width` words from there on. Zeros stand in beyond the end."""
-    hashes = words.copy()
-    for later in range(1, width):
-        hashes *= GOLDEN
-        hashes[:-later] += words[later:]
-    return mix(hashes)
+    """For each position, the hash of the `width` words from there on. Zeros stand in beyond the end.
+
+    It is a polynomial in the words, taken as a difference of running sums, so that any width costs the same.
+    """
+    padded = np.concatenate([words, np.zeros(width, np.uint64)])
+    tails = np.cumsum((padded * np.cumprod(np.full(len(padded), GOLDEN)))[::-1])[::-1]
+    return mix((tails[:-width] - tails[width:]) * np.cumprod(np.full(len(words), _GOLDEN_INVERSE)))
 
 
 @dataclass(frozen=True)
