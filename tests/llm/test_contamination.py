@@ -4,7 +4,7 @@ import random
 
 from tests.llm.support import by_id, documents, edit_distances, edited, odd_rows, prose, words
 from tests.support import assert_same_rows, frame, rows_of
-from waymark.llm.contamination import ItemIndex, drop_contaminated, find_contamination
+from waymark.llm.contamination import ItemIndex, Tolerance, drop_contaminated, find_contamination
 
 BENCHMARK = {"item_id": "bigint", "text": "string", "item": "string"}
 
@@ -12,7 +12,7 @@ BENCHMARK = {"item_id": "bigint", "text": "string", "item": "string"}
 def test_every_match_within_the_budget_is_found_with_its_least_distance():
     chance, vocabulary = random.Random(10), words("few", 5)
     items = [chance.choices(vocabulary, k=length) for length in (8, 9, 10, 14, 15, 25, 70)]
-    index, found = ItemIndex([(number, " ".join(item)) for number, item in enumerate(items)], 0.2, 8), 0
+    index, found = ItemIndex([(number, " ".join(item)) for number, item in enumerate(items)]), 0
     for _ in range(300):
         source = chance.choice(items)
         before, after = (chance.choices(vocabulary, k=chance.choice([0, 3, 40])) for _ in range(2))
@@ -27,6 +27,17 @@ def test_every_match_within_the_budget_is_found_with_its_least_distance():
     assert found > 200
 
 
+def test_long_enough_lines_of_an_item_match_without_the_others():
+    context, question, choices, answer = prose("context", 30), prose("question", 7), prose("choices", 6), prose(1, 12)
+    item = "\n".join([context, question, "", choices, answer])
+    index = ItemIndex([(4, item)])
+    assert index.search(f"{context} and again {item}") == [(4, 32, 86, 0, 55)]
+    assert index.search(f"before {context} {answer}") == [(4, 1, 30, 0, 30)]
+    assert index.search(f"{question} or {choices}") == [(4, 0, 13, 1, 13)]
+    assert index.search(f"{answer} {question}") == []
+    assert ItemIndex([(4, item)], Tolerance(excerpt_words=None)).search(f"{context} {answer}") == []
+
+
 def test_matches_across_blocks_and_odd_rows(spark):
     question, long_item = words("question", 20), words("long", 30_000)[20_000:20_100]
     items = [(1, " ".join(question)), (1, " ".join(question)), (None, " ".join(question)), (2, " ".join(long_item))]

@@ -9,9 +9,11 @@ from tests.support import frame, rows_of
 from waymark.llm.queries import PACKING_TOKENIZER
 from waymark.llm.vocabulary import tokenizer_path
 
+TWO_LINES = f"{prose('question', 20)}\n{prose('answer', 20)}"
+
 
 def write_inputs(spark, folder, rows):
-    docs, items = documents(spark, rows), [(1, prose("item", 30)), (2, None)]
+    docs, items = documents(spark, rows), [(1, prose("item", 30)), (2, None), (3, TWO_LINES)]
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, {"item_id": "bigint", "text": "string"}, items).write.parquet(str(folder / "benchmark.parquet"))
     return docs
@@ -25,6 +27,8 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
         4: prose(1, 100),
         5: " ".join([*words(2, 100), "and", "more"]),
         6: f"{prose(6, 50)} {prose('item', 30)}",
+        7: f"{prose(7, 50)} {TWO_LINES}",
+        8: f"{prose(8, 50)} {TWO_LINES}",
     }
     docs = write_inputs(spark, tmp_path, [*((doc_id, text, "xx") for doc_id, text in texts.items()), *odd_rows()])
     sequences = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
@@ -37,7 +41,7 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
         "language_id": {3, -1, -2, -3, -4},
         "line_dedup": {4, 2**62},
         "near_dedup": {5},
-        "decontamination": {6},
+        "decontamination": {6, 7, 8},
     }
     assert docs.where("doc_id = 2").first().text == prose(2, 100)
     assert rows_of(sequences.selectExpr("explode(doc_ids)").distinct()) == rows_of(docs.select("doc_id"))

@@ -3,6 +3,9 @@
 An item that may have k words changed, inserted or left out is split into k + 1 pieces, so every match holds one
 piece intact. One automaton finds all pieces in a text, and Myers' bit-parallel algorithm (1999) measures the edit
 distance around each hit. Texts are searched where they lie; only the matches are shuffled.
+
+A document often holds only some lines of an item: the question without its answer, or what removing repeated lines
+has left. Such excerpts are searched for in the same way as the item.
 """
 
 from __future__ import annotations
@@ -11,8 +14,10 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -34,6 +39,13 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
 
 
+def excerpts_of(text: str, min_words: int) -> list[list[str]]:
+    """From each line of a text on, the words of the fewest whole lines that have `min_words` of them."""
+    lines = [words for line in text.splitlines() if (words := words_of(line))]
+    runs = (accumulate(lines[first : first + min_words]) for first in range(len(lines)))
+    return [excerpt for own in runs if (excerpt := next((run for run in own if len(run) >= min_words), None))]
+
+
 def best_end(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
     """The least edit distance from `pattern` to any stretch of `words`, and where the first such stretch ends."""
     places: dict[str, int] = defaultdict(int)
@@ -52,59 +64,81 @@ def best_end(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
     return best
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """When a text counts as holding an item.
+
+    A match may have `error_rate` edits per word. An item of fewer than `min_words` words may occur anywhere by
+    chance, so it matches only a text of just those words. Whole lines of an item match on their own once they have
+    `excerpt_words` words; None asks for the whole item.
+    """
+
+    error_rate: float = 0.2
+    min_words: int = 8
+    excerpt_words: int | None = 13
+
+    def __post_init__(self):
+        if not 0 <= self.error_rate < 1:
+            raise ValueError("error_rate must be at least 0 and less than 1")
+
+
+class _Pattern(NamedTuple):
+    item: int
+    words: tuple[str, ...]
+    budget: int
+
+
 class ItemIndex:
     """The pieces of a block of benchmark items, given as (number, text). Each task builds one."""
 
-    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float, min_words: int):
-        self._items: dict[int, tuple[list[str], int]] = {}
-        sources, rate = defaultdict(list), Fraction(str(error_rate))
+    def __init__(self, items: Sequence[tuple[int, str]], tolerance: Tolerance = Tolerance()):
+        sources, rate = defaultdict(list), Fraction(str(tolerance.error_rate))
         for item, text in items:
-            words = words_of(text)
-            budget = int(rate * len(words)) if len(words) >= min_words else 0
-            self._items[item] = words, budget
-            if len(words) >= max(min_words, 1):
-                for start, stop in pairwise(len(words) * cut // (budget + 1) for cut in range(budget + 2)):
-                    sources[f" {' '.join(words[start:stop])} "].append((item, stop))
-            elif words:
-                sources[f"^ {' '.join(words)} $"].append((item, len(words)))
+            excerpts = excerpts_of(text, tolerance.excerpt_words) if tolerance.excerpt_words else []
+            for words in {tuple(each) for each in (words_of(text), *excerpts) if each}:
+                if len(words) < tolerance.min_words:
+                    sources[f"^ {' '.join(words)} $"].append((_Pattern(item, words, 0), len(words)))
+                    continue
+                pieces = int(rate * len(words)) + 1
+                for start, stop in pairwise(len(words) * cut // pieces for cut in range(pieces + 1)):
+                    sources[f" {' '.join(words[start:stop])} "].append((_Pattern(item, words, pieces - 1), stop))
         self._automaton = ahocorasick.Automaton()
         for piece, found_in in sources.items():
             self._automaton.add_word(piece, found_in)
         self._automaton.make_automaton()
 
-    def _windows(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
-        """Each item with a stretch of `words` that its piece hits leave it, overlapping stretches merged."""
+    def _windows(self, words: list[str]) -> Iterator[tuple[_Pattern, int, int]]:
+        """Each pattern with a stretch of `words` that its piece hits leave it, overlapping stretches merged."""
         line, starts = f"^ {' '.join(words)} $", defaultdict(set)
         words_read, read_to = -1, 0
         for last, found_in in self._automaton.iter(line) if len(self._automaton) else ():
             words_read, read_to = words_read + line.count(" ", read_to, last + 1), last + 1
-            for item, stop in found_in:
-                starts[item].add(words_read - stop)
-        for item, own in starts.items():
-            pattern, budget = self._items[item]
+            for pattern, stop in found_in:
+                starts[pattern].add(words_read - stop)
+        for pattern, own in starts.items():
             first, *later = sorted(own)
             for start, following in pairwise([first, *later, None]):
-                if following is None or following - start > len(pattern) + 2 * budget:
-                    yield item, max(first - budget, 0), start + len(pattern) + budget
+                if following is None or following - start > len(pattern.words) + 2 * pattern.budget:
+                    yield pattern, max(first - pattern.budget, 0), start + len(pattern.words) + pattern.budget
                     first = following
 
     def search(self, text: str) -> list[tuple[int, ...]]:
-        """The closest match of each item in a text, the earliest of equally close ones, as `_MATCH_COLUMNS`."""
-        words, matches = words_of(text), {}
-        for item, start, stop in self._windows(words):
-            pattern, budget = self._items[item]
+        """For each item in a text, as `_MATCH_COLUMNS`: its longest part there, then the closest, then the earliest."""
+        words, matches = words_of(text), defaultdict(list)
+        for (item, pattern, budget), start, stop in self._windows(words):
             edits, end = best_end(pattern, words[start:stop])
-            if edits <= budget and (item not in matches or edits < matches[item][3]):
+            if edits <= budget:
                 _, length = best_end(pattern[::-1], words[start : start + end][::-1])
-                matches[item] = (item, start + end - length, start + end - 1, edits, len(pattern))
-        return list(matches.values())
+                matches[item].append((-len(pattern), edits, start + end - length, start + end - 1))
+        best = {item: min(own) for item, own in matches.items()}
+        return [(item, first, last, edits, -size) for item, (size, edits, first, last) in best.items()]
 
 
-def _search_block(texts: DataFrame, items: list[tuple[int, str]], error_rate: float, min_words: int) -> DataFrame:
+def _search_block(texts: DataFrame, items: list[tuple[int, str]], tolerance: Tolerance) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(shared.value, error_rate, min_words)
+        index = ItemIndex(shared.value, tolerance)
         for batch in batches:
             found = [(row, *match) for row, text in enumerate(batch["text"]) for match in index.search(text.as_py())]
             if found:
@@ -119,21 +153,18 @@ def _search_block(texts: DataFrame, items: list[tuple[int, str]], error_rate: fl
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 8, block_chars: int = 2**21
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_chars: int = 2**21
 ) -> DataFrame:
     """One row for each document and each item of `benchmark` (item_id, text) that it holds.
 
-    A match needs at most `error_rate` edits per word of the item. The columns are doc_id, item_id, the match's
-    `first_word` and `last_word` (from 0), `edits` and `item_words`. An item of fewer than `min_words` words may
-    occur anywhere by chance, so it matches only a document of just those words. Items are broadcast in blocks of
-    `block_chars` plus one item, and each block takes one pass over the documents.
+    The columns are doc_id, item_id, the match's `first_word` and `last_word` (from 0), its `edits`, and the number
+    of `item_words` that it stands for. Items are broadcast in blocks of `block_chars` plus one item, and each block
+    takes one pass over the documents.
 
     Texts and items that are null or have no words match nothing. Repeated items count once, and equal items with
     different ids are all reported. Documents that share an id are searched once, those without one are left out,
     other columns are ignored, and an empty table on either side gives no rows.
     """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and less than 1")
     texts = named_texts(docs).withColumn("text", readable("text"))
     items = benchmark.select("item_id", readable("text").alias("text")).distinct()
     numbered = stored(sum_before(items.select("text").distinct(), F.length("text") + 1, ["text"], "item"))
@@ -142,11 +173,11 @@ def find_contamination(
     for first in range(0, last + 1, block_chars):
         block = numbered.where(F.col("item").between(first, first + block_chars - 1)).select("item", "text")
         if (rows := block.collect()) or not found:
-            found.append(_search_block(texts, list(map(tuple, rows)), error_rate, min_words))
+            found.append(_search_block(texts, list(map(tuple, rows)), tolerance))
     named = lookup(union_all(found), lookup(items, numbered, ["text"]).drop("text"), ["item"], "inner")
     return named.select("doc_id", "item_id", *_MATCH_COLUMNS[1:])
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The documents that hold no item of `benchmark`."""
-    return drop_documents(docs, find_contamination(docs, benchmark, error_rate))
+    return drop_documents(docs, find_contamination(docs, benchmark, tolerance))
