@@ -56,10 +56,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence of up to 2,048 tokens: its `ids`, and the `doc_ids` and `offsets` of its pieces.
 
-    Only longer documents are cut. A null or empty text is the end token alone.
+    Ids are little-endian 16-bit integers. Only longer documents are cut. A null or empty text is the end token alone.
     """
     use_small_batches(spark)
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS)
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, id_bytes=2)
 
 
 STAGES = [

@@ -96,5 +96,10 @@ def test_packed_documents_fall_apart_into_their_pieces_again(spark, many_partiti
     assert max(len(ids_in(row)) for row in sequences) == 64
 
 
+def test_ids_are_never_narrowed_beyond_the_vocabulary(spark):
+    with pytest.raises(ValueError, match="do not fit"):
+        pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER), id_bytes=1)
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_path(PACKING_TOKENIZER)).count() == 0

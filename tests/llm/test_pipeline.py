@@ -46,7 +46,7 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     assert docs.where("doc_id = 2").first().text == prose(2, 100)
     assert rows_of(sequences.selectExpr("explode(doc_ids)").distinct()) == rows_of(docs.select("doc_id"))
     tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
-    packed = np.frombuffer(b"".join(row.ids for row in sequences.collect()), "<u4")
+    packed = np.frombuffer(b"".join(row.ids for row in sequences.collect()), "<u2")
     assert sorted(packed) == sorted(token for doc in docs.collect() for token in [*tokenizer.encode(doc.text).ids, 0])
 
 

@@ -27,22 +27,27 @@ _SLICE_BYTES = 2**23
 _SLOT_COLUMNS = ("length", "first_rank", "pieces", "copies", "first_sequence", "first_offset")
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_bytes: int = 4
+) -> DataFrame:
     """Each document's token ids followed by `end_id`, in pieces of `capacity` of which the first may be shorter.
 
     The columns are doc_id, `piece` (from 0), `start` (the document's ids before it), `length`, and `ids` as
-    little-endian unsigned 32-bit integers. A null or empty text is the end token alone. Rows that share an id are
-    one document, and each row without an id is a document of its own. Other columns are ignored.
+    little-endian unsigned integers of `id_bytes`. A null or empty text is the end token alone. Rows that share an id
+    are one document, and each row without an id is a document of its own. Other columns are ignored.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
     check_byte_level(vocabulary)
-    end = np.array([end_id], "<u4").tobytes()
+    token_type = np.dtype(f"<u{id_bytes}")
+    if vocabulary.largest_id > np.iinfo(token_type).max:
+        raise ValueError(f"The ids of {tokenizer_file} do not fit into {id_bytes} bytes")
+    end = np.array([end_id], token_type).tobytes()
     kinds = {"row": pa.int32(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
     def pieces_of(row: int, ids: np.ndarray) -> Iterator[tuple]:
-        data, start = ids.astype("<u4").tobytes() + end, 0
+        data, start = ids.astype(token_type).tobytes() + end, 0
         for piece, stop in enumerate(range(len(ids) % capacity + 1, len(ids) + 2, capacity)):
-            yield row, piece, start, stop - start, data[4 * start : 4 * stop]
+            yield row, piece, start, stop - start, data[id_bytes * start : id_bytes * stop]
             start = stop
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +116,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_bytes: int = 4
+) -> DataFrame:
     """The training sequences of the `token_pieces` of all documents, in the columns of `assemble_sequences`.
 
     A piece of the whole capacity is a sequence as it lies, and is never shuffled; the numbers of those have gaps.
     The other pieces are placed without their ids. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer_file, capacity, end_id)
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id, id_bytes)
     pieces = stored(pieces.withColumn("key", F.monotonically_increasing_id()))
     short = pieces.where(F.col("length") < capacity)
     places = place_pieces(short.drop("ids"), capacity).select("key", "sequence_id", "offset")

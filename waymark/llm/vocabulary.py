@@ -75,13 +75,14 @@ class Vocabulary:
     """
 
     definition: str
-    whole_tokens: frozenset[str]
+    whole_tokens: frozenset[str] = frozenset()
+    largest_id: int = 0
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         """Read a tokenizer file, and refuse it unless it is a BPE whose tokens stay within words."""
         definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = cls(definition, frozenset()).tokenizer()
+        tokenizer = cls(definition).tokenizer()
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = _PROBE + "".join(f"a {special} b\n\n{special}" for special in specials)
         words = cut_words(pa.array([probe]))[0].to_pylist()
@@ -91,7 +92,8 @@ class Vocabulary:
             raise ValueError(f"{path} is not a BPE tokenizer that works word by word")
         entries = tokenizer.get_vocab(with_added_tokens=False)
         strings = {entry.removesuffix(model.end_of_word_suffix or "") for entry in entries}
-        return cls(definition, frozenset(each for each in strings if len(model.tokenize(each)) == 1))
+        whole_tokens = frozenset(each for each in strings if len(model.tokenize(each)) == 1)
+        return cls(definition, whole_tokens, max(tokenizer.get_vocab().values()))
 
     def tokenizer(self) -> Tokenizer:
         """The library's tokenizer, without truncation or padding."""
