@@ -1,7 +1,8 @@
 """Reports on rows that lie just on either side of their rules, with answers worked out by hand."""
 
-from tests.support import assert_same_rows, input_folder
-from waymark.analytics import hotels, positions
+from tests.support import april, assert_same_rows, input_folder, payload
+from waymark.analytics import catalogue, hotels, places, positions
+from waymark.plans import audits
 
 METRE = 1 / 111_194.926645
 CAIRO = ("Cairo", 30.0, 31.0)
@@ -12,6 +13,15 @@ def listed(*rows):
     return [{"id": n, "name": f"{n}" * 9, "latitude": 30.0, "longitude": 31.0, **row} for n, row in enumerate(rows, 1)]
 
 
+def eateries(*rows):
+    """Restaurant listings with their own ids."""
+    return [{"id": n, "resturantid": n, **row} for n, row in enumerate(rows, 1)]
+
+
+def north(metres):
+    return {"latitude": 30 + metres * METRE, "longitude": 31.0}
+
+
 def test_one_misread_price_does_not_swallow_the_others(spark, tmp_path):
     # The phone number in this price is made up for the test.
     prices = {"EGP 1,250 - 1,400, call 01001234567": "Spa", "100": "Pool, pool ,", "120": None, "0.5": "Pool"}
@@ -38,7 +48,7 @@ def test_equal_offers_share_the_value_frontier(spark, tmp_path):
 
 
 def test_each_place_gets_the_first_issue_that_applies(spark, tmp_path):
-    places = [
+    spots = [
         ("Cairo", None, 999.0),
         ("Cairo", 91.0, 0.0),
         ("Cairo", 0.0, 0.0),
@@ -50,7 +60,7 @@ def test_each_place_gets_the_first_issue_that_applies(spark, tmp_path):
     columns = ("id", "resturantid", "city", "latitude", "longitude")
     folder = input_folder(
         tmp_path,
-        bronze_restaurants=[dict(zip(columns, (n, n, *place))) for n, place in enumerate(places)],
+        bronze_restaurants=[dict(zip(columns, (n, n, *spot))) for n, spot in enumerate(spots)],
         bronze_hotels=listed({"latitude": -45.0}),
         city_locations=[CAIRO],
         city_aliases=[("Kairo", "Cairo"), ("Kairo", "Cairo"), ("kairo", "Zagazig")],
@@ -58,3 +68,44 @@ def test_each_place_gets_the_first_issue_that_applies(spark, tmp_path):
     issues = positions.place_position_audit(spark, folder).selectExpr("place_id", "issue", "round(distance_m / 1000)")
     invalid = [(0, "missing", None), (1, "out_of_range", None), (2, "zero", None)]
     assert_same_rows(issues, [*invalid, (3, "swapped", 147.0), (4, "far", 40.0)])
+
+
+def test_surroundings_end_at_walking_distance_and_count_a_sight_once(spark, tmp_path):
+    menus = [(499, "Grill"), (-499, "GRILL"), (0, ""), (501, "Fish")]
+    sights = [(7, "Cairo", "Tower", 999), (3, "Giza", "Tower", 999), (5, "Cairo", None, 999), (1, "Cairo", "Far", 1001)]
+    folder = input_folder(
+        tmp_path,
+        bronze_hotels=listed({}, north(9000), {"latitude": None}),
+        bronze_restaurants=eateries(*({**north(metres), "category": menu} for metres, menu in menus)),
+        silver_landmarks=[{"id": n, "city": city, "landmark_name": name, **north(m)} for n, city, name, m in sights],
+    )
+    found = places.hotel_surroundings(spark, folder).drop("nearest_landmark_m")
+    assert_same_rows(found, [(1, 3, 1, 2, 3), (2, 0, 0, 0, None)])
+
+
+def test_map_cells_round_toward_the_south_and_west(spark, tmp_path):
+    folder = input_folder(tmp_path, bronze_hotels=listed({"latitude": -0.015, "longitude": 180.0}))
+    cells = places.place_density_grid(spark, folder).drop("restaurants", "landmarks")
+    assert_same_rows(cells, [(1, -1, 180, 1), (10, -1, 1800, 1), (100, -2, 18_000, 1)])
+
+
+def test_tied_cuisines_share_a_rank_and_leave_a_gap(spark, tmp_path):
+    rows = eateries(*({"category": menu} for menu in ("Grill", "grill ", None, "", "Fish")))
+    mix = catalogue.restaurant_category_rollup(spark, input_folder(tmp_path, bronze_restaurants=rows))
+    everywhere = mix.where("level = 'all'").drop("level", "city", "area")
+    assert_same_rows(everywhere, [("grill", 2, 0.4, 1), ("unknown", 2, 0.4, 1), ("fish", 1, 0.2, 3)])
+
+
+def test_landmarks_go_stale_at_midnight(spark, tmp_path):
+    seen = {"Late": april(20, 23, 59), "Early": april(21), "Last": april(21, 23), "Undated": None}
+    rows = [{"id": n, "city": "Cairo", "landmark_name": name, "ingested_at": seen[name]} for n, name in enumerate(seen)]
+    stale = catalogue.stale_landmarks(spark, input_folder(tmp_path, silver_landmarks=rows))
+    assert_same_rows(stale.select("landmark_name", "days_stale"), [("Late", 1)])
+
+
+def test_coverage_counts_missed_days_between_the_first_and_last_payload(spark, tmp_path):
+    stored = [("Cairo", day) for day in (10, 10, 12, 16)] + [("cairo", 14)]
+    rows = [payload(n, city, april(day)) for n, (city, day) in enumerate(stored)]
+    coverage = audits.ingest_coverage(spark, input_folder(tmp_path, bronze_weather=rows, city_locations=[CAIRO]))
+    counts = coverage.drop("city", "first_day", "last_day")
+    assert_same_rows(counts, [("weather", 3, 4, 3, 1), ("landmarks", 0, 0, 0, 0)])
