@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `python corpus_pipeline.py --inputs FOLDER --output FOLDER`.
 
 Each stage takes the documents that the one before it kept, and all but the last return them in the same columns,
 extra ones included. An empty table passes through every stage. From the second stage on, rows that share a `doc_id`
@@ -7,6 +7,9 @@ are one document; a row without an id is judged by language and packed, but neve
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.llm.contamination import drop_contaminated
@@ -17,7 +20,7 @@ from waymark.llm.near_duplicates import drop_near_duplicates
 from waymark.llm.packing import pack_documents
 from waymark.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS
 from waymark.llm.vocabulary import tokenizer_path
-from waymark.runtime import scratch_folder, stored
+from waymark.runtime import build_session, scratch_folder, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,3 +83,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline as `argv`, or the process's arguments, say."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences on Spark.")
+    parser.add_argument("--inputs", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of every stage")
+    parser.add_argument("--master", help="Spark master, if not given by spark-submit")
+    arguments = parser.parse_args(argv)
+    sequences = run(build_session(arguments.master), arguments.inputs, arguments.output)
+    print(f"{sequences.count()} sequences in {arguments.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()

@@ -50,6 +50,7 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     assert sorted(packed) == sorted(token for doc in docs.collect() for token in [*tokenizer.encode(doc.text).ids, 0])
 
 
-def test_empty_table(spark, tmp_path):
+def test_an_empty_table_from_the_command_line(spark, tmp_path, capsys):
     write_inputs(spark, tmp_path, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main(["--inputs", str(tmp_path), "--output", str(tmp_path / "stages")])
+    assert capsys.readouterr().out == f"0 sequences in {tmp_path}/stages/packing\n"
