@@ -50,8 +50,9 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                parameters = inspect.signature(function).parameters.values()
-                if [each.name for each in parameters if each.default is each.empty] == ["spark", "folder"]:
+                signature = inspect.signature(function)
+                required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+                if required == ["spark", "folder"] and signature.return_annotation == "DataFrame":
                     found[name] = function
     return found
 
