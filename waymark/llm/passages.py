@@ -23,7 +23,7 @@ from waymark.llm.corpus import named_texts, readable, unboxed, with_changes
 from waymark.llm.joins import followers, sharing_a_key, sieved_join
 from waymark.llm.passage_signatures import sign_passages
 from waymark.llm.shingles import Similarity
-from waymark.operators.joins import lookup
+from waymark.operators.joins import lookup, union_all
 from waymark.runtime import stored, stores_only_result
 
 _WORD = re.compile(r"([^ \t-\r]+)")
@@ -63,29 +63,34 @@ def _similar_paragraphs(texts: DataFrame, signatures: DataFrame, similarity: Sim
     return linked.selectExpr("id AS span", "component.doc_id AS source_id")
 
 
-def _repeated_windows(stretches: DataFrame, min_words: int) -> DataFrame:
-    """Among all windows of the excerpts (id, text), the `span` and `leader` of those that occur earlier too."""
-    words = stretches.selectExpr("id.*", "split(text, ' ') AS words")
-    windows = words.selectExpr("*", f"explode(sequence(0, size(words) - {min_words})) AS i").select(
-        _span("doc_id", "start + i", f"start + i + {min_words}", "span"),
-        F.expr(f"struct(anchor, xxhash64(slice(words, i + 1, {min_words})) AS digest) AS content"),
-    )
-    return followers(stored(windows), "content", "span").select("span", "leader")
-
-
-def _verbatim_repeats(texts: DataFrame, signatures: DataFrame, min_words: int) -> DataFrame:
-    """Spans that cover exactly the windows of `min_words` words that occur earlier too, each with a `source_id`.
+@stores_only_result
+def _screen(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
+    """All that signatures can tell: each `span` to cut with a `source_id`, and each to read again with its `anchor`.
 
     A stretch that equals an earlier one repeats in all its windows. Different stretches with one anchor lie at the
-    edges of a repeat, and only those are read again and matched window by window.
+    edges of a repeat, and only those have to be matched window by window.
     """
+    signatures = stored(sign_passages(texts, similarity, min_words))
+    paragraphs = _similar_paragraphs(texts, signatures, similarity)
     stretches = signatures.selectExpr("doc_id", "inline(stretches)")
     shared = sharing_a_key(stretches.select(_span("doc_id", "start", "stop", "span"), "anchor", "digest"), "anchor")
-    firsts = stored(shared.groupBy("anchor", "digest").agg(F.min("span").alias("leader")))
-    copies = lookup(shared, firsts, ["anchor", "digest"], "inner").where("span != leader").select("span", "leader")
-    edges = lookup(firsts, firsts.groupBy("anchor").count().where("count > 1"), ["anchor"], "left_semi")
-    windows = _repeated_windows(excerpts(texts, edges.selectExpr("struct(leader.*, anchor) AS id")), min_words)
-    return copies.union(windows).selectExpr("span", "leader.doc_id AS source_id")
+    alike = shared.groupBy("anchor", "digest", "size")
+    firsts = stored(alike.agg(F.min("span").alias("leader"), F.count("*").alias("n")))
+    copies = lookup(shared.drop("size"), firsts.where("n > 1"), ["anchor", "digest"], "inner").where("span != leader")
+    edges = firsts.where("n < size").selectExpr("leader AS span", "anchor")
+    return union_all([paragraphs, copies.selectExpr("span", "leader.doc_id AS source_id"), edges])
+
+
+def _repeated_windows(texts: DataFrame, edges: DataFrame, min_words: int) -> DataFrame:
+    """Among the windows of the `edges` (span, anchor), the `span` and a `source_id` of those that occur earlier too."""
+    stretches = excerpts(texts, edges.selectExpr("struct(span.*, anchor) AS id"))
+    words = stretches.selectExpr("id.*", "split(text, ' ') AS words")
+    windows = words.selectExpr("*", f"explode(sequence(0, size(words) - {min_words})) AS i").selectExpr(
+        "struct(doc_id, start + i AS start) AS place",
+        f"struct(anchor, xxhash64(slice(words, i + 1, {min_words})) AS digest) AS content",
+    )
+    span = _span("place.doc_id", "place.start", f"place.start + {min_words}", "span")
+    return followers(stored(windows), "content", "place").select(span, F.col("leader.doc_id").alias("source_id"))
 
 
 @stores_only_result
@@ -102,8 +107,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: Similari
     if min_words < similarity.width:
         raise ValueError("A passage must be at least as long as a shingle")
     texts = named_texts(docs).withColumn("text", readable("text"))
-    signatures = stored(sign_passages(texts, similarity, min_words))
-    cuts = _similar_paragraphs(texts, signatures, similarity).union(_verbatim_repeats(texts, signatures, min_words))
+    spans, is_edge = _screen(texts, min_words, similarity), F.col("anchor").isNotNull()
+    cuts = spans.where(~is_edge).drop("anchor").union(_repeated_windows(texts, spans.where(is_edge), min_words))
     along = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
