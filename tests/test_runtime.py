@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from waymark.runtime import (
+    SHUFFLE_CLEANUP_SETTING,
     StepsFailed,
     run_concurrently,
     scratch_folder,
@@ -36,6 +37,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 def test_an_operator_leaves_only_its_result_and_after_a_failure_nothing(spark):
     @stores_only_result
     def divided(rows, *divisors):
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
         quotients = stored(rows.selectExpr(f"id DIV {divisors[0]} AS id"))
         return divided(quotients, *divisors[1:]) if divisors[1:] else quotients
 
@@ -46,6 +48,7 @@ def test_an_operator_leaves_only_its_result_and_after_a_failure_nothing(spark):
         stores_only_result(lambda rows: divided(stored(rows)))(rows=given)
     assert len(set(shared.names("*")) - before) == 1
     assert (given.first().id, result.first().id) == (60, 10)
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
 
 
 def test_a_failed_step_lets_the_others_finish(spark):

@@ -23,6 +23,7 @@ from waymark.sources.files import Folder
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These settings only affect speed and housekeeping. Every job returns the same rows without them.
 SESSION_DEFAULTS = {
@@ -85,17 +86,22 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator on a DataFrame store its result and delete the tables that it stored on the way there."""
+    """Make an operator on a DataFrame store its result and delete the tables that it stored on the way there.
+
+    No step reads another's shuffle, so Spark is also told to drop a step's shuffle files when it ends.
+    """
 
     @wraps(operator)
     def run(*args: Any, **kwargs: Any) -> DataFrame:
         spark = next(each for each in (*args, *kwargs.values()) if isinstance(each, DataFrame)).sparkSession
         result = scratch_folder(spark)
         with Folder(spark, shared_folder(spark)).temporary_child() as workspace:
-            outer = _workspace.set(workspace)
+            outer, cleanup = _workspace.set(workspace), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
             try:
                 return stored(operator(*args, **kwargs), result)
             finally:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
                 _workspace.reset(outer)
 
     return run
