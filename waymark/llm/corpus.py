@@ -16,9 +16,9 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 8 MB at a time, unless the session sets a size. A task holds each batch several times."""
+    """Hand texts to Python 2 MB at a time, unless the session sets a size. A task holds each batch several times."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
