@@ -30,15 +30,15 @@ def hard_corpus():
     pool += [f"This page has been viewed by our readers {chance.randrange(100_000)} times" for _ in range(300)]
     pool += [f"https://example.com/archive/articles/{chance.randrange(16**4):x}" for _ in range(300)]
     pool += ["".join(edited(chance, prose("typo", 15), chance.randint(1, 4), "xyz")) for _ in range(300)]
-    pool += ["Home", " Home\r", "Homes", "", " "] * 20
+    pool += ["Home", " Home\r", "Home\t", "\tHome", "Home\x0b", "Homé", "Homes", "", " "] * 20
     chance.shuffle(pool)
     return [*((n, "\n".join(pool[n::90])) for n in range(90)), *odd_rows()]
 
 
 @pytest.mark.parametrize("max_edits", [2, 3])
 def test_repeats_equal_those_of_comparing_all_lines(spark, max_edits):
-    texts = by_id(hard_corpus())
-    numbered = [(doc_id, n, line.strip(" \t\r")) for doc_id in texts for n, line in enumerate(texts[doc_id].split("\n"))]
+    texts = by_id(hard_corpus()).items()
+    numbered = [(doc_id, n, line.strip(" \t\r")) for doc_id, text in texts for n, line in enumerate(text.split("\n"))]
     table = frame(spark, {"doc_id": "bigint", "line_no": "int", "line": "string"}, numbered).where("line != ''")
     near = f"least(length(a.line), length(b.line)) >= 36 AND levenshtein(a.line, b.line, {max_edits}) >= 0"
     earlier = F.expr(f"(b.doc_id, b.line_no) < (a.doc_id, a.line_no) AND (a.line = b.line OR {near})")

@@ -20,7 +20,8 @@ from waymark.runtime import stored, stores_only_result
 SMALL_BUCKET = 16
 
 _LINES = r"split(text, '\n')"
-_TRIMMED = r"btrim({}, ' \t\r')"
+# `btrim` reads a whole line, so it gets only those with a space or a control character at an end.
+_TRIMMED = r"IF({0} >= '!' AND substr(binary({0}), -1) >= X'21', {0}, btrim({0}, ' \t\r'))"
 _WIDTH_STEP = 4
 _PARITY_WORDS = 4
 
@@ -30,19 +31,22 @@ def _segment_width(length: str, max_edits: int) -> str:
     return f"int(({length}) DIV {_WIDTH_STEP * (max_edits + 1)}) * {_WIDTH_STEP}"
 
 
-def _segment_keys(width: str, max_edits: int, probing: bool) -> str:
-    """The keys of a line's own segments, or of all substrings that may be a near line's segment.
+def _segment_keys(width: str, max_edits: int) -> tuple[str, str]:
+    """The keys of a line's own segments, and of its other substrings that may be a near line's segment.
 
     Segments are laid out from both ends. Some segment is matched with no more edits on either side of it than there
-    are segments on that side, so it has moved by at most its number from the nearer end.
+    are segments on that side, so it has moved by at most its number from the nearer end. A line of `ascii_bytes` is
+    cut without counting its characters again.
     """
-    keys = []
+    own, shifted = [], []
     for segment in range(max_edits + 1):
         inward = min(segment, max_edits - segment)
         start = f"1 + {inward} * {width}" if inward == segment else f"length + 1 - {inward + 1} * {width}"
-        for shift in range(-inward, inward + 1) if probing else [0]:
-            keys.append(f"xxhash64({segment}, substr(line, {start} + {shift}, {width}))")
-    return f"array({', '.join(keys)})"
+        for shift in range(-inward, inward + 1):
+            cut = f"{start} + {shift}, {width}"
+            key = f"xxhash64({segment}, coalesce(substr(ascii_bytes, {cut}), binary(substr(line, {cut}))))"
+            (shifted if shift else own).append(key)
+    return f"array({', '.join(own)})", f"array({', '.join(shifted)})"
 
 
 def _describe_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -50,12 +54,12 @@ def _describe_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFra
     trimmed = f"posexplode(transform({_LINES}, line -> {_TRIMMED.format('line')})) AS (line_no, line)"
     lines = texts.selectExpr("doc_id", trimmed).where("line != ''").withColumn("length", F.length("line"))
     width, narrower = _segment_width("length", max_edits), _segment_width(f"length - {max_edits}", max_edits)
-    probes = _segment_keys(width, max_edits, True)
-    probes += f" || IF({narrower} < {width}, {_segment_keys(narrower, max_edits, True)}, array())"
-    return lines.selectExpr(
+    segments, probes = _segment_keys(width, max_edits)
+    probes += f" || IF({narrower} < {width}, {' || '.join(_segment_keys(narrower, max_edits))}, array())"
+    return lines.withColumn("ascii_bytes", F.expr("IF(length = octet_length(line), binary(line), NULL)")).selectExpr(
         "struct(doc_id, line_no) AS place",
         "unhex(left(sha2(line, 256), 32)) AS digest",
-        f"IF(length >= {min_chars}, {_segment_keys(width, max_edits, False)}, NULL) AS segments",
+        f"IF(length >= {min_chars}, {segments}, NULL) AS segments",
         f"array_except(IF(length >= {min_chars}, {probes}, NULL), segments) AS probes",
     )
 
