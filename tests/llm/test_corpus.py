@@ -7,6 +7,7 @@ from tests.llm.support import CLASHING, by_id, documents, odd_rows
 from tests.support import frame, rows_of
 from waymark.llm import joins
 from waymark.llm.corpus import drop_documents, named_texts
+from waymark.operators.joins import tiled_join
 
 
 def test_named_texts_has_one_text_per_id(spark):
@@ -33,6 +34,6 @@ def test_a_sieve_of_any_size_gives_the_plain_join(spark, monkeypatch, how, sieve
 def test_tiles_spread_a_hot_key_and_lose_no_pair(spark, many_partitions):
     seekers = spark.range(4000).selectExpr("'hot' AS key", "id AS a")
     targets = spark.range(4000).selectExpr("'hot' AS key", "id AS b")
-    pairs = joins.tiled_join(seekers, targets, ["key"], "b", F.expr("a - b BETWEEN 1 AND 2"))
+    pairs = tiled_join(seekers, targets, ["key"], "b", F.expr("a - b BETWEEN 1 AND 2"))
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 3999 + 3998 and len(per_task) > 2

@@ -42,3 +42,19 @@ def test_larger_groups_get_nearly_the_best_partners(spark):
     rows = offers()
     found, best = similarities_found(spark, rows), brute_force.best_similarities(rows, 5, 0.5)
     assert sum(map(sum, found.values())) == pytest.approx(sum(map(sum, best.values())), rel=0.01)
+
+
+def varied_offers():
+    """Sets of 1 to 14 items, many with fewer than five partners, and some with an item that no other has."""
+    rng = random.Random(7)
+    items = [f"item {number}" for number in range(30)]
+    rows = [(rng.choice(["hot"] * 5 + [None]), rng.sample(items, rng.randint(1, 14))) for _ in range(900)]
+    rows += [(group, [*own, f"rare {number}"]) for number, (group, own) in enumerate(rows[:100])]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize(("rows", "block_size"), [(offers(), 8), (varied_offers(), 8), (varied_offers(), 1)])
+def test_every_row_gets_all_its_best_partners_whatever_the_blocks_miss(spark, rows, block_size):
+    found = similarities_found(spark, rows, block_size=block_size, orderings=4)
+    best = brute_force.best_similarities(rows, 5, 0.5)
+    assert {own: sorted(found[own], reverse=True) for own in best} == best

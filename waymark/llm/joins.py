@@ -11,7 +11,6 @@ from waymark.operators.joins import lookup
 from waymark.runtime import stored
 
 MAX_SIEVE_WORDS = 2**22
-TILE_ROWS = 512
 
 
 def sieved_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -35,20 +34,6 @@ def sieved_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return joined.unionByName(tested.where(~passes).drop("_word", "_bits"), allowMissingColumns=True)
 
 
-def tiled_join(
-    seekers: DataFrame, targets: DataFrame, keys: Sequence[str], target_id: str, condition: Column, how: str = "inner"
-) -> DataFrame:
-    """Join on `keys` where both sides may be hot and `condition` lets few pairs through.
-
-    Each key's targets are dealt into tiles of about `TILE_ROWS`, and its seekers visit every tile. Adaptive
-    execution cannot do this, because it measures bytes and not comparisons.
-    """
-    tiles = targets.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {TILE_ROWS})) AS _tiles"))
-    dealt = lookup(targets, tiles, keys, "inner").withColumn("_tile", F.pmod(F.hash(target_id), "_tiles"))
-    visits = lookup(seekers, tiles, keys, "inner").withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
-    return lookup(visits.drop("_tiles"), dealt.drop("_tiles"), [*keys, "_tile"], how, condition).drop("_tile")
-
-
 def number_islands(rows: DataFrame, keys: Sequence[str], position: str, gap: Column | int, name: str) -> DataFrame:
     """Within `keys`, give one number to each chain of rows whose `position` values are at most `gap` apart."""
     along = Window.partitionBy(*keys).orderBy(position)

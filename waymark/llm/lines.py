@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from waymark.llm.corpus import named_texts, unboxed, with_changes
 from waymark.llm.edit_distance import within_edits
-from waymark.llm.joins import followers, sieved_join, tiled_join
+from waymark.llm.joins import followers, sieved_join
 from waymark.operators.dedup import top_per_key
-from waymark.operators.joins import lookup
+from waymark.operators.joins import lookup, tiled_join
 from waymark.runtime import stored, stores_only_result
 
 SMALL_BUCKET = 16

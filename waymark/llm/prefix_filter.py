@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.arrays import as_lists, by_slices, owners
-from waymark.llm.joins import tiled_join
 from waymark.llm.shingles import Similarity
-from waymark.operators.joins import lookup
+from waymark.operators.joins import lookup, tiled_join
 from waymark.runtime import stored, stores_only_result
 
 _PARITY_WORDS = 16

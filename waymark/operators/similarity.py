@@ -2,8 +2,9 @@
 
 Equal sets are searched for once. A group's sets are sorted several times, each time by another random order of the
 items, so that similar sets tend to fall side by side, and each is compared with the others in its block of the
-sorted list. Every set therefore costs a fixed number of comparisons, whatever the size of its group. Similarities
-are exact; the search is approximate, in that a set may miss a partner with which it never shared a block.
+sorted list. That gives most sets good partners at a fixed cost. An exact search, keyed on combinations of each set's
+rarest items, then adds every partner that a set still lacks or that beats its last one. The blocks therefore decide
+only how much is left to search, and which of equally similar partners are chosen.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 
 from waymark.operators.columns import with_costly_columns
 from waymark.operators.dedup import top_per_key
-from waymark.operators.joins import lookup, union_all
+from waymark.operators.joins import lookup, tiled_join, union_all
 from waymark.operators.ordering import number_rows
 from waymark.runtime import checkpoint
 
 BLOCK_SIZE = 64
 ORDERINGS = 16
+KEY_ITEMS = 3
 
 _SET = ("set_id", "items", "ids")
 _BLOCK = ("group", "ordering", "block")
+# Two different similarities lie more than a step apart, and rounding errors are far below the slack.
+_STEP, _SLACK = "1e-9", "1e-10"
 
 
 def _sorted_blocks(sets: DataFrame, block_size: int, orderings: int) -> DataFrame:
@@ -45,12 +49,75 @@ def _within_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _best_partners(pairs: DataFrame, wanted: int) -> DataFrame:
+    partners = pairs.selectExpr("set_id", "explode(other_ids) AS partner_id", "similarity").distinct()
+    return top_per_key(partners, ["set_id"], [F.desc("similarity"), "partner_id"], wanted, "place")
+
+
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """Add each set's `size`, the items that another set of its group has too, `rarest` first, and their `bits`."""
+    held = sets.selectExpr("group", "set_id", "explode(items) AS item")
+    shared = held.groupBy("group", "item").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = lookup(held, shared, ["group", "item"], "inner").groupBy("set_id")
+    ranked = ranked.agg(
+        F.expr("sort_array(collect_list(struct(holders, item))).item AS rarest"),
+        F.expr("bit_or(shiftleft(1L, int(item & 63))) AS bits"),
+    )
+    # Each row is about to become many, so the number of tasks must not follow from its bytes.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.join(ranked, "set_id").withColumn("size", F.size("items")).repartition(tasks, "group", "set_id")
+
+
+def _combinations(sets: DataFrame) -> DataFrame:
+    """Each set under a `key` for any `width` items that may be the rarest it shares with a set `least` similar.
+
+    Of `overlap` shared items, the first `width` have all the others after them. Keys of fewer than `KEY_ITEMS`
+    items serve the small sets that match by sharing just those.
+    """
+    keyed = (
+        sets.withColumn("overlap", F.expr(f"greatest(int(ceil(least * size - {_SLACK})), 1)"))
+        .withColumn("width", F.expr(f"explode(sequence(least(overlap, {KEY_ITEMS}), {KEY_ITEMS}))"))
+        .selectExpr("*", "size(rarest) - greatest(overlap, width) AS spare", "0 AS skipped", "0L AS key")
+        .where("spare >= 0")
+    )
+    for taken in range(KEY_ITEMS):
+        keyed = keyed.withColumn("skipped", F.expr(f"explode(sequence(skipped, IF({taken} < width, spare, skipped)))"))
+        keyed = keyed.withColumn("key", F.expr(f"IF({taken} < width, xxhash64(key, rarest[{taken} + skipped]), key)"))
+    return keyed
+
+
+def _missed_pairs(sets: DataFrame, found: DataFrame, wanted: int, threshold: float) -> DataFrame:
+    """Offer each set all that are more similar than the last partner `found`, or all similar ones if it has too few.
+
+    A narrow key also holds the partner's size, so that only sets which do match meet under it.
+    """
+    sets = checkpoint(_by_rarity(sets.join(found.where(f"place = {wanted}"), "set_id", "left")))
+    seekers = sets.withColumn("least", F.expr(f"coalesce(similarity + {_STEP}, {threshold}D)")).where("least <= 1")
+    largest = f"greatest(int(width / least + {_SLACK}) + width - size, width)"
+    seekers = (
+        _combinations(seekers)
+        .withColumn("sought", F.expr(f"explode(IF(width < {KEY_ITEMS}, sequence(width, {largest}), array(0)))"))
+        .selectExpr("group", "xxhash64(key, sought) AS key", "set_id", "items", "size", "bits", "least")
+    )
+    targets = _combinations(sets.withColumn("least", F.lit(threshold))).selectExpr(
+        "group",
+        f"xxhash64(key, IF(width < {KEY_ITEMS}, size, 0)) AS key",
+        *[f"{name} AS other_{name}" for name in (*_SET, "size", "bits")],
+    )
+    # A bit that only one set has stands for an item that only it has, which dismisses most pairs at a glance.
+    possible = f"bit_count(bits ^ other_bits) * (1 + least) <= (size + other_size) * (1 - least) + {_SLACK}"
+    similarity = "size(array_intersect(items, other_items)) / size(array_union(items, other_items))"
+    is_missed = F.expr(f"IF({possible} AND set_id != other_set_id, {similarity} >= least, false)")
+    pairs = tiled_join(seekers, targets, ["group", "key"], "other_set_id", is_missed)
+    return pairs.selectExpr("set_id", "other_ids", f"{similarity} AS similarity")
+
+
 def most_similar_sets(
     rows: DataFrame, count: int, threshold: float, block_size: int = BLOCK_SIZE, orderings: int = ORDERINGS
 ) -> DataFrame:
     """For rows of `id`, `group` and distinct `items`: up to `count` rows of `id`, `partner_id` and `similarity`.
 
-    Partners are other rows of the same group with a similarity of at least `threshold`, which must be positive.
+    Partners are the most similar other rows of the same group, down to `threshold`, which must be positive.
     """
     hashed = "sort_array(transform(items, item -> xxhash64(item))) AS items"
     rows = checkpoint(rows.where("size(items) > 0").selectExpr("id", "group", hashed))
@@ -63,9 +130,10 @@ def most_similar_sets(
     )
     equals = sets.selectExpr("set_id", "ids AS other_ids", "1D AS similarity")
     pairs = union_all([equals, _within_blocks(_sorted_blocks(sets, block_size, orderings), threshold)])
-    partners = pairs.selectExpr("set_id", "explode(other_ids) AS partner_id", "similarity").distinct()
+    found = checkpoint(_best_partners(pairs, wanted))
+    kept = found.selectExpr("set_id", "array(partner_id) AS other_ids", "similarity")
     best = (
-        top_per_key(partners, ["set_id"], [F.desc("similarity"), "partner_id"], wanted, "place")
+        _best_partners(union_all([kept, _missed_pairs(sets, found, wanted, threshold)]), wanted)
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(place, partner_id, similarity))) AS partners"))
     )
