@@ -24,7 +24,7 @@ def test_the_banded_distance_agrees_with_the_full_matrix(spark, max_edits):
 def hard_corpus():
     """Edited lines of every length near the limits, and crowds that differ in a number, a code or a typo."""
     chance, pool = random.Random(4), []
-    for length in [*range(32, 64), 500]:
+    for length in [*range(8, 64), 500]:
         line = prose(length, 100).replace(" ", "-")[:length]
         pool += ["".join(edited(chance, line, chance.randint(0, 4), "xyé")) for _ in range(6)]
     pool += [f"This page has been viewed by our readers {chance.randrange(100_000)} times" for _ in range(300)]
@@ -40,13 +40,23 @@ def test_repeats_equal_those_of_comparing_all_lines(spark, max_edits):
     texts = by_id(hard_corpus()).items()
     numbered = [(doc_id, n, line.strip(" \t\r")) for doc_id, text in texts for n, line in enumerate(text.split("\n"))]
     table = frame(spark, {"doc_id": "bigint", "line_no": "int", "line": "string"}, numbered).where("line != ''")
-    near = f"least(length(a.line), length(b.line)) >= 36 AND levenshtein(a.line, b.line, {max_edits}) >= 0"
+    allowed = f"least(length(a.line), length(b.line)) * {max_edits} DIV 36"
+    near = f"levenshtein(a.line, b.line, {max_edits}) BETWEEN 0 AND {allowed}"
     earlier = F.expr(f"(b.doc_id, b.line_no) < (a.doc_id, a.line_no) AND (a.line = b.line OR {near})")
     pairs = table.alias("a").join(table.alias("b"), earlier)
     expected = rows_of(pairs.groupBy("a.doc_id", "a.line_no").agg(F.expr("any(a.line = b.line)")))
     assert_same_rows(lines.repeated_lines(documents(spark, hard_corpus()), max_edits), expected)
 
 
+def test_the_shorter_line_decides_how_many_edits_are_allowed(spark):
+    # The lines and their typos are made up for the test.
+    cases = [(17, 1, False), (18, 1, True), (23, 1, True), (35, 1, True), (35, 2, False), (36, 2, True)]
+    firsts = [prose(n, 20).replace(" ", "-")[:length] for n, (length, _, _) in enumerate(cases)]
+    seconds = [line[:5] + "," * edits + line[5:] for line, (_, edits, _) in zip(firsts, cases)]
+    found = lines.repeated_lines(documents(spark, {1: "\n".join(firsts), 2: "\n".join(seconds)}))
+    assert_same_rows(found, [(2, n, False) for n, (_, _, repeats) in enumerate(cases) if repeats])
+
+
 def test_documents_are_rewritten_without_python(spark, monkeypatch):
     def stored_natively(rows, store=lines.stored):
         assert not runs_python(rows)

@@ -46,17 +46,18 @@ def _band_distance(max_edits: int) -> str:
     return f"aggregate(sequence(0, size(_y) - 1), {start}, (_s, _j) -> IF(_s.edits > {max_edits}, _s, {step})).edits"
 
 
-def within_edits(a: str, b: str, max_edits: int) -> Column:
+def within_edits(a: str, b: str, max_edits: int, allowed: str | None = None) -> Column:
     """Whether at most `max_edits` inserted, deleted or replaced characters turn text column `a` into `b`.
 
-    What both texts start and end with is skipped. The result is false if either is null.
+    What both texts start and end with is skipped. The result is false if either is null. The SQL expression
+    `allowed` may give each pair a limit of its own, up to `max_edits`.
     """
     if not 0 <= max_edits <= 30:
         raise ValueError("The band must fit into 64 bits, so max_edits must be from 0 to 30")
     # A common first character keeps the arrays from being empty and leaves the distance as it is.
     core = "split('^' || substr({0}, _head + 1, length({0}) - _head - _tail), '')"
     near = _let(
-        f"{_band_distance(max_edits)} <= {max_edits}",
+        f"{_band_distance(max_edits)} <= {allowed or max_edits}",
         _shorter=f"least(length({a}), length({b}))",
         _head=_common_length("left", a, b, "_shorter"),
         _tail=_common_length("right", a, b, "_shorter - _head"),

@@ -7,6 +7,8 @@ a semi-join that stops at a line's first match, so pairs of lines are never prod
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ _WIDTH_STEP = 4
 _PARITY_WORDS = 4
 
 
+def _shortest_lines(max_edits: int, min_chars: int) -> dict[int, int]:
+    """For each number of edits, in rising order, the length from which lines may differ by that many."""
+    fewer = {n: max(math.ceil(n * min_chars / max_edits), _WIDTH_STEP * (n + 1)) for n in range(1, max_edits)}
+    return {**fewer, max_edits: min_chars}
+
+
 def _segment_width(length: str, max_edits: int) -> str:
     """Lines of about one length have segments of one width, so a single probe serves several lengths."""
     return f"int(({length}) DIV {_WIDTH_STEP * (max_edits + 1)}) * {_WIDTH_STEP}"
@@ -49,18 +57,31 @@ def _segment_keys(width: str, max_edits: int) -> tuple[str, str]:
     return f"array({', '.join(own)})", f"array({', '.join(shifted)})"
 
 
+def _line_keys(max_edits: int, min_chars: int) -> tuple[str, str]:
+    """A line's segments, for the edits that its length allows, and its probes for the lines that are no longer."""
+    shortest, segments, probes = _shortest_lines(max_edits, min_chars), "NULL", []
+    for edits, first in shortest.items():
+        longest = "length" if edits == max_edits else f"least(length, {shortest[edits + 1] - 1})"
+        width, narrower = _segment_width(longest, edits), _segment_width(f"length - {edits}", edits)
+        own, shifted = _segment_keys(width, edits)
+        shifted += f" || IF({narrower} < {width}, {' || '.join(_segment_keys(narrower, edits))}, array())"
+        if edits < max_edits:
+            shifted += f" || IF(length > {longest}, {own}, array())"
+        segments = f"IF(length >= {first}, {own}, {segments})"
+        probes.append(f"IF(length >= {first} AND length <= {longest} + {edits}, {shifted}, array())")
+    return segments, " || ".join(probes)
+
+
 def _describe_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each line that is not blank: its `place`, a `digest`, and the keys of its `segments` and further `probes`."""
     trimmed = f"posexplode(transform({_LINES}, line -> {_TRIMMED.format('line')})) AS (line_no, line)"
     lines = texts.selectExpr("doc_id", trimmed).where("line != ''").withColumn("length", F.length("line"))
-    width, narrower = _segment_width("length", max_edits), _segment_width(f"length - {max_edits}", max_edits)
-    segments, probes = _segment_keys(width, max_edits)
-    probes += f" || IF({narrower} < {width}, {' || '.join(_segment_keys(narrower, max_edits))}, array())"
+    segments, probes = _line_keys(max_edits, min_chars)
     return lines.withColumn("ascii_bytes", F.expr("IF(length = octet_length(line), binary(line), NULL)")).selectExpr(
         "struct(doc_id, line_no) AS place",
         "unhex(left(sha2(line, 256), 32)) AS digest",
-        f"IF(length >= {min_chars}, {segments}, NULL) AS segments",
-        f"array_except(IF(length >= {min_chars}, {probes}, NULL), segments) AS probes",
+        f"{segments} AS segments",
+        f"array_except({probes}, segments) AS probes",
     )
 
 
@@ -119,20 +140,23 @@ def _cut_again(crowded: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _repeats(max_edits: int) -> Column:
+def _repeats(max_edits: int, min_chars: int) -> Column:
     """Whether the line `own` comes after the line `other` and is near it."""
     flips = " + ".join(f"bit_count(own.parity[{word}] ^ other.parity[{word}])" for word in range(_PARITY_WORDS))
     possible = F.expr(f"coalesce({flips}, 0) + abs(own.length - other.length) <= {4 * max_edits}")
-    return possible & F.expr("other.place < own.place") & within_edits("own.line", "other.line", max_edits)
+    allowed = "0"
+    for edits, first in _shortest_lines(max_edits, min_chars).items():
+        allowed = f"IF(least(own.length, other.length) >= {first}, {edits}, {allowed})"
+    return possible & F.expr("other.place < own.place") & within_edits("own.line", "other.line", max_edits, allowed)
 
 
-def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The `place` of each of the `distinct` lines that is near an earlier one.
 
     Every line first meets the earliest few of each of its buckets. That is all there is in most buckets, and
     settles most lines of the others. What it leaves open meets the whole bucket, tile by tile.
     """
-    members = _collisions(distinct, max_edits)
+    members, repeats = _collisions(distinct, max_edits), _repeats(max_edits, min_chars)
     lines, is_small = _fetch_lines(texts, members), F.col("size") <= SMALL_BUCKET
     entries = members.where(is_small).selectExpr("place", "key", "true AS indexed")
     entries = stored(entries.union(_cut_again(members.where(~is_small).join(lines, "place"), max_edits)))
@@ -144,10 +168,10 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame, max_edits: int) -> Data
         return rows.where("indexed").selectExpr("key", "own AS other")
 
     earliest = top_per_key(index(entries), ["key"], ["other.place"], SMALL_BUCKET, "rank")
-    found = stored(lookup(entries, earliest, ["key"], "left_semi", _repeats(max_edits)).select("place"))
+    found = stored(lookup(entries, earliest, ["key"], "left_semi", repeats).select("place"))
     crowded = entries.where(~is_small)
     still_open = crowded.join(found, "place", "left_anti")
-    late = tiled_join(still_open, index(crowded), ["key"], "other.place", _repeats(max_edits), "left_semi")
+    late = tiled_join(still_open, index(crowded), ["key"], "other.place", repeats, "left_semi")
     return found.union(late.select("place")).distinct()
 
 
@@ -157,6 +181,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 36) ->
 
     Lines are ordered by id and number, and compared without the spaces, tabs and carriage returns around them. A
     line repeats an earlier one that is equal, or that is at most `max_edits` away if both have `min_chars` or more.
+    Shorter lines get fewer edits in proportion, going by the shorter of the two: by default, one from 18 characters.
     The earlier line counts even if it is a repeat itself. Blank lines never repeat, so null and empty texts have no
     repeats. Rows that share an id count once, rows without one are left out, and an empty table gives no rows.
     """
@@ -165,7 +190,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 36) ->
     texts = named_texts(docs)
     lines = stored(_describe_lines(texts, max_edits, min_chars))
     copies = stored(followers(lines.select("place", "digest"), "digest", "place").select("place"))
-    near = _near_repeats(texts, sieved_join(lines, copies, "place", "left_anti"), max_edits)
+    near = _near_repeats(texts, sieved_join(lines, copies, "place", "left_anti"), max_edits, min_chars)
     return copies.selectExpr("place.*", "true AS exact").union(near.selectExpr("place.*", "false AS exact"))
 
 
