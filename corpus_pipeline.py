@@ -49,7 +49,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's `benchmark` table, with up to a fifth of it edited.
 
-    Lines of an item that have 13 words count too, since the others may have gone as repeats. Texts and items that are
+    Parts of an item that have 13 words count too, since the others may have gone as repeats. Texts and items that are
     null or have no words match nothing, and an empty benchmark drops nothing.
     """
     use_small_batches(spark)

@@ -9,6 +9,10 @@ from waymark.llm.contamination import ItemIndex, Tolerance, drop_contaminated, f
 BENCHMARK = {"item_id": "bigint", "text": "string", "item": "string"}
 
 
+def runs(item, size):
+    return [item[first : first + size] for first in range(len(item) - size + 1)]
+
+
 def test_every_match_within_the_budget_is_found_with_its_least_distance():
     chance, vocabulary = random.Random(10), words("few", 5)
     items = [chance.choices(vocabulary, k=length) for length in (8, 9, 10, 14, 15, 25, 70)]
@@ -20,10 +24,14 @@ def test_every_match_within_the_budget_is_found_with_its_least_distance():
         distances = {number: min(edit_distances(item, text, anywhere=True)) for number, item in enumerate(items)}
         matches = index.search(" ".join(text))
         within = {number: edits for number, edits in distances.items() if edits <= len(items[number]) // 5}
-        assert {number: edits for number, _, _, edits, _ in matches} == within
-        for number, first, last, edits, _ in matches:
-            assert edit_distances(items[number], text[first : last + 1])[-1] == edits
-        found += len(matches)
+        assert {number: edits for number, _, _, edits, size in matches if size == len(items[number])} == within
+        others = [number for number, item in enumerate(items) if number not in within and len(item) > 16]
+        closest = {n: min(min(edit_distances(run, text, anywhere=True)) for run in runs(items[n], 16)) for n in others}
+        partly = {number: (edits, size) for number, _, _, edits, size in matches if size != len(items[number])}
+        assert partly == {number: (edits, 16) for number, edits in closest.items() if edits <= 3}
+        for number, first, last, edits, size in matches:
+            assert min(edit_distances(run, text[first : last + 1])[-1] for run in runs(items[number], size)) == edits
+        found += len(within)
     assert found > 200
 
 
@@ -38,6 +46,24 @@ def test_long_enough_lines_of_an_item_match_without_the_others():
     assert ItemIndex([(4, item)], Tolerance(excerpt_words=None)).search(f"{context} {answer}") == []
 
 
+def test_a_short_item_is_found_where_it_is_quoted_exactly():
+    question, phrase = words("question", 7), prose("phrase", 3)
+    index = ItemIndex([(1, " ".join(question)), (2, phrase)])
+    assert index.search(f"{prose(1, 5)} {' '.join(question)}? {phrase} {prose(2, 5)}") == [(1, 5, 11, 0, 7)]
+    assert index.search(" ".join([*question[:3], "other", *question[4:]])) == []
+    assert index.search(phrase) == [(2, 0, 2, 0, 3)]
+
+
+def test_part_of_one_line_of_an_item_is_found_despite_edits():
+    item = words("item", 59)
+    index = ItemIndex([(1, " ".join(item))])
+    assert index.search(" ".join(["before", *item[9:49], "after"])) == [(1, 1, 16, 0, 16)]
+    changed = ["other" if n % 8 == 7 else word for n, word in enumerate(item[9:49])]
+    assert index.search(" ".join(changed)) == [(1, 0, 14, 2, 16)]
+    assert all(index.search(" ".join(run)) for run in runs(item, 13))
+    assert not any(index.search(" ".join(run)) for run in runs(item, 12))
+
+
 def test_matches_across_blocks_and_odd_rows(spark):
     question, long_item = words("question", 20), words("long", 30_000)[20_000:20_100]
     items = [(1, " ".join(question)), (1, " ".join(question)), (None, " ".join(question)), (2, " ".join(long_item))]

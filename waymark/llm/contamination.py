@@ -4,8 +4,8 @@ An item that may have k words changed, inserted or left out is split into k + 1
 piece intact. One automaton finds all pieces in a text, and Myers' bit-parallel algorithm (1999) measures the edit
 distance around each hit. Texts are searched where they lie; only the matches are shuffled.
 
-A document often holds only some lines of an item: the question without its answer, or what removing repeated lines
-has left. Such excerpts are searched for in the same way as the item.
+A document often holds only part of an item: the question without its answer, a quotation, or what removing repeated
+lines has left. Such excerpts, whole lines and windows of words, are searched for in the same way as the item.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ def excerpts_of(text: str, min_words: int) -> list[list[str]]:
     return [excerpt for own in runs if (excerpt := next((run for run in own if len(run) >= min_words), None))]
 
 
+def windows_of(words: list[str], width: int) -> list[list[str]]:
+    """Every run of `width` words."""
+    return [words[first : first + width] for first in range(len(words) - width + 1)]
+
+
 def best_end(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
     """The least edit distance from `pattern` to any stretch of `words`, and where the first such stretch ends."""
     places: dict[str, int] = defaultdict(int)
@@ -68,19 +73,26 @@ def best_end(pattern: Sequence[str], words: Sequence[str]) -> tuple[int, int]:
 class Tolerance:
     """When a text counts as holding an item.
 
-    A match may have `error_rate` edits per word. An item of fewer than `min_words` words may occur anywhere by
-    chance, so it matches only a text of just those words. Whole lines of an item match on their own once they have
-    `excerpt_words` words; None asks for the whole item.
+    A match may have `error_rate` edits per word. An item of fewer than `min_words` words must be quoted exactly. One
+    of fewer than `phrase_words` may occur anywhere by chance, so it matches only a text of just those words. Whole
+    lines of an item match on their own once they have `excerpt_words` words, and so does any window of the item that
+    keeps that many despite its edits; None asks for the whole item.
     """
 
     error_rate: float = 0.2
     min_words: int = 8
     excerpt_words: int | None = 13
+    phrase_words: int = 4
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1:
             raise ValueError("error_rate must be at least 0 and less than 1")
 
+    @property
+    def window_words(self) -> int:
+        """The fewest words of which `excerpt_words` are left after all the edits that they may have."""
+        return int((self.excerpt_words - 1) / (1 - Fraction(str(self.error_rate)))) + 1
+
 
 class _Pattern(NamedTuple):
     item: int
@@ -94,14 +106,18 @@ class ItemIndex:
     def __init__(self, items: Sequence[tuple[int, str]], tolerance: Tolerance = Tolerance()):
         sources, rate = defaultdict(list), Fraction(str(tolerance.error_rate))
         for item, text in items:
-            excerpts = excerpts_of(text, tolerance.excerpt_words) if tolerance.excerpt_words else []
-            for words in {tuple(each) for each in (words_of(text), *excerpts) if each}:
+            whole, least = words_of(text), tolerance.excerpt_words
+            excerpts = [*excerpts_of(text, least), *windows_of(whole, tolerance.window_words)] if least else []
+            for words in {tuple(each) for each in (whole, *excerpts) if each}:
                 if len(words) < tolerance.min_words:
-                    sources[f"^ {' '.join(words)} $"].append((_Pattern(item, words, 0), len(words)))
+                    phrase = f" {' '.join(words)} "
+                    piece = phrase if len(words) >= tolerance.phrase_words else f"^{phrase}$"
+                    sources[piece].append((_Pattern(item, words, 0), len(words)))
                     continue
                 pieces = int(rate * len(words)) + 1
+                pattern = _Pattern(item, words, pieces - 1)
                 for start, stop in pairwise(len(words) * cut // pieces for cut in range(pieces + 1)):
-                    sources[f" {' '.join(words[start:stop])} "].append((_Pattern(item, words, pieces - 1), stop))
+                    sources[f" {' '.join(words[start:stop])} "].append((pattern, stop))
         self._automaton = ahocorasick.Automaton()
         for piece, found_in in sources.items():
             self._automaton.add_word(piece, found_in)
