@@ -1,6 +1,7 @@
 """Repeated passages against all windows and all pairs of paragraphs."""
 
 import random
+import textwrap
 from collections import Counter
 
 from tests.llm.support import by_id, components, documents, edited, odd_rows, prose, shingles, words
@@ -66,6 +67,23 @@ def test_a_pasted_passage_is_cut_to_the_word(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "passages"), [(*row, "my passages") for row in expected.items()])
 
 
+def test_an_edited_copy_is_cut_however_it_is_wrapped(spark):
+    # The passage and its edits are made up for the test. No two versions share 50 words in a row.
+    def version(mark, width):
+        return textwrap.fill(" ".join(mark if n % 45 == 44 else word for n, word in enumerate(words(0, 130))), width)
+
+    texts = {
+        1: version("one", 70),
+        2: f"{prose(2, 8)}\n \r\n{version('two', 40)}\n\n{prose(3, 8)}",
+        3: f"{prose(4, 60)}\n{version('three', 90)}",
+        4: version("four", 10_000),
+        5: version("five", 20),
+        6: prose(6, 40),
+    }
+    cuts = repeated_passages(documents(spark, texts, partitions=1))
+    assert_same_rows(cuts, [(2, 8, 138, 1), (3, 60, 190, 1), (4, 0, 130, 1), (5, 0, 130, 1)])
+
+
 def test_cutting_leaves_the_other_gaps_as_they_are():
     assert cut_words(" a  b c\nd e\tf g ", [(5, 7), (2, 3)]) == " a  b\nd e"
 

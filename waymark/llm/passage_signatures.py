@@ -48,11 +48,19 @@ def _spans_per_text(text_sizes: np.ndarray, starts: np.ndarray, sizes: np.ndarra
     return as_lists(spans.to_struct_array(), np.bincount(text, minlength=len(text_sizes)))
 
 
+def _paragraph_spans(text_sizes: np.ndarray, line_sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the size of each long line, and of each run of short lines that is as long."""
+    edges, apart = bounds(line_sizes), (line_sizes == 0) | (line_sizes >= min_words)
+    breaks = np.unique(np.concatenate([bounds(text_sizes), edges[:-1][apart], edges[1:][apart]]))
+    sizes = np.diff(breaks)
+    return breaks[:-1][sizes >= min_words], sizes[sizes >= min_words]
+
+
 def _paragraphs(
     words: np.ndarray, text_sizes: np.ndarray, line_sizes: np.ndarray, similarity: Similarity, min_words: int
 ) -> pa.Array:
     banding = Banding.tuned(similarity.threshold, MINHASHES, MISS_CHANCE)
-    starts, sizes = (each[line_sizes >= min_words] for each in (bounds(line_sizes)[:-1], line_sizes))
+    starts, sizes = _paragraph_spans(text_sizes, line_sizes, min_words)
     shingles = rolling_hashes(words, similarity.width)[ranges(starts, sizes - similarity.width + 1)]
     signatures = min_hashes(shingles, sizes - similarity.width + 1, banding.bands * banding.rows)
     digests = [xxhash.xxh3_128_digest(words[start : start + size]) for start, size in zip(starts, sizes)]
@@ -80,7 +88,8 @@ def _stretches(words: np.ndarray, text_sizes: np.ndarray, min_words: int) -> pa.
 def sign_passages(texts: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
     """Per document, as spans of words from `start` up to `stop`:
 
-    - `paragraphs`: each line of at least `min_words` words, with the buckets of its MinHash bands.
+    - `paragraphs`: each line of at least `min_words` words, and each run of shorter lines that has as many before a
+      blank or long line ends it, with the buckets of its MinHash bands.
     - `stretches`: every window of `min_words` words has one MinHash over long shingles, its `anchor`. About a dozen
       neighbouring windows have the same one, and are listed as one stretch with a `digest` of them all.
     """

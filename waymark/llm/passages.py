@@ -97,9 +97,10 @@ def _repeated_windows(texts: DataFrame, edges: DataFrame, min_words: int) -> Dat
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: Similarity = Similarity()) -> DataFrame:
     """The passages to cut: doc_id, the words from `start` up to `stop`, and a `source_id` that had some earlier.
 
-    A line of at least `min_words` words is cut if links of similar lines lead to an earlier one. A run of that many
-    words is cut wherever it repeats an earlier one, also in the same document, so that none is left twice. Earlier
-    means in a smaller id, then nearer the start. Cuts that touch are merged.
+    A paragraph is a line of at least `min_words` words, or a run of shorter lines that has as many before a blank or
+    long line ends it. It is cut if links of similar paragraphs lead to an earlier one. A run of that many words is
+    cut wherever it repeats an earlier one, also in the same document, so that none is left twice. Earlier means in a
+    smaller id, then nearer the start. Cuts that touch are merged.
 
     Null, empty and shorter texts lose nothing. Rows that share an id count once, rows without one are left out,
     other columns are ignored, and an empty table gives no rows.
