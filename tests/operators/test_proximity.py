@@ -1,6 +1,7 @@
 """Radius searches against all-pairs distances, with leaves so small that crowded cubes are split several times."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -66,3 +67,14 @@ def test_counts_by_label(spark, leaf_size):
     found = count_within(*frames(spark, "label"), RADIUS_M, by=["label"], leaf_size=leaf_size)
     expected = Counter((probe[0], target[3]) for probe, near in in_reach() for _, target in near)
     assert_same_rows(found.select("probe", "label", "found"), [(*key, size) for key, size in expected.items()])
+
+
+@pytest.mark.parametrize(("size", "join"), [(1_000, "BroadcastHashJoin .*BuildRight"), (120_000, "SortMergeJoin")])
+def test_probes_are_never_broadcast_and_targets_only_if_few(spark, capsys, size, join):
+    position = ["double(id % 400) / 10 AS latitude", "double(id DIV 400) / 10 AS longitude"]
+    probes, targets = spark.range(10).selectExpr("id AS probe", *position), spark.range(size).selectExpr(*position)
+    found = count_within(probes, targets, RADIUS_M)
+    found.explain()
+    (planned,) = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert re.search(join, planned)
+    assert_same_rows(found, [(probe, 1) for probe in range(10)])

@@ -29,6 +29,9 @@ SLACK_M = 0.001
 RANKING_LEAF_SIZE = 512
 COUNTING_LEAF_SIZE = 2048
 
+# The most targets that are sent to every executor, which spares the probes a shuffle.
+BROADCAST_TARGETS = 100_000
+
 _SPLIT = 4
 _MAX_DEPTH = 16
 _POSITION = ("latitude", "longitude")
@@ -67,7 +70,11 @@ def _boxes(targets: DataFrame, *keys: str) -> DataFrame:
 
 
 def _shuffled_by_cube(targets: DataFrame) -> DataFrame:
-    """Rule out broadcasting the probes, which would leave all pairs of a crowded cube to its targets' one task."""
+    """Rule out broadcasting the probes, which would leave all pairs of a crowded cube to its targets' one task.
+
+    Spark also takes them for far smaller than they are: it goes by their compressed source, and does not see that
+    each becomes up to eight rows.
+    """
     return targets.hint("merge")
 
 
@@ -99,7 +106,8 @@ class _Grid:
             self.splits.append(checkpoint(lookup(parted, crowded, ["_cube"], "left_semi")))
             pending = self.splits[-1].drop("_cube").withColumnRenamed("_part", "_cube")
         leaves = union_all([*settled, pending]).withColumnsRenamed(_TARGET_NAMES)
-        self.leaves = _shuffled_by_cube(leaves) if self.splits else leaves
+        are_few = not self.splits and pending.count() <= BROADCAST_TARGETS
+        self.leaves = F.broadcast(leaves) if are_few else _shuffled_by_cube(leaves)
 
     def descend(
         self, probes: DataFrame, worth_opening: Callable[[DataFrame], DataFrame]
