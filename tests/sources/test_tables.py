@@ -98,6 +98,20 @@ def test_an_amendment_hides_rows_until_their_partition_is_rewritten(spark, lake)
     assert list(table.version.withdrawn) == [SECOND.isoformat()]
 
 
+def test_an_amendment_stores_only_ids_and_they_meet_only_the_chosen_rows(spark, lake, capsys):
+    spec = TableSpec("layer", "numbered", {"id": "bigint", "day": "date", "city": "string"}, "day")
+    table = lake.ensure(spec).append(frame(spark, spec.schema, [(1, FIRST, "a"), (2, FIRST, "a"), (3, FIRST, "b")]))
+    table.amend(table.read().where("id = 1"), frame(spark, spec.schema, []))
+    (folder,) = table.version.withdrawn[FIRST.isoformat()]
+    assert_same_rows(spark.read.parquet(f"{table.path}/{folder}"), [(1,)])
+    cities = F.broadcast(frame(spark, {"city": "string"}, [("a",)]))
+    chosen = table.read(choose=lambda rows: rows.join(cities, "city", "left_semi"))
+    chosen.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert_same_rows(chosen.select("id"), [(2,)])
+
+
 def test_a_summary_folds_small_segments_and_leaves_a_large_one_alone(spark, lake):
     spec = TableSpec("layer", "totals", {"key": "bigint", "total": "bigint"})
     totals = Summary(spec, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -126,8 +126,13 @@ class Table:
         """The files of earlier versions. Opening a table lists them, so deleting them keeps that quick."""
         return [f"{self.path}/versions/{name}" for name in sorted(self._folder.names("versions/*.json"))[:-1]]
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Later commits do not change the returned DataFrame."""
+    def read(
+        self, partitions: Partitions | None = None, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows of the given partitions, or of all. Later commits do not change the returned DataFrame.
+
+        `choose` filters the rows before the withdrawn ones are taken out, so that only the chosen ones are shuffled.
+        """
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.path}")
         version, parts = self.version, []
@@ -135,9 +140,11 @@ class Table:
             parts.append(self.spark.read.schema(ddl(version.schema)).parquet(*folders))
         if version.base_path:
             parts.append(self._read_base(version, partitions))
-        rows = union_all(parts) if parts else conform(self.spark.range(1).limit(0), version.schema)
+        rows = choose(union_all(parts) if parts else conform(self.spark.range(1).limit(0), version.schema))
         if withdrawn := self._paths(version.withdrawn, partitions):
-            return lookup(rows, self.spark.read.schema("id bigint").parquet(*withdrawn), ["id"], "left_anti")
+            # Ids compress so well that Spark would broadcast millions of them.
+            ids = self.spark.read.schema("id bigint").parquet(*withdrawn).hint("merge")
+            return lookup(rows, ids, ["id"], "left_anti")
         return rows
 
     def append(self, rows: DataFrame, **properties: Any) -> Table:
@@ -155,7 +162,7 @@ class Table:
 
     def amend(self, outdated: DataFrame, rows: DataFrame, **properties: Any) -> Table:
         """Withdraw the stored rows `outdated` by their unique `id` and add `rows`, rewriting no partition."""
-        version = replace(self.version, withdrawn=self._add_folders(self.version.withdrawn, outdated))
+        version = replace(self.version, withdrawn=self._add_folders(self.version.withdrawn, outdated, "id"))
         return self._write(version, conform(rows, version.schema), properties)
 
     def commit(self, version: Version) -> None:
@@ -172,16 +179,16 @@ class Table:
         self.commit(replace(onto, folders=folders, properties={**onto.properties, **properties}))
         return self
 
-    def _add_folders(self, folders: Mapping[str, list[str]], rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows, and return `folders` with the new folder of each of their partitions."""
+    def _add_folders(self, folders: Mapping[str, list[str]], rows: DataFrame, only: str = "*") -> dict[str, list[str]]:
+        """Write rows, or `only` one column, and return `folders` with the new folder of each of their partitions."""
         folder = f"data/{uuid.uuid4().hex}"
         if self.version.partition_by:
-            labelled = self._deal_into_files(rows.withColumn(_LABEL, F.expr(self._label)), _LABEL)
+            labelled = self._deal_into_files(rows.selectExpr(only, f"{self._label} AS {_LABEL}"), _LABEL)
             labelled.write.partitionBy(_LABEL).parquet(f"{self.path}/{folder}")
             names = self._folder.names(f"{folder}/{_LABEL}=*")
             written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
         else:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.select(only).write.parquet(f"{self.path}/{folder}")
             written = {NO_PARTITION: folder}
         return {**folders, **{label: [*folders.get(label, []), added] for label, added in written.items()}}
 

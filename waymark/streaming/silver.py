@@ -15,7 +15,7 @@ from waymark.operators.dedup import latest_per_key
 from waymark.operators.joins import align_by_key, lookup
 from waymark.plans import layout, silver
 from waymark.plans.quarantine import quarantine_payloads
-from waymark.runtime import checkpoint, run_concurrently
+from waymark.runtime import cached, run_concurrently
 from waymark.sources import payloads
 from waymark.sources.inputs import DEFAULT_RUN_TIME
 from waymark.sources.merging import insert_missing
@@ -25,12 +25,12 @@ from waymark.streaming.runner import CATCH_UP, LAYER, StreamOptions, both_payloa
 AMENDMENTS_PER_REWRITE = 24
 
 
-def _amend(table: Table, model: silver.SilverTable, so_far: DataFrame, arrived: DataFrame, run_time: datetime) -> None:
-    """Bring a table to where a refresh from all payloads `so_far` would, by redoing the cities that `arrived`.
+def _amend(table: Table, model: silver.SilverTable, so_far: DataFrame, cities: DataFrame, run_time: datetime) -> None:
+    """Bring a table to where a refresh from all payloads `so_far` would, by redoing the `cities` marked `redone`.
 
     The other cities lose only their stored rows at the times by which the forecast range has grown.
     """
-    batch = silver.prepare_batch(table, checkpoint(lookup(so_far, arrived, ["city"], "left_semi")))
+    batch = silver.prepare_batch(table, lookup(so_far, cities.where("redone"), ["city"], "left_semi"))
     grown, notes = F.lit(False), {"last_id": batch.last_id}
     if model.scope is silver.forecast_range:
         batch = replace(batch, times=so_far.selectExpr(*silver.TIME_RANGE).first())
@@ -38,10 +38,8 @@ def _amend(table: Table, model: silver.SilverTable, so_far: DataFrame, arrived:
         earlier = [wall_clock(datetime.fromisoformat(time)) for time in table.properties.get("streamed_range", ())]
         grown = ~F.col("date").cast("timestamp_ntz").between(*earlier) if earlier else F.lit(True)
     scope = model.scope(batch, run_time)
-    newest = so_far.groupBy("city").agg(F.max("ingested_at").alias("newest_payload"))
-    cities = align_by_key("city", [newest], [arrived.withColumn("redone", F.lit(True))])
     is_outdated = scope.covers & (F.col("redone") | grown)
-    outdated = lookup(table.read(scope.partitions), cities, ["city"], "left_semi", is_outdated)
+    outdated = table.read(scope.partitions, lambda rows: lookup(rows, cities, ["city"], "left_semi", is_outdated))
     table.amend(outdated, latest_per_key(batch.rows, model.keys, ["id"]), **notes)
 
 
@@ -49,7 +47,7 @@ def fold_into_table(lake: Lake, run_time: datetime, model: silver.SilverTable, d
     """Add a batch's decoded payloads to those accepted so far, and refresh the rows of the batch's cities.
 
     A city is refreshed from all its payloads in the lookback, so that a late, older one never wins. The batch
-    writes only those rows and the ones they replace. Now and then the amended days are rewritten whole.
+    writes only those rows and the ids they replace. Now and then the amended days are rewritten whole.
     """
     usable = payloads.with_elements(decoded)
     spec = TableSpec(LAYER, f"accepted_{model.block.name}", dict(usable.dtypes), layout.BY_INGEST_DAY)
@@ -60,7 +58,11 @@ def fold_into_table(lake: Lake, run_time: datetime, model: silver.SilverTable, d
     }
     if run_concurrently(lake.spark, steps)["accept"]:
         so_far = silver.within_lookback(accepted.read(silver.lookback_days(run_time)), run_time)
-        _amend(table, model, so_far, usable.select("city").distinct(), run_time)
+        newest = so_far.groupBy("city").agg(F.max("ingested_at").alias("newest_payload"))
+        arrived = usable.select("city").distinct().withColumn("redone", F.lit(True))
+        # Cached, the cities have a known size, and Spark need not shuffle a whole table to meet a short list of them.
+        with cached(align_by_key("city", [newest], [arrived]), eager=True) as cities:
+            _amend(table, model, so_far, cities, run_time)
     if any(len(folders) >= AMENDMENTS_PER_REWRITE for folders in table.version.withdrawn.values()):
         amended = [(day, day) for day in table.version.withdrawn]
         table.replace_partitions(amended, table.read(amended))
