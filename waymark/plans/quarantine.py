@@ -58,12 +58,12 @@ def quarantine_records(lake: Lake, export: listings.Export, parsed: DataFrame) -
 
 
 def _stored_payloads(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return spread(read_input(spark, folder, PAYLOAD_TABLES[feed].name), "id")
+    return read_input(spark, folder, PAYLOAD_TABLES[feed].name)
 
 
 def decode_input(spark: SparkSession, folder: str, block: payloads.Block) -> DataFrame:
     """One block of every payload in an input folder, decoded."""
-    return payloads.decode(_stored_payloads(spark, folder, block.feed), block)
+    return payloads.decode(payloads.in_portions(_stored_payloads(spark, folder, block.feed), [block]), block)
 
 
 def rejected_payloads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def rejected_payloads(spark: SparkSession, folder: str, output: str | None = Non
 
     def validate(feed: str) -> DataFrame:
         blocks = payloads.BLOCKS_BY_FEED[feed]
-        decoded = payloads.decode_together(_stored_payloads(spark, folder, feed), blocks)
+        decoded = payloads.decode_together(spread(_stored_payloads(spark, folder, feed), "id"), blocks)
         any_unusable = " OR ".join(f"{block.name} IS NULL" for block in blocks)
         with cached(decoded.where(any_unusable), eager=True) as faulty:
             steps = {block.name: partial(keep, faulty, block) for block in blocks}

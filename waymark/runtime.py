@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import tempfile
 import threading
 import uuid
@@ -131,6 +132,19 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def portioned(scan: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """`spread` a scan so that no task gets much more than `most_rows` of it. `key` must tell the rows apart.
+
+    Spark cuts files by their compressed size, which says little about what their rows become. A scan whose splits
+    are small enough is only counted.
+    """
+    sizes = scan.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= most_rows:
+        return spread(scan, key)
+    return scan.repartition(max(math.ceil(total / most_rows), scan.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def report_frame(spark: SparkSession, lines: Sequence[Mapping[str, Any]], schema: Schema) -> DataFrame:
     """A job's few report lines as a DataFrame, built without starting a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(lines))), f"array<struct<{ddl(schema)}>>")

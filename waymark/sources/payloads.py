@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.times import parse_iso_times
 from waymark.operators.columns import with_costly_columns
+from waymark.runtime import portioned
 
 ARRIVAL = ("ingested_at", "payload_id", "position")
 """The order in which flattened rows arrived; among rows of one key the last wins."""
@@ -102,11 +103,13 @@ def _lenient_minute(value: Column) -> Column:
 class Block(ABC):
     """How one top-level key of a feed's payloads becomes rows.
 
-    The expressions read the column `block`, parsed as `json_type`, and the text `raw_data`.
+    The expressions read the column `block`, parsed as `json_type`, and the text `raw_data`. `payloads_per_task`
+    keeps what one task decodes to the order of 100 MB.
     """
 
     name: str
     feed: str
+    payloads_per_task: int = field(default=50_000, kw_only=True)
 
     @abstractmethod
     def json_type(self) -> str:
@@ -265,6 +268,7 @@ HOURLY = SeriesBlock(
         "wind_speed_10m": "wind_speed",
         "weather_code": "weather_code",
     },
+    payloads_per_task=4_000,
 )
 CURRENT = ObservationBlock(
     "current",
@@ -317,6 +321,11 @@ def _reason(block: Block) -> Column:
     )
 
 
+def in_portions(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Bronze payloads, shared among enough tasks that none holds much of these blocks once they are decoded."""
+    return portioned(payloads, "id", min(block.payloads_per_task for block in blocks))
+
+
 def decode_together(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """Judge several blocks of each bronze payload from one read and one parse.
 

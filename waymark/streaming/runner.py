@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from waymark.operators.joins import union_all
 from waymark.plans.layout import PAYLOAD_TABLES
-from waymark.runtime import spread
 from waymark.sources import payloads
 from waymark.sources.inputs import stream_input
 from waymark.sources.tables import Lake
@@ -66,4 +65,4 @@ def of_feed(batch: DataFrame, feed: str) -> DataFrame:
 
 def decode_batch(batch: DataFrame, block: payloads.Block) -> DataFrame:
     """One block of a micro-batch's payloads, decoded."""
-    return payloads.decode(spread(batch, "id"), block)
+    return payloads.decode(payloads.in_portions(batch, [block]), block)
