@@ -42,3 +42,15 @@ def portions(monkeypatch):
 def test_a_backfill_decodes_in_portions(spark, crowded_log, portions):
     assert JOBS["backfill_hourly_weather"](spark, crowded_log).count() == CROWD
     assert sum(portions) == CROWD and max(portions) <= PORTION
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "full_refresh",
+    ],
+)
+def test_a_refresh_decodes_in_portions(spark, crowded_log, portions, lake, name):
+    JOBS[name](spark, crowded_log, lake.root)
+    assert lake.table("silver", "silver_hourly").read().count() == CROWD
+    assert max(portions) <= PORTION

@@ -180,7 +180,8 @@ def for_each_table(
     def for_feed(feed: str) -> dict[str, T]:
         fed = [silver for silver in tables if silver.block.feed == feed]
         blocks = [silver.block for silver in fed]
-        with cached(payloads.decode_together(spread(bronze_of(feed), "id"), blocks), eager=True) as decoded:
+        bronze = payloads.in_portions(bronze_of(feed), blocks)
+        with cached(payloads.decode_together(bronze, blocks), eager=True) as decoded:
             steps = {each.spec.name: partial(work, each, payloads.of_block(decoded, each.block)) for each in fed}
             return run_concurrently(spark, steps)
 
