@@ -48,6 +48,7 @@ def test_a_backfill_decodes_in_portions(spark, crowded_log, portions):
     "name",
     [
         "full_refresh",
+        "rebuild_catalog_models",
     ],
 )
 def test_a_refresh_decodes_in_portions(spark, crowded_log, portions, lake, name):
