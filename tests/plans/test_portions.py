@@ -50,6 +50,7 @@ def test_a_backfill_decodes_in_portions(spark, crowded_log, portions):
         "full_refresh",
         "rebuild_catalog_models",
         "resume_stopped_refresh",
+        "transformation_run",
     ],
 )
 def test_a_refresh_decodes_in_portions(spark, crowded_log, portions, lake, name):
