@@ -52,6 +52,7 @@ def test_a_backfill_decodes_in_portions(spark, crowded_log, portions):
         "resume_stopped_refresh",
         "transformation_run",
         "refresh_silver_hourly",
+        "strict_run",
     ],
 )
 def test_a_refresh_decodes_in_portions(spark, crowded_log, portions, lake, name):
