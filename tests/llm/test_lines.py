@@ -1,6 +1,7 @@
 """Repeated lines against comparing every line with every earlier one."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,5 +81,17 @@ def test_documents_are_rewritten_without_python(spark, monkeypatch):
     assert rows_of(cleaned.select("repeats", "kept").distinct()) == [("my repeats", "my kept")]
 
 
+def test_finding_repeats_shuffles_no_whole_text(spark, many_partitions, monkeypatch, capsys):
+    def explained(rows, store=lines.stored):
+        rows.explain("formatted")
+        return store(rows)
+
+    monkeypatch.setattr(lines, "stored", explained)
+    texts = {n: f"{prose(n, 30)}\n All rights reserved by the owners, 202{n}.\r" for n in (1, 2)}
+    assert_same_rows(lines.repeated_lines(documents(spark, texts).localCheckpoint()), [(2, 1, False)])
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+
+
 def test_empty_table(spark):
     assert lines.line_report(documents(spark, [])).count() == 0

@@ -94,18 +94,17 @@ def _collisions(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _fetch_lines(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """For each `place` of a member, its `line`, `length` and `parity`.
+    """For each `place` of a member, its `line`, `length` and `parity`. Only lines are shuffled, never whole texts.
 
     Each pair of neighbouring characters flips one bit of the parity, so an edit flips at most four. That dismisses
     most lines of a crowded bucket at a glance; the lines of small buckets do without.
     """
     wanted = members.groupBy("place").agg(F.expr(f"max(size) > {SMALL_BUCKET} AS crowded"))
-    by_document = wanted.groupBy("place.doc_id").agg(F.expr("collect_list(struct(place, crowded)) AS wanted"))
-    picked = f"struct(each.place, each.crowded, {_TRIMMED.format('lines[each.place.line_no]')} AS line)"
+    numbered = texts.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
     bit = f"pmod(hash(c, get(chars, i + 1)), {64 * _PARITY_WORDS})"
     lines = (
-        sieved_join(texts, stored(by_document), "doc_id")
-        .selectExpr(f"inline(transform(array({_LINES}), lines -> transform(wanted, each -> {picked}))[0])")
+        sieved_join(numbered.selectExpr("struct(doc_id, line_no) AS place", "line"), stored(wanted), "place")
+        .withColumn("line", F.expr(_TRIMMED.format("line")))
         .withColumn("chars", F.expr("IF(crowded, split(line, ''), NULL)"))
         .withColumn("bits", F.expr(f"transform(chars, (c, i) -> {bit})"))
     )
