@@ -174,13 +174,14 @@ def for_each_table(
 ) -> dict[str, T]:
     """Run `work` on each table and its decoded block, side by side, reading and parsing each feed only once.
 
-    A failure is raised when the other tables have finished.
+    The portions suit all of a feed's blocks, since a task reads the whole text whichever it keeps. A failure is
+    raised when the other tables have finished.
     """
 
     def for_feed(feed: str) -> dict[str, T]:
         fed = [silver for silver in tables if silver.block.feed == feed]
         blocks = [silver.block for silver in fed]
-        bronze = payloads.in_portions(bronze_of(feed), blocks)
+        bronze = payloads.in_portions(bronze_of(feed), payloads.BLOCKS_BY_FEED[feed])
         with cached(payloads.decode_together(bronze, blocks), eager=True) as decoded:
             steps = {each.spec.name: partial(work, each, payloads.of_block(decoded, each.block)) for each in fed}
             return run_concurrently(spark, steps)
