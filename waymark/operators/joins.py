@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 TILE_ROWS = 512
 
+# The longest summary that is sent to every executor, and the shares into which a key's rows are dealt otherwise.
+BROADCAST_ROWS = 100_000
+KEY_SHARES = 16
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", condition: Column | None = None
@@ -27,6 +31,29 @@ def lookup(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def even_lookup(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    *,
+    row_id: str,
+    summary_rows: int,
+) -> DataFrame:
+    """A `lookup` in a summary of at most `summary_rows` that gathers neither a hot key nor many splits in one task.
+
+    If Spark learns only after the shuffle that a summary is small, each task reads back a whole run of neighbouring
+    splits, and a filtered scan may have most of its rows in one run. So the join is chosen here: a short summary
+    meets the rows where they are read, and a long one meets each share of a key's rows, dealt by `row_id`.
+    """
+    if summary_rows <= BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(summary), keys, how, condition)
+    dealt = rows.withColumn("_share", F.pmod(F.hash(row_id), KEY_SHARES))
+    copies = summary.withColumn("_share", F.expr(f"explode(sequence(0, {KEY_SHARES - 1}))"))
+    return lookup(dealt, copies.hint("merge"), [*keys, "_share"], how, condition).drop("_share")
+
+
 def tiled_join(
     seekers: DataFrame, targets: DataFrame, keys: Sequence[str], target_id: str, condition: Column, how: str = "inner"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from waymark.functions.times import wall_clock
 from waymark.operators.checks import require_none
 from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
-from waymark.operators.joins import align_by_key, lookup, union_all
+from waymark.operators.joins import align_by_key, even_lookup, lookup, union_all
 from waymark.operators.ordering import number_as_stored
 from waymark.plans import layout
 from waymark.plans.quarantine import quarantine_payloads
@@ -161,7 +161,8 @@ def apply_batch(table: Table, silver: SilverTable, batch: Batch, run_time: datet
         return
     scope = silver.scope(batch, run_time)
     cities = batch.payloads.groupBy("city").agg(F.max("ingested_at").alias("newest_payload"))
-    kept = lookup(table.read(scope.partitions), cities, ["city"], "left_anti", scope.covers)
+    stored, most_cities = table.read(scope.partitions), batch.payloads_read - batch.payloads_rejected
+    kept = even_lookup(stored, cities, ["city"], "left_anti", scope.covers, row_id="id", summary_rows=most_cities)
     rows = union_all([kept, latest_per_key(batch.rows, silver.keys, ["id"])])
     table.replace_partitions(scope.partitions, rows, last_id=batch.last_id, refreshed_for=run_time.isoformat())
 
