@@ -12,12 +12,15 @@ FILES, FILE_ROWS = 8, 500
 
 @pytest.fixture
 def crowded_city(tmp_path, configure):
-    """An input folder whose hourly table has one city's rows in several splits, and one row to replace."""
+    """An input folder whose hourly table has one city's rows in several splits, and one row to replace.
+
+    A made-up payload without blocks fails the first attempt of a strict run, so that every job refreshes once.
+    """
     configure({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     hour = "2026-04-22T07:00"
     folder = input_folder(
         tmp_path,
-        bronze_weather=[payload(1, "B", april(22), hourly=hourly_block([hour]))],
+        bronze_weather=[payload(1, "B", april(22), hourly=hourly_block([hour])), payload(2, "C", april(22))],
         silver_hourly=[{"id": 0, "city": "B", "date": hour}],
     )
     for first in range(1, FILES * FILE_ROWS, FILE_ROWS):
@@ -45,6 +48,7 @@ def task_sizes(monkeypatch):
         "refresh_silver_hourly",
         "rebuild_catalog_models",
         "transformation_run",
+        "strict_run",
     ],
 )
 def test_kept_rows_stay_spread_over_tasks(spark, crowded_city, task_sizes, lake, name):
