@@ -5,11 +5,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_file, april, hourly_block, input_folder, payload
+from tests.support import add_file, april, hourly_block, input_folder, payload, place
 from waymark.jobs import JOBS
 from waymark.runtime import cached
 
 CROWD, PORTION = 9_000, 4_000
+LONG_PAYLOADS, PORTION_BYTES = 1_500, 32 * 2**20
 
 
 @pytest.fixture
@@ -59,3 +60,23 @@ def test_a_refresh_decodes_in_portions(spark, crowded_log, portions, lake, name)
     JOBS[name](spark, crowded_log, lake.root)
     assert lake.table("silver", "silver_hourly").read().count() == CROWD
     assert max(portions) <= PORTION
+
+
+@pytest.mark.parametrize(
+    ("log", "table", "blocks"),
+    [
+        ("bronze_weather", "silver_hourly", {"hourly": hourly_block(["2026-04-22T07:00"] * 400)}),
+        ("bronze_landmarks", "silver_landmarks", {"results": [place("x" * 2_400)] * 10}),
+    ],
+    ids=["weather", "landmarks"],
+)
+def test_long_payloads_make_shorter_portions(spark, tmp_path, configure, portions, lake, log, table, blocks):
+    """The payloads are made up: too few to fill a portion by their number, but about 25 KB each."""
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    rows = [payload(n, str(n), april(22), **blocks) for n in range(LONG_PAYLOADS)]
+    folder = input_folder(tmp_path, **{log: rows})
+    for _ in range(spark.sparkContext.defaultParallelism):
+        add_file(folder, log, [])
+    JOBS["transformation_run"](spark, folder, lake.root)
+    assert lake.table("silver", table).read().count() == sum(portions) == LONG_PAYLOADS
+    assert max(portions) * len(rows[0]["raw_data"]) <= PORTION_BYTES

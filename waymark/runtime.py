@@ -15,7 +15,7 @@ from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.schemas import Schema, ddl
@@ -132,17 +132,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def portioned(scan: DataFrame, key: str, most_rows: int) -> DataFrame:
-    """`spread` a scan so that no task gets much more than `most_rows` of it. `key` must tell the rows apart.
+def portioned(scan: DataFrame, key: str, share: Column) -> DataFrame:
+    """`spread` a scan so that no task gets much more than one portion, of which each row takes up its `share`.
 
     Spark cuts files by their compressed size, which says little about what their rows become. A scan whose splits
-    are small enough is only counted.
+    are small enough is only measured. `key` must tell the rows apart.
     """
-    sizes = scan.groupBy(F.spark_partition_id()).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not total or largest <= most_rows:
+    sizes = scan.groupBy(F.spark_partition_id()).agg(F.sum(share).alias("portions"))
+    largest, total = sizes.agg(F.max("portions"), F.sum("portions")).first()
+    if not total or largest <= 1:
         return spread(scan, key)
-    return scan.repartition(max(math.ceil(total / most_rows), scan.sparkSession.sparkContext.defaultParallelism), key)
+    return scan.repartition(max(math.ceil(total), scan.sparkSession.sparkContext.defaultParallelism), key)
 
 
 def report_frame(spark: SparkSession, lines: Sequence[Mapping[str, Any]], schema: Schema) -> DataFrame:

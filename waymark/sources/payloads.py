@@ -104,12 +104,14 @@ class Block(ABC):
     """How one top-level key of a feed's payloads becomes rows.
 
     The expressions read the column `block`, parsed as `json_type`, and the text `raw_data`. `payloads_per_task`
-    keeps what one task decodes to the order of 100 MB.
+    keeps what one task decodes to the order of 100 MB. A block that makes up most of its payloads grows with their
+    length, so it also sets `text_per_task`, in bytes.
     """
 
     name: str
     feed: str
     payloads_per_task: int = field(default=50_000, kw_only=True)
+    text_per_task: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def json_type(self) -> str:
@@ -269,6 +271,7 @@ HOURLY = SeriesBlock(
         "weather_code": "weather_code",
     },
     payloads_per_task=4_000,
+    text_per_task=32 * 2**20,
 )
 CURRENT = ObservationBlock(
     "current",
@@ -285,7 +288,7 @@ CURRENT = ObservationBlock(
         "precipitation": "precipitation",
     },
 )
-RESULTS = PlacesBlock("results", "landmarks")
+RESULTS = PlacesBlock("results", "landmarks", text_per_task=32 * 2**20)
 BLOCKS_BY_FEED = {"weather": (DAILY, HOURLY, CURRENT), "landmarks": (RESULTS,)}
 
 
@@ -323,7 +326,10 @@ def _reason(block: Block) -> Column:
 
 def in_portions(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """Bronze payloads, shared among enough tasks that none holds much of these blocks once they are decoded."""
-    return portioned(payloads, "id", min(block.payloads_per_task for block in blocks))
+    share = F.lit(1 / min(block.payloads_per_task for block in blocks))
+    if limits := [block.text_per_task for block in blocks if block.text_per_task]:
+        share = F.greatest(share, F.octet_length("raw_data") / min(limits))
+    return portioned(payloads, "id", share)
 
 
 def decode_together(payloads: DataFrame, blocks: Sequence[Block]) -> DataFrame:
