@@ -54,6 +54,15 @@ def even_lookup(
     return lookup(dealt, copies.hint("merge"), [*keys, "_share"], how, condition).drop("_share")
 
 
+def with_join_hint(side: DataFrame, rows: int) -> DataFrame:
+    """A side of `rows` rows for a join on ids: broadcast if it is short, and merged otherwise.
+
+    As in `even_lookup`, choosing here keeps one task from reading back a run of the other side's splits. No id is
+    hot, so a long side needs no shares.
+    """
+    return side.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
 def tiled_join(
     seekers: DataFrame, targets: DataFrame, keys: Sequence[str], target_id: str, condition: Column, how: str = "inner"
 ) -> DataFrame:

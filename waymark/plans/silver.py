@@ -19,7 +19,7 @@ from waymark.functions.times import wall_clock
 from waymark.operators.checks import require_none
 from waymark.operators.columns import conform
 from waymark.operators.dedup import latest_per_key
-from waymark.operators.joins import align_by_key, even_lookup, lookup, union_all
+from waymark.operators.joins import align_by_key, even_lookup, lookup, union_all, with_join_hint
 from waymark.operators.ordering import number_as_stored
 from waymark.plans import layout
 from waymark.plans.quarantine import quarantine_payloads
@@ -151,7 +151,8 @@ def prepare_batch(table: Table, decoded: DataFrame) -> Batch:
     }
     (read, unusable, longest, *times), (arrivals, count), old_last_id = run_concurrently(table.spark, steps).values()
     ids = F.expr(f"{old_last_id + 1}L + arrival * {longest} + position")
-    rows = conform(payloads.flatten(usable.join(arrivals, "payload_id")).withColumn("id", ids), table.version.schema)
+    numbered = usable.join(with_join_hint(arrivals, count), "payload_id")
+    rows = conform(payloads.flatten(numbered).withColumn("id", ids), table.version.schema)
     return Batch(usable, rows, read, unusable, old_last_id, old_last_id + count * longest, times)
 
 
