@@ -58,3 +58,12 @@ def test_a_batch_too_long_to_broadcast_gets_the_same_ids(spark, small_files, sea
     layout.open_lake(spark, small_files, lake.root, [layout.BRONZE_LANDMARKS])
     silver.refresh_table(lake, silver.LANDMARKS, DEFAULT_RUN_TIME)
     assert_stored_in_order(lake, searches)
+
+
+def test_a_second_strict_attempt_drops_offenders_where_they_are_read(spark, small_files, searches, lake, monkeypatch):
+    add_file(small_files, "bronze_landmarks", [payload(-1, "without results", april(22))])
+    sizes = task_sizes_at(monkeypatch, "in_portions")
+    outcomes = JOBS["strict_run"](spark, small_files, lake.root).where("task = 'refresh_silver_landmarks'")
+    assert rows_of(outcomes.drop("task")) == [(1, 1, True, 0), (2, 0, False, len(searches))]
+    assert_stored_in_order(lake, searches)
+    assert max(sizes) <= FILE_PAYLOADS

@@ -203,7 +203,8 @@ def refresh_tables(
 
     def recent(feed: str) -> DataFrame:
         bronze = within_lookback(lake.ensure(layout.PAYLOAD_TABLES[feed]).read(lookback_days(run_time)), run_time)
-        return bronze if skip is None else bronze.join(skip, "id", "left_anti")
+        # Spark would judge the ids by the size of their files, which in a quarantine also hold the texts.
+        return bronze if skip is None else bronze.join(with_join_hint(skip, skip.count()), "id", "left_anti")
 
     def refresh(silver: SilverTable, decoded: DataFrame) -> Refresh:
         table = lake.ensure(silver.spec)
